@@ -1,0 +1,46 @@
+"""The few file-system calls that the jobs need, on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._location = self._hadoop.Path(self.path)
+        self._file_system = self._location.getFileSystem(self._settings)
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern, relative to the folder."""
+        depth = pattern.count("/") + 1
+        matches = self._file_system.globStatus(self._hadoop.Path(self._location, pattern)) or []
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+
+
+class OwnFolder(Folder):
+    """A folder with a fresh name that this run makes. Only such a folder is moved or removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+
+    def touch(self, name: str) -> None:
+        """Put an empty file into the folder."""
+        self._file_system.createNewFile(self._hadoop.Path(self._location, name))
+
+    def rename(self, path: str) -> None:
+        """Give the folder its final name in one step. Fails if that name is taken."""
+        context = self._hadoop.FileContext.getFileContext(
+            self._file_system.getUri(), self._settings
+        )
+        no_options = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
+        context.rename(self._location, self._hadoop.Path(path), no_options)
+
+    def remove(self) -> None:
+        """Remove the folder, unless it has been renamed or was never written to."""
+        self._file_system.delete(self._location, True)

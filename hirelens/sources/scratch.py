@@ -1,0 +1,39 @@
+"""Working space that survives the loss of an executor: the folder in ``spark.checkpoint.dir``."""
+
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hirelens.sources.folders import OwnFolder
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is a local one, whose tasks all see the same machine and memory."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared working folder. Only a local session may do without the setting."""
+    folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hirelens-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A fresh place inside the shared working folder."""
+    return OwnFolder(spark, shared_folder(spark), f"hirelens-{purpose}")
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in the shared folder, cutting their lineage."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
