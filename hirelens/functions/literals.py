@@ -4,7 +4,7 @@ import json
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,12 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
+def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows as a table that, unlike ``createDataFrame``, needs no Python on the executors."""
+    entries = constant(rows, f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(entries))
+
+
 def each_day(first: date, last: date) -> Column:
     """A generator of one row per calendar day, both ends included."""
     if last < first:

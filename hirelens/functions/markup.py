@@ -43,6 +43,7 @@ class Page:
         self._names: list[str | None] = [None] * len(names)
         # The extra entry at the back is the end of WHOLE_PAGE.
         self._ends = [len(names)] * (len(names) + 1)
+        self._known_classes: dict[str, list[str]] = {}
 
         open_elements: list[int] = []
         open_counts: dict[str, int] = defaultdict(int)
@@ -74,7 +75,7 @@ class Page:
                 element = self._names.index(name, element + 1, self._ends[inside])
             except ValueError:
                 return
-            if not wanted or wanted in (self.attribute(element, "class") or "").split():
+            if not wanted or wanted in self._classes(element):
                 yield element
 
     def find(self, path: str, inside: int = WHOLE_PAGE) -> int | None:
@@ -99,3 +100,10 @@ class Page:
             if key.lower() == name:
                 return _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(quotings))
         return None
+
+    def _classes(self, element: int) -> list[str]:
+        # The cards of a page repeat their tags, so each spelling is taken apart only once.
+        attributes = self._attributes[element]
+        if attributes not in self._known_classes:
+            self._known_classes[attributes] = (self.attribute(element, "class") or "").split()
+        return self._known_classes[attributes]

@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.lists import list_values
 from hirelens.sources.scratch import checkpointed
 
+# The model knows the most frequent words only, so its size does not grow with the data.
 VOCABULARY_SIZE = 2**16
-# A rarer word, such as a company's name or a quote number, says nothing about other adverts.
-MIN_ADVERTS_PER_WORD = 3
+# A word in a smaller share of the adverts, such as a company's name, says little about others.
+MIN_WORD_SHARE = 0.001
 
 
 def predict_positions(postings: DataFrame, train_before: date) -> DataFrame:
@@ -51,12 +52,12 @@ def predict_positions(postings: DataFrame, train_before: date) -> DataFrame:
 
 def _with_chances(training: DataFrame, others: DataFrame, positions: list[str]) -> DataFrame:
     """Add to ``others`` the probability of each of the positions, as an array."""
-    words = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_ADVERTS_PER_WORD,
-    ).fit(training)
+    columns = {"inputCol": "words", "outputCol": "features"}
+    vectorizer = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE, **columns)
+    words = vectorizer.fit(training)
+    if not words.vocabulary:
+        # With one word that never occurs, the model falls back on how common each position is.
+        words = CountVectorizerModel.from_vocabulary([""], **columns)
     label = F.array_position(constant(positions, "array<string>"), F.col("position")) - 1
     model = NaiveBayes().fit(words.transform(training).withColumn("label", label))
     scored = model.transform(words.transform(others))

@@ -1,73 +1,96 @@
-"""Recurring themes in the descriptions, and each position's mix of them."""
+"""Recurring themes in the descriptions, and each position's mix of them.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+A theme is a group of words that tend to occur in the same adverts. Spark measures how strongly each
+two common words are correlated over all adverts. That matrix has a fixed size, and factorising it
+gives the themes. So the job takes a fixed, small number of passes, however many adverts there are.
+"""
+
+import numpy as np
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.literals import constant
+from hirelens.functions.literals import constant_rows
 from hirelens.functions.words import lower_case_words
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.terms import stop_word_list
 from hirelens.sources.scratch import checkpointed
 
-VOCABULARY_SIZE = 5000
-# Rarer words are names and numbers; more common ones are phrases that every advert uses.
+VOCABULARY_SIZE = 1500
+# Rarer words are mostly names; more common ones are phrases that every kind of advert uses.
 MIN_WORD_SHARE = 0.005
 MAX_WORD_SHARE = 0.2
 
-_SCHEMA = "position string, rank int, topic int, share double, adverts bigint, words array<string>"
+_UPDATES = 300
 
 
 def topic_mix(
-    postings: DataFrame, stop_words: DataFrame, k: int = 12, top_words: int = 10, seed: int = 1
+    postings: DataFrame, stop_words: DataFrame, k: int = 20, top_words: int = 10, seed: int = 1
 ) -> DataFrame:
-    """Fit ``k`` topics with latent Dirichlet allocation; one row per position and topic.
+    """Find ``k`` topics, and return one row for each position and topic that it uses.
 
-    ``share`` is the topic's mean weight in the position's adverts and ``rank`` orders by it.
-    ``adverts`` counts those in which it is the main topic, and ``words`` describe it.
+    ``words`` describe the topic. ``share`` is the topic's part of the position's themed words, and
+    ``rank`` orders a position's topics by it.
     """
-    left_out = constant(stop_word_list(stop_words), "array<string>")
+    words = F.array_except(lower_case_words("job_description"), F.lit(stop_word_list(stop_words)))
     adverts = checkpointed(
-        distinct_adverts(postings, "position").select(
-            "position", F.array_except(lower_case_words("job_description"), left_out).alias("words")
-        )
+        distinct_adverts(postings, "position").select("position", words.alias("words"))
     )
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_WORD_SHARE,
-        maxDF=MAX_WORD_SHARE,
-    ).fit(adverts)
-    if not vectorizer.vocabulary:
-        return postings.sparkSession.createDataFrame([], _SCHEMA)
-    vectors = checkpointed(vectorizer.transform(adverts).drop("words"))
-    model = LDA(k=k, seed=seed, maxIter=20, subsamplingRate=0.1, learningOffset=1.0).fit(vectors)
-
-    vocabulary = constant(vectorizer.vocabulary, "array<string>")
-    topics = model.describeTopics(top_words).select(
-        "topic", F.transform("termIndices", lambda index: vocabulary[index]).alias("words")
+    vocabulary = _common_words(adverts)
+    loadings = _factorise(_correlations(adverts, vocabulary), k, seed)
+    topics = [
+        {
+            "topic": topic,
+            "words": [vocabulary[word] for word in np.argsort(-loading)[:top_words]],
+            "weights": dict(zip(vocabulary, (loading**2).tolist(), strict=True)),
+        }
+        for topic, loading in enumerate(loadings.T)
+    ]
+    schema = "topic int, words array<string>, weights map<string, double>"
+    weights = constant_rows(postings.sparkSession, topics, schema).select(
+        "topic", "words", F.explode("weights").alias("word", "weight")
     )
-    by_share = Window.partitionBy("position").orderBy(F.desc("share"), "topic")
+
+    same_position = Window.partitionBy("position")
     return (
-        model.transform(vectors)
-        .select("position", vector_to_array(F.col("topicDistribution")).alias("weights"))
-        .select("*", F.posexplode_outer("weights").alias("topic", "weight"))
-        .groupBy("position", "topic")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.count_if((F.col("weight") > 0) & (F.col("weight") == F.array_max("weights"))).alias(
-                "adverts"
-            ),
-        )
-        .withColumn(
-            "share",
-            F.try_divide("weight", F.sum("weight").over(Window.partitionBy("position"))),
+        adverts.select("position", F.explode("words").alias("word"))
+        .groupBy("position", "word")
+        .agg(F.count("*").alias("adverts"))
+        # At most k times VOCABULARY_SIZE rows.
+        .join(F.broadcast(weights.where(F.col("weight") > 1e-9)), "word")
+        .groupBy("position", "topic", "words")
+        .agg(F.sum(F.col("adverts") * F.col("weight")).alias("mass"))
+        .select(
+            "position",
+            F.row_number().over(same_position.orderBy(F.desc("mass"), "topic")).alias("rank"),
+            "topic",
+            (F.col("mass") / F.sum("mass").over(same_position)).alias("share"),
+            "words",
         )
-        .where(F.col("share").isNotNull())
-        .withColumn("rank", F.row_number().over(by_share))
-        .join(F.broadcast(topics), "topic")
-        .select("position", "rank", "topic", "share", "adverts", "words")
     )
+
+
+def _common_words(adverts: DataFrame) -> list[str]:
+    counter = CountVectorizer(
+        inputCol="words", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE, maxDF=MAX_WORD_SHARE
+    )
+    return sorted(counter.fit(adverts).vocabulary)
+
+
+def _correlations(adverts: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How strongly each two different words go together; 0 where they avoid each other."""
+    if not vocabulary:
+        return np.zeros((0, 0))
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "vector").transform(adverts)
+    matrix = np.maximum(Correlation.corr(vectors, "vector").first()[0].toArray(), 0)
+    np.fill_diagonal(matrix, 0)
+    return matrix
+
+
+def _factorise(matrix: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Non-negative W with W Wᵀ close to the matrix (Ding, He and Simon, 2005)."""
+    loadings = 0.1 * np.random.default_rng(seed).random((len(matrix), k))
+    for _ in range(_UPDATES):
+        loadings *= 0.5 + 0.5 * (matrix @ loadings) / (loadings @ (loadings.T @ loadings) + 1e-12)
+    return loadings

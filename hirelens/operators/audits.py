@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.dates import day_first_date, parse_stored_date
-from hirelens.functions.literals import constant
+from hirelens.functions.literals import constant_rows
 from hirelens.functions.skill_lists import or_empty, parse_list_text, parse_list_text_legacy
 from hirelens.operators.panels import charted_period
 from hirelens.operators.tagging import SOFT, Term, Vocabulary, family_terms, labels_in
@@ -23,9 +23,7 @@ def _tally(
 ) -> DataFrame:
     """Count the hits in each case, for every family and entry, also one without hits."""
     listed = [{"family": family, name: entry} for family, entry in sorted(entries)]
-    every_entry = hits.sparkSession.range(1, numPartitions=1).select(
-        F.inline(constant(listed, f"array<struct<family string, {name} string>>"))
-    )
+    every_entry = constant_rows(hits.sparkSession, listed, f"family string, {name} string")
     counts = hits.groupBy("family", name).agg(
         *[F.count_if(condition).alias(case) for case, condition in cases.items()]
     )

@@ -6,7 +6,7 @@ of them at once.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.skill_lists import or_empty
@@ -100,28 +100,27 @@ def value_counts(adverts: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _rank_values(counts: DataFrame, column: str, k: int) -> DataFrame:
-    ranked = top_k(counts, SELECTION, [F.desc("jobs"), "first_id"], k)
-    return ranked.select(*SELECTION, "rank", column, "jobs")
-
-
 def top_values(adverts: DataFrame, column: str, k: int = TOP_ENTRIES) -> DataFrame:
     """The values of a column with the most adverts, ties in order of first appearance."""
-    return _rank_values(value_counts(adverts, column), column, k)
+    ranked = top_k(value_counts(adverts, column), SELECTION, [F.desc("jobs"), "first_id"], k)
+    return ranked.select(*SELECTION, "rank", column, "jobs")
 
 
 def top_shares(adverts: DataFrame, column: str, k: int = TOP_ENTRIES) -> DataFrame:
     """:func:`top_values` with each value's share of all adverts and of the values shown."""
-    counts = value_counts(adverts, column)
-    totals = counts.groupBy(*SELECTION).agg(F.sum("jobs").alias("all_jobs"))
-    jobs = F.col("jobs")
+    # The selection's total is counted in the same pass and rides along in first place.
+    counts = adverts.groupingSets([SELECTION, [*SELECTION, column]], *SELECTION, column).agg(
+        (F.grouping(column) == 0).alias("is_value"),
+        F.count("*").alias("jobs"),
+        F.min("id").alias("first_id"),
+    )
+    jobs, selection = F.col("jobs"), Window.partitionBy(*SELECTION)
     return (
-        _rank_values(counts, column, k)
-        .withColumn("shown_jobs", F.sum(jobs).over(Window.partitionBy(*SELECTION)))
-        .join(totals, SELECTION)
-        .withColumn("share_of_all", jobs / F.col("all_jobs"))
-        .withColumn("share_of_top", jobs / F.col("shown_jobs"))
-        .drop("all_jobs", "shown_jobs")
+        top_k(counts, SELECTION, ["is_value", jobs.desc(), "first_id"], k + 1)
+        .withColumn("share_of_all", jobs / F.max(jobs).over(selection))
+        .where("is_value")
+        .select(*SELECTION, (F.col("rank") - 1).alias("rank"), column, jobs, "share_of_all")
+        .withColumn("share_of_top", jobs / F.sum(jobs).over(selection))
     )
 
 
@@ -134,16 +133,15 @@ def daily_counts(adverts: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def card_candidates(adverts: DataFrame, as_of: date) -> DataFrame:
-    """The adverts that may be shown as cards: not future ones, with the position in their title."""
-    return adverts.where(
-        (F.col("date_posted") <= as_of) & F.col("job_title").contains(F.col("position"))
-    )
+def title_names_position() -> Column:
+    """Whether the job title holds the position, in the same case. Only such adverts get a card."""
+    return F.col("job_title").contains(F.col("position"))
 
 
 def latest_cards(adverts: DataFrame, as_of: date, k: int = LATEST_CARDS) -> DataFrame:
-    """The newest matching adverts, with their date and skills as display text."""
-    newest = top_k(card_candidates(adverts, as_of), SELECTION, [F.desc("date_posted"), "id"], k)
+    """The newest matching adverts up to ``as_of``, with their date and skills as display text."""
+    matching = adverts.where(title_names_position() & (F.col("date_posted") <= as_of))
+    newest = top_k(matching, SELECTION, [F.desc("date_posted"), "id"], k)
     return newest.select(
         *SELECTION,
         "rank",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.board import DEFAULT_BOARD, Board
-from hirelens.functions.literals import constant
+from hirelens.functions.literals import constant, constant_rows
 from hirelens.operators.joins import lookup
 from hirelens.operators.lists import list_rows
 from hirelens.operators.pages import results_pages
@@ -87,11 +87,11 @@ class Searches:
             .withColumn("last_page", F.zeroifnull(probed))
             .withColumn("in_frontier", F.col("page_no") <= F.col("last_page"))
         )
-        scopes = crawls.sparkSession.range(2, numPartitions=1)
-        # Two rows per search, so the checked lists bound its size.
-        grid = F.broadcast(self._expand(scopes.select((F.col("id") == 1).alias("last_day_only"))))
+        both = [{"last_day_only": False}, {"last_day_only": True}]
+        grid = self._expand(constant_rows(crawls.sparkSession, both, "last_day_only boolean"))
+        # The grid has two rows per search, so the checked lists bound its size.
         return lookup(pages, _with_scope(crawls), ["crawl_id"]).join(
-            grid, ["last_day_only", "address"]
+            F.broadcast(grid), ["last_day_only", "address"]
         )
 
     def coverage(self, crawls: DataFrame, search_pages: DataFrame) -> DataFrame:

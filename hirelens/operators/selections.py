@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.literals import constant
+from hirelens.functions.literals import constant, constant_rows
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.lists import list_values
 
@@ -45,13 +45,9 @@ class Selections:
 
     def grid(self, spark: SparkSession) -> DataFrame:
         """One row per selection, whether or not it has adverts."""
-        positions = constant(sorted(set(self.positions)), "array<string>")
-        countries = constant(sorted(set(self.countries)), "array<string>")
-        return (
-            spark.range(1, numPartitions=1)
-            .select(F.explode(positions).alias("position"))
-            .withColumn("country", F.explode(countries))
-        )
+        positions = [{"position": position} for position in sorted(set(self.positions))]
+        countries = F.explode(constant(sorted(set(self.countries)), "array<string>"))
+        return constant_rows(spark, positions, "position string").withColumn("country", countries)
 
     def postings(self, postings: DataFrame) -> DataFrame:
         """Each posting once for every selection it belongs to, which ``country`` then names.

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.skill_lists import or_empty, skill_set
+from hirelens.functions.skill_lists import skill_set
 from hirelens.operators.co_occurrence import pair_counts, set_counts
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.sources.scratch import checkpointed
@@ -83,32 +83,33 @@ def learning_order(postings: DataFrame, steps: int = 10) -> DataFrame:
     """
     adverts = distinct_adverts(postings, "position")
     sets = checkpointed(set_counts(adverts, skill_set("technical_skills"), ["position"]))
-    no_picks = F.array().cast("array<struct<skill string, new_jobs bigint>>")
-    plans = sets.groupBy("position").agg(F.sum("n").alias("adverts"), no_picks.alias("picks"))
+    totals = sets.groupBy("position").agg(F.sum("n").alias("adverts"))
+    best = F.min_by(F.array_append("picked", F.col("skill")), F.struct(-F.col("n"), "skill"))
+
+    state = totals.withColumn("picked", F.array().cast("array<string>"))
+    taken = []
     for _ in range(steps):
-        best = (
-            sets.join(plans.select("position", "picks"), "position")
-            .where(~F.arrays_overlap("items", or_empty("picks.skill")))
-            .select("position", "n", F.explode("items").alias("skill"))
-            .groupBy("position", "skill")
-            .agg(F.sum("n").alias("new_jobs"))
+        state = checkpointed(
+            sets.join(state.select("position", "picked"), "position")
+            .where(~F.arrays_overlap("items", "picked"))
+            .withColumn("skill", F.explode("items"))
+            .groupBy("position", "picked", "skill")
+            .agg(F.sum("n").alias("n"))
             .groupBy("position")
-            .agg(
-                F.min_by(
-                    F.array(F.struct("skill", "new_jobs")), F.struct(-F.col("new_jobs"), "skill")
-                ).alias("pick")
-            )
-        )
-        plans = checkpointed(
-            plans.join(best, "position", "left")
-            .withColumn("picks", F.concat("picks", F.coalesce("pick", no_picks)))
-            .drop("pick")
+            .agg(best.alias("picked"), F.max("n").alias("new_jobs"))
         )
+        taken.append(state)
 
-    reached = F.sum("pick.new_jobs").over(Window.partitionBy("position").orderBy("place"))
-    return plans.select("*", F.posexplode("picks").alias("place", "pick")).select(
-        "position",
-        (F.col("place") + 1).alias("step"),
-        "pick.*",
-        (reached / F.col("adverts")).alias("reached_share"),
+    step = F.size("picked")
+    reached = F.sum("new_jobs").over(Window.partitionBy("position").orderBy(step))
+    return (
+        reduce(DataFrame.unionByName, taken)
+        .join(totals, "position")
+        .select(
+            "position",
+            step.alias("step"),
+            F.element_at("picked", -1).alias("skill"),
+            "new_jobs",
+            (reached / F.col("adverts")).alias("reached_share"),
+        )
     )

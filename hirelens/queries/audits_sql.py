@@ -25,17 +25,22 @@ FROM found
 GROUP BY ALL
 """
 
-_WORD_START = r"(^|[^\p{L}\p{N}])"
-_WORD_END = r"($|[^\p{L}\p{N}])"
+
+def _with_borders(text: str) -> str:
+    """Put a marker at both ends and on both sides of all that is no letter or number."""
+    marked = rf"regexp_replace({text}, '[^\pL\pN]', chr(1) || '\0' || chr(1), 'g')"
+    return f"chr(1) || {marked} || chr(1)"
+
 
 MATCH_AUDIT = f"""
-WITH found AS (
-    SELECT family, term, trim(lower(term), ' ') AS bare, contains(text, lower(term)) AS part,
-        CASE WHEN contains(text, bare)
-            THEN regexp_matches(text, '{_WORD_START}' || regexp_escape(bare) || '{_WORD_END}')
-            ELSE false END AS whole
-    FROM skill_terms LEFT JOIN {_TEXTS_BY_FAMILY} USING (family)
+WITH terms AS (
+    SELECT *, {_with_borders("trim(lower(term), ' ')")} AS word
+    FROM skill_terms
     WHERE version = 'daily'
+), found AS (
+    SELECT family, term, contains(text, lower(term)) AS part, contains(words, word) AS whole
+    FROM terms
+    LEFT JOIN (SELECT *, {_with_borders("text")} AS words FROM {_TEXTS_BY_FAMILY}) USING (family)
 )
 SELECT family, term, count(*) FILTER (part) AS substring_rows, count(*) FILTER (whole) AS word_rows,
     count(*) FILTER (part AND NOT whole) AS false_hits,

@@ -87,7 +87,10 @@ def daily_job_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def latest_job_cards(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The six newest matching adverts of every selection."""
-    return panels.latest_cards(_adverts(spark, data_dir), as_of)
+    inputs = Inputs(spark, data_dir)
+    # All postings of an advert have its title, so this test, unlike the date's, can come first.
+    matching = inputs.postings().where(panels.title_names_position())
+    return panels.latest_cards(inputs.selections().adverts(matching), as_of)
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

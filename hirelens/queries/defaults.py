@@ -34,5 +34,5 @@ def empty_store(spark: SparkSession) -> PostingStore:
 def working_store(inputs: Inputs) -> PostingStore:
     """A new posting store that starts with the rows of the text store."""
     store = empty_store(inputs.spark)
-    migrate_store(inputs.read("stored_postings"), store)
+    migrate_store(inputs.read_spread("stored_postings"), store)
     return store

@@ -15,6 +15,8 @@ SETTINGS = {
     # A hot join key is split even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line behind every column costs more than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state has an entry per advert, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,

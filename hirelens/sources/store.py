@@ -1,24 +1,21 @@
 """The posting store: typed postings, and the rows that were refused."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.keys import advert_key
 from hirelens.schemas import SEARCH_FIELDS, SKILL_FIELDS, TEXT_FIELDS, strings
 from hirelens.sources.warehouse import Table, Warehouse
 
-_POSITION_BUCKETS = 16
-
-# ``advert_key`` is stored so that removing reposts does not have to read the descriptions.
-# ``crawl_id`` or ``arrival_id`` says where a row came from. A position is free text and would make
-# a poor folder name, so the files are split by its hash.
+# ``advert_key`` is stored so that removing reposts does not have to read the descriptions, and
+# ``crawl_id`` or ``arrival_id`` says where a row came from. Sorting each file by position and
+# country lets a selection skip the rest of it. Unlike a folder per position, that needs no shuffle
+# and gives a popular position no task or file of outsize length.
 POSTINGS = Table(
     "postings",
     f"id bigint, {strings(*TEXT_FIELDS)}, date_posted date, technical_skills array<string>, "
-    "soft_skills array<string>, advert_key binary, crawl_id bigint, arrival_id bigint, "
-    "position_bucket int",
-    partition_by=("position_bucket",),
-    sort_by=SEARCH_FIELDS,
+    "soft_skills array<string>, advert_key binary, crawl_id bigint, arrival_id bigint",
+    sort_by=(*SEARCH_FIELDS, "id"),
 )
 REJECTS = Table(
     "rejects",
@@ -27,19 +24,14 @@ REJECTS = Table(
 )
 
 
-def _bucket(position: Column) -> Column:
-    return F.pmod(F.xxhash64(position), F.lit(_POSITION_BUCKETS)).cast("int")
-
-
 def _null_if_absent(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select("*", *[F.lit(None).alias(n) for n in names if n not in rows.columns])
 
 
 def as_stored(postings: DataFrame) -> DataFrame:
     """Complete postings to the columns of ``POSTINGS``. Untagged ones get null skills."""
-    return _null_if_absent(postings, *SKILL_FIELDS, "crawl_id", "arrival_id").withColumns(
-        {"advert_key": advert_key(), "position_bucket": _bucket(F.col("position"))}
-    )
+    complete = _null_if_absent(postings, *SKILL_FIELDS, "crawl_id", "arrival_id")
+    return complete.withColumn("advert_key", advert_key())
 
 
 def as_rejected(rows: DataFrame) -> DataFrame:
@@ -50,13 +42,9 @@ def as_rejected(rows: DataFrame) -> DataFrame:
 class PostingStore(Warehouse):
     """The warehouse that the loads write to and the analyses read from."""
 
-    def postings(self, position: str | None = None) -> DataFrame:
-        """All postings, or those of one position, for which only its files are read."""
-        rows = self.read(POSTINGS)
-        if position is not None:
-            in_bucket = F.col("position_bucket") == _bucket(F.lit(position))
-            rows = rows.where(in_bucket & (F.col("position") == position))
-        return rows.drop("position_bucket")
+    def postings(self) -> DataFrame:
+        """All postings."""
+        return self.read(POSTINGS)
 
     def rejects(self) -> DataFrame:
         """The rows that loads have set aside, each with its ``reject_reason``."""

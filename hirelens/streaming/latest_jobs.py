@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.constraints import is_valid
 from hirelens.functions.keys import advert_key
 from hirelens.operators.feed import stamped
-from hirelens.operators.panels import LATEST_CARDS, card_candidates
+from hirelens.operators.panels import LATEST_CARDS, title_names_position
 from hirelens.operators.ranking import top_k
 from hirelens.schemas import SEARCH_FIELDS
 from hirelens.sources.warehouse import Commit, Table, Warehouse
@@ -36,7 +36,7 @@ def update_latest_jobs(
     older are the other adverts of that search read to fill its place. ``as_of`` and ``k`` must
     therefore stay the same for one warehouse.
     """
-    matching = feed.where(is_valid() & F.col("job_title").contains(F.col("position")))
+    matching = feed.where(is_valid() & title_names_position())
     adverts = (
         stamped(matching)
         .groupBy(*SEARCH_FIELDS, advert_key().alias("advert_key"))
@@ -51,7 +51,8 @@ def update_latest_jobs(
         if not aged.isEmpty():
             reserves = warehouse.read(FIRST_ARRIVALS).join(aged.select(_SEARCH), _SEARCH, "semi")
             ranked = ranked.union(reserves.select(ranked.columns)).distinct()
-        candidates = card_candidates(ranked.join(batch, _ADVERT, "anti").union(batch), as_of)
+        current = ranked.join(batch, _ADVERT, "anti").unionByName(batch)
+        candidates = current.where(F.col("date_posted") <= as_of)
         newest_first = [F.desc("date_posted"), "arrival_id"]
         commit.replace(LATEST_JOBS, top_k(candidates, _SEARCH, newest_first, k))
         commit.append(FIRST_ARRIVALS, batch)

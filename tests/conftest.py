@@ -1,13 +1,15 @@
 """The session and the sets of input tables that all tests share."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from hirelens.session import build_session
+from hirelens.sources.folders import OwnFolder
 from hirelens.sources.inputs import Inputs
 from hirelens.sources.store import PostingStore
 from hirelens.sources.warehouse import Warehouse
@@ -25,7 +27,6 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result that depends on the zone shows up.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -104,3 +105,26 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A block in which a job dies at its next commit, just before or just after it takes effect.
+
+    Like a killed process, it gets no chance to clean up.
+    """
+    rename = OwnFolder.rename
+
+    @contextmanager
+    def block(after_commit: bool = False) -> Iterator[None]:
+        def die(folder: OwnFolder, path: str) -> None:
+            if after_commit:
+                rename(folder, path)
+            raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(OwnFolder, "rename", die)
+            patch.setattr(OwnFolder, "remove", lambda folder: None)
+            yield
+
+    return block

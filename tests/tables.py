@@ -36,13 +36,16 @@ LISTS = {
 }
 
 
+def write_table(path: Path, name: str, rows: list[dict]) -> None:
+    columns = (column.split() for column in INPUT_SCHEMAS[name].split(","))
+    schema = pa.schema([(column, _TYPES[kind]) for column, kind in columns])
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every input table; one that is not given is empty."""
-    for name, declared in INPUT_SCHEMAS.items():
-        columns = (column.split() for column in declared.split(","))
-        schema = pa.schema([(column, _TYPES[kind]) for column, kind in columns])
-        rows = pa.Table.from_pylist(tables.get(name, []), schema)
-        pq.write_table(rows, folder / f"{name}.parquet")
+    for name in INPUT_SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
