@@ -1,5 +1,6 @@
 """The few file-system calls that the jobs need, on any file system that Spark can reach."""
 
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,11 +25,20 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder with a fresh name that this run makes. Only such a folder is moved or removed."""
+    """A folder with a fresh name that this run makes. Only such a folder is moved or removed.
+
+    As a context manager it is removed when the block ends.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def touch(self, name: str) -> None:
         """Put an empty file into the folder."""
         self._file_system.createNewFile(self._hadoop.Path(self._location, name))

@@ -12,7 +12,7 @@ from hirelens.functions.literals import constant
 from hirelens.functions.words import lower_case_words
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.lists import list_values
-from hirelens.sources.scratch import checkpointed
+from hirelens.scratch import checkpointed
 
 # The model knows the most frequent words only, so its size does not grow with the data.
 VOCABULARY_SIZE = 2**16

@@ -9,7 +9,7 @@ from hirelens.functions.skill_lists import skill_set
 from hirelens.operators.co_occurrence import set_counts
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.joins import lookup
-from hirelens.sources.scratch import checkpointed
+from hirelens.scratch import checkpointed
 
 
 def skill_clusters(postings: DataFrame, k: int = 12, seed: int = 1) -> DataFrame:

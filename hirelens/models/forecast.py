@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.market import daily_series
 from hirelens.operators.selections import SELECTION, Selections
-from hirelens.sources.scratch import checkpointed
+from hirelens.scratch import checkpointed
 
 # The number of adverts at which an estimate counts as much as the assumption that it replaces.
 _MARKET_WEEKDAY_PRIOR = 20

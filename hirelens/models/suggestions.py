@@ -12,7 +12,7 @@ from hirelens.operators.joins import lookup
 from hirelens.operators.lists import list_rows
 from hirelens.operators.tagging import SOFT
 from hirelens.operators.terms import stop_word_list
-from hirelens.sources.scratch import checkpointed
+from hirelens.scratch import checkpointed
 
 # Unlike the word cloud's words, these keep the symbols of "c++", ".net" and "ci/cd", and
 # punctuation counts as a neighbour.

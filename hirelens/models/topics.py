@@ -15,7 +15,7 @@ from hirelens.functions.literals import constant_rows
 from hirelens.functions.words import lower_case_words
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.terms import stop_word_list
-from hirelens.sources.scratch import checkpointed
+from hirelens.scratch import checkpointed
 
 VOCABULARY_SIZE = 1500
 # Rarer words are mostly names; more common ones are phrases that every kind of advert uses.
@@ -83,6 +83,8 @@ def _correlations(adverts: DataFrame, vocabulary: list[str]) -> np.ndarray:
     if not vocabulary:
         return np.zeros((0, 0))
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "vector").transform(adverts)
+    # Every task sends on a whole matrix, so there should be no more tasks than cores.
+    vectors = vectors.coalesce(adverts.sparkSession.sparkContext.defaultParallelism)
     matrix = np.maximum(Correlation.corr(vectors, "vector").first()[0].toArray(), 0)
     np.fill_diagonal(matrix, 0)
     return matrix

@@ -9,7 +9,7 @@ from hirelens.operators import pages
 from hirelens.operators.joins import lookup
 from hirelens.operators.ordering import SLICE, in_slices
 from hirelens.operators.searches import Searches
-from hirelens.sources.scratch import checkpointed
+from hirelens.scratch import checkpointed
 
 REQUIRED_FIELDS = [*pages.CARD_FIELDS, "job_description"]
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.sources.scratch import checkpointed
+from hirelens.scratch import checkpointed, scratch_folder, spooled
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,19 +14,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     only a logarithmic number of passes, and finished components drop out of the work. Neighbours
     are aggregated and never listed, so a node may have any number of them.
     """
-    edges = checkpointed(edges.select("a", "b"))
-    passes = []
-    while not passes or not edges.isEmpty():
-        passes.append(checkpointed(_choose_leaders(edges, seed=len(passes))))
-        edges = checkpointed(_contract(edges, passes[-1]))
-
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        later = labels.toDF("component", "merged_into")
-        labels = leaders.join(later, "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    return labels
+    # A checkpoint would hand on the joins' size estimates, which multiply from pass to pass until
+    # planning takes longer than the work. A written table has its real size.
+    with scratch_folder(edges.sparkSession, "components") as scratch:
+        edges = spooled(edges.select("a", "b"), scratch)
+        passes = []
+        while not passes or not edges.isEmpty():
+            passes.append(spooled(_choose_leaders(edges, seed=len(passes)), scratch))
+            edges = spooled(_contract(edges, passes[-1]), scratch)
+
+        labels = passes.pop()
+        for leaders in reversed(passes):
+            merged = leaders.join(labels.toDF("component", "merged_into"), "component", "left")
+            final = F.coalesce("merged_into", "component").alias("component")
+            labels = spooled(merged.select("node", final), scratch)
+        return checkpointed(labels)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

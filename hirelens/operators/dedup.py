@@ -36,4 +36,5 @@ def distinct_adverts(postings: DataFrame, *within: str) -> DataFrame:
 
     A repost adds nothing: the advert keeps the id, date and skills of its first posting.
     """
-    return first_per(postings, [*within, "advert_key"], "id")
+    # With the key in front, its first bytes settle nearly every comparison of a sort.
+    return first_per(postings, ["advert_key", *within], "id")

@@ -1,10 +1,11 @@
 """Cleaning the feed of collected postings, in which rows can be broken, repeated or late."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.dates import age_in_days
 from hirelens.functions.keys import posting_key
+from hirelens.functions.literals import constant
 from hirelens.operators.dedup import first_per
 
 
@@ -32,18 +33,18 @@ def with_posting_dates(rows: DataFrame, collected_on: Column) -> DataFrame:
 def first_arrivals(feed: DataFrame) -> DataFrame:
     """Within each run day, the first arrival of every posting and its number of ``copies``."""
     keyed = feed.withColumns({"run_date": run_date(), "posting_key": posting_key()})
-    return first_per(once_per_arrival(keyed), ["run_date", "posting_key"], "arrival_id")
+    return first_per(once_per_arrival(keyed), ["posting_key", "run_date"], "arrival_id")
 
 
 def with_lateness(feed: DataFrame) -> DataFrame:
     """Add ``run_date`` and mark as ``late`` the rows that arrived after a row of a later day."""
     dated = feed.withColumn("run_date", run_date())
-    later_days = Window.orderBy(F.desc("run_date")).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per calendar day, which bounds both the window and the broadcast.
-    days = (
-        dated.groupBy("run_date")
-        .agg(F.min("arrival_id").alias("opened_by"))
-        .select("run_date", F.min("opened_by").over(later_days).alias("closed_by"))
-    )
-    late = F.coalesce(F.col("arrival_id") > F.col("closed_by"), F.lit(False))
-    return dated.join(F.broadcast(days), "run_date").withColumn("late", late).drop("closed_by")
+    # One row per calendar day.
+    days = dated.groupBy("run_date").agg(F.min("arrival_id")).collect()
+    closing, first_of_later_days = {}, None
+    for day, first_arrival in sorted(days, reverse=True):
+        closing[day.isoformat()] = first_of_later_days
+        if first_of_later_days is None or first_arrival < first_of_later_days:
+            first_of_later_days = first_arrival
+    closed_by = constant(closing, "map<string, bigint>").cast("map<date, bigint>")[run_date()]
+    return dated.withColumn("late", F.coalesce(F.col("arrival_id") > closed_by, F.lit(False)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PACKED = "_packed_key"
+_KEY_HASH = "_key_hash"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -13,9 +13,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle. A table that was just aggregated by the join keys does not, because Spark reuses its
-    partitioning. Joining on the keys packed into a struct gives each side a shuffle of its own.
-    A table that turns out to be small is still broadcast. Null keys match each other.
+    partitioning. Joining on a hash of the keys as well gives each side a shuffle of its own, and a
+    number to sort by. A table that turns out to be small is still broadcast.
     """
-    packed = F.struct(*keys)
-    packed_table = table.withColumn(_PACKED, packed).drop(*keys)
-    return rows.withColumn(_PACKED, packed).join(packed_table, _PACKED, how).drop(_PACKED)
+    rows, table = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
+    return rows.join(table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.literals import constant
-from hirelens.sources.scratch import checkpointed
+from hirelens.scratch import checkpointed
 
 SLICE = "slice"
 _PLACE = "_place"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.keys import fingerprint
 from hirelens.operators.components import connected_components
 from hirelens.operators.joins import lookup
-from hirelens.sources.scratch import checkpointed
+from hirelens.scratch import checkpointed
 
 
 def repost_groups(postings: DataFrame) -> DataFrame:

@@ -70,12 +70,14 @@ class Selections:
 
         Unlike :meth:`adverts`, this shuffles a text only once however many selections show it.
         """
+        # Sorted, because later steps shuffle by it and a repeated task must give the same keys.
+        found_in = F.sort_array(F.collect_set(self._named_country()))
         return (
             self._matching(postings)
-            .groupBy("position", "advert_key")
+            .groupBy("advert_key", "position")
             .agg(
                 F.any_value("job_description").alias("job_description"),
-                self._scopes(F.collect_set(self._named_country())).alias("countries"),
+                self._scopes(found_in).alias("countries"),
             )
         )
 

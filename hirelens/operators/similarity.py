@@ -20,7 +20,7 @@ from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.joins import lookup
 from hirelens.operators.ranking import top_k
 from hirelens.schemas import SEARCH_FIELDS, SKILL_FIELDS
-from hirelens.sources.scratch import checkpointed
+from hirelens.scratch import checkpointed
 
 BLOCK_SKILLS = 12
 
@@ -45,12 +45,12 @@ def similar_adverts(postings: DataFrame, k: int = 5, min_quality: float = 0.95)
 
     doubtful = _doubtful_searches(nearest, profiles, places, min_quality)
     rest = _long_profile_candidates(profiles.join(doubtful, list(SEARCH_FIELDS), "left_semi"))
-    nearest = _nearest(nearest.select("profile", "other").union(rest).distinct(), profiles, places)
+    nearest = nearest.union(_nearest(rest, profiles, places))
 
-    neighbours = nearest.groupBy("profile", *_PROFILE).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "similar_id", "similarity"))).alias("nearest")
-    )
-    others = F.slice(F.filter("nearest", lambda entry: entry["similar_id"] != F.col("id")), 1, k)
+    # A profile has at most two short lists here, which may overlap.
+    entry = F.struct(-F.col("similarity"), "similar_id", "similarity")
+    neighbours = nearest.groupBy(*_PROFILE).agg(F.sort_array(F.collect_set(entry)).alias("nearest"))
+    others = F.slice(F.filter("nearest", lambda other: other["similar_id"] != F.col("id")), 1, k)
     return (
         lookup(adverts, neighbours, _PROFILE)
         .select("id", F.posexplode(others).alias("place", "entry"))
@@ -103,11 +103,13 @@ def _subsets(profiles: DataFrame) -> DataFrame:
 def _index_candidates(profiles: DataFrame, places: int) -> DataFrame:
     """For each ``profile``, itself and the ``other`` profiles that the index ranks highest."""
     subsets = _subsets(profiles)
+    by_size = Window.partitionBy("subset").orderBy("size", "profile")
+    entries = [F.lead(F.struct("size", "profile"), n).over(by_size) for n in range(places)]
     index = (
         top_k(subsets, ["subset"], ["size", "profile"], places)
-        .groupBy("subset")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "profile"))).alias("smallest"))
-        .where(F.size("smallest") > 1)
+        .withColumn("smallest", F.array(*entries))
+        .where((F.col("rank") == 1) & F.get("smallest", 1).isNotNull())
+        .select("subset", "smallest")
     )
 
     def at_least(entry: Column) -> Column:
@@ -138,7 +140,8 @@ def _nearest(candidates: DataFrame, profiles: DataFrame, places: int) -> DataFra
         candidates.join(profiles.drop("ids"), "profile")
         .join(others, ["other", *SEARCH_FIELDS])
         .withColumn("similarity", _jaccard(shared, F.col("size"), F.size("theirs")))
-        .select("profile", *_PROFILE, "other", "similarity", F.explode("ids").alias("similar_id"))
+        .where(F.col("similarity") > 0)
+        .select("profile", *_PROFILE, "similarity", F.explode("ids").alias("similar_id"))
     )
     return top_k(measured, ["profile"], [F.desc("similarity"), "similar_id"], places)
 
@@ -172,4 +175,4 @@ def _long_profile_candidates(profiles: DataFrame) -> DataFrame:
         F.struct(F.col("profile"), F.col("long").alias("other")),
         F.struct(F.col("long").alias("profile"), F.col("profile").alias("other")),
     )
-    return holders.join(long, [*SEARCH_FIELDS, "skill"]).select(F.inline(directions))
+    return holders.join(long, [*SEARCH_FIELDS, "skill"]).select(F.inline(directions)).distinct()

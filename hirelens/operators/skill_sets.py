@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hirelens.functions.skill_lists import skill_set
 from hirelens.operators.co_occurrence import pair_counts, set_counts
 from hirelens.operators.dedup import distinct_adverts
-from hirelens.sources.scratch import checkpointed
+from hirelens.operators.selections import of_listed_positions
+from hirelens.scratch import checkpointed
 
 
 def skill_pairs(postings: DataFrame) -> DataFrame:
@@ -75,22 +76,23 @@ def skill_bundles(
     )
 
 
-def learning_order(postings: DataFrame, steps: int = 10) -> DataFrame:
-    """Per position, technical skills ordered so that each reaches the most further adverts.
+def learning_order(postings: DataFrame, positions: DataFrame, steps: int = 10) -> DataFrame:
+    """Per listed position, technical skills ordered so that each reaches the most further adverts.
 
     This is the greedy solution of maximum coverage. All positions take each step in one pass over
     the distinct skill sets.
     """
-    adverts = distinct_adverts(postings, "position")
+    adverts = distinct_adverts(of_listed_positions(postings, positions), "position")
     sets = checkpointed(set_counts(adverts, skill_set("technical_skills"), ["position"]))
     totals = sets.groupBy("position").agg(F.sum("n").alias("adverts"))
     best = F.min_by(F.array_append("picked", F.col("skill")), F.struct(-F.col("n"), "skill"))
 
+    # The state has one row per listed position, so the checked list bounds its broadcast.
     state = totals.withColumn("picked", F.array().cast("array<string>"))
     taken = []
     for _ in range(steps):
         state = checkpointed(
-            sets.join(state.select("position", "picked"), "position")
+            sets.join(F.broadcast(state.select("position", "picked")), "position")
             .where(~F.arrays_overlap("items", "picked"))
             .withColumn("skill", F.explode("items"))
             .groupBy("position", "picked", "skill")

@@ -99,7 +99,8 @@ def _with_keys(rows: DataFrame) -> DataFrame:
 
 
 def _publish_dimension(commit: Commit, table: Table, members: DataFrame) -> None:
-    written = commit.replace(table, _with_keys(members))
+    commit.replace(table, _with_keys(members))
+    written = commit.written(table)
     keys, rows = written.agg(F.count_distinct(written.columns[0]), F.count("*")).first()
     check_count(f"different keys in {table.name}", keys, rows)
 

@@ -13,10 +13,10 @@ from hirelens.operators.collection import CRAWL_ORDER, collected_cards, complete
 from hirelens.operators.dedup import first_per
 from hirelens.operators.feed import with_posting_dates
 from hirelens.operators.ordering import with_running_total
-from hirelens.plans.batches import StoredBatch, store_batch
+from hirelens.plans.batches import store_batch
 from hirelens.schemas import BACKFILL, DAILY
 from hirelens.sources.inputs import Inputs
-from hirelens.sources.store import PostingStore
+from hirelens.sources.store import POSTINGS, PostingStore
 from hirelens.sources.warehouse import Commit, Table, check_count
 
 CRAWL_REPORT = Table(
@@ -43,8 +43,8 @@ def load_backfill(
         if collected is not None:
             batch = with_posting_dates(collected, F.col("run_date")).withColumn("copies", F.lit(1))
             vocabulary = inputs.vocabulary(BACKFILL)
-            stored = store_batch(store, commit, batch, CRAWL_ORDER, vocabulary, strict=True)
-            _report(store, commit, pending, stored)
+            checked = store_batch(store, commit, batch, CRAWL_ORDER, vocabulary, strict=True)
+            _report(store, commit, pending, checked)
 
 
 def load_daily(
@@ -66,10 +66,10 @@ def load_daily(
                 "crawl_id", posting_key().alias("posting_key"), F.struct("*").alias("card")
             )
             order = F.struct(*[f"card.{name}" for name in CRAWL_ORDER])
-            firsts = first_per(keyed, ["crawl_id", "posting_key"], order)
+            firsts = first_per(keyed, ["posting_key", "crawl_id"], order)
             batch = firsts.select("card.*", "copies", F.col("card.run_date").alias("date_posted"))
-            stored = store_batch(store, commit, batch, CRAWL_ORDER, inputs.vocabulary(DAILY))
-            _report(store, commit, pending, stored)
+            checked = store_batch(store, commit, batch, CRAWL_ORDER, inputs.vocabulary(DAILY))
+            _report(store, commit, pending, checked)
 
 
 def _pending_crawls(
@@ -93,9 +93,9 @@ def _collect(inputs: Inputs, crawls: DataFrame, board: Board) -> DataFrame | Non
     return complete_cards(cards)
 
 
-def _report(store: PostingStore, commit: Commit, crawls: DataFrame, batch: StoredBatch) -> None:
+def _report(store: PostingStore, commit: Commit, crawls: DataFrame, checked: DataFrame) -> None:
     """Write a report row for each crawl and check the report against the rows really stored."""
-    counts = batch.checked.groupBy("crawl_id").agg(
+    counts = checked.groupBy("crawl_id").agg(
         F.sum("copies").alias("collected"),
         (F.sum("copies") - F.count("*")).alias("duplicates"),
         F.count("reject_reason").alias("rejected"),
@@ -107,11 +107,11 @@ def _report(store: PostingStore, commit: Commit, crawls: DataFrame, batch: Store
         .fillna(0)
     )
     held = store.postings().count()
-    report = commit.append(
+    commit.append(
         CRAWL_REPORT,
         with_running_total(per_crawl, ["crawl_id"], "added", "added_so_far")
         .withColumn("rows_after", held + F.col("added_so_far"))
         .withColumn("rows_before", F.col("rows_after") - F.col("added")),
     )
-    reported = report.agg(F.max("rows_after")).first()[0]
-    check_count("rows in the store", held + batch.written.count(), reported)
+    reported = commit.written(CRAWL_REPORT).agg(F.max("rows_after")).first()[0]
+    check_count("rows in the store", held + commit.written(POSTINGS).count(), reported)

@@ -26,8 +26,8 @@ def start_from_store(postings: DataFrame, warehouse: Warehouse) -> None:
     with warehouse.commit() as commit:
         if not warehouse.commits(CURRENT_ADVERTS):
             newest = last_per(postings.select("id", *KEY, *WORDING), KEY, "id")
-            start = {"action": F.lit("not_seen"), "advert_key": advert_key(), "version": F.lit(None)}
-            commit.replace(CURRENT_ADVERTS, newest.withColumns(start))
+            rest = {"action": F.lit("not_seen"), "advert_key": advert_key(), "version": F.lit(None)}
+            commit.replace(CURRENT_ADVERTS, newest.withColumns(rest))
 
 
 def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
@@ -55,5 +55,6 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
             .withColumn("advert_key", advert_key())
             .withColumn("action", action)
         )
-        if commit.append(CURRENT_ADVERTS, changes).isEmpty():
+        commit.append(CURRENT_ADVERTS, changes)
+        if commit.written(CURRENT_ADVERTS).isEmpty():
             commit.abandon()

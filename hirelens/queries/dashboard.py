@@ -36,7 +36,7 @@ def dashboard_publish_all(spark: SparkSession, data_dir: str, as_of: date = AS_O
     serving.publish_dashboard(
         inputs.postings(), inputs.selections(), salaries, stop_words, as_of, target
     )
-    return target.read(serving.DASHBOARD)
+    return target.read(serving.DASHBOARD).drop("selection")
 
 
 def selection_postings(

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from hirelens.plans.maintenance import migrate_store
+from hirelens.scratch import scratch_folder
 from hirelens.sources.inputs import Inputs
-from hirelens.sources.scratch import scratch_folder
 from hirelens.sources.store import PostingStore
 from hirelens.sources.warehouse import Warehouse
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelens.operators import similarity, skill_sets
 from hirelens.operators import skill_demand as demand
 from hirelens.operators.panels import COLLECTION_START
-from hirelens.operators.selections import of_listed_positions
 from hirelens.queries.defaults import AS_OF
 from hirelens.sources.inputs import Inputs
 
@@ -41,8 +40,7 @@ def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_learning_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed position, ten skills in the order that reaches adverts fastest."""
     inputs = Inputs(spark, data_dir)
-    postings = of_listed_positions(inputs.postings(), inputs.read("positions"))
-    return skill_sets.learning_order(postings)
+    return skill_sets.learning_order(inputs.postings(), inputs.read("positions"))
 
 
 def similar_adverts(spark: SparkSession, data_dir: str) -> DataFrame:

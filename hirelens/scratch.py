@@ -2,10 +2,11 @@
 
 import re
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.sources.folders import OwnFolder
+from hirelens.folders import OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -37,3 +38,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def spooled(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    """Compute rows once and keep them as a Parquet table inside a scratch folder.
+
+    This costs more than a checkpoint. In return, later steps read only the columns that they use,
+    and are planned with the table's real size instead of an estimate.
+    """
+    path = f"{folder.path}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)

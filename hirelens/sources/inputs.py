@@ -26,11 +26,11 @@ class Inputs:
     def read_spread(self, table: str) -> DataFrame:
         """A table for costly work on each row, spread over all cores if its files are too few.
 
-        A table with at least one split per core is read as it is, without a shuffle.
+        A table that keeps more than half of the cores busy is read as it is, without a shuffle.
         """
         rows = self.read(table)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+        return rows if rows.rdd.getNumPartitions() > cores / 2 else rows.repartition(cores)
 
     def postings(self) -> DataFrame:
         """The text store with real dates and skill arrays, as the analyses expect postings."""

@@ -14,14 +14,13 @@ changed or removed. Like a streaming checkpoint, this needs a file system with a
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hirelens.folders import Folder, OwnFolder
 from hirelens.operators.dedup import last_per
-from hirelens.sources.folders import Folder, OwnFolder
-from hirelens.sources.scratch import scratch_folder
+from hirelens.scratch import scratch_folder, spooled
 
 _APPEND = "append"
 _REPLACE = "replace"
@@ -56,40 +55,42 @@ class Commit:
     """The output of one job while it is being written, not yet visible to readers."""
 
     def __init__(self, staging: OwnFolder, scratch: OwnFolder):
-        self.has_changes = False
         self._staging = staging
         self._scratch = scratch
+        self._paths: dict[Table, str] = {}
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if it is absent. Returns them as written."""
-        return self._write(table, rows, _APPEND)
+    @property
+    def has_changes(self) -> bool:
+        """Whether there is anything to publish."""
+        return bool(self._paths)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table. Returns them as written."""
-        return self._write(table, rows, _REPLACE)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table, creating it if it is absent."""
+        self._write(table, rows, _APPEND)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._write(table, rows, _REPLACE)
+
+    def written(self, table: Table) -> DataFrame:
+        """Read back what this commit has written to a table."""
+        return self._staging.spark.read.schema(table.schema).parquet(self._paths[table])
 
     def spool(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, as a table in the shared working folder, until the commit ends."""
-        path = f"{self._scratch.path}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return self._scratch.spark.read.schema(rows.schema).parquet(path)
+        return spooled(rows, self._scratch)
 
     def abandon(self) -> None:
         """Leave the tables as they were."""
-        self.has_changes = False
+        self._paths.clear()
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         schema = StructType.fromDDL(table.schema)
         rows = rows.select(schema.fieldNames()).to(schema)
-        if table.partition_by:
-            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        path = f"{self._staging.path}/table={table.name}/mode={mode}"
-        rows.write.partitionBy(*table.partition_by).parquet(path)
-        self.has_changes = True
-        return self._staging.spark.read.schema(table.schema).parquet(path)
+        self._paths[table] = f"{self._staging.path}/table={table.name}/mode={mode}"
+        rows.write.partitionBy(*table.partition_by).parquet(self._paths[table])
 
 
 class Warehouse:
@@ -131,18 +132,16 @@ class Warehouse:
         another job in the meantime makes this commit fail.
         """
         number = max(map(_commit_number, self._folder.glob("commit=*")), default=0) + 1
-        staging = OwnFolder(self.spark, self.path, "_staging")
-        scratch = scratch_folder(self.spark, "spool")
-        commit = Commit(staging, scratch)
-        try:
+        with (
+            OwnFolder(self.spark, self.path, "_staging") as staging,
+            scratch_folder(self.spark, "spool") as scratch,
+        ):
+            commit = Commit(staging, scratch)
             yield commit
             if commit.has_changes:
                 if label:
                     staging.touch(f"_{label}")
                 staging.rename(f"{self.path}/commit={number}")
-        finally:
-            staging.remove()
-            scratch.remove()
 
     def _parts(self, table: Table) -> list[tuple[int, str]]:
         """The table's folders with their commit numbers, from its last replacement on."""

@@ -61,7 +61,8 @@ def match_card_details(
         def old_and_new(table: Table, key: list[str], required: str) -> tuple[DataFrame, DataFrame]:
             old = warehouse.read(table).where(nearby)
             rows = batch.where(F.col(required).isNotNull()).select(old.columns).dropDuplicates(key)
-            return old, commit.append(table, rows.join(old, key, "anti"))
+            commit.append(table, rows.join(old, key, "anti"))
+            return old, commit.written(table)
 
         old_cards, new_cards = old_and_new(FETCHED_CARDS, ["search_fetch_id", "card_no"], "card_no")
         old_texts, new_texts = old_and_new(FETCHED_DETAILS, ["detail_fetch_id"], "job_description")

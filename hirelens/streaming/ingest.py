@@ -36,7 +36,9 @@ def ingest(feed: DataFrame, store: PostingStore, vocabulary: Vocabulary | None =
     def apply(batch: DataFrame, commit: Commit) -> None:
         days = distinct_days(batch, "date_posted")
         earlier = store.read(ARRIVALS).where(F.col("date_posted").isin(days))
-        arrivals = commit.append(ARRIVALS, _judge(batch, earlier))
+        # Rebalancing gives a day with a few late rows one file, and splits a busy day.
+        commit.append(ARRIVALS, _with_outcomes(batch, earlier).hint("rebalance", "date_posted"))
+        arrivals = commit.written(ARRIVALS)
         firsts = arrivals.where(F.col("outcome") != "duplicate")
         rows = once_per_arrival(batch).join(firsts, "arrival_id", "semi")
         store_batch(store, commit, rows, ["arrival_id"], vocabulary)
@@ -46,7 +48,7 @@ def ingest(feed: DataFrame, store: PostingStore, vocabulary: Vocabulary | None =
     process_available(keyed, store, "ingest", apply)
 
 
-def _judge(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+def _with_outcomes(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """The batch's arrivals that are not redeliveries, each with its ``outcome``."""
     same_day = ["date_posted", "posting_key"]
     arrivals = once_per_arrival(batch.select("arrival_id", *same_day, "valid")).join(

@@ -22,7 +22,8 @@ def update_listing_spells(
 ) -> None:
     """Track spells of run days that are at most ``max_gap_days`` apart.
 
-    A micro-batch rewrites only the addresses that it has new sightings of.
+    The state holds the arrivals, so that a redelivery counts once. A micro-batch looks up the
+    addresses that it has new sightings of in the table of spells, and writes only those.
     """
     arrivals = running_aggregate(
         feed.where(F.col("job_url").isNotNull()).withColumn("day", run_date()),

@@ -6,8 +6,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.scratch import scratch_folder
 from hirelens.sources.inputs import Inputs
-from hirelens.sources.scratch import scratch_folder
 from hirelens.streaming.micro_batches import arriving
 
 # The column that gives the order in which each log's rows came in.
@@ -26,16 +26,12 @@ def replay(
     The job is called with one stream per log. It is started anew after each delivery and picks up
     from its checkpoint.
     """
-    landing = scratch_folder(inputs.spark, "landing")
-    folders = {log: f"{landing.path}/{log}" for log in logs}
-    parts = [_in_parts(inputs.read(log), _ARRIVAL_ORDER[log], deliveries) for log in logs]
-    try:
-        for delivery in zip(*parts, strict=True):
-            for rows, folder in zip(delivery, folders.values(), strict=True):
-                rows.write.mode("append").parquet(folder)
-            job(*(arriving(inputs.spark, log, folder) for log, folder in folders.items()))
-    finally:
-        landing.remove()
+    parts = {log: _in_parts(inputs.read(log), _ARRIVAL_ORDER[log], deliveries) for log in logs}
+    with scratch_folder(inputs.spark, "landing") as landing:
+        for delivery in range(deliveries):
+            for log in logs:
+                parts[log][delivery].write.mode("append").parquet(f"{landing.path}/{log}")
+            job(*(arriving(inputs.spark, log, f"{landing.path}/{log}") for log in logs))
 
 
 def _in_parts(log: DataFrame, order: str, parts: int) -> list[DataFrame]:

@@ -40,7 +40,8 @@ def update_top_skills(
             F.posexplode("skills").alias("first_place", "skill"),
         )
         counts = add_skill_counts(warehouse.read(POSITION_SKILL_COUNTS), changes, ["position"])
-        counts = commit.replace(POSITION_SKILL_COUNTS, counts)
-        commit.replace(POSITION_TOP_SKILLS, rank_skills(counts, ["position"], k))
+        commit.replace(POSITION_SKILL_COUNTS, counts)
+        ranking = rank_skills(commit.written(POSITION_SKILL_COUNTS), ["position"], k)
+        commit.replace(POSITION_TOP_SKILLS, ranking)
 
     process_available(adverts, warehouse, "top-skills", apply)

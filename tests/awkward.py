@@ -4,7 +4,7 @@ Everything here, including the broken markup and the corrupted text, is made up
 """
 
 import random
-from datetime import datetime, timedelta
+from datetime import timedelta
 from itertools import count
 
 from hirelens.schemas import TEXT_FIELDS
@@ -14,16 +14,17 @@ _POSITIONS = ["Data Analyst"] * 5 + ["Test Engineer"] * 2
 _POSITIONS += ["data analyst", "Data Analyst ", "Ingénieur / Qualité", "", "é" * 255, "(all)"]
 _COUNTRIES = ["Canada"] * 4 + ["Spain"] * 2 + ["Quebec", "CANADA", "All Countries", "Portugal", ""]
 _NAMES = ["Oak", "oak", "Oak ", "", " ", 'Say "hi", \\', "two\nlines", "cr\rlf\r\n", "\\N", "NULL"]
-_NAMES += ["Café", "Café", "#1", "﻿mark", '""', "\U0001f680", "￮", "شركة"]
-_WORDS = "SQL sql NoSQL excellent R R, C# c++ .NET xNET CAD clean Teamwork planning Python's".split()
+_NAMES += ["Café", "Cafe\u0301", "#1", "\ufeffmark", '""', "\U0001f680", "\uffee", "شركة"]
+_WORDS = "SQL sql NoSQL excellent R R, C# c++ .NET xNET CAD clean Teamwork".split()
+_WORDS += "planning Python's für Straße \U0001d400sql".split()
 _WORDS += "the The and It's its we'll WE'LL report Reports REPORTS boss bos class s S".split()
-_WORDS += "2022 2022's ٣ ² 3d _x l'été rock'n'roll teams' a''s x's's für Straße \U0001d400sql".split()
+_WORDS += "2022 2022's ٣ ² 3d _x l'été rock'n'roll teams' a''s x's's".split()
 _WORDS += ["data lake", "Data Lakes", "data 42 lake", "very very", "\t", "\r", "it's\\here", "…"]
 _DATES = ["14/06/2022", "15/06/2022", "19/06/2022", "20/6/2022", "4/7/2022", "03/07/2022"]
 _DATES += ["31/07/2022", "01/08/2022", "08/15/2022", "28/08/2022", "29/08/2022", "30/08/2022"] * 2
 _DATES += ["31/02/2022", "00/00/0000", "1/1/0000", "01/08/22", " 01/08/2022", "01/08/2022\n"]
 _DATES += ["٠١/٠٨/٢٠٢٢", "2022-08-01", "10/10/1582", "31/12/9999", "", None]
-_LABELS = ["SQL", "Python", " R ", "C#", "sql", "Excel", 'a"b', "c\\d", "", "￮", "\U0001f680"]
+_LABELS = ["SQL", "Python", " R ", "C#", "sql", "Excel", 'a"b', "c\\d", "", "\uffee", "\U0001f680"]
 _AGES = ["Today", "", "3 days ago", "30+ days ago", "1 day 4 hours ago", "قبل ١٢ يوم", "４ days"]
 _AGES += ["9" * 400, "007", "PostedPosted 2"]
 

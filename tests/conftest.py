@@ -8,8 +8,8 @@ from pathlib import Path
 
 import pytest
 
+from hirelens.folders import OwnFolder
 from hirelens.session import build_session
-from hirelens.sources.folders import OwnFolder
 from hirelens.sources.inputs import Inputs
 from hirelens.sources.store import PostingStore
 from hirelens.sources.warehouse import Warehouse

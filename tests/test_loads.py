@@ -37,7 +37,8 @@ def crawled(kind: str, adverts_by_crawl: dict[int, str]) -> dict[str, list[dict]
 
 
 def test_daily_loads_continue_each_other_through_a_stop_and_a_rerun(make_inputs, store, stopping):
-    inputs = make_inputs(stored_postings=[stored(40)], **crawled("daily", {1: "aba", 2: "", 3: "a"}))
+    crawls = crawled("daily", {1: "aba", 2: "", 3: "a"})
+    inputs = make_inputs(stored_postings=[stored(40)], **crawls)
     migrate_store(inputs.read("stored_postings"), store)
     load_daily(inputs, store, inputs.read("crawls").where("crawl_id = 2"))
     with stopping():

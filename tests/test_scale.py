@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import DataFrame
@@ -123,11 +123,11 @@ def test_the_history_of_one_address_can_span_partitions(spark, settings):
 
 
 def test_long_chains_and_large_stars_become_one_component_each(spark):
-    chain = list(pairwise(range(2000)))
-    star = [(5000, leaf) for leaf in range(5001, 8000)]
-    labels = connected_components(spark.createDataFrame(chain + star, "a long, b long"))
+    chain = spark.range(50_000).selectExpr("id AS a", "id + 1 AS b")
+    star = spark.range(60_001, 90_000).selectExpr("60000L AS a", "id AS b")
+    labels = connected_components(chain.union(star))
     spans = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert as_tuples(spans.drop("component")) == [(0, 1999, 2000), (5000, 7999, 3000)]
+    assert as_tuples(spans.drop("component")) == [(0, 50_000, 50_001), (60_000, 89_999, 30_000)]
 
 
 def test_a_table_that_is_too_long_for_a_list_is_not_fetched(spark):

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from hirelens.plans.maintenance import consolidate
-from hirelens.sources.scratch import scratch_folder, shared_folder
+from hirelens.scratch import scratch_folder, shared_folder
 from hirelens.sources.warehouse import Table
 from tests.comparing import as_tuples
 
