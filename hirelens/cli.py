@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 
 from hirelens import queries
 from hirelens.operators.dashboard import dashboard_panels
+from hirelens.operators.lists import list_values
 from hirelens.operators.selections import ALL_COUNTRIES, SELECTION, Selections
 from hirelens.operators.text_form import to_text_form
-from hirelens.plans import bi_dataset, crawl_loads, exports, feed_loads, maintenance, serving
+from hirelens.plans import (
+    bi_dataset,
+    crawl_loads,
+    current_adverts,
+    exports,
+    feed_loads,
+    maintenance,
+    serving,
+)
 from hirelens.queries.defaults import COUNTRY, POSITION
+from hirelens.schemas import BACKFILL, DAILY
 from hirelens.session import build_session
 from hirelens.sources.database import DatabaseTable
 from hirelens.sources.inputs import Inputs
@@ -24,7 +34,13 @@ from hirelens.sources.starter_lists import write_starter_lists
 from hirelens.sources.store import POSTINGS, PostingStore
 from hirelens.sources.warehouse import Warehouse
 from hirelens.streaming import ingest as streaming_ingest
+from hirelens.streaming.card_details import match_card_details
+from hirelens.streaming.daily_counts import update_daily_counts
+from hirelens.streaming.latest_jobs import update_latest_jobs
+from hirelens.streaming.listing_spells import update_listing_spells
 from hirelens.streaming.micro_batches import arriving
+from hirelens.streaming.new_adverts import announce_new_adverts
+from hirelens.streaming.top_skills import update_top_skills
 
 _FEED_LOADS = {
     "strict": feed_loads.append_strictly,
@@ -36,7 +52,7 @@ _OPTIONS = {
     "data": {"required": True, "help": "the folder with the input tables"},
     "store": {"required": True, "help": "the folder of the posting store"},
     "target": {"required": True, "help": "the folder to write to"},
-    "landing": {"required": True, "help": "the folder in which the feed's Parquet files arrive"},
+    "landing": {"required": True, "help": "the folder in which Parquet files arrive"},
     "url": {"required": True, "help": "the JDBC address of the database"},
     "name": {"required": True, "choices": list(queries.by_name()), "metavar": "QUERY"},
     "policy": {"choices": list(_FEED_LOADS), "default": "quarantine"},
@@ -66,8 +82,8 @@ def migrate(spark: SparkSession, data: str, store: str) -> None:
 
 def backfill(spark: SparkSession, data: str, store: str, crawls: list[int] | None) -> None:
     """Load backfill crawls into the store."""
-    inputs = Inputs(spark, data)
-    crawl_loads.load_backfill(inputs, PostingStore(spark, store), _chosen_crawls(inputs, crawls))
+    inputs, target = Inputs(spark, data), PostingStore(spark, store)
+    crawl_loads.load_backfill(inputs, target, _chosen_crawls(inputs, crawls, BACKFILL))
 
 
 def daily_load(
@@ -75,7 +91,7 @@ def daily_load(
 ) -> None:
     """Load daily crawls into the store and print the newest rows of the load report."""
     inputs, target = Inputs(spark, data), PostingStore(spark, store)
-    crawl_loads.load_daily(inputs, target, _chosen_crawls(inputs, crawls))
+    crawl_loads.load_daily(inputs, target, _chosen_crawls(inputs, crawls, DAILY))
     target.read(crawl_loads.CRAWL_REPORT).orderBy(F.desc("crawl_id")).show(rows)
 
 
@@ -93,14 +109,42 @@ def ingest(spark: SparkSession, data: str, store: str, landing: str, rows: int)
     target.read(streaming_ingest.INGEST_REPORT).orderBy(F.desc("run_date")).show(rows)
 
 
+def follow_feed(spark: SparkSession, data: str, store: str, landing: str, target: str) -> None:
+    """Bring the live counts, rankings, announcements and spells up to date with the feed files."""
+    feed, live = arriving(spark, "raw_postings", landing), Warehouse(spark, target)
+    announce_new_adverts(feed, live, _existing(spark, store).postings())
+    update_daily_counts(feed, live)
+    update_top_skills(feed, live, Inputs(spark, data).vocabulary())
+    update_latest_jobs(feed, live)
+    update_listing_spells(feed, live)
+
+
+def follow_crawl(spark: SparkSession, landing: str, target: str) -> None:
+    """Match the cards and descriptions that arrive under search_pages and detail_pages."""
+    logs = (arriving(spark, log, f"{landing}/{log}") for log in ("search_pages", "detail_pages"))
+    match_card_details(*logs, Warehouse(spark, target))
+
+
+def update_adverts(spark: SparkSession, data: str, store: str, target: str) -> None:
+    """Merge the feed into the table of current wordings, which starts from the store."""
+    adverts = Warehouse(spark, target)
+    current_adverts.start_from_store(_existing(spark, store).postings(), adverts)
+    current_adverts.merge_feed(Inputs(spark, data).read("raw_postings"), adverts)
+
+
 def retag(spark: SparkSession, data: str, store: str) -> None:
     """Tag the whole store again with the current vocabulary."""
-    maintenance.retag_store(PostingStore(spark, store), Inputs(spark, data).vocabulary())
+    maintenance.retag_store(_existing(spark, store), Inputs(spark, data).vocabulary())
+
+
+def compact(spark: SparkSession, store: str, target: str) -> None:
+    """Write a copy of the store without the repeats that the dashboard never shows."""
+    maintenance.compact_store(_existing(spark, store).postings(), Warehouse(spark, target))
 
 
 def consolidate(spark: SparkSession, store: str) -> None:
     """Rewrite the postings of many small loads as one set of large files."""
-    maintenance.consolidate(PostingStore(spark, store), POSTINGS)
+    maintenance.consolidate(_existing(spark, store), POSTINGS)
 
 
 def dashboard(
@@ -114,7 +158,7 @@ def dashboard(
     rows: int,
 ) -> None:
     """Compute every dashboard panel for one position and country."""
-    inputs, postings = Inputs(spark, data), PostingStore(spark, store).postings()
+    inputs, postings = Inputs(spark, data), _existing(spark, store).postings()
     lists = inputs.read("salaries"), inputs.read("stop_words")
     panels = dashboard_panels(postings, Selections.of(position, country), *lists, as_of)
     _deliver(panels.drop(*SELECTION).orderBy("rank", "panel"), output, rows)
@@ -122,25 +166,30 @@ def dashboard(
 
 def publish_dashboard(spark: SparkSession, data: str, store: str, target: str, as_of: date) -> None:
     """Publish every dashboard panel for every position and country."""
-    inputs, postings = Inputs(spark, data), PostingStore(spark, store).postings()
+    inputs, postings = Inputs(spark, data), _existing(spark, store).postings()
     lists = inputs.selections(), inputs.read("salaries"), inputs.read("stop_words")
     serving.publish_dashboard(postings, *lists, as_of, Warehouse(spark, target))
 
 
+def refresh_skills(spark: SparkSession, data: str, store: str) -> None:
+    """Add the postings loaded since the last refresh to the published ranking of skills."""
+    serving.refresh_top_skills(_existing(spark, store), Inputs(spark, data).selections())
+
+
 def publish_bi(spark: SparkSession, data: str, store: str, target: str, as_of: date) -> None:
     """Publish the star schema for business-intelligence tools."""
-    postings, salaries = PostingStore(spark, store).postings(), Inputs(spark, data).read("salaries")
+    postings, salaries = _existing(spark, store).postings(), Inputs(spark, data).read("salaries")
     bi_dataset.publish_bi_dataset(postings, salaries, as_of, Warehouse(spark, target))
 
 
 def export_csv(spark: SparkSession, store: str, target: str) -> None:
     """Export the store as CSV for a database with array columns."""
-    exports.export_array_literals(PostingStore(spark, store).postings(), target)
+    exports.export_array_literals(_existing(spark, store).postings(), target)
 
 
 def export_database(spark: SparkSession, store: str, url: str) -> None:
     """Copy the postings that a database table lacks into it, in text form."""
-    stored = to_text_form(PostingStore(spark, store).postings())
+    stored = to_text_form(_existing(spark, store).postings())
     counts = exports.copy_to_database(stored, DatabaseTable(spark, url))
     print(f"The table had {counts.before} rows and now has {counts.after}.")
 
@@ -157,10 +206,15 @@ COMMANDS: list[Callable[..., None]] = [
     daily_load,
     load_feed,
     ingest,
+    follow_feed,
+    follow_crawl,
+    update_adverts,
     retag,
+    compact,
     consolidate,
     dashboard,
     publish_dashboard,
+    refresh_skills,
     publish_bi,
     export_csv,
     export_database,
@@ -168,9 +222,22 @@ COMMANDS: list[Callable[..., None]] = [
 ]
 
 
-def _chosen_crawls(inputs: Inputs, crawl_ids: list[int] | None) -> DataFrame:
-    crawls = inputs.read("crawls")
-    return crawls if crawl_ids is None else crawls.where(F.col("crawl_id").isin(crawl_ids))
+def _existing(spark: SparkSession, path: str) -> PostingStore:
+    """A store to read from. A mistyped path would otherwise publish empty results."""
+    store = PostingStore(spark, path)
+    if not store.commits(POSTINGS):
+        raise SystemExit(f"There is no posting store in {path}")
+    return store
+
+
+def _chosen_crawls(inputs: Inputs, crawl_ids: list[int] | None, kind: str) -> DataFrame | None:
+    if crawl_ids is None:
+        return None
+    chosen = F.col("crawl_id").isin(crawl_ids) & (F.col("kind") == kind)
+    crawls = inputs.read("crawls").where(chosen)
+    if unknown := set(crawl_ids) - set(list_values(crawls, "crawl_id")):
+        raise SystemExit(f"These are not {kind} crawls: {sorted(unknown)}")
+    return crawls
 
 
 def _deliver(result: DataFrame, output: str | None, rows: int) -> None:
@@ -182,6 +249,7 @@ def _deliver(result: DataFrame, output: str | None, rows: int) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hirelens", description="Job-market analytics on Spark.")
+    parser.add_argument("--master", help="such as 'local[*]' (default: that of spark-submit)")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
@@ -195,4 +263,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
     options = vars(_parser().parse_args(arguments))
-    options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
+    command, master = options.pop("command"), options.pop("master")
+    command(SparkSession.getActiveSession() or build_session(master), **options)

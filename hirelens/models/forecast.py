@@ -2,9 +2,11 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.literals import constant
 from hirelens.operators.market import daily_series
 from hirelens.operators.selections import SELECTION, Selections
 from hirelens.scratch import checkpointed
@@ -26,53 +28,50 @@ def forecast_volume(
     """
     training = F.col("day") <= last
     series = checkpointed(
-        daily_series(postings, selections, first, last + timedelta(days))
-        .withColumn("weekday", F.weekday("day"))
-        .withColumn("known", F.when(training, F.col("jobs")).otherwise(0))
+        daily_series(postings, selections, first, last + timedelta(days)).withColumn(
+            "known", F.when(training, F.col("jobs")).otherwise(0)
+        )
     )
+    # One number per day of the period.
+    totals = np.array([n for _, n in sorted(series.groupBy("day").sum("known").collect())])
+
+    def on_day(values: np.ndarray) -> Column:
+        return F.get(constant(values.tolist(), "array<double>"), F.datediff("day", F.lit(first)))
+
     whole = Window.partitionBy(*SELECTION)
-    on_weekday = Window.partitionBy(*SELECTION, "weekday")
-    share = F.try_divide(F.sum("known").over(whole), F.sum("market").over(whole))
+    same_weekday = Window.partitionBy(*SELECTION, F.weekday("day"))
+    share = F.try_divide(F.sum("known").over(whole), F.sum(on_day(totals)).over(whole))
     own_rhythm = _damped_ratio(
-        F.sum("known").over(on_weekday),
-        F.col("share") * F.sum("market").over(on_weekday),
+        F.sum("known").over(same_weekday),
+        share * F.sum(on_day(totals)).over(same_weekday),
         _SERIES_WEEKDAY_PRIOR,
     )
     return (
-        series.join(_market_forecast(series), "day")
-        .withColumn("share", share)
-        .withColumn("forecast", F.zeroifnull(F.col("expected") * F.col("share") * own_rhythm))
+        series.withColumn("forecast", on_day(_market_forecast(totals)) * share * own_rhythm)
         .where(~training)
         .select(*SELECTION, "day", F.col("jobs").alias("actual"), "forecast")
+        .fillna(0.0, "forecast")
     )
 
 
-def _damped_ratio(seen: Column, expected: Column, prior: int) -> Column:
+def _damped_ratio(seen, expected, prior: int):
     return (seen + prior) / (expected + prior)
 
 
-def _market_forecast(series: DataFrame) -> DataFrame:
-    """Per day, all series' training total as ``market`` and the total that is ``expected``.
+def _market_forecast(totals: np.ndarray) -> np.ndarray:
+    """The expected total of each day: a linear trend times a weekly rhythm.
 
-    A training day without any advert is a missed load and not a quiet day, so it is left out. The
-    windows have one row per day of the period.
+    It is fitted to the days that have adverts. The others are missed loads or lie in the future.
     """
-    market = F.col("market")
-    all_days = Window.partitionBy()
-    same_weekday = Window.partitionBy("weekday")
-    usual = F.avg(market).over(all_days) * F.count(market).over(same_weekday)
-    rhythm = _damped_ratio(
-        F.coalesce(F.sum(market).over(same_weekday), F.lit(0)), usual, _MARKET_WEEKDAY_PRIOR
-    )
+    known = np.flatnonzero(totals)
+    if not known.size:
+        return totals
+    days = np.arange(len(totals))
+    seen = np.bincount(known % 7, totals[known], minlength=7)
+    usual = np.bincount(known % 7, minlength=7) * totals[known].mean()
+    rhythm = _damped_ratio(seen, usual, _MARKET_WEEKDAY_PRIOR)[days % 7]
 
-    level, time = market / F.col("rhythm"), F.unix_date("day")
-    adverts = F.sum(market).over(all_days)
-    slope = F.coalesce(F.regr_slope(level, time).over(all_days), F.lit(0.0))
-    drift = slope * (time - F.regr_avgx(level, time).over(all_days))
-    trend = F.avg(level).over(all_days) + drift * adverts / (adverts + _TREND_PRIOR)
-    return (
-        series.groupBy("day", "weekday")
-        .agg(F.sum(F.nullifzero("known")).alias("market"))
-        .withColumn("rhythm", rhythm)
-        .select("day", market, (F.greatest(trend, F.lit(0.0)) * F.col("rhythm")).alias("expected"))
-    )
+    levels = totals[known] / rhythm[known]
+    slope = np.polyfit(known, levels, 1)[0] if known.size > 1 else 0.0
+    slope *= totals.sum() / (totals.sum() + _TREND_PRIOR)
+    return np.maximum(levels.mean() + slope * (days - known.mean()), 0) * rhythm

@@ -4,12 +4,13 @@ A *slot* is the gap between two neighbours, such as "with _ and". Known skills f
 more often than other words do. A word that mostly stands in such slots is probably a skill too.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.joins import lookup
 from hirelens.operators.lists import list_rows
+from hirelens.operators.ranking import top_k
 from hirelens.operators.tagging import SOFT
 from hirelens.operators.terms import stop_word_list
 from hirelens.scratch import checkpointed
@@ -30,11 +31,11 @@ def suggest_terms(
     min_uses: int = 3,
     min_score: float = 0.4,
 ) -> DataFrame:
-    """The ``k`` words outside the vocabulary that are used most like the skills in it.
+    """For each ``kind`` of skill, the ``k`` unlisted words that are used most like its terms.
 
     ``score`` is the mean share of known skills in the slots of a word's ``uses``, and ``example``
-    the slot that speaks most for it. ``kind`` says which sort of skill it resembles. Words rank by
-    score times uses, which is about the number of tags that adding them would bring.
+    the slot that speaks most for it. Words rank by score times uses, which is about the number of
+    tags that adding them would bring.
     """
     technical, soft, parts = _known_words(skill_terms)
     word, n = F.col("word"), F.col("n")
@@ -51,8 +52,7 @@ def suggest_terms(
     candidates = uses.where(word.rlike(r"\p{L}") & ~word.isin(parts + stop_word_list(stop_words)))
     evidence = n * (F.col("technical") + F.col("soft"))
     more_soft = F.sum(n * F.col("soft")) > F.sum(n * F.col("technical"))
-    order = [(F.col("score") * F.col("uses")).desc(), word]
-    return (
+    scored = (
         lookup(candidates, slots, ["slot"], "left")
         .groupBy(word)
         .agg(
@@ -62,10 +62,9 @@ def suggest_terms(
             F.max(F.struct(evidence, "slot"))["slot"].alias("example"),
         )
         .where((F.col("uses") >= min_uses) & (F.col("score") >= min_score))
-        .orderBy(*order)
-        .limit(k)
-        .select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
     )
+    ranked = top_k(scored, ["kind"], [(F.col("score") * F.col("uses")).desc(), word], k)
+    return ranked.select("kind", "rank", "word", "uses", "score", "example")
 
 
 def _tokens(text: str) -> Column:

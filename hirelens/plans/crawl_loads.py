@@ -4,6 +4,8 @@ A load's postings, rejects and report rows are one commit, and a crawl that has
 loaded again. So a load can be repeated, also after a stop midway, without storing anything twice.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from hirelens.sources.inputs import Inputs
 from hirelens.sources.store import POSTINGS, PostingStore
 from hirelens.sources.warehouse import Commit, Table, check_count
 
+MAX_BROADCAST_CRAWLS = 1_000_000
+
 CRAWL_REPORT = Table(
     "crawl_report",
     "crawl_id bigint, run_date date, collected bigint, duplicates bigint, rejected bigint, "
@@ -37,14 +41,7 @@ def load_backfill(
     Postings are dated from their age labels, and a card that is shown twice is stored twice. One
     invalid posting fails the whole load.
     """
-    with store.commit() as commit:
-        pending = _pending_crawls(inputs, store, crawls, BACKFILL)
-        collected = _collect(inputs, pending, board)
-        if collected is not None:
-            batch = with_posting_dates(collected, F.col("run_date")).withColumn("copies", F.lit(1))
-            vocabulary = inputs.vocabulary(BACKFILL)
-            checked = store_batch(store, commit, batch, CRAWL_ORDER, vocabulary, strict=True)
-            _report(store, commit, pending, checked)
+    _load(inputs, store, crawls, board, BACKFILL, _dated_by_label, strict=True)
 
 
 def load_daily(
@@ -58,39 +55,52 @@ def load_daily(
     Postings get their crawl's date. Repeats are dropped within a crawl only, so a repost on another
     day is stored again. Invalid postings go to the rejects.
     """
-    with store.commit() as commit:
-        pending = _pending_crawls(inputs, store, crawls, DAILY)
-        collected = _collect(inputs, pending, board)
-        if collected is not None:
-            keyed = collected.select(
-                "crawl_id", posting_key().alias("posting_key"), F.struct("*").alias("card")
-            )
-            order = F.struct(*[f"card.{name}" for name in CRAWL_ORDER])
-            firsts = first_per(keyed, ["posting_key", "crawl_id"], order)
-            batch = firsts.select("card.*", "copies", F.col("card.run_date").alias("date_posted"))
-            checked = store_batch(store, commit, batch, CRAWL_ORDER, inputs.vocabulary(DAILY))
-            _report(store, commit, pending, checked)
+    _load(inputs, store, crawls, board, DAILY, _stamped_without_repeats, strict=False)
+
+
+def _dated_by_label(cards: DataFrame) -> DataFrame:
+    return with_posting_dates(cards, F.col("run_date")).withColumn("copies", F.lit(1))
 
 
-def _pending_crawls(
-    inputs: Inputs, store: PostingStore, crawls: DataFrame | None, kind: str
-) -> DataFrame:
-    crawls = inputs.read("crawls") if crawls is None else crawls
-    return crawls.where(F.col("kind") == kind).join(store.read(CRAWL_REPORT), "crawl_id", "anti")
+def _stamped_without_repeats(cards: DataFrame) -> DataFrame:
+    keyed = cards.select(posting_key().alias("key"), "crawl_id", F.struct("*").alias("card"))
+    order = F.struct(*[f"card.{name}" for name in CRAWL_ORDER])
+    firsts = first_per(keyed, ["key", "crawl_id"], order)
+    return firsts.select("card.*", "copies", F.col("card.run_date").alias("date_posted"))
 
 
-def _collect(inputs: Inputs, crawls: DataFrame, board: Board) -> DataFrame | None:
-    """The complete cards of some crawls, or None if there are no crawls."""
-    first, last = crawls.agg(F.min("crawl_id"), F.max("crawl_id")).first()
-    if first is None:
-        return None
+def _load(
+    inputs: Inputs,
+    store: PostingStore,
+    crawls: DataFrame | None,
+    board: Board,
+    kind: str,
+    to_batch: Callable[[DataFrame], DataFrame],
+    strict: bool,
+) -> None:
+    wanted = (inputs.read("crawls") if crawls is None else crawls).where(F.col("kind") == kind)
+    with store.commit() as commit:
+        pending = wanted.join(store.read(CRAWL_REPORT), "crawl_id", "anti")
+        if logs := _fetch_logs(inputs, pending):
+            cards = collected_cards(inputs.searches(board), pending, *logs)
+            batch, vocabulary = to_batch(complete_cards(cards)), inputs.vocabulary(kind)
+            checked = store_batch(store, commit, batch, CRAWL_ORDER, vocabulary, strict)
+            _report(store, commit, pending, checked)
+
+
+def _fetch_logs(inputs: Inputs, crawls: DataFrame) -> list[DataFrame]:
+    """The search and detail pages that the crawls may need; nothing if there are no crawls."""
+    count, first, last = crawls.agg(F.count("*"), F.min("crawl_id"), F.max("crawl_id")).first()
+    if not count:
+        return []
     # The range reaches the scans, so the pages of crawls that were loaded long ago are skipped.
-    search_pages, detail_pages = (
-        inputs.read_spread(log).where(F.col("crawl_id").between(first, last))
-        for log in ("search_pages", "detail_pages")
-    )
-    cards = collected_cards(inputs.searches(board), crawls, search_pages, detail_pages)
-    return complete_cards(cards)
+    in_range = F.col("crawl_id").between(first, last)
+    logs = [inputs.read_spread(log).where(in_range) for log in ("search_pages", "detail_pages")]
+    if count > MAX_BROADCAST_CRAWLS:
+        # Other crawls' pages then drop out after they have been read, and are not shuffled whole.
+        return logs
+    crawl_ids = F.broadcast(crawls.select("crawl_id"))
+    return [log.join(crawl_ids, "crawl_id", "semi") for log in logs]
 
 
 def _report(store: PostingStore, commit: Commit, crawls: DataFrame, checked: DataFrame) -> None:

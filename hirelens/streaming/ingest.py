@@ -1,12 +1,13 @@
 """The daily load as one restartable job over the arriving feed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.constraints import is_valid
 from hirelens.functions.keys import posting_key
 from hirelens.operators.feed import once_per_arrival, stamped
 from hirelens.operators.lists import distinct_days
+from hirelens.operators.ordering import with_running_total
 from hirelens.operators.tagging import Vocabulary
 from hirelens.plans.batches import store_batch
 from hirelens.sources.store import PostingStore
@@ -75,12 +76,11 @@ def _updated_report(report: DataFrame, arrivals: DataFrame) -> DataFrame:
         F.lit(1).alias("collected"),
         *[(F.col("outcome") == value).cast("int").alias(name) for name, value in outcomes.items()],
     )
-    # The window has one row per calendar day.
-    return (
+    days = (
         report.select(*counted.columns)
         .union(counted)
         .groupBy("run_date")
         .agg(*[F.sum(name).alias(name) for name in ("collected", *outcomes)])
-        .withColumn("rows_after", F.sum("added").over(Window.orderBy("run_date")))
-        .withColumn("rows_before", F.col("rows_after") - F.col("added"))
     )
+    totals = with_running_total(days, ["run_date"], "added", "rows_after")
+    return totals.withColumn("rows_before", F.col("rows_after") - F.col("added"))

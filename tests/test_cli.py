@@ -6,9 +6,13 @@ import pytest
 
 from hirelens.cli import main
 from hirelens.plans import bi_dataset, serving
+from hirelens.plans.current_adverts import CURRENT_ADVERTS
+from hirelens.queries import streams_sql
 from hirelens.sources.database import embedded_database
 from hirelens.sources.store import POSTINGS
-from tests.comparing import as_tuples
+from hirelens.streaming.card_details import CARD_DETAILS
+from hirelens.streaming.daily_counts import DAILY_COUNTS
+from tests.comparing import as_tuples, assert_same_rows, run_sql
 
 
 def test_load_publish_and_export(spark, data_root, tmp_path, store, warehouse, capsys):
@@ -45,11 +49,42 @@ def test_load_publish_and_export(spark, data_root, tmp_path, store, warehouse, c
     assert f"had 0 rows and now has {sizes[-1]}" in capsys.readouterr().out
 
 
+def test_live_tables_share_one_warehouse(spark, data_root, tmp_path, store, warehouse):
+    data_dir = data_root / "sf0.001"
+    for log in ("raw_postings", "search_pages", "detail_pages"):
+        (tmp_path / log).mkdir()
+        shutil.copy(data_dir / f"{log}.parquet", tmp_path / log)
+    sources, target = ["--data", str(data_dir), "--store", store.path], ["--target", warehouse.path]
+
+    main(["migrate", *sources])
+    main(["refresh-skills", *sources])
+    main(["follow-feed", *sources, "--landing", str(tmp_path / "raw_postings"), *target])
+    main(["follow-crawl", "--landing", str(tmp_path), *target])
+    main(["update-adverts", *sources, *target])
+    main(["compact", "--store", store.path, *target])
+
+    assert_same_rows(warehouse.read(DAILY_COUNTS), run_sql(streams_sql.DAILY_COUNTS, data_dir))
+    assert not store.read(serving.TOP_SKILLS).isEmpty()
+    assert not warehouse.read(CARD_DETAILS).isEmpty()
+    assert not warehouse.read(CURRENT_ADVERTS).isEmpty()
+
+
 def test_a_query_is_run_by_its_name(spark, sample_dir, capsys):
     main(["query", "--name", "top_companies", "--data", sample_dir, "--rows", "3"])
     assert "only showing top 3 rows" in capsys.readouterr().out
 
 
+def test_a_mistyped_store_publishes_nothing(sample_dir, store, warehouse):
+    places = ["--data", sample_dir, "--store", store.path, "--target", warehouse.path]
+    with pytest.raises(SystemExit, match="no posting store"):
+        main(["publish-dashboard", *places])
+
+
+def test_an_unknown_crawl_is_named(sample_dir, store):
+    with pytest.raises(SystemExit, match=r"not daily crawls: \[7\]"):
+        main(["daily-load", "--data", sample_dir, "--store", store.path, "--crawls", "7"])
+
+
 def test_an_unknown_query_is_answered_with_the_known_ones(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--name", "top_pets", "--data", "anywhere"])

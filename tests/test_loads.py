@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from hirelens.board import DEFAULT_BOARD
-from hirelens.plans import current_adverts, feed_loads
+from hirelens.plans import crawl_loads, current_adverts, feed_loads
 from hirelens.plans.crawl_loads import CRAWL_REPORT, load_backfill, load_daily
 from hirelens.plans.maintenance import migrate_store
 from hirelens.sources.store import POSTINGS
@@ -78,6 +78,14 @@ def test_a_backfill_keeps_repeats_and_runs_only_once(make_inputs, store):
     assert as_tuples(store.postings(), "id", "date_posted") == [(1, posted), (2, posted)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_only_the_chosen_crawls_are_loaded(make_inputs, store, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(crawl_loads, "MAX_BROADCAST_CRAWLS", broadcast_limit)
+    inputs = make_inputs(**crawled("backfill", {1: "a", 2: "b", 3: "c"}))
+    load_backfill(inputs, store, inputs.read("crawls").where("crawl_id <> 2"))
+    assert as_tuples(store.postings(), "id", "crawl_id") == [(1, 1), (2, 3)]
+
+
 def test_one_invalid_posting_fails_a_backfill(make_inputs, store):
     inputs = make_inputs(countries=OVERLONG_COUNTRY, **crawled("backfill", {1: "a"}))
     with pytest.raises(CheckFailed, match="country_too_long"):
