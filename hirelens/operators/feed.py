@@ -1,11 +1,13 @@
 """Cleaning the feed of collected postings, in which rows can be broken, repeated or late."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.dates import age_in_days
 from hirelens.functions.keys import posting_key
-from hirelens.functions.literals import constant
+from hirelens.functions.literals import constant_rows
 from hirelens.operators.dedup import first_per
 
 
@@ -39,12 +41,16 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
 def with_lateness(feed: DataFrame) -> DataFrame:
     """Add ``run_date`` and mark as ``late`` the rows that arrived after a row of a later day."""
     dated = feed.withColumn("run_date", run_date())
-    # One row per calendar day.
-    days = dated.groupBy("run_date").agg(F.min("arrival_id")).collect()
-    closing, first_of_later_days = {}, None
-    for day, first_arrival in sorted(days, reverse=True):
-        closing[day.isoformat()] = first_of_later_days
-        if first_of_later_days is None or first_arrival < first_of_later_days:
-            first_of_later_days = first_arrival
-    closed_by = constant(closing, "map<string, bigint>").cast("map<date, bigint>")[run_date()]
-    return dated.withColumn("late", F.coalesce(F.col("arrival_id") > closed_by, F.lit(False)))
+    # One row per calendar day, which bounds what is collected and broadcast.
+    days = sorted(dated.groupBy("run_date").agg(F.min("arrival_id")).collect(), reverse=True)
+    first_of_later_days = accumulate((first for _, first in days[:-1]), min)
+    closings = [
+        {"run_date": day.isoformat(), "closed_by": first}
+        for (day, _), first in zip(days[1:], first_of_later_days, strict=True)
+    ]
+    closed = constant_rows(feed.sparkSession, closings, "run_date date, closed_by bigint")
+    return (
+        dated.join(F.broadcast(closed), "run_date", "left")
+        .withColumn("late", F.coalesce(F.col("arrival_id") > F.col("closed_by"), F.lit(False)))
+        .drop("closed_by")
+    )

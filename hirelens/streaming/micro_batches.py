@@ -10,8 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.folders import Folder
 from hirelens.schemas import INPUT_SCHEMAS
-from hirelens.sources.warehouse import Commit, Warehouse
+from hirelens.sources.warehouse import CheckFailed, Commit, Warehouse
 
 # A backlog is worked off in micro-batches of at most this many bytes of input files.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -52,8 +53,11 @@ def process_available(
 
     ``apply`` writes a micro-batch's changes into one commit, which is labelled with the batch's
     number. A batch that Spark replays after a stop finds its label and is not applied again. The
-    stream's checkpoint lies inside the warehouse, so the two cannot get out of step.
+    stream's checkpoint lies inside the warehouse, because neither is of use without the other.
     """
+    checkpoint = Folder(warehouse.spark, f"{warehouse.path}/_checkpoints/{job}")
+    if not checkpoint.glob("offsets") and warehouse.has_commit(f"{job}-*"):
+        raise CheckFailed(f"{checkpoint.path} is gone, so new batches would pass for old ones")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         label = f"{job}-{number}"
@@ -67,7 +71,7 @@ def process_available(
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{warehouse.path}/_checkpoints/{job}")
+        .option("checkpointLocation", checkpoint.path)
         .trigger(availableNow=True)
         .start()
     )

@@ -26,7 +26,9 @@ def announce_new_adverts(feed: DataFrame, warehouse: Warehouse, postings: DataFr
         announced = warehouse.read(ANNOUNCEMENTS).select("advert_key")
         known = warehouse.read(KNOWN_ADVERTS).union(announced)
         adverts = batch.dropDuplicates(["advert_key"])
-        commit.append(ANNOUNCEMENTS, adverts.join(known, "advert_key", "anti"))
+        # Narrowing the known keys first spares them a shuffle whenever the batch is small.
+        seen_again = known.join(adverts, "advert_key", "semi")
+        commit.append(ANNOUNCEMENTS, adverts.join(seen_again, "advert_key", "anti"))
 
     adverts = feed.where(is_valid()).select(*ADVERT_FIELDS, advert_key().alias("advert_key"))
     process_available(adverts, warehouse, "new-adverts", apply)

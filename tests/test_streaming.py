@@ -1,6 +1,7 @@
 """The streaming jobs end with the same tables whatever the order, the batches and the stops."""
 
 import random
+import shutil
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -11,6 +12,7 @@ import pytest
 from hirelens.queries import streams_sql
 from hirelens.sources.inputs import Inputs
 from hirelens.sources.store import POSTINGS
+from hirelens.sources.warehouse import CheckFailed, Warehouse
 from hirelens.streaming.card_details import CARD_DETAILS, match_card_details
 from hirelens.streaming.daily_counts import DAILY_COUNTS, update_daily_counts
 from hirelens.streaming.ingest import INGEST_REPORT, ingest
@@ -132,6 +134,15 @@ def test_a_backlog_is_ingested_in_batches_and_its_rejects_kept_once(spark, tmp_p
     assert as_tuples(store.rejects(), "arrival_id", "reject_reason") == [(2, "job_url_null")]
 
 
+def test_tables_that_were_copied_without_their_checkpoint_are_refused(spark, tmp_path, warehouse):
+    landing = Landing(spark, tmp_path)
+    landing.deliver([arrival(1)])
+    update_daily_counts(landing.stream, warehouse)
+    shutil.copytree(f"{warehouse.path}/commit=1", tmp_path / "copy" / "commit=1")
+    with pytest.raises(CheckFailed, match="is gone"):
+        update_daily_counts(landing.stream, Warehouse(spark, str(tmp_path / "copy")))
+
+
 def test_an_advert_that_turns_out_older_gives_up_its_place(spark, tmp_path, warehouse):
     landing = Landing(spark, tmp_path)
     for delivery in ([arrival(5, "a", day=9), arrival(6, "b", day=8)], [arrival(1, "a", day=1)]):
