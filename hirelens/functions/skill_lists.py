@@ -48,3 +48,9 @@ def or_empty(labels: Column | str) -> Column:
 def skill_set(*lists: str) -> Column:
     """The distinct labels of some list columns, in code point order."""
     return F.sort_array(F.array_distinct(F.concat(*map(or_empty, lists))))
+
+
+def each_list() -> Column:
+    """A generator of two rows: the kind, 'technical' or 'soft', and a posting's list of it."""
+    lists = F.create_map(F.lit("technical"), "technical_skills", F.lit("soft"), "soft_skills")
+    return F.explode(lists)

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.dates import day_first_date, parse_stored_date
 from hirelens.functions.literals import constant_rows
-from hirelens.functions.skill_lists import or_empty, parse_list_text, parse_list_text_legacy
+from hirelens.functions.skill_lists import (
+    each_list,
+    or_empty,
+    parse_list_text,
+    parse_list_text_legacy,
+)
 from hirelens.operators.panels import charted_period
 from hirelens.operators.tagging import SOFT, Term, Vocabulary, family_terms, labels_in
 
@@ -112,9 +117,8 @@ def legacy_skill_loss(stored: DataFrame) -> DataFrame:
     readings = F.create_map(
         F.lit(False), parse_list_text(text), F.lit(True), parse_list_text_legacy(text)
     )
-    lists = F.create_map(F.lit("technical"), "technical_skills", F.lit("soft"), "soft_skills")
     return (
-        stored.select(F.explode(lists).alias("kind", "text"))
+        stored.select(each_list().alias("kind", "text"))
         .select("kind", F.explode(readings).alias("legacy", "labels"))
         .select("kind", "legacy", F.explode("labels").alias("label"))
         .groupBy("kind", "label")

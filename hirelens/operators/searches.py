@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.board import DEFAULT_BOARD, Board
@@ -13,10 +13,10 @@ from hirelens.operators.lists import list_rows
 from hirelens.operators.pages import results_pages
 from hirelens.schemas import DAILY
 
+MAX_BROADCAST_SEARCHES = 100_000
 
-def _as_array(entries: DataFrame, name: str) -> Column:
-    rows = [row.asDict() for row in list_rows(entries, name)]
-    return constant(rows, f"array<{entries.schema.simpleString()}>")
+_COUNTRIES = "array<struct<country string, country_ord bigint, host_prefix string>>"
+_POSITIONS = "array<struct<position string, position_ord bigint>>"
 
 
 def _with_scope(crawls: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ class Searches:
     A search's *frontier* is its first page and as many more as its probe page says there are.
     """
 
-    countries: Column
-    positions: Column
+    countries: list[dict]
+    positions: list[dict]
     board: Board
 
     @classmethod
@@ -40,11 +40,14 @@ class Searches:
     ) -> Self:
         """Read the searches from the two lists."""
         return cls(
-            _as_array(countries.select("country", "country_ord", "host_prefix"), "countries"),
-            _as_array(positions.select("position", "position_ord"), "positions"),
+            [row.asDict() for row in list_rows(countries, "countries")],
+            [row.asDict() for row in list_rows(positions, "positions")],
             board,
         )
 
+    def __len__(self) -> int:
+        return len(self.countries) * len(self.positions)
+
     def page_counts(self, crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
         """Each crawl's searches with their ``address`` and ``last_page``, 0 without a probe."""
         probe = f"{self.board.offset_parameter}{self.board.probe_offset}"
@@ -87,12 +90,8 @@ class Searches:
             .withColumn("last_page", F.zeroifnull(probed))
             .withColumn("in_frontier", F.col("page_no") <= F.col("last_page"))
         )
-        both = [{"last_day_only": False}, {"last_day_only": True}]
-        grid = self._expand(constant_rows(crawls.sparkSession, both, "last_day_only boolean"))
-        # The grid has two rows per search, so the checked lists bound its size.
-        return lookup(pages, _with_scope(crawls), ["crawl_id"]).join(
-            F.broadcast(grid), ["last_day_only", "address"]
-        )
+        of_known_crawls = lookup(pages, _with_scope(crawls), ["crawl_id"])
+        return of_known_crawls.join(self._grid(crawls.sparkSession), ["last_day_only", "address"])
 
     def coverage(self, crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
         """Per crawl, the pages of its frontier that were planned, tried, fetched and had cards."""
@@ -109,13 +108,19 @@ class Searches:
             .groupBy("crawl_id")
             .agg(*[measure.alias(name) for name, measure in measures.items()])
         )
-        first_pages = F.size(self.countries).cast("bigint") * F.size(self.positions)
+        # Every search has a first page, on top of those that its probe announces.
         return (
             crawls.join(totals, "crawl_id", "left")
             .select("crawl_id", *[F.zeroifnull(name).alias(name) for name in measures])
-            .withColumn("planned", first_pages + F.col("planned"))
+            .withColumn("planned", len(self) + F.col("planned"))
         )
 
+    def _grid(self, spark: SparkSession) -> DataFrame:
+        """Every search with its address in a backfill and in a daily crawl."""
+        both = [{"last_day_only": False}, {"last_day_only": True}]
+        grid = self._expand(constant_rows(spark, both, "last_day_only boolean"))
+        return F.broadcast(grid) if len(self) <= MAX_BROADCAST_SEARCHES else grid.hint("merge")
+
     def _expand(self, rows: DataFrame) -> DataFrame:
         """Each row once per search, with the search's ``address``."""
         address = F.concat(
@@ -123,8 +128,8 @@ class Searches:
             F.when(F.col("last_day_only"), self.board.last_day_filter).otherwise(""),
         )
         return (
-            rows.select("*", F.inline(self.countries))
-            .select("*", F.inline(self.positions))
+            rows.select("*", F.inline(constant(self.countries, _COUNTRIES)))
+            .select("*", F.inline(constant(self.positions, _POSITIONS)))
             .withColumn("address", address)
         )
 

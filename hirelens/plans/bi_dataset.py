@@ -8,10 +8,11 @@ publication to the next and the fact table needs no join to get them.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.literals import each_day
+from hirelens.functions.skill_lists import each_list
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.panels import charted_period, salary_figures
 from hirelens.schemas import SEARCH_FIELDS
@@ -50,10 +51,9 @@ def publish_bi_dataset(
     """
     first, last = charted_period(as_of)
     day = F.when(F.col("date_posted").between(first, last), F.col("date_posted"))
-    lists = F.create_map(F.lit("technical"), "technical_skills", F.lit("soft"), "soft_skills")
     with target.commit() as commit:
         adverts = commit.spool(distinct_adverts(postings, *SEARCH_FIELDS).drop("job_description"))
-        skills = adverts.select("id", F.explode(lists).alias("kind", "labels")).select(
+        skills = adverts.select("id", each_list().alias("kind", "labels")).select(
             "id", "kind", F.explode(F.array_distinct("labels")).alias("skill")
         )
         facts = {"advert": F.hex("advert_key"), "day": day, "postings": F.col("copies")}
@@ -65,13 +65,13 @@ def publish_bi_dataset(
         _publish_dimension(commit, COMPANIES, adverts.select("company").distinct())
         _publish_dimension(commit, LOCATIONS, adverts.select("job_location").distinct())
         _publish_dimension(commit, SKILLS, skills.select("kind", "skill").distinct())
-        commit.replace(DAYS, _calendar(target, first, last))
+        commit.replace(DAYS, _calendar(target.spark, first, last))
 
 
 def advert_view(dataset: Warehouse) -> DataFrame:
     """The published facts joined to all their dimensions, as a report's detail page shows them."""
 
-    def skills_of(kind: str):
+    def skills_of(kind: str) -> Column:
         labels = F.collect_list(F.when(F.col("kind") == kind, F.col("skill")))
         return F.array_join(F.sort_array(labels), ", ").alias(f"{kind}_skills")
 
@@ -105,8 +105,8 @@ def _publish_dimension(commit: Commit, table: Table, members: DataFrame) -> None
     check_count(f"different keys in {table.name}", keys, rows)
 
 
-def _calendar(target: Warehouse, first: date, last: date) -> DataFrame:
-    days = target.spark.range(1, numPartitions=1).select(each_day(first, last).alias("day"))
+def _calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
+    days = spark.range(1, numPartitions=1).select(each_day(first, last).alias("day"))
     return days.withColumns(
         {
             "weekday": F.date_format("day", "EEEE"),

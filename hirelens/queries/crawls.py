@@ -9,13 +9,15 @@ from hirelens.sources.inputs import Inputs
 def page_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search of every crawl with its address and the page count that its probe showed."""
     inputs = Inputs(spark, data_dir)
-    return inputs.searches().page_counts(inputs.read("crawls"), inputs.read_spread("search_pages"))
+    crawls, search_pages = inputs.read_spread("crawls"), inputs.read_spread("search_pages")
+    return inputs.searches().page_counts(crawls, search_pages)
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every results page that each crawl has to visit."""
     inputs = Inputs(spark, data_dir)
-    return inputs.searches().frontier(inputs.read("crawls"), inputs.read_spread("search_pages"))
+    crawls, search_pages = inputs.read_spread("crawls"), inputs.read_spread("search_pages")
+    return inputs.searches().frontier(crawls, search_pages)
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
