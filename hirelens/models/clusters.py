@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.skill_lists import skill_set
 from hirelens.operators.co_occurrence import set_counts
 from hirelens.operators.dedup import distinct_adverts
-from hirelens.operators.joins import lookup
+from hirelens.operators.joins import join_to_groups, lookup
 from hirelens.scratch import checkpointed
 
 
@@ -26,7 +26,7 @@ def skill_clusters(postings: DataFrame, k: int = 12, seed: int = 1) -> DataFrame
     )
     sets = checkpointed(set_counts(adverts, F.col("items")))
     clustered = checkpointed(_with_clusters(sets, k, seed))
-    return lookup(adverts, _distances(clustered), ["items"]).select(
+    return join_to_groups(adverts, _distances(clustered), ["items"], "n").select(
         "id", F.size("items").alias("skills"), "cluster", "distance"
     )
 
@@ -53,7 +53,7 @@ def _distances(sets: DataFrame) -> DataFrame:
     norms = F.broadcast(means.groupBy("cluster").agg(F.sum(F.col("mean") ** 2).alias("norm")))
     return (
         lookup(members, means, ["cluster", "skill"])
-        .groupBy("items", "cluster")
+        .groupBy("items", "n", "cluster")
         .agg(F.sum(1 - 2 * F.col("mean")).alias("own_part"))
         .join(norms, "cluster")
         .withColumn("distance", F.greatest(F.col("own_part") + F.col("norm"), F.lit(0.0)))

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.scratch import checkpointed
+
+BROADCAST_GROUPS = 1000
+
 _KEY_HASH = "_key_hash"
 
 
@@ -18,3 +22,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     rows, table = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
     return rows.join(table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def join_to_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Give each row the columns of its group, where the column ``size`` counts a group's rows.
+
+    A fixed number of the largest groups is broadcast, so their rows are not shuffled at all. All
+    other groups are joined as usual, and none of them can have more than a thousandth of the rows.
+    The rows are read twice.
+    """
+    groups = checkpointed(groups)
+    largest = F.broadcast(groups.orderBy(F.desc(size), *keys).limit(BROADCAST_GROUPS))
+    of_other_groups = rows.join(largest, keys, "anti")
+    return rows.join(largest, keys).unionByName(of_other_groups.join(groups, keys))

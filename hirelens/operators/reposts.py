@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.keys import fingerprint
 from hirelens.operators.components import connected_components
-from hirelens.operators.joins import lookup
+from hirelens.operators.joins import join_to_groups
 from hirelens.scratch import checkpointed
 
 
@@ -21,28 +21,32 @@ def repost_groups(postings: DataFrame) -> DataFrame:
     )
     rows = checkpointed(postings.select("id", "job_url", wording.alias("wording")))
     components = connected_components(_linked_addresses(rows)).toDF("job_url", "vacancy")
-    labelled = lookup(rows, components, ["job_url"], "left").select(
-        "id", "job_url", F.coalesce("vacancy", "job_url").alias("vacancy")
+    addresses = checkpointed(
+        rows.groupBy("job_url")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("postings"))
+        .join(components, "job_url", "left")
+        .withColumn("vacancy", F.coalesce("vacancy", "job_url"))
     )
-    vacancies = labelled.groupBy("vacancy").agg(
-        F.min("id").alias("group_id"),
-        F.count("*").alias("group_rows"),
-        F.count_distinct("job_url").alias("group_urls"),
+    vacancies = addresses.groupBy("vacancy").agg(
+        F.min("first_id").alias("group_id"),
+        F.sum("postings").alias("group_rows"),
+        F.count("*").alias("group_urls"),
     )
-    return lookup(labelled, vacancies, ["vacancy"]).drop("job_url", "vacancy")
+    addresses = join_to_groups(addresses, vacancies, ["vacancy"], "group_urls")
+    grouped = join_to_groups(rows, addresses, ["job_url"], "postings")
+    return grouped.select("id", "group_id", "group_rows", "group_urls")
 
 
 def _linked_addresses(rows: DataFrame) -> DataFrame:
     """Edges from each address of a wording to its first one: a star, and not all pairs."""
-    worded = rows.where(F.col("wording").isNotNull())
+    worded = rows.where(F.col("wording").isNotNull()).select("wording", "job_url").distinct()
     hubs = (
         worded.groupBy("wording")
-        .agg(F.min("job_url").alias("a"), F.max("job_url").alias("last"))
-        .where(F.col("a") != F.col("last"))
+        .agg(F.min("job_url").alias("a"), F.count("*").alias("addresses"))
+        .where(F.col("addresses") > 1)
     )
     return (
-        lookup(worded, hubs, ["wording"])
+        join_to_groups(worded, hubs, ["wording"], "addresses")
         .select("a", F.col("job_url").alias("b"))
         .where(F.col("a") != F.col("b"))
-        .distinct()
     )

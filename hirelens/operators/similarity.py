@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.skill_lists import skill_set
 from hirelens.operators.dedup import distinct_adverts
-from hirelens.operators.joins import lookup
+from hirelens.operators.joins import join_to_groups, lookup
 from hirelens.operators.ranking import top_k
 from hirelens.schemas import SEARCH_FIELDS, SKILL_FIELDS
 from hirelens.scratch import checkpointed
@@ -49,10 +49,11 @@ def similar_adverts(postings: DataFrame, k: int = 5, min_quality: float = 0.95)
 
     # A profile has at most two short lists here, which may overlap.
     entry = F.struct(-F.col("similarity"), "similar_id", "similarity")
-    neighbours = nearest.groupBy(*_PROFILE).agg(F.sort_array(F.collect_set(entry)).alias("nearest"))
+    best_first = F.sort_array(F.collect_set(entry))
+    neighbours = nearest.groupBy(*_PROFILE, "adverts").agg(best_first.alias("nearest"))
     others = F.slice(F.filter("nearest", lambda other: other["similar_id"] != F.col("id")), 1, k)
     return (
-        lookup(adverts, neighbours, _PROFILE)
+        join_to_groups(adverts, neighbours, _PROFILE, "adverts")
         .select("id", F.posexplode(others).alias("place", "entry"))
         .select("id", "entry.similar_id", (F.col("place") + 1).alias("rank"), "entry.similarity")
     )
@@ -141,7 +142,7 @@ def _nearest(candidates: DataFrame, profiles: DataFrame, places: int) -> DataFra
         .join(others, ["other", *SEARCH_FIELDS])
         .withColumn("similarity", _jaccard(shared, F.col("size"), F.size("theirs")))
         .where(F.col("similarity") > 0)
-        .select("profile", *_PROFILE, "similarity", F.explode("ids").alias("similar_id"))
+        .select("profile", *_PROFILE, "adverts", "similarity", F.explode("ids").alias("similar_id"))
     )
     return top_k(measured, ["profile"], [F.desc("similarity"), "similar_id"], places)
 

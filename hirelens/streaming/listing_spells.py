@@ -1,5 +1,7 @@
 """The spells during which each advert address stays listed, kept current while postings arrive."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from hirelens.streaming.micro_batches import process_available, running_aggregat
 
 MAX_GAP_DAYS = 3
 
-# One row per address, because a late row can join two of its spells into one.
+_SPELL = ["job_url", "last_day"]
+
+# A spell that has become part of a longer one is superseded by a row without ``days``.
 LISTING_SPELLS = Table(
     "listing_spells",
-    "job_url string, spells array<struct<days array<date>, sightings bigint>>",
-    key=("job_url",),
+    "job_url string, last_day date, days array<date>, sightings bigint",
+    sort_by=("last_day", "job_url"),
+    key=tuple(_SPELL),
 )
 
 
@@ -22,8 +27,9 @@ def update_listing_spells(
 ) -> None:
     """Track spells of run days that are at most ``max_gap_days`` apart.
 
-    The state holds the arrivals, so that a redelivery counts once. A micro-batch looks up the
-    addresses that it has new sightings of in the table of spells, and writes only those.
+    The state holds the arrivals, so that a redelivery counts once. A micro-batch reads only the
+    spells that ended late enough for its rows to reach them, and writes only those of its own
+    addresses. A late row can join two spells into one.
     """
     arrivals = running_aggregate(
         feed.where(F.col("job_url").isNotNull()).withColumn("day", run_date()),
@@ -31,37 +37,38 @@ def update_listing_spells(
     )
 
     def apply(batch: DataFrame, commit: Commit) -> None:
+        earliest = batch.agg(F.min("day")).first()[0]
+        if earliest is None:
+            return
         seen = batch.groupBy("job_url", "day").agg(F.count("*").alias("sightings"))
-        held = warehouse.read(LISTING_SPELLS).join(seen, "job_url", "semi")
-        days = _as_days(held).unionByName(seen)
-        commit.append(LISTING_SPELLS, _as_spells(days, max_gap_days))
+        within_reach = F.col("last_day") >= earliest - timedelta(max_gap_days)
+        held = _current(warehouse).where(within_reach).join(seen, "job_url", "semi")
+        spells = _as_spells(_as_days(held).unionByName(seen), max_gap_days)
+        commit.append(LISTING_SPELLS, spells.join(held.select(_SPELL), _SPELL, "full"))
 
     process_available(arrivals.where("is_new"), warehouse, "listing-spells", apply)
 
 
 def listing_spells(warehouse: Warehouse) -> DataFrame:
     """One row per spell, also one that is still open."""
-    return (
-        warehouse.read(LISTING_SPELLS)
-        .select("job_url", F.inline("spells"))
-        .select(
-            "job_url",
-            F.array_min("days").alias("first_day"),
-            F.array_max("days").alias("last_day"),
-            F.size("days").alias("days_seen"),
-            "sightings",
-        )
+    return _current(warehouse).select(
+        "job_url",
+        F.array_min("days").alias("first_day"),
+        "last_day",
+        F.size("days").alias("days_seen"),
+        "sightings",
     )
 
 
-def _as_days(addresses: DataFrame) -> DataFrame:
-    """One row per day of each spell. A spell never splits, so its first day takes all sightings."""
-    return (
-        addresses.select("job_url", F.inline("spells"))
-        .select("job_url", "sightings", F.posexplode("days").alias("place", "day"))
-        .withColumn("sightings", F.when(F.col("place") == 0, F.col("sightings")).otherwise(0))
-        .drop("place")
-    )
+def _current(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(LISTING_SPELLS).where(F.col("days").isNotNull())
+
+
+def _as_days(spells: DataFrame) -> DataFrame:
+    """One row per day of each spell. A spell never splits, so its last day takes all sightings."""
+    sightings = F.when(F.col("day") == F.col("last_day"), F.col("sightings")).otherwise(0)
+    days = spells.withColumn("day", F.explode("days"))
+    return days.select("job_url", "day", sightings.alias("sightings"))
 
 
 def _as_spells(days: DataFrame, max_gap_days: int) -> DataFrame:
@@ -71,7 +78,9 @@ def _as_spells(days: DataFrame, max_gap_days: int) -> DataFrame:
         days.withColumn("gap", F.datediff("day", F.lag("day").over(by_day)))
         .withColumn("spell", F.count_if(F.col("gap") > max_gap_days).over(by_day))
         .groupBy("job_url", "spell")
-        .agg(F.collect_set("day").alias("days"), F.sum("sightings").alias("sightings"))
-        .groupBy("job_url")
-        .agg(F.collect_list(F.struct("days", "sightings")).alias("spells"))
+        .agg(
+            F.max("day").alias("last_day"),
+            F.collect_set("day").alias("days"),
+            F.sum("sightings").alias("sightings"),
+        )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hirelens.operators import lists
 from hirelens.operators.collection import description_history
 from hirelens.operators.components import connected_components
-from hirelens.operators.joins import lookup
+from hirelens.operators.joins import join_to_groups, lookup
 from hirelens.operators.ordering import with_row_numbers, with_running_total
 from hirelens.operators.panels import top_skills
 from hirelens.operators.selections import Selections
@@ -96,6 +96,14 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, settings):
     assert joined.count() == 90_000
 
 
+def test_rows_of_a_hot_group_stay_spread_without_adaptive_execution(spark, settings):
+    settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000, numPartitions=9).withColumn("key", F.greatest("id", F.lit(4500)))
+    joined = join_to_groups(rows, rows.groupBy("key").count(), ["key"], "count")
+    assert as_tuples(joined, "id", "count") == [(n, 1 if n > 4500 else 4501) for n in range(9000)]
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) <= 1000
+
+
 def test_row_numbers_and_running_totals_span_partitions(spark, settings):
     settings(MANY_PARTITIONS)
     keys = random.Random(1).sample(range(-(2**40), 2**40), 3000)
