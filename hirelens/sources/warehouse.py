@@ -24,6 +24,8 @@ from hirelens.scratch import scratch_folder, spooled
 
 _APPEND = "append"
 _REPLACE = "replace"
+# A filter on a sorted column skips whole Parquet pages. Small pages let it skip more.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
 
 
 class CheckFailed(Exception):
@@ -90,7 +92,8 @@ class Commit:
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         self._paths[table] = f"{self._staging.path}/table={table.name}/mode={mode}"
-        rows.write.partitionBy(*table.partition_by).parquet(self._paths[table])
+        writer = rows.write.options(**_SMALL_PAGES).partitionBy(*table.partition_by)
+        writer.parquet(self._paths[table])
 
 
 class Warehouse:

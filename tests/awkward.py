@@ -48,11 +48,15 @@ def _lists() -> dict[str, list[dict]]:
         return {"version": version, "family": family, "ord": 1, "term": text}
 
     more = {
-        # These two share their address and their ordinal with another entry.
-        "countries": [{"country": "Quebec", "country_ord": 1, "host_prefix": "ca"}],
+        # The first country and position share their address and ordinal with another entry.
+        "countries": [
+            {"country": "Quebec", "country_ord": 1, "host_prefix": "ca"},
+            {"country": "All Countries", "country_ord": -1, "host_prefix": "%s"},
+        ],
         "positions": [
             {"position": "data analyst", "position_ord": 0, "family": "data"},
             {"position": "Ingénieur / Qualité", "position_ord": 9, "family": "unknown"},
+            {"position": "", "position_ord": 4, "family": "soft"},
         ],
         "skill_terms": [
             term("daily", "data", "it's\\here"),
@@ -60,6 +64,7 @@ def _lists() -> dict[str, list[dict]]:
             term("backfill", "data", "Lake"),
             term("backfill", "data", " Lake"),
             term("daily", "soft", "FÜR"),
+            term("daily", "engineering", " "),
             term("daily", "unused", "SQL"),
             term("draft", "data", "the"),
         ],

@@ -241,7 +241,7 @@ class PlainCrawler:
             for row in sorted(self.tables["stored_postings"], key=itemgetter("id"))
         ]
         loaded = stored + list(self.daily_load())
-        countries = [row["country"] for row in self.tables["countries"]] + ["All Countries"]
+        countries = {row["country"] for row in self.tables["countries"]} | {"All Countries"}
         for listed, country in product(self.tables["positions"], countries):
             selection = {"position": listed["position"], "country": country}
             before, after = (self._skill_counts(rows, **selection) for rows in (stored, loaded))

@@ -28,7 +28,8 @@ def test_every_held_out_advert_gets_a_prediction(spark, on_every_dataset):
         found = as_tuples(models.position_classifier(spark, data_dir))
         expected = [(row["id"], row["position"]) for row in run_sql(HELD_OUT, data_dir)]
         assert [row[:2] for row in found] == expected
-        assert all(predicted and 0 <= confidence <= 1 for _, _, predicted, confidence in found)
+        listed = {row["position"] for row in run_sql("SELECT * FROM positions", data_dir)}
+        assert all(guess in listed and 0 <= confidence <= 1 for _, _, guess, confidence in found)
 
     on_every_dataset(check)
 
