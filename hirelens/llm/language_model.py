@@ -32,7 +32,7 @@ from hirelens.llm.ngram_parcels import END, PARCELS, Routing, ngrams_of, opened_
 from hirelens.llm.ngram_trie import NgramTrie, distinct_prefixes
 from hirelens.llm.tasks import Columns, ids_and_texts, map_batches, text_chunks, whole_text
 
-STRENGTHS = (3000.0, 10000.0)
+STRENGTHS = (3000.0, 300.0)
 SHARD_TOKENS = 1_500_000
 FREQUENT_WORDS = 1 << 20
 # Logarithms are rounded to this many steps per power of ten, which is within 1% of the value.

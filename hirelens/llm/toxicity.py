@@ -17,7 +17,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.llm.block_max import BlockMaxIndex, Vector
@@ -27,9 +27,12 @@ from hirelens.scratch import scratch_folder, spooled
 
 MAX_EXAMPLES = 40_000
 NEIGHBOURS = 15
-# A toxic example vouches for this many of its words, so that a text with many near copies cannot
-# make all its words look telling.
+# The log-likelihood ratio that one unrelated word in a thousand reaches.
+MIN_RATIO = 10.83
+# A toxic example vouches only for its few best words, and not for those far behind the very best.
+# Words that merely keep an insult company, by chance or in many near copies, thus stay out.
 WORDS_PER_EXAMPLE = 5
+MIN_SHARE_OF_BEST = 1 / 3
 # The weight of the term for all other words, where a word found in every document would have 1.
 OTHER_WORDS_WEIGHT = 0.25
 EVIDENCE_EXAMPLES = 3
@@ -93,8 +96,8 @@ class ToxicityModel:
         """Learn from at most ``max_examples`` of the ``labels`` (``doc_id``, ``toxic``).
 
         The sample is drawn by a hash of the id. Document frequencies are counted over all ``docs``.
-        Labels with a null or without a document are ignored. Labels of one id, and then of one
-        text, are settled by majority, with a tie counting as toxic.
+        A label is ignored if it is null or does not name exactly one row. Labels of one id, and
+        then of one text, are settled by majority, with a tie counting as toxic.
         """
         with scratch_folder(docs.sparkSession, "toxicity") as scratch:
             examples = spooled(_examples(docs, labels, max_examples), scratch)
@@ -205,8 +208,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     """The distinct texts of the sample: ``doc_id``, ``toxic`` and the ``counts`` of their words."""
     majority = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
-    labels = labels.groupBy("doc_id").agg(majority).join(docs.select("doc_id"), "doc_id", "semi")
-    sample = labels.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    labelled = docs.select("doc_id").join(labels.groupBy("doc_id").agg(majority), "doc_id")
+    unambiguous = labelled.groupBy("doc_id", "toxic").count().where(F.col("count") == 1)
+    sample = unambiguous.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
     distinct = texts.groupBy("text").agg(F.min("doc_id").cast("long").alias("doc_id"), majority)
 
@@ -221,8 +225,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 def _telling_words(examples: DataFrame) -> list[str]:
     """The words that toxic examples vouch for, if they are too common among those for chance.
 
-    The measure is the log-likelihood ratio (Dunning, 1993). Among V unrelated words it hardly ever
-    exceeds 2 ln V.
+    The measure is the log-likelihood ratio (Dunning, 1993).
     """
     n_all, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not n_toxic or n_toxic == n_all:
@@ -237,14 +240,14 @@ def _telling_words(examples: DataFrame) -> list[str]:
         (n_all - n - n_toxic + hits, (n_all - n) * (1 - rate)),
     ]
     ratio = sum(F.when(seen > 0, 2 * seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
-
-    with scratch_folder(examples.sparkSession, "words") as scratch:
-        words = spooled(words, scratch)
-        telling = words.where(hits > n * rate).select("word", ratio.alias("ratio"))
-        telling = telling.where(F.col("ratio") > 2 * math.log(max(words.count(), 1)))
-        offered = occurrences.where(F.col("toxic") == 1).join(telling, "word")
-        vouched = top_k(offered, ["doc_id"], [F.desc("ratio"), "word"], WORDS_PER_EXAMPLE)
-        return sorted(word for (word,) in vouched.select("word").distinct().collect())
+    telling = words.withColumn("ratio", ratio).where((hits > n * rate) & (ratio > MIN_RATIO))
+    offered = occurrences.where(F.col("toxic") == 1).join(telling, "word")
+    vouched = (
+        top_k(offered, ["doc_id"], [F.desc("ratio"), "word"], WORDS_PER_EXAMPLE)
+        .withColumn("best", F.max("ratio").over(Window.partitionBy("doc_id")))
+        .where(F.col("ratio") >= MIN_SHARE_OF_BEST * F.col("best"))
+    )
+    return sorted(word for (word,) in vouched.select("word").distinct().collect())
 
 
 def _term_space(docs: DataFrame, words: list[str]) -> TermSpace:
