@@ -1,64 +1,75 @@
-"""Telling an advert's position from its description, to spot adverts found by the wrong search."""
+"""Telling an advert's position from its description, to spot adverts found by the wrong search.
+
+The model is naive Bayes over the words that a description has. It is a table of weights per word
+and position that is joined to the adverts' words, so it holds every word, however many there are.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.literals import constant
 from hirelens.functions.words import lower_case_words
 from hirelens.operators.dedup import distinct_adverts
-from hirelens.operators.lists import list_values
+from hirelens.operators.joins import join_to_groups
+from hirelens.operators.lists import list_rows
 from hirelens.scratch import checkpointed
 
-# The model knows the most frequent words only, so its size does not grow with the data.
-VOCABULARY_SIZE = 2**16
-# A word in a smaller share of the adverts, such as a company's name, says little about others.
-MIN_WORD_SHARE = 0.001
+# Each word is taken to have this many more uses that favour no position, so a rare one, such as a
+# company's name, counts for little.
+NEUTRAL_USES = 20
+
+# Every advert has this word, whose weights are therefore the positions' priors.
+_ANY = ""
+# Weights are integers in this unit, so that their sum does not depend on the order of the rows.
+_UNIT = 1e-9
 
 
 def predict_positions(postings: DataFrame, train_before: date) -> DataFrame:
     """Learn from the adverts dated before ``train_before`` and predict a position for all others.
 
-    The postings must be those of listed positions. The model is naive Bayes over the words that a
-    description has, and ``confidence`` is its probability for the ``predicted_position``. Both are
-    null if there is nothing to learn from.
+    The postings must be those of listed positions. ``confidence`` is the model's probability for
+    the ``predicted_position``. Both are null if there is nothing to learn from.
     """
+    words = F.array_append(F.array_distinct(lower_case_words("job_description")), _ANY)
+    trains = F.coalesce(F.col("date_posted") < train_before, F.lit(False))
+    adverts = distinct_adverts(postings, "position")
     adverts = checkpointed(
-        distinct_adverts(postings, "position").select(
-            "id",
-            "position",
-            F.coalesce(F.col("date_posted") < train_before, F.lit(False)).alias("trains"),
-            F.array_distinct(lower_case_words("job_description")).alias("words"),
-        )
+        adverts.select("id", "position", trains.alias("trains"), words.alias("words"))
     )
     training, others = adverts.where("trains"), adverts.where(~F.col("trains"))
-    known = list_values(training.select("position").distinct(), "position")
-    if not known:
-        scored = others.withColumn("chances", F.lit(None).cast("array<double>"))
-    else:
-        scored = _with_chances(training, others, known)
-    best = F.array_position("chances", F.array_max("chances")).cast("int")
-    return scored.select(
-        "id",
-        "position",
-        F.try_element_at(constant(known, "array<string>"), best).alias("predicted_position"),
-        F.array_max("chances").alias("confidence"),
+
+    asked = others.select("id", F.explode("words").alias("word"))
+    scores = (
+        join_to_groups(asked, _word_weights(training), ["word"], "uses")
+        .select("id", F.inline("weights"))
+        .groupBy("id", "position")
+        .agg((F.sum("weight") * _UNIT).alias("score"))
     )
+    best = F.max("score")
+    odds = F.aggregate(
+        F.sort_array(F.collect_list("score")), F.lit(0.0), lambda total, s: total + F.exp(s - best)
+    )
+    predictions = scores.groupBy("id").agg(
+        F.min_by("position", F.struct(-F.col("score"), "position")).alias("predicted_position"),
+        (1 / odds).alias("confidence"),
+    )
+    return others.select("id", "position").join(predictions, "id", "left")
 
 
-def _with_chances(training: DataFrame, others: DataFrame, positions: list[str]) -> DataFrame:
-    """Add to ``others`` the probability of each of the positions, as an array."""
-    columns = {"inputCol": "words", "outputCol": "features"}
-    vectorizer = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE, **columns)
-    words = vectorizer.fit(training)
-    if not words.vocabulary:
-        # With one word that never occurs, the model falls back on how common each position is.
-        words = CountVectorizerModel.from_vocabulary([""], **columns)
-    label = F.array_position(constant(positions, "array<string>"), F.col("position")) - 1
-    model = NaiveBayes().fit(words.transform(training).withColumn("label", label))
-    scored = model.transform(words.transform(others))
-    return scored.withColumn("chances", vector_to_array(F.col("probability")))
+def _word_weights(training: DataFrame) -> DataFrame:
+    """Per word, its ``uses`` and its log-odds for the positions that use it against the others."""
+    sizes = dict(list_rows(training.groupBy("position").agg(F.sum(F.size("words"))), "positions"))
+    total = sum(sizes.values())
+    neutral = {position: NEUTRAL_USES * size / total for position, size in sizes.items()}
+    evidence = F.log1p(F.col("n") / constant(neutral, "map<string, double>")[F.col("position")])
+    weight = F.when(F.col("word") == _ANY, F.log("n")).otherwise(evidence) / _UNIT
+    entry = F.struct("position", weight.cast("long").alias("weight"))
+    return (
+        training.select("position", F.explode("words").alias("word"))
+        .groupBy("word", "position")
+        .agg(F.count("*").alias("n"))
+        .groupBy("word")
+        .agg(F.sum("n").alias("uses"), F.collect_list(entry).alias("weights"))
+    )

@@ -34,7 +34,10 @@ def skill_clusters(postings: DataFrame, k: int = 12, seed: int = 1) -> DataFrame
 def _with_clusters(sets: DataFrame, k: int, seed: int) -> DataFrame:
     if sets.isEmpty():
         return sets.withColumn("cluster", F.lit(0))
-    vectors = CountVectorizer(inputCol="items", outputCol="features").fit(sets).transform(sets)
+    # Labels come from the vocabulary. The centres need a dimension for each, so none is left out.
+    labels = sets.select(F.explode("items")).distinct().count()
+    vectorizer = CountVectorizer(inputCol="items", outputCol="features", vocabSize=labels)
+    vectors = vectorizer.fit(sets).transform(sets)
     model = KMeans(k=k, seed=seed, weightCol="n", predictionCol="cluster", tol=0.02).fit(vectors)
     return model.transform(vectors).drop("features")
 

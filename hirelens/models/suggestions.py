@@ -1,23 +1,27 @@
-"""Finding skills that the vocabulary lacks, from the places in which descriptions use a word.
+"""Finding skills that the vocabulary lacks, from the places in which descriptions use a phrase.
 
 A *slot* is the gap between two neighbours, such as "with _ and". Known skills fill some slots far
-more often than other words do. A word that mostly stands in such slots is probably a skill too.
+more often than other words do. A word or a pair of words that mostly stands in such slots is
+probably a skill too.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.joins import lookup
 from hirelens.operators.lists import list_rows
-from hirelens.operators.ranking import top_k
+from hirelens.operators.ordering import with_row_numbers
 from hirelens.operators.tagging import SOFT
 from hirelens.operators.terms import stop_word_list
 from hirelens.scratch import checkpointed
 
 # Unlike the word cloud's words, these keep the symbols of "c++", ".net" and "ci/cd", and
 # punctuation counts as a neighbour.
-_TOKEN = r"\.?[\p{L}\p{N}]+(?:[./&'-][\p{L}\p{N}]+)*+[+#]*|[.,;:!?]"
+_PUNCTUATION = ".,;:!?"
+_TOKEN = rf"\.?[\p{{L}}\p{{N}}]+(?:[./&'-][\p{{L}}\p{{N}}]+)*+[+#]*|[{_PUNCTUATION}]"
 _ANY_SKILL = "<skill>"
 # A slot is taken to have this many more uses by other words, so a rare one proves little.
 _SLOT_PRIOR = 3
@@ -27,29 +31,31 @@ def suggest_terms(
     postings: DataFrame,
     skill_terms: DataFrame,
     stop_words: DataFrame,
-    k: int = 100,
     min_uses: int = 3,
     min_score: float = 0.4,
 ) -> DataFrame:
-    """For each ``kind`` of skill, the ``k`` unlisted words that are used most like its terms.
+    """All unlisted phrases of one or two words that are used like a ``kind`` of known skill.
 
-    ``score`` is the mean share of known skills in the slots of a word's ``uses``, and ``example``
-    the slot that speaks most for it. Words rank by score times uses, which is about the number of
-    tags that adding them would bring.
+    ``score`` is the mean share of known skills in the slots of a phrase's ``uses``, and ``example``
+    the slot that speaks most for it. Phrases ``rank`` by score times uses, which is about the
+    number of tags that adding them would bring.
     """
-    technical, soft, parts = _known_words(skill_terms)
+    technical, soft = _known_terms(skill_terms)
+    known = technical + soft
+    no_part = [*known, *_PUNCTUATION, *stop_word_list(stop_words)]
     word, n = F.col("word"), F.col("n")
-    uses = checkpointed(_slot_uses(distinct_adverts(postings), technical + soft))
+    uses = checkpointed(_slot_uses(distinct_adverts(postings), known, no_part))
 
     def share_of(skills: list[str]) -> Column:
         return F.sum(F.when(word.isin(skills), n).otherwise(0)) / (F.sum(n) + _SLOT_PRIOR)
 
     slots = (
-        uses.groupBy("slot")
+        uses.where(F.col("units") == 1)
+        .groupBy("slot")
         .agg(share_of(technical).alias("technical"), share_of(soft).alias("soft"))
         .where(F.col("technical") + F.col("soft") > 0)
     )
-    candidates = uses.where(word.rlike(r"\p{L}") & ~word.isin(parts + stop_word_list(stop_words)))
+    candidates = uses.where(word.rlike(r"\p{L}") & ~word.isin(no_part))
     evidence = n * (F.col("technical") + F.col("soft"))
     more_soft = F.sum(n * F.col("soft")) > F.sum(n * F.col("technical"))
     scored = (
@@ -63,35 +69,46 @@ def suggest_terms(
         )
         .where((F.col("uses") >= min_uses) & (F.col("score") >= min_score))
     )
-    ranked = top_k(scored, ["kind"], [(F.col("score") * F.col("uses")).desc(), word], k)
+    ranked = with_row_numbers(scored, [(F.col("score") * F.col("uses")).desc(), word], "rank")
     return ranked.select("kind", "rank", "word", "uses", "score", "example")
 
 
-def _tokens(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
+def _known_terms(skill_terms: DataFrame) -> tuple[list[str], list[str]]:
+    """The technical and the soft terms, as their lower-case words with one space between."""
+    words = F.regexp_extract_all(F.lower("term"), F.lit(_TOKEN), 0)
+    terms = list_rows(skill_terms.select("family", F.array_join(words, " ")), "skill terms")
+    technical = {term for family, term in terms if family != SOFT}
+    return sorted(technical), sorted({term for _, term in terms} - technical)
+
 
+def _units(text: str, known: list[str]) -> Column:
+    """The tokens of a text, with each known skill of several words as one."""
+    phrases = sorted((term for term in known if " " in term), key=len, reverse=True)
+    whole = [rf"{re.escape(phrase)}(?![\p{{L}}\p{{N}}])" for phrase in phrases]
+    return F.regexp_extract_all(F.lower(text), F.lit("|".join([*whole, _TOKEN])), 0)
 
-def _known_words(skill_terms: DataFrame) -> tuple[list[str], list[str], list[str]]:
-    """The technical and the soft terms of one word, and all words that occur in any term."""
-    terms = list_rows(skill_terms.select("family", _tokens("term")), "skill terms")
-    single = {(words[0], family == SOFT) for family, words in terms if len(words) == 1}
-    technical = {word for word, is_soft in single if not is_soft}
-    soft = {word for word, _ in single} - technical
-    return sorted(technical), sorted(soft), sorted({word for _, words in terms for word in words})
 
+def _slot_uses(adverts: DataFrame, known: list[str], no_part: list[str]) -> DataFrame:
+    """How often each ``word`` of one or two ``units`` fills each ``slot``.
+
+    All known skills are alike as neighbours.
+    """
 
-def _slot_uses(adverts: DataFrame, skills: list[str]) -> DataFrame:
-    """How often each ``word`` fills each ``slot``. All known skills are alike as neighbours."""
+    def unit(step: Column | int) -> Column:
+        return F.coalesce(F.get("tokens", F.col("place") + step), F.lit("."))
 
-    def neighbour(name: str) -> Column:
-        return F.when(F.col(name).isin(skills), _ANY_SKILL).otherwise(F.coalesce(name, F.lit(".")))
+    def neighbour(step: Column | int) -> Column:
+        return F.when(unit(step).isin(known), _ANY_SKILL).otherwise(unit(step))
 
+    may_pair = ~unit(0).isin(no_part) & ~unit(1).isin(no_part)
+    word = F.concat_ws(" ", unit(0), F.when(F.col("units") == 2, unit(1)))
+    slot = F.concat_ws(" _ ", neighbour(-1), neighbour(F.col("units")))
     return (
-        adverts.select(_tokens("job_description").alias("word"))
-        .withColumn("before", F.array_prepend("word", "."))
-        .withColumn("after", F.slice("word", 2, F.size("word")))
-        .select(F.inline(F.arrays_zip("before", "word", "after")))
-        .where(F.col("word").isNotNull())
-        .groupBy("word", F.concat_ws(" _ ", neighbour("before"), neighbour("after")).alias("slot"))
+        adverts.select(_units("job_description", known).alias("tokens"))
+        # The outer form keeps Spark from splitting the text once more to test it for emptiness.
+        .select("tokens", F.posexplode_outer("tokens").alias("place", "token"))
+        .where(F.col("token").isNotNull())
+        .withColumn("units", F.explode(F.when(may_pair, F.lit([1, 2])).otherwise(F.lit([1]))))
+        .groupBy(word.alias("word"), "units", slot.alias("slot"))
         .agg(F.count("*").alias("n"))
     )

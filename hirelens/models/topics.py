@@ -1,66 +1,48 @@
 """Recurring themes in the descriptions, and each position's mix of them.
 
-A theme is a group of words that tend to occur in the same adverts. Spark measures how strongly each
-two common words are correlated over all adverts. That matrix has a fixed size, and factorising it
-gives the themes. So the job takes a fixed, small number of passes, however many adverts there are.
+A theme is a group of words that the same positions favour, found by clustering the words on their
+spread over the positions (Dhillon, Mallela and Kumar, 2003). No word is left out. Each is weighted
+by how much it tells positions apart, so the words of one language or of boilerplate, which all
+positions use alike, shape no theme. The texts are read once; all else works on the table of counts.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.literals import constant_rows
 from hirelens.functions.words import lower_case_words
 from hirelens.operators.dedup import distinct_adverts
+from hirelens.operators.joins import join_to_groups, lookup
+from hirelens.operators.ranking import top_k
 from hirelens.operators.terms import stop_word_list
 from hirelens.scratch import checkpointed
 
-VOCABULARY_SIZE = 1500
-# Rarer words are mostly names; more common ones are phrases that every kind of advert uses.
-MIN_WORD_SHARE = 0.005
-MAX_WORD_SHARE = 0.2
-
-_UPDATES = 300
+# Added to a word's seen and expected uses in a position, so that a few uses show no preference.
+_NEUTRAL_USES = 5
+# The weight that each use has in any case. Without any preferences, frequent words make the theme.
+_BASE_WEIGHT = 1e-6
 
 
 def topic_mix(
-    postings: DataFrame, stop_words: DataFrame, k: int = 20, top_words: int = 10, seed: int = 1
+    postings: DataFrame, stop_words: DataFrame, k: int = 20, top_words: int = 10
 ) -> DataFrame:
-    """Find ``k`` topics, and return one row for each position and topic that it uses.
+    """Find up to ``k`` topics, and return one row for each position and topic that it uses.
 
-    ``words`` describe the topic. ``share`` is the topic's part of the position's themed words, and
-    ``rank`` orders a position's topics by it.
+    ``words`` describe the topic. ``share`` is the topic's part of the position's weighted words,
+    and ``rank`` orders a position's topics by it.
     """
-    words = F.array_except(lower_case_words("job_description"), F.lit(stop_word_list(stop_words)))
-    adverts = checkpointed(
-        distinct_adverts(postings, "position").select("position", words.alias("words"))
-    )
-    vocabulary = _common_words(adverts)
-    loadings = _factorise(_correlations(adverts, vocabulary), k, seed)
-    topics = [
-        {
-            "topic": topic,
-            "words": [vocabulary[word] for word in np.argsort(-loading)[:top_words]],
-            "weights": dict(zip(vocabulary, (loading**2).tolist(), strict=True)),
-        }
-        for topic, loading in enumerate(loadings.T)
-    ]
-    schema = "topic int, words array<string>, weights map<string, double>"
-    weights = constant_rows(postings.sparkSession, topics, schema).select(
-        "topic", "words", F.explode("weights").alias("word", "weight")
-    )
+    counts = word_counts(postings, stop_words)
+    words = checkpointed(word_topics(counts, k))
+    leading = top_k(words, ["topic"], [F.desc("weight"), "word"], top_words)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    # One row per topic.
+    descriptions = F.broadcast(leading.groupBy("topic").agg(in_order.alias("words")))
 
     same_position = Window.partitionBy("position")
     return (
-        adverts.select("position", F.explode("words").alias("word"))
-        .groupBy("position", "word")
-        .agg(F.count("*").alias("adverts"))
-        # At most k times VOCABULARY_SIZE rows.
-        .join(F.broadcast(weights.where(F.col("weight") > 1e-9)), "word")
-        .groupBy("position", "topic", "words")
-        .agg(F.sum(F.col("adverts") * F.col("weight")).alias("mass"))
+        counts.join(words, "word")
+        .groupBy("position", "topic")
+        .agg(F.sum(F.col("n") * F.col("weight") / F.col("uses")).alias("mass"))
+        .join(descriptions, "topic")
         .select(
             "position",
             F.row_number().over(same_position.orderBy(F.desc("mass"), "topic")).alias("rank"),
@@ -71,28 +53,72 @@ def topic_mix(
     )
 
 
-def _common_words(adverts: DataFrame) -> list[str]:
-    counter = CountVectorizer(
-        inputCol="words", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE, maxDF=MAX_WORD_SHARE
+def word_counts(postings: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The number ``n`` of each position's adverts that use each ``word``."""
+    words = F.array_except(lower_case_words("job_description"), F.lit(stop_word_list(stop_words)))
+    uses = distinct_adverts(postings, "position").select("position", F.explode(words).alias("word"))
+    return checkpointed(uses.groupBy("position", "word").agg(F.count("*").alias("n")))
+
+
+def word_topics(counts: DataFrame, k: int, rounds: int = 3) -> DataFrame:
+    """Every word of :func:`word_counts` with its ``topic``, its ``weight`` and its ``uses``.
+
+    This is weighted k-means on the cosine of the words' profiles. It starts from the ``k`` sets of
+    favouring positions that carry the most weight, so it needs no random seed.
+    """
+    words = checkpointed(_profiles(counts))
+    heaviest = [F.desc("weight"), "favoured_by"]
+    seeds = words.groupBy("favoured_by").agg(F.sum("weight").alias("weight"))
+    seeds = seeds.orderBy(*heaviest).limit(k)
+    topic = F.row_number().over(Window.orderBy(*heaviest)).alias("topic")
+    assigned = words.join(F.broadcast(seeds.select("favoured_by", topic)), "favoured_by")
+    for _ in range(rounds):
+        assigned = _assigned(words, checkpointed(_centres(assigned)))
+    return assigned.select("word", "topic", "weight", "uses")
+
+
+def _profiles(counts: DataFrame) -> DataFrame:
+    """Per word, a unit vector of how far each position exceeds its due, by Poisson deviance."""
+    sizes = counts.groupBy("position").agg(F.sum("n").alias("size"))
+    total = sizes.agg(F.sum("size")).first()[0] or 1
+    same_word = Window.partitionBy("word")
+    seen = F.col("n") + _NEUTRAL_USES
+    due = F.col("uses") * (F.col("size") / total) + _NEUTRAL_USES
+    deviance = F.when(seen > due, seen * F.log(seen / due) - seen + due).otherwise(0.0)
+    excess = F.col("excess")
+    entry = F.struct("position", F.sqrt(excess / F.col("weight")).alias("value"))
+    favouring = F.when(excess >= F.col("most") / 4, F.col("position"))
+    return (
+        join_to_groups(counts, sizes, ["position"], "size")
+        .withColumn("uses", F.sum("n").over(same_word))
+        .withColumn("excess", deviance + _BASE_WEIGHT * F.col("n"))
+        .withColumn("weight", F.sum(excess).over(same_word))
+        .withColumn("most", F.max(excess).over(same_word))
+        .groupBy("word", "uses", "weight")
+        .agg(
+            F.collect_list(entry).alias("profile"),
+            F.sort_array(F.collect_list(favouring)).alias("favoured_by"),
+        )
+    )
+
+
+def _centres(assigned: DataFrame) -> DataFrame:
+    length = F.sqrt(F.sum(F.col("total") ** 2).over(Window.partitionBy("topic")))
+    return (
+        assigned.select("topic", "weight", F.inline("profile"))
+        .groupBy("topic", "position")
+        .agg(F.sum(F.col("weight") * F.col("value")).alias("total"))
+        .select("topic", "position", (F.col("total") / length).alias("centre"))
+    )
+
+
+def _assigned(words: DataFrame, centres: DataFrame) -> DataFrame:
+    """The words with their nearest ``topic``, or the first one if they touch none."""
+    nearest = (
+        lookup(words.select("word", F.inline("profile")), centres, ["position"])
+        .groupBy("word", "topic")
+        .agg(F.round(F.sum(F.col("value") * F.col("centre")), 9).alias("cosine"))
+        .groupBy("word")
+        .agg(F.min_by("topic", F.struct(-F.col("cosine"), "topic")).alias("topic"))
     )
-    return sorted(counter.fit(adverts).vocabulary)
-
-
-def _correlations(adverts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How strongly each two different words go together; 0 where they avoid each other."""
-    if not vocabulary:
-        return np.zeros((0, 0))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "vector").transform(adverts)
-    # Every task sends on a whole matrix, so there should be no more tasks than cores.
-    vectors = vectors.coalesce(adverts.sparkSession.sparkContext.defaultParallelism)
-    matrix = np.maximum(Correlation.corr(vectors, "vector").first()[0].toArray(), 0)
-    np.fill_diagonal(matrix, 0)
-    return matrix
-
-
-def _factorise(matrix: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Non-negative W with W Wᵀ close to the matrix (Ding, He and Simon, 2005)."""
-    loadings = 0.1 * np.random.default_rng(seed).random((len(matrix), k))
-    for _ in range(_UPDATES):
-        loadings *= 0.5 + 0.5 * (matrix @ loadings) / (loadings @ (loadings.T @ loadings) + 1e-12)
-    return loadings
+    return words.join(nearest, "word", "left").fillna(1, ["topic"])

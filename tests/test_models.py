@@ -6,10 +6,13 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from hirelens.models.topics import topic_mix
-from hirelens.queries import models, shared_sql
+from hirelens.models.suggestions import suggest_terms
+from hirelens.models.topics import topic_mix, word_counts, word_topics
+from hirelens.queries import market, models, shared_sql
 from hirelens.queries.defaults import FIRST_DAILY_LOAD, HELD_OUT_FROM
+from hirelens.sources.inputs import Inputs
 from tests.comparing import as_dicts, as_tuples, run_sql
 from tests.tables import stored
 
@@ -53,6 +56,20 @@ def test_an_advert_under_the_wrong_position_is_flagged(make_inputs):
     assert as_tuples(found, "predicted_position") == [("Test Engineer",)] * 50
 
 
+def test_a_word_in_under_a_thousandth_of_the_adverts_decides_a_prediction(make_inputs):
+    rows = [
+        stored(n, position=list(THEMES)[n % 2], job_description="job " + "gauges" * (n in (1, 3)))
+        for n in range(3001)
+    ]
+    asked = [
+        stored(9000, date_posted=None, job_description="job"),
+        stored(9001, date_posted=None, job_description="job gauges"),
+    ]
+    inputs = make_inputs(stored_postings=rows + asked)
+    found = models.position_classifier(inputs.spark, inputs.folder).drop("position", "confidence")
+    assert as_tuples(found) == [(9000, "Data Analyst"), (9001, "Test Engineer")]
+
+
 @pytest.mark.parametrize(
     ("training", "prediction"),
     [([], (None, None)), ([stored(1, job_description="")], ("Data Analyst", 1.0))],
@@ -146,6 +163,45 @@ def test_planted_themes_become_the_main_topics_of_their_positions(make_inputs):
     assert all(set(words) <= set(themes[position]) for position, words in main_topics)
 
 
+def test_themes_of_thousands_of_words_are_found_whole(make_inputs):
+    dice = random.Random(1)
+    themes = [[f"theme{n}word{w}" for w in range(1600)] for n in range(4)]
+    # The last theme is shared by the first two positions.
+    wording = [themes[0] + themes[3], themes[1] + themes[3], themes[2]]
+    texts = [" ".join(dice.sample(words, len(words) // 2)) for words in wording * 100]
+    rows = [stored(n, position=str(n % 3), job_description=text) for n, text in enumerate(texts)]
+    filler = " ".join(f"x{w}" for w in range(2000))
+    rows += [stored(1000 + n, position="other", job_description=filler) for n in range(300)]
+    inputs = make_inputs(stored_postings=rows)
+    found = word_topics(word_counts(inputs.postings(), inputs.read("stop_words")), k=5)
+    topic_of = dict(as_tuples(found, "word", "topic"))
+    commonest = [Counter(topic_of[word] for word in theme).most_common(1)[0] for theme in themes]
+    assert len({topic for topic, _ in commonest}) == 4
+    assert all(size > 1500 for _, size in commonest)
+
+
+def test_main_topics_are_what_sets_positions_apart(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    mix = as_dicts(models.description_topics(spark, data_dir))
+    main = {row["position"]: row["words"] for row in mix if row["rank"] == 1}
+    distinctive = set(as_tuples(market.distinctive_terms(spark, data_dir), "position", "word"))
+    for position in (row["position"] for row in run_sql("SELECT * FROM positions", data_dir)):
+        assert sum((position, word) in distinctive for word in main[position]) >= 5
+    described = [word for words in {tuple(row["words"]) for row in mix} for word in words]
+    assert len(described) == len(set(described))
+
+
+def test_a_hidden_fifth_of_the_vocabulary_is_found_again(spark, data_root):
+    inputs, term = Inputs(spark, str(data_root / "sf0.1")), F.trim(F.lower("term"))
+    terms = inputs.read("skill_terms")
+    hidden = [word for (word,) in as_tuples(terms.select(term.alias("word")).distinct())][::5]
+    known = terms.where(~term.isin(hidden))
+    found = suggest_terms(inputs.postings(), known, inputs.read("stop_words"))
+    kinds = {word: kind for word, kind in as_tuples(found, "word", "kind") if word in hidden}
+    assert len(kinds) >= 0.85 * len(hidden)
+    assert "soft" in kinds.values() and any(" " in word for word in kinds)
+
+
 def test_words_used_like_skills_are_suggested_and_others_are_not(make_inputs):
     dice = random.Random(1)
     rows = []
