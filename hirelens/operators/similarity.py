@@ -1,37 +1,36 @@
 """Suggesting adverts with similar skills without comparing every advert with every other.
 
-Adverts of one search with the same skills share a *profile*. If profiles A and B have exactly the
-skills S in common, their similarity is |S| / (|A| + |B| - |S|). So of all profiles that contain S,
-the smallest are the best for A. An index that keeps the few smallest profiles for every subset of
-every profile therefore holds each profile's true nearest neighbours, and it grows linearly.
-
-A *long* profile has too many subsets and enters the index in blocks, which can miss some of its
-neighbours. The most that can have been missed is bounded for each search, and wherever that is too
-much, the long profiles are compared with every profile that shares a skill with them.
+Adverts of one search with the same skills share a *profile*. A profile's *signature* is its skills
+in a random order, and two signatures start alike with a probability equal to their similarity, so
+sorting by signature brings similar profiles together (Bawa, Condie and Ganesan, 2005). A profile is
+put into one such sorted list per skill that it has and into a few lists of its whole search, and is
+measured exactly against its next neighbours there. The work grows with the number of skills listed,
+however long a list or large a search is.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.skill_lists import skill_set
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.joins import join_to_groups, lookup
+from hirelens.operators.ordering import with_row_numbers
 from hirelens.operators.ranking import top_k
 from hirelens.schemas import SEARCH_FIELDS, SKILL_FIELDS
 from hirelens.scratch import checkpointed
 
-BLOCK_SKILLS = 12
+SEARCH_LISTS = 4
 
 _PROFILE = [*SEARCH_FIELDS, "skills"]
+# The sorted lists are worked on in overlapping stretches of this many entries.
+_STRETCH = 1000
 
 
-def similar_adverts(postings: DataFrame, k: int = 5, min_quality: float = 0.95) -> DataFrame:
+def similar_adverts(postings: DataFrame, k: int = 5, reach: int = 5) -> DataFrame:
     """For each advert, up to ``k`` others of its position and country by Jaccard ``similarity``.
 
-    On any data the similarities add up to at least ``min_quality`` of the best possible sum.
-    A ``min_quality`` of 1 gives the best possible sum.
+    An advert gets ``k`` suggestions if so many share a skill with it. They come from the ``reach``
+    neighbours on each side in its lists; more reach brings them closer to the best possible ones.
     """
     adverts = checkpointed(
         distinct_adverts(postings, *SEARCH_FIELDS)
@@ -39,18 +38,19 @@ def similar_adverts(postings: DataFrame, k: int = 5, min_quality: float = 0.95)
         .where(F.size("skills") > 0)
     )
     # One more than k, because an advert is the nearest neighbour of its own profile.
-    places = k + 1
-    profiles = checkpointed(_profiles(adverts, places))
-    nearest = checkpointed(_nearest(_index_candidates(profiles, places), profiles, places))
-
-    doubtful = _doubtful_searches(nearest, profiles, places, min_quality)
-    rest = _long_profile_candidates(profiles.join(doubtful, list(SEARCH_FIELDS), "left_semi"))
-    nearest = nearest.union(_nearest(rest, profiles, places))
+    profiles = checkpointed(skill_profiles(adverts, k + 1))
+    measured = measured_neighbours(profiles, max(reach, k))
+    itself = profiles.select("profile", F.col("profile").alias("other"), F.lit(1.0))
+    nearest = top_k(measured, ["profile"], [F.desc("similarity"), "other"], k).drop("rank")
+    ids = profiles.select(F.col("profile").alias("other"), F.explode("ids").alias("similar_id"))
 
-    # A profile has at most two short lists here, which may overlap.
     entry = F.struct(-F.col("similarity"), "similar_id", "similarity")
-    best_first = F.sort_array(F.collect_set(entry))
-    neighbours = nearest.groupBy(*_PROFILE, "adverts").agg(best_first.alias("nearest"))
+    neighbours = (
+        lookup(nearest.union(itself), ids, ["other"])
+        .groupBy("profile")
+        .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k + 1).alias("nearest"))
+        .join(profiles.drop("ids"), "profile")
+    )
     others = F.slice(F.filter("nearest", lambda other: other["similar_id"] != F.col("id")), 1, k)
     return (
         join_to_groups(adverts, neighbours, _PROFILE, "adverts")
@@ -59,121 +59,56 @@ def similar_adverts(postings: DataFrame, k: int = 5, min_quality: float = 0.95)
     )
 
 
-def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    return shared / (size + other_size - shared)
-
-
-def _profiles(adverts: DataFrame, places: int) -> DataFrame:
-    """Each profile, named by its lowest id, with the ids that can be suggested for it."""
+def skill_profiles(adverts: DataFrame, places: int) -> DataFrame:
+    """Each ``profile``, named by its lowest id, with its first ``ids`` and its size ``adverts``."""
     first_ids = (
         top_k(adverts, _PROFILE, ["id"], places)
         .groupBy(*_PROFILE)
         .agg(F.min("id").alias("profile"), F.collect_list("id").alias("ids"))
     )
-    sizes = adverts.groupBy(*_PROFILE).agg(F.count("*").alias("adverts"))
-    # A profile becomes dozens of index entries, so small partitions must not be merged.
-    partitions = int(adverts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        first_ids.join(sizes, _PROFILE)
-        .withColumn("size", F.size("skills"))
-        .repartition(partitions, "profile")
+    return first_ids.join(adverts.groupBy(*_PROFILE).agg(F.count("*").alias("adverts")), _PROFILE)
+
+
+def measured_neighbours(profiles: DataFrame, reach: int) -> DataFrame:
+    """Each ``profile`` with each ``other`` near it in a list, if their ``similarity`` is not 0."""
+    entries = with_row_numbers(_list_entries(profiles), ["list", "signature", "profile"], "place")
+    place, size = F.col("place"), max(_STRETCH, reach)
+    # The first entries of a stretch are also the last ones of the stretch before it.
+    stretches = F.sequence(F.floor((place - reach) / size), F.floor(place / size))
+    ahead = Window.partitionBy("stretch", "list").orderBy(place).rowsBetween(1, reach)
+    other = F.struct(F.col("profile").alias("other"), F.col("hashes").alias("theirs"))
+    shared = F.size(F.array_intersect("hashes", "theirs"))
+    both_ways = F.array(
+        F.struct(F.col("low").alias("profile"), F.col("high").alias("other")),
+        F.struct(F.col("high").alias("profile"), F.col("low").alias("other")),
     )
-
-
-def _subsets(profiles: DataFrame) -> DataFrame:
-    """A hash of each ``subset`` of each block of a profile, with its number of skills."""
-    hashes = F.transform("skills", lambda skill: F.xxhash64(*SEARCH_FIELDS, skill))
-    chosen = [
-        F.when(F.getbit("mask", F.lit(place)) == 1, F.get("block", place)).otherwise(0)
-        for place in range(BLOCK_SKILLS)
-    ]
-    last_mask = F.pow(2, F.size("block")).cast("int") - 1
     return (
-        profiles.withColumn("start", F.explode(F.sequence(F.lit(1), "size", F.lit(BLOCK_SKILLS))))
-        .select("profile", "size", F.slice(hashes, F.col("start"), BLOCK_SKILLS).alias("block"))
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), last_mask)))
+        entries.withColumn("stretch", F.explode(stretches))
+        .withColumn("following", F.collect_list(other).over(ahead))
+        .select("profile", "hashes", F.inline("following"))
         .select(
-            "profile",
-            "size",
-            F.bit_count("mask").alias("shared"),
-            reduce(lambda a, b: a.bitwiseXOR(b), chosen).alias("subset"),
+            F.least("profile", "other").alias("low"),
+            F.greatest("profile", "other").alias("high"),
+            shared.alias("shared"),
+            (F.size("hashes") + F.size("theirs")).alias("sizes"),
         )
+        .groupBy("low", "high")
+        .agg((F.max("shared") / (F.max("sizes") - F.max("shared"))).alias("similarity"))
+        .where(F.col("similarity") > 0)
+        .select(F.inline(both_ways), "similarity")
     )
 
 
-def _index_candidates(profiles: DataFrame, places: int) -> DataFrame:
-    """For each ``profile``, itself and the ``other`` profiles that the index ranks highest."""
-    subsets = _subsets(profiles)
-    by_size = Window.partitionBy("subset").orderBy("size", "profile")
-    entries = [F.lead(F.struct("size", "profile"), n).over(by_size) for n in range(places)]
-    index = (
-        top_k(subsets, ["subset"], ["size", "profile"], places)
-        .withColumn("smallest", F.array(*entries))
-        .where((F.col("rank") == 1) & F.get("smallest", 1).isNotNull())
-        .select("subset", "smallest")
-    )
-
-    def at_least(entry: Column) -> Column:
-        return _jaccard(F.col("shared"), F.col("size"), entry["size"])
-
-    # A subset with a full list fills all places, so nothing below its last entry is needed.
-    floor = F.max(at_least(F.get("smallest", places - 1))).over(Window.partitionBy("profile"))
-    scored = (
-        lookup(subsets, index.hint("merge"), ["subset"])
-        .withColumn("floor", F.zeroifnull(floor))
-        .withColumn("entry", F.explode("smallest"))
-        .withColumn("score", at_least(F.col("entry")))
-        .where((F.col("score") >= F.col("floor")) & (F.col("entry.profile") != F.col("profile")))
-        .groupBy("profile", F.col("entry.profile").alias("other"))
-        .agg(F.max("score").alias("score"))
-    )
-    best = top_k(scored, ["profile"], [F.desc("score"), "other"], places - 1)
-    return best.select("profile", "other").union(profiles.select("profile", "profile"))
+def _list_entries(profiles: DataFrame) -> DataFrame:
+    """A row for each ``list`` that a profile is in, with its ``signature`` there."""
 
+    def shuffled(skill: Column) -> Column:
+        return F.hash("list", skill)
 
-def _nearest(candidates: DataFrame, profiles: DataFrame, places: int) -> DataFrame:
-    """Measure the candidates, and rank the adverts behind them for each profile."""
-    others = profiles.select(
-        F.col("profile").alias("other"), *SEARCH_FIELDS, F.col("skills").alias("theirs"), "ids"
-    )
-    shared = F.size(F.array_intersect("skills", "theirs"))
-    measured = (
-        candidates.join(profiles.drop("ids"), "profile")
-        .join(others, ["other", *SEARCH_FIELDS])
-        .withColumn("similarity", _jaccard(shared, F.col("size"), F.size("theirs")))
-        .where(F.col("similarity") > 0)
-        .select("profile", *_PROFILE, "adverts", "similarity", F.explode("ids").alias("similar_id"))
-    )
-    return top_k(measured, ["profile"], [F.desc("similarity"), "similar_id"], places)
-
-
-def _doubtful_searches(
-    nearest: DataFrame, profiles: DataFrame, places: int, min_quality: float
-) -> DataFrame:
-    """The searches in which the neighbours found so far may fall short of ``min_quality``."""
-    size = F.col("size")
-    long = size > BLOCK_SKILLS
-    with_long = profiles.where(long).groupBy(*SEARCH_FIELDS).agg(F.min(size).alias("shortest"))
-    # A short profile can only have missed long ones, and those are too large to be very similar.
-    ceiling = F.when(long, 1.0).otherwise(size / F.col("shortest"))
-    room = F.sum(F.greatest("similarity", "ceiling")) + (places - F.count("*")) * F.max("ceiling")
+    names = F.concat("hashes", F.lit(list(range(SEARCH_LISTS))).cast("array<bigint>"))
     return (
-        nearest.select("profile", "similarity")
-        .join(lookup(profiles, with_long, SEARCH_FIELDS).withColumn("ceiling", ceiling), "profile")
-        .groupBy("profile", *SEARCH_FIELDS, "adverts")
-        .agg((F.sum("similarity") - 1).alias("found"), (room - 1).alias("possible"))
-        .groupBy(*SEARCH_FIELDS)
-        .agg(*[F.sum(F.col("adverts") * F.col(name)).alias(name) for name in ("found", "possible")])
-        .where(F.col("found") < min_quality * F.col("possible"))
-    )
-
-
-def _long_profile_candidates(profiles: DataFrame) -> DataFrame:
-    """Each long profile with each profile that shares a skill with it, in both directions."""
-    holders = profiles.select("profile", "size", *SEARCH_FIELDS, F.explode("skills").alias("skill"))
-    long = holders.where(F.col("size") > BLOCK_SKILLS).withColumnRenamed("profile", "long")
-    directions = F.array(
-        F.struct(F.col("profile"), F.col("long").alias("other")),
-        F.struct(F.col("long").alias("profile"), F.col("profile").alias("other")),
+        profiles.withColumn("hashes", F.transform("skills", lambda skill: F.xxhash64(skill)))
+        .withColumn("name", F.explode(names))
+        .select("profile", "hashes", F.xxhash64(*SEARCH_FIELDS, "name").alias("list"))
+        .withColumn("signature", F.sort_array(F.transform("hashes", shuffled)))
     )
-    return holders.join(long, [*SEARCH_FIELDS, "skill"]).select(F.inline(directions)).distinct()

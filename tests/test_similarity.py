@@ -3,9 +3,7 @@
 import random
 from collections import defaultdict
 
-import pytest
-
-from hirelens.operators.similarity import similar_adverts
+from hirelens.operators.similarity import measured_neighbours, similar_adverts, skill_profiles
 from hirelens.queries.shared_sql import POSTINGS, TEXTS
 from hirelens.sources.inputs import Inputs
 from tests.comparing import as_tuples, run_sql
@@ -33,16 +31,16 @@ def best_five(similarities: dict[int, dict[int, float]]) -> list[tuple]:
     )
 
 
-def assert_good_enough(inputs: Inputs, min_quality: float) -> None:
+def assert_good_enough(inputs: Inputs) -> None:
     truth = all_similarities(inputs.folder)
-    found = as_tuples(similar_adverts(inputs.postings(), min_quality=min_quality))
+    found = as_tuples(similar_adverts(inputs.postings()))
     suggested = defaultdict(dict)
     for advert, other, _, _ in found:
         suggested[advert][other] = truth[advert][other]
     assert found == best_five(suggested)
     assert len(found) == len(best_five(truth))
     best_sum = sum(row[3] for row in best_five(truth))
-    assert sum(row[3] for row in found) >= min_quality * best_sum - 1e-6
+    assert sum(row[3] for row in found) >= 0.95 * best_sum - 1e-6
 
 
 def adverts_with(sizes: list[int], vocabulary: int) -> list[dict]:
@@ -58,16 +56,27 @@ def adverts_with(sizes: list[int], vocabulary: int) -> list[dict]:
 
 
 def test_suggestions_are_true_ranked_and_good_enough(spark, on_every_dataset):
-    on_every_dataset(lambda data_dir: assert_good_enough(Inputs(spark, data_dir), 0.95))
+    on_every_dataset(lambda data_dir: assert_good_enough(Inputs(spark, data_dir)))
+
+
+def test_suggestions_are_good_enough_on_the_large_sample(spark, data_root):
+    assert_good_enough(Inputs(spark, str(data_root / "sf0.1")))
 
 
-def test_short_skill_lists_get_exactly_their_nearest_neighbours(make_inputs):
+def test_enough_reach_gives_exactly_the_nearest_neighbours(make_inputs):
     inputs = make_inputs(stored_postings=adverts_with([0, 1, 1, 1, 2, 3, 5, 8, 12] * 40, 14))
     expected = best_five(all_similarities(inputs.folder))
-    assert as_tuples(similar_adverts(inputs.postings())) == expected
+    assert as_tuples(similar_adverts(inputs.postings(), reach=200)) == expected
+
+
+def test_the_quality_holds_when_long_lists_are_common(make_inputs):
+    assert_good_enough(make_inputs(stored_postings=adverts_with([4, *range(13, 41)] * 40, 150)))
+
 
+def test_twice_the_adverts_in_one_search_give_about_twice_the_candidates(make_inputs):
+    def candidates(copies: int) -> int:
+        postings = make_inputs(stored_postings=adverts_with([14] * copies, 70)).postings()
+        adverts = postings.withColumnRenamed("technical_skills", "skills")
+        return measured_neighbours(skill_profiles(adverts, 6), reach=5).count()
 
-@pytest.mark.parametrize("min_quality", [0.95, 1.0])
-def test_the_promised_quality_holds_when_long_lists_are_common(make_inputs, min_quality):
-    inputs = make_inputs(stored_postings=adverts_with([4, 11, 13, 26, 40] * 16, 70))
-    assert_good_enough(inputs, min_quality)
+    assert 1.9 < candidates(6000) / candidates(3000) < 2.2
