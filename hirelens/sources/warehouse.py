@@ -123,6 +123,10 @@ class Warehouse:
         """The commits that make up the table now, oldest first."""
         return [number for number, _ in self._parts(table)]
 
+    def append_pattern(self, table: Table) -> str:
+        """A pattern for the folders in which commits have appended to a table, or will."""
+        return f"{self.path}/commit=*/table={table.name}/mode={_APPEND}"
+
     def has_commit(self, label: str) -> bool:
         """Whether a commit was made under this label."""
         return bool(self._folder.glob(f"commit=*/_{label}"))

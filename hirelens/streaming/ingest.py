@@ -1,13 +1,12 @@
 """The daily load as one restartable job over the arriving feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.constraints import is_valid
 from hirelens.functions.keys import posting_key
 from hirelens.operators.feed import once_per_arrival, stamped
 from hirelens.operators.lists import distinct_days
-from hirelens.operators.ordering import with_running_total
 from hirelens.operators.tagging import Vocabulary
 from hirelens.plans.batches import store_batch
 from hirelens.sources.store import PostingStore
@@ -82,5 +81,6 @@ def _updated_report(report: DataFrame, arrivals: DataFrame) -> DataFrame:
         .groupBy("run_date")
         .agg(*[F.sum(name).alias(name) for name in ("collected", *outcomes)])
     )
-    totals = with_running_total(days, ["run_date"], "added", "rows_after")
+    # One row per calendar day.
+    totals = days.withColumn("rows_after", F.sum("added").over(Window.orderBy("run_date")))
     return totals.withColumn("rows_before", F.col("rows_after") - F.col("added"))

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.operators.feed import run_date
+from hirelens.operators.lists import distinct_days
 from hirelens.sources.warehouse import Commit, Table, Warehouse
-from hirelens.streaming.micro_batches import process_available, running_aggregate
+from hirelens.streaming.micro_batches import process_available
 
 MAX_GAP_DAYS = 3
 
 _SPELL = ["job_url", "last_day"]
 
+# The arrivals that have been counted, so that a redelivery is not counted again.
+COUNTED_ARRIVALS = Table("counted_arrivals", "arrival_id bigint, day date", partition_by=("day",))
 # A spell that has become part of a longer one is superseded by a row without ``days``.
 LISTING_SPELLS = Table(
     "listing_spells",
@@ -27,26 +30,27 @@ def update_listing_spells(
 ) -> None:
     """Track spells of run days that are at most ``max_gap_days`` apart.
 
-    The state holds the arrivals, so that a redelivery counts once. A micro-batch reads only the
-    spells that ended late enough for its rows to reach them, and writes only those of its own
+    The stream has no state. A micro-batch reads only the arrival ids of its own days and the spells
+    that ended late enough for its rows to reach them, and writes only the spells of its own
     addresses. A late row can join two spells into one.
     """
-    arrivals = running_aggregate(
-        feed.where(F.col("job_url").isNotNull()).withColumn("day", run_date()),
-        ["arrival_id", "job_url", "day"],
-    )
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        earliest = batch.agg(F.min("day")).first()[0]
-        if earliest is None:
+        days = distinct_days(batch, "day")
+        if not days:
             return
-        seen = batch.groupBy("job_url", "day").agg(F.count("*").alias("sightings"))
-        within_reach = F.col("last_day") >= earliest - timedelta(max_gap_days)
+        counted = warehouse.read(COUNTED_ARRIVALS).where(F.col("day").isin(days))
+        new = commit.spool(batch.distinct().join(counted, "arrival_id", "anti"))
+        commit.append(COUNTED_ARRIVALS, new.drop("job_url").hint("rebalance", "day"))
+        seen = new.groupBy("job_url", "day").agg(F.count("*").alias("sightings"))
+        within_reach = F.col("last_day") >= days[0] - timedelta(max_gap_days)
         held = _current(warehouse).where(within_reach).join(seen, "job_url", "semi")
         spells = _as_spells(_as_days(held).unionByName(seen), max_gap_days)
         commit.append(LISTING_SPELLS, spells.join(held.select(_SPELL), _SPELL, "full"))
 
-    process_available(arrivals.where("is_new"), warehouse, "listing-spells", apply)
+    listed = feed.where(F.col("job_url").isNotNull())
+    arrivals = listed.select("arrival_id", "job_url", run_date().alias("day"))
+    process_available(arrivals, warehouse, "listing-spells", apply)
 
 
 def listing_spells(warehouse: Warehouse) -> DataFrame:

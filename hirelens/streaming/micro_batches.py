@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hirelens.folders import Folder
 from hirelens.schemas import INPUT_SCHEMAS
-from hirelens.sources.warehouse import CheckFailed, Commit, Warehouse
+from hirelens.sources.warehouse import CheckFailed, Commit, Table, Warehouse
 
 # A backlog is worked off in micro-batches of at most this many bytes of input files.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -22,13 +23,18 @@ def arriving(
     spark: SparkSession, table: str, landing: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with an input table's schema."""
-    return (
-        spark.readStream.schema(INPUT_SCHEMAS[table])
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-        # By default a file is ignored if it is a week older than the newest one.
-        .option("maxFileAge", "36500d")
-        .parquet(landing)
-    )
+    reader = _file_stream(spark, INPUT_SCHEMAS[table])
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(landing)
+
+
+def appended(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows that commits append to a table, as a stream. The table must exist."""
+    return _file_stream(warehouse.spark, table.schema).parquet(warehouse.append_pattern(table))
+
+
+def _file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    # By default a file is ignored if it is a week older than the newest one.
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 def running_aggregate(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -1,34 +1,62 @@
-"""Announcing adverts that have never been seen before."""
+"""Announcing adverts that have never been seen before.
+
+Spark's state store holds the key of every known advert, so a micro-batch moves and looks up only
+its own keys. The keys of stored postings get there as a second stream, each of them once.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirelens.functions.constraints import is_valid
 from hirelens.functions.keys import advert_key
+from hirelens.functions.literals import constant_rows
 from hirelens.schemas import ADVERT_FIELDS, strings
+from hirelens.sources.store import POSTINGS, PostingStore
 from hirelens.sources.warehouse import Commit, Table, Warehouse
-from hirelens.streaming.micro_batches import process_available
+from hirelens.streaming.micro_batches import appended, process_available, running_aggregate
 
 KNOWN_ADVERTS = Table("known_adverts", "advert_key binary")
+# The last commit of a live store whose adverts are among the known ones.
+KNOWN_UP_TO = Table("known_up_to", "store_commit bigint")
 ANNOUNCEMENTS = Table("announcements", f"{strings(*ADVERT_FIELDS)}, advert_key binary")
 
 
-def announce_new_adverts(feed: DataFrame, warehouse: Warehouse, postings: DataFrame) -> None:
-    """Announce, exactly once, each arriving advert that none of the stored ``postings`` shows.
+def announce_new_adverts(
+    feed: DataFrame, warehouse: Warehouse, stored: PostingStore | DataFrame
+) -> None:
+    """Announce, exactly once, each arriving advert that none of the ``stored`` postings shows.
 
-    The postings are read by the first run only, which keeps their keys. After that a micro-batch
-    compares nothing but keys.
+    Of a store, each run reads what was committed since the run before. A plain table of postings is
+    taken to stand still and is read by the first run only.
     """
-    with warehouse.commit() as commit:
-        if not warehouse.commits(KNOWN_ADVERTS):
-            commit.append(KNOWN_ADVERTS, postings.select("advert_key").distinct())
+    _learn_stored_adverts(stored, warehouse)
+    adverts = feed.where(is_valid()).select(*ADVERT_FIELDS, advert_key().alias("advert_key"))
+    sightings = adverts.select("advert_key", F.lit(False).alias("is_stored")).union(
+        appended(warehouse, KNOWN_ADVERTS).withColumn("is_stored", F.lit(True))
+    )
+    keys = running_aggregate(sightings, ["advert_key"], F.bool_or("is_stored").alias("is_stored"))
+    new_keys = keys.where(F.col("is_new") & ~F.col("is_stored")).select("advert_key", "is_new")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        announced = warehouse.read(ANNOUNCEMENTS).select("advert_key")
-        known = warehouse.read(KNOWN_ADVERTS).union(announced)
-        adverts = batch.dropDuplicates(["advert_key"])
-        # Narrowing the known keys first spares them a shuffle whenever the batch is small.
-        seen_again = known.join(adverts, "advert_key", "semi")
-        commit.append(ANNOUNCEMENTS, adverts.join(seen_again, "advert_key", "anti"))
+        texts = batch.where(F.isnull("is_new")).dropDuplicates(["advert_key"])
+        commit.append(ANNOUNCEMENTS, texts.join(batch.where("is_new"), "advert_key", "semi"))
 
-    adverts = feed.where(is_valid()).select(*ADVERT_FIELDS, advert_key().alias("advert_key"))
-    process_available(adverts, warehouse, "new-adverts", apply)
+    # The texts travel beside the aggregate, which keeps them out of its state.
+    both = new_keys.unionByName(adverts, allowMissingColumns=True)
+    process_available(both, warehouse, "new-adverts", apply)
+
+
+def _learn_stored_adverts(stored: PostingStore | DataFrame, warehouse: Warehouse) -> None:
+    with warehouse.commit() as commit:
+        is_started = bool(warehouse.commits(KNOWN_ADVERTS))
+        if isinstance(stored, PostingStore):
+            (learned,) = warehouse.read(KNOWN_UP_TO).first() or [0]
+            fresh = [number for number in stored.commits(POSTINGS) if number > learned]
+            if is_started and not fresh:
+                return
+            progress = [{"store_commit": max(fresh, default=learned)}]
+            commit.replace(KNOWN_UP_TO, constant_rows(stored.spark, progress, KNOWN_UP_TO.schema))
+            stored = stored.read(POSTINGS, fresh)
+        elif is_started:
+            return
+        commit.append(KNOWN_ADVERTS, stored.select("advert_key"))

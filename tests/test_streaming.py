@@ -11,7 +11,7 @@ import pytest
 
 from hirelens.queries import streams_sql
 from hirelens.sources.inputs import Inputs
-from hirelens.sources.store import POSTINGS
+from hirelens.sources.store import POSTINGS, as_stored
 from hirelens.sources.warehouse import CheckFailed, Warehouse
 from hirelens.streaming.card_details import CARD_DETAILS, match_card_details
 from hirelens.streaming.daily_counts import DAILY_COUNTS, update_daily_counts
@@ -23,7 +23,7 @@ from hirelens.streaming.new_adverts import ANNOUNCEMENTS, announce_new_adverts
 from hirelens.streaming.top_skills import POSITION_TOP_SKILLS, update_top_skills
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 from tests.plain_crawler import PlainCrawler
-from tests.tables import arrival, read_table, write_table
+from tests.tables import arrival, read_table, stored, write_table
 
 
 class Landing:
@@ -160,3 +160,19 @@ def test_a_late_row_joins_two_spells(spark, tmp_path, warehouse):
     update_listing_spells(landing.stream, warehouse)
     spells = as_tuples(listing_spells(warehouse).drop("job_url"))
     assert spells == [(date(2022, 9, 1), date(2022, 9, 7), 3, 4)]
+    assert not list(Path(warehouse.path).glob("_checkpoints/*/state"))
+
+
+def test_adverts_stored_between_runs_are_not_announced(make_inputs, tmp_path, store, warehouse):
+    landing = Landing(store.spark, tmp_path)
+    for number, (held, arrived) in enumerate([("a", "ab"), ("c", "abcd")]):
+        postings = make_inputs(stored_postings=[stored(number, held)]).postings()
+        with store.commit() as commit:
+            commit.append(POSTINGS, as_stored(postings))
+        landing.deliver([arrival(10 * number + n, advert) for n, advert in enumerate(arrived)])
+        announce_new_adverts(landing.stream, warehouse, store)
+        # Keys that the stream has seen are never read again, so it does not notice this damage.
+        for path in Path(warehouse.path).glob("commit=*/table=known_adverts/*/*.parquet"):
+            path.write_text("made up")
+    announced = as_tuples(warehouse.read(ANNOUNCEMENTS), "job_description")
+    assert announced == [("Advert b needs SQL",), ("Advert d needs SQL",)]
