@@ -61,9 +61,11 @@ def search_fetches(search_pages: DataFrame, board: Board = DEFAULT_BOARD) -> Dat
 
     last_item = F.col("content.last_item")
     last_page = F.when(last_item.rlike(r"\A[0-9]+\z"), last_item.try_cast("int"))
+    paging = F.when(last_item.isNull(), "absent").when(last_page.isNull(), "unreadable")
     return (
         _read_pages(search_pages, read, f"cards array<struct<{_CARD}>>, last_item string")
         .withColumns({"cards": F.col("content.cards"), "last_page": F.zeroifnull(last_page)})
+        .withColumn("paging", paging.otherwise("read"))
         .drop("content")
     )
 
@@ -92,6 +94,7 @@ def results_pages(search_pages: DataFrame, board: Board = DEFAULT_BOARD) -> Data
             of_last_fetch("cards").alias("cards"),
             of_last_fetch(F.array_size("cards")).alias("card_count"),
             of_last_fetch("last_page").alias("last_page"),
+            of_last_fetch("paging").alias("paging"),
         )
     )
 

@@ -14,6 +14,7 @@ from hirelens.operators.pages import results_pages
 from hirelens.schemas import DAILY
 
 MAX_BROADCAST_SEARCHES = 100_000
+PAGES_PER_RUN = 1 << 16
 
 _COUNTRIES = "array<struct<country string, country_ord bigint, host_prefix string>>"
 _POSITIONS = "array<struct<position string, position_ord bigint>>"
@@ -49,7 +50,11 @@ class Searches:
         return len(self.countries) * len(self.positions)
 
     def page_counts(self, crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
-        """Each crawl's searches with their ``address`` and ``last_page``, 0 without a probe."""
+        """Each crawl's searches with their ``address`` and ``last_page``.
+
+        That is 0 unless the ``status`` of the count is 'read'. Otherwise it is 'absent' from the
+        probe page, 'unreadable' as an int, or there is 'no_probe'.
+        """
         probe = f"{self.board.offset_parameter}{self.board.probe_offset}"
         probes = results_pages(search_pages.where(F.col("url").endswith(probe)), self.board)
         return (
@@ -57,14 +62,19 @@ class Searches:
             .withColumn("url", F.concat("address", F.lit(probe)))
             .join(probes, ["crawl_id", "url"], "left")
             .withColumn("last_page", F.zeroifnull("last_page"))
-            .select("crawl_id", "country", "position", "address", "last_page")
+            .withColumn("status", F.coalesce("paging", F.lit("no_probe")))
+            .select("crawl_id", "country", "position", "address", "last_page", "status")
         )
 
     def frontier(self, crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
         """Every results page that each crawl must visit, fetched or not."""
+        # A page count can be any int, so the pages are listed run by run and not in one array.
+        first, last = F.col("first_page"), F.col("last_page")
         return (
             self.page_counts(crawls, search_pages)
-            .withColumn("page_no", F.explode(F.sequence(F.lit(0), "last_page")))
+            .withColumn("first_page", F.explode(F.sequence(F.lit(0), last, F.lit(PAGES_PER_RUN))))
+            .withColumn("run_end", first + F.least(last - first, F.lit(PAGES_PER_RUN - 1)))
+            .withColumn("page_no", F.explode(F.sequence(first, "run_end")))
             .withColumn("url", self._page_url())
             .select("crawl_id", "country", "position", "page_no", "last_page", "url")
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.literals import constant, constant_rows
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.lists import list_values
+from hirelens.schemas import ADVERT_FIELDS, SKILL_FIELDS
 
 ALL_COUNTRIES = "All Countries"
 SELECTION = ["position", "country"]
@@ -81,6 +82,22 @@ class Selections:
             )
         )
 
+    def sightings(self, postings: DataFrame) -> DataFrame:
+        """Each advert once per position, with its ``firsts``: its first posting in each selection.
+
+        This gives both :meth:`adverts` and :meth:`descriptions` from one scan and one shuffle.
+        """
+
+        def first_in(country: str) -> Column:
+            posting = F.struct(F.lit(country).alias("country"), "id", "date_posted", *SKILL_FIELDS)
+            counts = F.lit(country == ALL_COUNTRIES) | (F.col("country") == country)
+            return F.min_by(posting, F.when(counts, F.col("id")))
+
+        firsts = F.array_compact(F.array(*map(first_in, sorted(set(self.countries)))))
+        wording = (F.any_value(name).alias(name) for name in ADVERT_FIELDS)
+        adverts = self._matching(postings).groupBy("advert_key", "position")
+        return adverts.agg(*wording, firsts.alias("firsts")).drop("advert_key")
+
     def _matching(self, postings: DataFrame) -> DataFrame:
         postings = postings.where(F.col("position").isin(*self.positions))
         if ALL_COUNTRIES in self.countries:

@@ -95,10 +95,13 @@ def description_on(html: str | None) -> str | None:
     return text and text.replace("\n", " ")
 
 
-def last_page_on(html: str | None) -> int:
+def page_count_on(html: str | None) -> dict:
     pagination = parse(html or "").first("ul.pagination-list")
     items = [item.text().strip() for item in pagination.all("li")] if pagination else []
-    return int(items[-1]) if items and re.fullmatch("[0-9]+", items[-1]) else 0
+    if items and re.fullmatch("[0-9]+", items[-1]) and int(items[-1]) < 2**31:
+        return {"last_page": int(items[-1]), "status": "read"}
+    status = "unreadable" if items else "no_probe" if html is None else "absent"
+    return {"last_page": 0, "status": status}
 
 
 def _last_pages(log: list[dict]) -> dict[tuple, str | None]:
@@ -135,12 +138,12 @@ class PlainCrawler:
                 "country": country["country"],
                 "position": position["position"],
                 "address": address,
-                "last_page": last_page_on(probe),
+                **page_count_on(probe),
             }
 
     def crawl_frontier(self):
         for search in self.page_count():
-            address = search.pop("address")
+            address, _ = search.pop("address"), search.pop("status")
             for page_no in range(search["last_page"] + 1):
                 url = f"{address}&start={10 * page_no}" if page_no else address
                 yield {**search, "page_no": page_no, "url": url}

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from hirelens.operators import lists
 from hirelens.operators.collection import description_history
 from hirelens.operators.components import connected_components
+from hirelens.operators.dashboard import dashboard_panels
 from hirelens.operators.joins import join_to_groups, lookup
 from hirelens.operators.ordering import with_row_numbers, with_running_total
 from hirelens.operators.panels import top_skills
 from hirelens.operators.selections import Selections
+from hirelens.operators.text_form import from_text_form
 from hirelens.plans.maintenance import migrate_store
 from hirelens.queries import audits, crawls, dashboard, feed, market, skills
+from hirelens.queries.defaults import AS_OF
 from hirelens.sources.inputs import Inputs
 from tests.comparing import as_tuples
+from tests.tables import crawl, fetch, pagination, search_url
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -63,6 +67,33 @@ def test_growing_tables_are_scanned_once_and_never_cross_joined(spark, data_root
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
 
 
+def test_all_panels_together_read_each_posting_once(spark, sample_dir):
+    inputs, reads = Inputs(spark, sample_dir), spark.sparkContext.accumulator(0)
+    stored = inputs.read("stored_postings")
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    postings = from_text_form(stored.mapInArrow(counted, stored.schema))
+    salaries, stop_words = inputs.read("salaries"), inputs.read("stop_words")
+    dashboard_panels(postings, inputs.selections(), salaries, stop_words, AS_OF).collect()
+    assert reads.value == stored.count()
+
+
+def test_the_largest_page_count_is_listed_without_one_huge_array(make_inputs):
+    probes = [
+        fetch(n, 1, search_url(host=host) + "&start=1000", pagination(2**31 - 1 + n))
+        for n, host in enumerate(["ca", "es"])
+    ]
+    inputs = make_inputs(crawls=[crawl(1)], search_pages=probes)
+    counts = crawls.page_count(inputs.spark, inputs.folder).where("position = 'Data Analyst'")
+    assert as_tuples(counts, "status", "last_page") == [("read", 2**31 - 1), ("unreadable", 0)]
+    pages = crawls.crawl_frontier(inputs.spark, inputs.folder).agg(F.count("*"), F.max("page_no"))
+    assert pages.first() == (2**31 + 3, 2**31 - 1)
+
+
 def test_a_ranking_is_cut_before_its_shuffle(spark, sample_dir):
     plan = final_plan(dashboard.top_companies(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
