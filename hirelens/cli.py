@@ -5,8 +5,10 @@ Each command is a function below. Its parameters after the session are its optio
 
 import argparse
 import inspect
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from hirelens.plans import (
     current_adverts,
     exports,
     feed_loads,
+    imports,
     maintenance,
     serving,
 )
@@ -31,15 +34,15 @@ from hirelens.session import build_session
 from hirelens.sources.database import DatabaseTable
 from hirelens.sources.inputs import Inputs
 from hirelens.sources.starter_lists import write_starter_lists
-from hirelens.sources.store import POSTINGS, PostingStore
+from hirelens.sources.store import POSTINGS, REJECTS, PostingStore
 from hirelens.sources.warehouse import Warehouse
 from hirelens.streaming import ingest as streaming_ingest
 from hirelens.streaming.card_details import match_card_details
 from hirelens.streaming.daily_counts import update_daily_counts
-from hirelens.streaming.latest_jobs import update_latest_jobs
-from hirelens.streaming.listing_spells import update_listing_spells
+from hirelens.streaming.latest_jobs import FIRST_ARRIVALS, update_latest_jobs
+from hirelens.streaming.listing_spells import LISTING_SPELLS, update_listing_spells
 from hirelens.streaming.micro_batches import arriving
-from hirelens.streaming.new_adverts import announce_new_adverts
+from hirelens.streaming.new_adverts import ANNOUNCEMENTS, announce_new_adverts
 from hirelens.streaming.top_skills import update_top_skills
 
 _FEED_LOADS = {
@@ -48,12 +51,26 @@ _FEED_LOADS = {
     "merge": feed_loads.merge_into_days,
 }
 
+_GROWING_TABLES = [
+    POSTINGS,
+    REJECTS,
+    ANNOUNCEMENTS,
+    FIRST_ARRIVALS,
+    LISTING_SPELLS,
+    current_adverts.CURRENT_ADVERTS,
+]
+
 _OPTIONS = {
     "data": {"required": True, "help": "the folder with the input tables"},
     "store": {"required": True, "help": "the folder of the posting store"},
     "target": {"required": True, "help": "the folder to write to"},
     "landing": {"required": True, "help": "the folder in which Parquet files arrive"},
     "url": {"required": True, "help": "the JDBC address of the database"},
+    "table": {"default": "job_postings", "help": "the database's table of postings"},
+    "salaries": {"default": "salaries", "help": "the database's table of salaries"},
+    "properties": {"help": "a TOML file of connection properties, such as user and password"},
+    "skills": {"choices": ["arrays", "list-text"], "default": "arrays"},
+    "published": {"required": True, "help": "the folder that the dashboard was published to"},
     "name": {"required": True, "choices": list(queries.by_name()), "metavar": "QUERY"},
     "policy": {"choices": list(_FEED_LOADS), "default": "quarantine"},
     "crawls": {"nargs": "+", "type": int, "help": "crawl ids (default: all not yet loaded)"},
@@ -112,7 +129,7 @@ def ingest(spark: SparkSession, data: str, store: str, landing: str, rows: int)
 def follow_feed(spark: SparkSession, data: str, store: str, landing: str, target: str) -> None:
     """Bring the live counts, rankings, announcements and spells up to date with the feed files."""
     feed, live = arriving(spark, "raw_postings", landing), Warehouse(spark, target)
-    announce_new_adverts(feed, live, _existing(spark, store).postings())
+    announce_new_adverts(feed, live, _existing(spark, store))
     update_daily_counts(feed, live)
     update_top_skills(feed, live, Inputs(spark, data).vocabulary())
     update_latest_jobs(feed, live)
@@ -137,14 +154,19 @@ def retag(spark: SparkSession, data: str, store: str) -> None:
     maintenance.retag_store(_existing(spark, store), Inputs(spark, data).vocabulary())
 
 
-def compact(spark: SparkSession, store: str, target: str) -> None:
-    """Write a copy of the store without the repeats that the dashboard never shows."""
-    maintenance.compact_store(_existing(spark, store).postings(), Warehouse(spark, target))
+def compact(spark: SparkSession, store: str) -> None:
+    """Remove the repeats that the dashboard never shows from the store."""
+    maintenance.compact_store(_existing(spark, store))
 
 
 def consolidate(spark: SparkSession, store: str) -> None:
-    """Rewrite the postings of many small loads as one set of large files."""
-    maintenance.consolidate(_existing(spark, store), POSTINGS)
+    """Rewrite the tables that many small loads added to, in a store or a folder of live tables."""
+    warehouse = Warehouse(spark, store)
+    tables = [table for table in _GROWING_TABLES if warehouse.commits(table)]
+    if not tables:
+        raise SystemExit(f"There is nothing to consolidate in {store}")
+    for table in tables:
+        maintenance.consolidate(warehouse, table)
 
 
 def dashboard(
@@ -171,6 +193,17 @@ def publish_dashboard(spark: SparkSession, data: str, store: str, target: str, a
     serving.publish_dashboard(postings, *lists, as_of, Warehouse(spark, target))
 
 
+def serve(
+    spark: SparkSession, published: str, position: str, country: str, output: str | None, rows: int
+) -> None:
+    """Read the panels of one position and country from the published dashboard."""
+    source = Warehouse(spark, published)
+    if not source.commits(serving.DASHBOARD):
+        raise SystemExit(f"There is no published dashboard in {published}")
+    panels = serving.published_panels(source, position, country)
+    _deliver(panels.orderBy("rank", "panel"), output, rows)
+
+
 def refresh_skills(spark: SparkSession, data: str, store: str) -> None:
     """Add the postings loaded since the last refresh to the published ranking of skills."""
     serving.refresh_top_skills(_existing(spark, store), Inputs(spark, data).selections())
@@ -187,13 +220,27 @@ def export_csv(spark: SparkSession, store: str, target: str) -> None:
     exports.export_array_literals(_existing(spark, store).postings(), target)
 
 
-def export_database(spark: SparkSession, store: str, url: str) -> None:
-    """Copy the postings that a database table lacks into it, in text form."""
-    stored = to_text_form(_existing(spark, store).postings())
-    counts = exports.copy_to_database(stored, DatabaseTable(spark, url))
+def export_database(
+    spark: SparkSession, store: str, url: str, table: str, properties: str | None, skills: str
+) -> None:
+    """Copy the postings that a database table lacks into it."""
+    source, target = _existing(spark, store), _database_table(spark, url, table, properties)
+    if skills == "arrays":
+        counts = exports.export_to_database(source, target)
+    else:
+        counts = exports.copy_to_database(to_text_form(source.postings()), target)
     print(f"The table had {counts.before} rows and now has {counts.after}.")
 
 
+def import_database(
+    spark: SparkSession, store: str, url: str, table: str, salaries: str, properties: str | None
+) -> None:
+    """Add the text-form postings that the store lacks, and the salaries, from a database."""
+    source = _database_table(spark, url, table, properties)
+    added = imports.import_database(source, salaries, PostingStore(spark, store))
+    print(f"Imported {added} postings.")
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None, rows: int) -> None:
     """Run one of the ready-made queries on a folder of input tables."""
     _deliver(queries.by_name()[name](spark, data), output, rows)
@@ -214,10 +261,12 @@ COMMANDS: list[Callable[..., None]] = [
     consolidate,
     dashboard,
     publish_dashboard,
+    serve,
     refresh_skills,
     publish_bi,
     export_csv,
     export_database,
+    import_database,
     query,
 ]
 
@@ -230,6 +279,12 @@ def _existing(spark: SparkSession, path: str) -> PostingStore:
     return store
 
 
+def _database_table(spark: SparkSession, url: str, name: str, file: str | None) -> DatabaseTable:
+    """A database table. Its properties come from a file, to keep passwords off the command line."""
+    properties = tomllib.loads(Path(file).read_text(encoding="utf-8")) if file else {}
+    return DatabaseTable(spark, url, name, {key: str(value) for key, value in properties.items()})
+
+
 def _chosen_crawls(inputs: Inputs, crawl_ids: list[int] | None, kind: str) -> DataFrame | None:
     if crawl_ids is None:
         return None

@@ -40,6 +40,12 @@ def format_array_literal(labels: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(_quoted(labels, '"'), ","), F.lit("}"))
 
 
+def parse_array_literal(text: Column) -> Column:
+    """The array that :func:`format_array_literal` wrote."""
+    quoted = F.regexp_extract_all(text, F.lit(r'(?s)"((?:[^"\\]++|\\.)*+)"'), 1)
+    return F.transform(quoted, lambda label: F.regexp_replace(label, r"(?s)\\(.)", "$1"))
+
+
 def or_empty(labels: Column | str) -> Column:
     """The labels, with an unknown list counted as an empty one."""
     return F.coalesce(labels, F.array().cast("array<string>"))

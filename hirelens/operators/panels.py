@@ -30,15 +30,19 @@ def job_counts(adverts: DataFrame) -> DataFrame:
     return adverts.groupBy(*SELECTION).agg(F.count("*").alias("jobs"))
 
 
+def first_salaries(salaries: DataFrame) -> DataFrame:
+    """One row per search. The list is kept by hand and may have several; the lowest text counts."""
+    order = [F.asc_nulls_last("salary"), F.asc_nulls_last("url")]
+    return top_k(salaries, SELECTION, order, 1).drop("rank")
+
+
 def salary_figures(grid: DataFrame, salaries: DataFrame) -> DataFrame:
     """The salary text and its source for each selection, or nulls.
 
-    The list is kept by hand and may give a selection several rows; the first in text order is
-    shown. There is no figure for all countries together, so that selection shows empty text.
+    There is no figure for all countries together, so that selection shows empty text.
     """
-    order = [F.asc_nulls_last("salary"), F.asc_nulls_last("url")]
     is_total = F.col("country") == ALL_COUNTRIES
-    return grid.join(top_k(salaries, SELECTION, order, 1), SELECTION, "left").select(
+    return grid.join(first_salaries(salaries), SELECTION, "left").select(
         *SELECTION,
         F.when(is_total, "").otherwise(F.col("salary")).alias("salary"),
         F.when(is_total, "").otherwise(F.col("url")).alias("salary_url"),

@@ -8,10 +8,9 @@ publication to the next and the fact table needs no join to get them.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.literals import each_day
 from hirelens.functions.skill_lists import each_list
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.panels import charted_period, salary_figures
@@ -31,7 +30,7 @@ SEARCHES = Table(
 COMPANIES = Table("dim_company", "company_key bigint, company string")
 LOCATIONS = Table("dim_location", "location_key bigint, job_location string")
 SKILLS = Table("dim_skill", "skill_key bigint, kind string, skill string")
-DAYS = Table("dim_day", "day date, weekday string, week date, month string")
+DAYS = Table("dim_day", "day date, weekday string, week date, month string, in_chart_range boolean")
 
 # The values that each key stands for.
 _KEYS = {
@@ -47,17 +46,16 @@ def publish_bi_dataset(
 ) -> None:
     """Replace all tables of the star schema in one step.
 
-    An advert whose date is unreadable or outside the charted period is kept, with a null ``day``.
+    Every readable date is kept, and ``day`` is null only without one. The calendar marks the days
+    that the dashboard's chart shows on ``as_of``.
     """
-    first, last = charted_period(as_of)
-    day = F.when(F.col("date_posted").between(first, last), F.col("date_posted"))
     with target.commit() as commit:
         adverts = commit.spool(distinct_adverts(postings, *SEARCH_FIELDS).drop("job_description"))
         skills = adverts.select("id", each_list().alias("kind", "labels")).select(
             "id", "kind", F.explode(F.array_distinct("labels")).alias("skill")
         )
-        facts = {"advert": F.hex("advert_key"), "day": day, "postings": F.col("copies")}
-        commit.replace(ADVERTS, _with_keys(adverts).withColumns(facts))
+        facts = adverts.withColumnsRenamed({"date_posted": "day", "copies": "postings"})
+        commit.replace(ADVERTS, _with_keys(facts).withColumn("advert", F.hex("advert_key")))
         commit.replace(ADVERT_SKILLS, _with_keys(skills))
 
         searches = salary_figures(adverts.select(*SEARCH_FIELDS).distinct(), salaries)
@@ -65,7 +63,7 @@ def publish_bi_dataset(
         _publish_dimension(commit, COMPANIES, adverts.select("company").distinct())
         _publish_dimension(commit, LOCATIONS, adverts.select("job_location").distinct())
         _publish_dimension(commit, SKILLS, skills.select("kind", "skill").distinct())
-        commit.replace(DAYS, _calendar(target.spark, first, last))
+        commit.replace(DAYS, _calendar(facts, as_of))
 
 
 def advert_view(dataset: Warehouse) -> DataFrame:
@@ -105,12 +103,17 @@ def _publish_dimension(commit: Commit, table: Table, members: DataFrame) -> None
     check_count(f"different keys in {table.name}", keys, rows)
 
 
-def _calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
-    days = spark.range(1, numPartitions=1).select(each_day(first, last).alias("day"))
+def _calendar(facts: DataFrame, as_of: date) -> DataFrame:
+    """Every day of each year that has a fact."""
+    years = facts.select(F.trunc("day", "year").alias("first")).distinct()
+    last = F.make_date(F.year("first"), F.lit(12), F.lit(31))
+    offsets = years.withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff(last, "first"))))
+    days = offsets.select(F.date_add("first", "offset").alias("day"))
     return days.withColumns(
         {
             "weekday": F.date_format("day", "EEEE"),
             "week": F.trunc("day", "week"),
             "month": F.date_format("day", "yyyy-MM"),
+            "in_chart_range": F.col("day").between(*charted_period(as_of)),
         }
     )

@@ -12,10 +12,11 @@ from hirelens.sources.warehouse import Table, Warehouse
 KEY = ("position", "country", "job_url")
 WORDING = ("job_title", "job_location", "company", "job_description")
 
-# ``action`` is what the feed last did to the row. ``version`` names the feed row behind it.
+# ``action`` compares the row with the one that the table started with, whose key is ``start_key``.
+# ``version`` names the feed row behind it.
 CURRENT_ADVERTS = Table(
     "current_adverts",
-    f"{strings(*KEY, *WORDING, 'action')}, advert_key binary, "
+    f"{strings(*KEY, *WORDING, 'action')}, start_key binary, "
     "version struct<run_ts timestamp_ntz, arrival_id bigint>",
     key=KEY,
 )
@@ -26,7 +27,7 @@ def start_from_store(postings: DataFrame, warehouse: Warehouse) -> None:
     with warehouse.commit() as commit:
         if not warehouse.commits(CURRENT_ADVERTS):
             newest = last_per(postings.select("id", *KEY, *WORDING), KEY, "id")
-            rest = {"action": F.lit("not_seen"), "advert_key": advert_key(), "version": F.lit(None)}
+            rest = {"action": F.lit("not_seen"), "start_key": advert_key(), "version": F.lit(None)}
             commit.replace(CURRENT_ADVERTS, newest.withColumns(rest))
 
 
@@ -34,25 +35,24 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     """Insert and update adverts from the valid rows of the feed. Nothing is deleted.
 
     The row that was collected last wins, also against earlier merges, so a late row never
-    overwrites a newer one and merging the same feed again changes nothing.
+    overwrites a newer one. The table is the same however the feed is split or repeated.
     """
     versions = feed.where(is_valid()).select(
         *KEY, *WORDING, F.struct("run_ts", "arrival_id").alias("version")
     )
     action = (
-        F.when(F.isnull("held_key"), "inserted")
-        .when(F.col("held_key") == F.col("advert_key"), "unchanged")
+        F.when(F.isnull("start_key"), "inserted")
+        .when(F.col("start_key") == advert_key(), "unchanged")
         .otherwise("updated")
     )
     with warehouse.commit() as commit:
         held = warehouse.read(CURRENT_ADVERTS).select(
-            *KEY, F.col("advert_key").alias("held_key"), F.col("version").alias("held_version")
+            *KEY, "start_key", F.col("version").alias("held_version")
         )
         changes = (
             last_per(versions, KEY, "version")
             .join(held, list(KEY), "left")
             .where(F.isnull("held_version") | (F.col("version") > F.col("held_version")))
-            .withColumn("advert_key", advert_key())
             .withColumn("action", action)
         )
         commit.append(CURRENT_ADVERTS, changes)

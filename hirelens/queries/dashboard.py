@@ -1,5 +1,6 @@
 """The dashboard: single panels for all selections, and all panels for one selection or for all."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from hirelens.operators import estimates, panels, terms
 from hirelens.operators.dashboard import dashboard_panels
 from hirelens.operators.selections import ALL_COUNTRIES, SELECTION, Selections, of_listed_positions
 from hirelens.plans import serving
-from hirelens.queries.defaults import AS_OF, COUNTRY, POSITION, empty_warehouse
+from hirelens.queries.defaults import AS_OF, COUNTRY, POSITION, REQUESTS, empty_warehouse
 from hirelens.schemas import POSTING_COLUMNS, SKILL_FIELDS
 from hirelens.sources.inputs import Inputs
+from hirelens.sources.warehouse import Warehouse
 
 
 def dashboard_refresh(
@@ -31,12 +33,17 @@ def dashboard_refresh(
 
 def dashboard_publish_all(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish every panel for every selection. Returns the serving table."""
-    inputs, target = Inputs(spark, data_dir), empty_warehouse(spark)
-    salaries, stop_words = inputs.read("salaries"), inputs.read("stop_words")
-    serving.publish_dashboard(
-        inputs.postings(), inputs.selections(), salaries, stop_words, as_of, target
-    )
-    return target.read(serving.DASHBOARD).drop("selection")
+    return _published(spark, data_dir, as_of).read(serving.DASHBOARD).drop("selection")
+
+
+def serve_selection(
+    spark: SparkSession,
+    data_dir: str,
+    requests: Sequence[tuple[str, str]] = REQUESTS,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Publish the dashboard, then answer each (position, country) from the serving table alone."""
+    return serving.answer_requests(_published(spark, data_dir, as_of), requests)
 
 
 def selection_postings(
@@ -121,6 +128,13 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.frequent_words(postings, inputs.read("stop_words"))
 
 
+def _published(spark: SparkSession, data_dir: str, as_of: date) -> Warehouse:
+    inputs, target = Inputs(spark, data_dir), empty_warehouse(spark)
+    lists = inputs.selections(), inputs.read("salaries"), inputs.read("stop_words")
+    serving.publish_dashboard(inputs.postings(), *lists, as_of, target)
+    return target
+
+
 def _adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return inputs.selections().adverts(inputs.postings())

@@ -190,3 +190,10 @@ FROM (SELECT *, unnest(['Canada', 'All Countries']) AS scope FROM {POSTINGS})
 WHERE position = 'Data Analyst' AND scope IN (country, 'All Countries')
 QUALIFY id = min(id) OVER (PARTITION BY scope, {ADVERT})
 """
+
+ANSWERED_REQUESTS = f"""
+SELECT * FROM ({ALL_PANELS}) JOIN (
+    VALUES (1, 'Data Analyst', 'Canada'), (2, 'Backend Developer', 'All Countries'),
+        (3, 'Clinical Engineer', 'Jordan'), (4, 'data analyst', 'Canada')
+) requests(request_no, position, country) USING (position, country)
+"""

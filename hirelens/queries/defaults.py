@@ -15,6 +15,13 @@ POSITION = "Data Analyst"
 COUNTRY = "Canada"
 AS_OF = date(2022, 8, 28)
 FEED_AS_OF = date(2022, 9, 28)
+# Some clicks on the dashboard. The last names a position that is not listed in this spelling.
+REQUESTS = (
+    (POSITION, COUNTRY),
+    ("Backend Developer", "All Countries"),
+    ("Clinical Engineer", "Jordan"),
+    ("data analyst", COUNTRY),
+)
 
 # Models learn from the first daily load on, and are tried on the last two weeks before AS_OF.
 FIRST_DAILY_LOAD = date(2022, 6, 17)

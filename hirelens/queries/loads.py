@@ -44,7 +44,7 @@ def strict_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed day by day, refusing days with an invalid row. Returns each day's outcome."""
     store = empty_store(spark)
     feed_loads.append_strictly(Inputs(spark, data_dir).read("raw_postings"), store)
-    batches = store.read(feed_loads.BATCH_REPORT)
+    batches = store.read(feed_loads.BATCH_REPORT).drop("attempt")
     return batches.join(_rows_per_day(store, "stored_rows"), "run_date", "left").fillna(0)
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import market, reposts, terms
+from hirelens.operators import employers, market, regions, reposts, terms
 from hirelens.operators.panels import charted_period
 from hirelens.plans import bi_dataset
 from hirelens.queries.defaults import AS_OF, empty_warehouse
@@ -21,6 +21,16 @@ def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.company_profiles(Inputs(spark, data_dir).postings())
 
 
+def company_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a company's name with the employer that it stands for."""
+    return employers.company_aliases(Inputs(spark, data_dir).postings())
+
+
+def regional_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each search's jobs are, and how many of them are remote or hybrid."""
+    return regions.regional_demand(Inputs(spark, data_dir).postings())
+
+
 def advert_lifetimes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How often and for how long each advert was listed."""
     return market.advert_lifetimes(Inputs(spark, data_dir).postings(), *charted_period(as_of))

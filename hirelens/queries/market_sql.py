@@ -123,8 +123,7 @@ WINDOW vacancy AS (PARTITION BY first_url)
 
 BI_ADVERT_VIEW = f"""
 WITH adverts AS (
-    SELECT *, count(*) OVER (PARTITION BY {TEXTS}) AS postings,
-        CASE WHEN date_posted BETWEEN '2022-06-15' AND '2022-08-29' THEN date_posted END AS day
+    SELECT *, count(*) OVER (PARTITION BY {TEXTS}) AS postings, date_posted AS day
     FROM {POSTINGS}
     QUALIFY id = min(id) OVER (PARTITION BY {TEXTS})
 ), figures AS (
@@ -135,9 +134,39 @@ SELECT id, day, job_title, job_url, postings, position, country, company, job_lo
     if(country = 'All Countries', '', salary) AS salary,
     if(country = 'All Countries', '', url) AS salary_url,
     dayname(day) AS weekday, date_trunc('week', day)::DATE AS week,
-    strftime(day, '%Y-%m') AS month,
+    strftime(day, '%Y-%m') AS month, day BETWEEN '2022-06-15' AND '2022-08-29' AS in_chart_range,
     coalesce(array_to_string(list_sort(list_distinct(technical_skills)), ', '), '')
         AS technical_skills,
     coalesce(array_to_string(list_sort(list_distinct(soft_skills)), ', '), '') AS soft_skills
 FROM adverts LEFT JOIN figures USING (position, country)
 """
+
+COMPANY_ALIASES = rf"""
+WITH spellings AS (
+    SELECT company, count(*) AS adverts,
+        trim(regexp_replace(lower(nfc_normalize(company)), '[\pZ\t-\r\x85]+', ' ', 'g'))
+            AS company_key
+    FROM {ADVERTS}
+    GROUP BY company
+)
+SELECT *, first(company) OVER (PARTITION BY company_key ORDER BY adverts DESC, company) AS employer,
+    count(*) OVER (PARTITION BY company_key) AS spellings,
+    sum(adverts) OVER (PARTITION BY company_key)::BIGINT AS employer_adverts
+FROM spellings
+"""
+
+REGIONAL_DEMAND = rf"""
+WITH places AS (
+    SELECT position, country,
+        trim(regexp_replace(job_location, '\+[0-9]+ locations$', ''), ' ') AS place
+    FROM (SELECT DISTINCT {TEXTS} FROM stored_postings)
+), counts AS (
+    SELECT position, country, regexp_extract(place, '(?s)^.*, (.*)$', 1) AS region,
+        CASE WHEN place = 'Remote' THEN 'remote' WHEN place ^@ 'Hybrid in ' THEN 'hybrid'
+            WHEN place = '' THEN 'unknown' ELSE 'on_site' END AS work_mode,
+        count(*) AS jobs
+    FROM places
+    GROUP BY ALL
+)
+SELECT *, jobs / sum(jobs) OVER (PARTITION BY position, country) AS share FROM counts
+"""

@@ -55,3 +55,7 @@ SELECT *, (SELECT count(*) FROM stored_postings) AS table_rows
 FROM stored_postings
 WHERE position = 'Data Analyst'
 """
+
+EXPORTED_POSTINGS = f"""
+SELECT * REPLACE (strftime(date_posted, '%d/%m/%Y') AS date_posted) FROM {POSTINGS}
+"""

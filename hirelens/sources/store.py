@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.keys import advert_key
-from hirelens.schemas import SEARCH_FIELDS, SKILL_FIELDS, TEXT_FIELDS, strings
-from hirelens.sources.warehouse import Table, Warehouse
+from hirelens.functions.literals import constant_rows
+from hirelens.schemas import INPUT_SCHEMAS, SEARCH_FIELDS, SKILL_FIELDS, TEXT_FIELDS, strings
+from hirelens.sources.warehouse import Commit, Table, Warehouse
 
 # ``advert_key`` is stored so that removing reposts does not have to read the descriptions, and
 # ``crawl_id`` or ``arrival_id`` says where a row came from. Sorting each file by position and
@@ -22,6 +23,14 @@ REJECTS = Table(
     f"crawl_id bigint, arrival_id bigint, {strings(*TEXT_FIELDS)}, posted_label string, "
     "run_ts timestamp_ntz, date_posted date, reject_reason string",
 )
+# The rows that compacting removed, so that no load or import takes them for new ones.
+REMOVED = Table(
+    "removed_postings",
+    f"id bigint, {strings(*SEARCH_FIELDS)}, date_posted date, advert_key binary, arrival_id bigint",
+)
+# The highest id so far, noted by jobs after which the newest postings need not hold it.
+HIGHEST_ID = Table("highest_id", "id bigint")
+SALARIES = Table("salaries", INPUT_SCHEMAS["salaries"])
 
 
 def _null_if_absent(rows: DataFrame, *names: str) -> DataFrame:
@@ -50,10 +59,20 @@ class PostingStore(Warehouse):
         """The rows that loads have set aside, each with its ``reject_reason``."""
         return self.read(REJECTS)
 
+    def issued_ids(self) -> DataFrame:
+        """The ``id`` of every posting that the store holds or has held."""
+        return self.postings().select("id").union(self.read(REMOVED).select("id"))
+
     def last_id(self) -> int:
-        """The highest id, or 0. Ids rise from commit to commit, so older ones are not read."""
+        """The highest id ever held, or 0. Loads give rising ids, so older commits are not read."""
+        (reserved,) = self.read(HIGHEST_ID).first() if self.commits(HIGHEST_ID) else [None]
         for number in reversed(self.commits(POSTINGS)):
-            highest = self.read(POSTINGS, [number]).agg(F.max("id")).first()[0]
-            if highest is not None:
-                return highest
-        return 0
+            newest = self.read(POSTINGS, [number]).agg(F.max("id")).first()[0]
+            if newest is not None:
+                return newest if reserved is None else max(newest, reserved)
+        return reserved or 0
+
+    def reserve_ids(self, commit: Commit, up_to: int | None = None) -> None:
+        """Keep later loads from giving out any id so far, or any up to the given one."""
+        highest = [{"id": max(self.last_id(), up_to or 0)}]
+        commit.replace(HIGHEST_ID, constant_rows(self.spark, highest, HIGHEST_ID.schema))

@@ -7,14 +7,28 @@ from pyspark.sql import DataFrame
 
 from hirelens.schemas import INPUT_SCHEMAS
 
+_SPARK_TYPES = {
+    "varchar": "string",
+    "varchar[]": "array<string>",
+    "integer": "int",
+    "hugeint": "bigint",
+}
 
-def run_sql(statement: str, data_dir: str) -> list[dict]:
-    """The rows of a statement over a folder of input tables."""
+
+def run_typed_sql(statement: str, data_dir: str) -> tuple[dict[str, str], list[dict]]:
+    """The column types, by Spark's names, and the rows of a statement over a folder of tables."""
     with duckdb.connect() as database:
         for table in INPUT_SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         result = database.sql(statement)
-        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+        types = [_SPARK_TYPES.get(name := str(kind).lower(), name) for kind in result.types]
+        rows = [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+        return dict(zip(result.columns, types)), rows
+
+
+def run_sql(statement: str, data_dir: str) -> list[dict]:
+    """The rows of a statement over a folder of input tables."""
+    return run_typed_sql(statement, data_dir)[1]
 
 
 def as_dicts(frame: DataFrame) -> list[dict]:

@@ -36,7 +36,8 @@ def test_load_publish_and_export(spark, data_root, tmp_path, store, warehouse, c
 
     main(["dashboard", *report, "--output", str(tmp_path / "panels")])
     main(["publish-dashboard", *report, "--target", warehouse.path])
-    published = serving.published_panels(warehouse, "Data Analyst", "Canada")
+    main(["serve", "--published", warehouse.path, "--output", str(tmp_path / "served")])
+    published = spark.read.parquet(str(tmp_path / "served"))
     assert as_tuples(published) == as_tuples(spark.read.parquet(str(tmp_path / "panels")))
 
     main(["publish-bi", *report, "--target", warehouse.path])
@@ -44,9 +45,17 @@ def test_load_publish_and_export(spark, data_root, tmp_path, store, warehouse, c
 
     main(["export-csv", *from_store, "--target", str(tmp_path / "csv")])
     assert list((tmp_path / "csv").glob("*.csv"))
+    # The sign-in is made up for the test.
+    (tmp_path / "database.toml").write_text('user = "reporter"\npassword = "made-up"')
     with embedded_database(spark) as url:
-        main(["export-database", *from_store, "--url", url])
-    assert f"had 0 rows and now has {sizes[-1]}" in capsys.readouterr().out
+        database = ["--url", url, "--table", "jobs", "--properties", f"{tmp_path}/database.toml"]
+        main(["export-database", *from_store, *database, "--skills", "list-text"])
+        salaries = spark.read.parquet(f"{data[1]}/salaries.parquet")
+        salaries.write.jdbc(url, "reporter.salaries")
+        main(["import-database", "--store", str(tmp_path / "imported"), *database])
+    printed = capsys.readouterr().out
+    assert f"had 0 rows and now has {sizes[-1]}" in printed
+    assert f"Imported {sizes[-1]} postings" in printed
 
 
 def test_live_tables_share_one_warehouse(spark, data_root, tmp_path, store, warehouse):
@@ -61,12 +70,25 @@ def test_live_tables_share_one_warehouse(spark, data_root, tmp_path, store, ware
     main(["follow-feed", *sources, "--landing", str(tmp_path / "raw_postings"), *target])
     main(["follow-crawl", "--landing", str(tmp_path), *target])
     main(["update-adverts", *sources, *target])
-    main(["compact", "--store", store.path, *target])
+    main(["consolidate", "--store", warehouse.path])
 
     assert_same_rows(warehouse.read(DAILY_COUNTS), run_sql(streams_sql.DAILY_COUNTS, data_dir))
     assert not store.read(serving.TOP_SKILLS).isEmpty()
     assert not warehouse.read(CARD_DETAILS).isEmpty()
     assert not warehouse.read(CURRENT_ADVERTS).isEmpty()
+    assert len(warehouse.commits(CURRENT_ADVERTS)) == 1
+
+
+def test_a_compacted_store_is_loaded_and_shown_like_the_whole_one(spark, data_root, tmp_path):
+    data, panels = ["--data", str(data_root / "sf0.001")], []
+    for name, upkeep in (("whole", "consolidate"), ("compacted", "compact")):
+        store, output = ["--store", str(tmp_path / name)], str(tmp_path / f"{name}-panels")
+        main(["migrate", *data, *store])
+        main([upkeep, *store])
+        main(["daily-load", *data, *store])
+        main(["dashboard", *data, *store, "--country", "All Countries", "--output", output])
+        panels.append(as_tuples(spark.read.parquet(output)))
+    assert panels[0] == panels[1]
 
 
 def test_a_query_is_run_by_its_name(spark, sample_dir, capsys):

@@ -7,10 +7,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from hirelens.operators.text_form import from_text_form, to_text_form
-from hirelens.plans.exports import copy_to_database
+from hirelens.plans.exports import copy_to_database, export_to_database, read_exported
+from hirelens.plans.imports import import_database
+from hirelens.plans.maintenance import compact_store, migrate_store
 from hirelens.sources.csv_files import read_csv, write_csv
 from hirelens.sources.database import DatabaseTable, embedded_database
 from hirelens.sources.inputs import Inputs
+from hirelens.sources.store import POSTINGS, SALARIES, as_stored
+from hirelens.sources.warehouse import CheckFailed
 from tests.comparing import as_dicts, as_tuples, assert_same_rows
 from tests.tables import stored
 
@@ -53,3 +57,49 @@ def test_the_database_refuses_a_row_without_a_required_field(make_inputs, table)
     text_store = make_inputs(stored_postings=[stored(1, company=None)]).read("stored_postings")
     with pytest.raises(Py4JJavaError, match="cannot accept a NULL"):
         copy_to_database(text_store, table)
+
+
+def test_skill_arrays_survive_the_export_and_a_second_one_adds_nothing(make_inputs, store, table):
+    lists = [None, [], [""], [" R ", " R "], ['say "hi"', "a\\b\\", "a,b", "{}", "NULL", "\n"]]
+    skills = store.spark.createDataFrame(enumerate(lists), "id long, soft_skills array<string>")
+    postings = make_inputs(stored_postings=[stored(n) for n in range(len(lists))]).postings()
+    with store.commit() as commit:
+        commit.append(POSTINGS, as_stored(postings.drop("soft_skills").join(skills, "id")))
+    assert [export_to_database(store, table) for _ in range(2)] == [(0, 5), (5, 5)]
+    assert as_tuples(read_exported(table), "id", "soft_skills") == list(enumerate(lists))
+
+
+def test_a_database_with_array_types_gets_array_columns(spark):
+    table = DatabaseTable(spark, "jdbc:postgresql://example.com/jobs")
+    assert table.has_arrays and '"soft_skills" TEXT[]' in table.definition(skill_arrays=True)
+
+
+def test_imports_catch_up_through_a_stop_and_a_compaction(make_inputs, store, table, stopping):
+    salaries = [{"position": "Data Analyst", "country": "Canada", "salary": s} for s in "AB"]
+    rows = [stored(1), stored(5, "a"), stored(9, "a")]
+    inputs = make_inputs(stored_postings=rows, salaries=salaries)
+
+    def grow(ids: str, salary: str) -> None:
+        copy_to_database(inputs.read("stored_postings").where(ids), table)
+        figures = inputs.read("salaries").where(f"salary = '{salary}'")
+        figures.write.jdbc(table.url, "pay", "overwrite")
+
+    grow("id > 1", "A")
+    with stopping():
+        import_database(table, "pay", store)
+    assert import_database(table, "pay", store) == 2
+    compact_store(store)
+    grow("id = 1", "B")
+    assert [import_database(table, "pay", store) for _ in range(2)] == [1, 0]
+    assert as_tuples(store.postings(), "id", "technical_skills") == [(1, ["SQL"]), (5, ["SQL"])]
+    assert (store.last_id(), as_tuples(store.read(SALARIES), "salary")) == (9, [("B",)])
+
+
+def test_a_store_with_other_postings_is_not_imported_into(make_inputs, store, table):
+    inputs = make_inputs(stored_postings=[stored(1), stored(2)])
+    migrate_store(inputs.read("stored_postings").where("id = 1"), store)
+    copy_to_database(inputs.read("stored_postings").where("id = 2"), table)
+    inputs.read("salaries").write.jdbc(table.url, "pay")
+    with pytest.raises(CheckFailed, match="rows in the store"):
+        import_database(table, "pay", store)
+    assert as_tuples(store.postings(), "id") == [(1,)]

@@ -8,7 +8,7 @@ import pytest
 from hirelens.board import DEFAULT_BOARD
 from hirelens.plans import crawl_loads, current_adverts, feed_loads
 from hirelens.plans.crawl_loads import CRAWL_REPORT, load_backfill, load_daily
-from hirelens.plans.maintenance import migrate_store
+from hirelens.plans.maintenance import compact_store, migrate_store
 from hirelens.sources.store import POSTINGS
 from hirelens.sources.warehouse import CheckFailed
 from tests import tables
@@ -117,7 +117,30 @@ def test_a_refused_day_is_loaded_once_it_is_corrected(make_inputs, store):
     feed_loads.append_strictly(make_inputs(raw_postings=feed).read("raw_postings"), store)
     assert as_tuples(store.postings(), "id", "arrival_id") == [(1, 1), (2, 2), (3, 3)]
     report = store.read(feed_loads.BATCH_REPORT)
-    assert as_tuples(report, "batch_rows", "status") == [(1, "loaded"), (2, "loaded")]
+    outcomes = as_tuples(report, "attempt", "batch_rows", "status")
+    assert outcomes == [(1, 1, "loaded"), (1, 2, "refused"), (2, 2, "loaded")]
+
+
+def test_a_refused_late_row_leaves_the_report_of_its_day_true(make_inputs, store):
+    valid = [arrival(1), arrival(2)]
+    for feed in (valid, [*valid, arrival(3, company=None)]):
+        feed_loads.append_strictly(make_inputs(raw_postings=feed).read("raw_postings"), store)
+    report = as_tuples(store.read(feed_loads.BATCH_REPORT), "attempt", "batch_rows", "status")
+    assert report == [(1, 2, "loaded"), (2, 1, "refused")]
+    assert store.postings().count() == 2
+
+
+def test_loads_go_on_after_compacting_without_old_rows_or_ids(make_inputs, store):
+    feed = [arrival(1, "a", day=1), arrival(2, "b", day=1), arrival(3, "a", day=2)]
+    inputs = make_inputs(raw_postings=feed, **crawled("daily", {1: "c"}))
+    feed_loads.append_with_quarantine(inputs.read("raw_postings"), store)
+    for _ in range(2):
+        compact_store(store)
+    feed_loads.append_with_quarantine(inputs.read("raw_postings"), store)
+    feed_loads.merge_into_days(inputs.read("raw_postings"), store)
+    assert store.commits(POSTINGS) == [2]
+    load_daily(inputs, store)
+    assert as_tuples(store.postings(), "id", "arrival_id") == [(1, 1), (2, 2), (4, None)]
 
 
 def test_quarantine_keeps_rejects_whole_and_a_rerun_adds_nothing(make_inputs, store):
@@ -155,3 +178,14 @@ def test_a_late_row_never_overwrites_the_wording_from_an_earlier_merge(make_inpu
         ("Oak & Elm", "not_seen"),
         ("Other", "inserted"),
     ]
+
+
+def test_actions_do_not_depend_on_how_the_feed_is_split(make_inputs, warehouse):
+    start = make_inputs(stored_postings=[stored(1, "a"), stored(2, "b")]).read("stored_postings")
+    current_adverts.start_from_store(start, warehouse)
+    first = [arrival(1, "a", company="Other"), arrival(2, "b", company="Other"), arrival(3, "c")]
+    second = [arrival(4, "a"), arrival(5, "b", company="Other"), arrival(6, "c")]
+    for feed in (first, second):
+        current_adverts.merge_feed(make_inputs(raw_postings=feed).read("raw_postings"), warehouse)
+    found = as_tuples(warehouse.read(current_adverts.CURRENT_ADVERTS), "job_url", "action")
+    assert [action for _, action in found] == ["unchanged", "updated", "inserted"]

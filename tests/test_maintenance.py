@@ -1,13 +1,14 @@
 """Migrating, compacting, retagging and publishing."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from hirelens.operators.dashboard import dashboard_panels
 from hirelens.operators.text_form import from_text_form
-from hirelens.plans import serving
-from hirelens.plans.maintenance import RETAG_CHANGES, compact_store, migrate_store, retag_store
+from hirelens.plans import bi_dataset, serving
+from hirelens.plans.maintenance import RETAG_CHANGES, compact_text_store, migrate_store, retag_store
 from hirelens.queries import dashboard_sql
 from hirelens.queries.defaults import AS_OF
 from hirelens.schemas import SKILL_FIELDS
@@ -15,7 +16,7 @@ from hirelens.sources.inputs import Inputs
 from hirelens.sources.store import POSTINGS, as_stored
 from hirelens.sources.warehouse import CheckFailed
 from tests.comparing import as_tuples, assert_same_rows, run_sql
-from tests.tables import stored
+from tests.tables import stored, write_tables
 
 
 def test_a_second_migration_stores_nothing(make_inputs, store):
@@ -35,12 +36,12 @@ def test_a_store_with_postings_of_its_own_is_not_migrated_into(make_inputs, stor
 
 def test_compacting_changes_no_panel_and_a_second_time_no_row(spark, awkward_dir, warehouse):
     inputs = Inputs(spark, awkward_dir)
-    compacted = compact_store(inputs.read("stored_postings"), warehouse)
+    compacted = compact_text_store(inputs.read("stored_postings"), warehouse)
     lists = inputs.selections(), inputs.read("salaries"), inputs.read("stop_words")
     panels = dashboard_panels(from_text_form(compacted), *lists, AS_OF)
     assert_same_rows(panels, run_sql(dashboard_sql.ALL_PANELS, awkward_dir))
     assert compacted.count() < inputs.read("stored_postings").count()
-    assert compact_store(compacted, warehouse).count() == compacted.count()
+    assert compact_text_store(compacted, warehouse).count() == compacted.count()
 
 
 def test_retagging_touches_only_changed_skills_and_only_once(make_inputs, store):
@@ -78,3 +79,29 @@ def test_publishing_again_replaces_the_dashboard_whole(make_inputs, warehouse):
         serving.publish_dashboard(inputs.postings(), *lists, date(2022, 8, 1), warehouse)
     panels = serving.published_panels(warehouse, "Data Analyst", "Canada")
     assert as_tuples(panels, "panel", "n") == [("count", 0), ("salary", None)]
+
+
+def test_requests_are_answered_literally_and_without_the_inputs(make_inputs, warehouse):
+    inputs = make_inputs(stored_postings=[stored(1)])
+    lists = inputs.selections(), inputs.read("salaries"), inputs.read("stop_words")
+    serving.publish_dashboard(inputs.postings(), *lists, AS_OF, warehouse)
+    write_tables(Path(inputs.folder), {})
+    known, empty = ("Data Analyst", "Canada"), ("Test Engineer", "Spain")
+    requests = [known, ("Data Analyst ", "Canada"), ("' OR ''='", "Canada"), empty, known]
+    counts = serving.answer_requests(warehouse, requests).where("panel = 'count'")
+    assert as_tuples(counts, "request_no", "n") == [(1, 1), (4, 0), (5, 1)]
+
+
+def test_the_star_schema_keeps_dates_outside_the_chart(make_inputs, warehouse):
+    dates = ["20/05/2022", "01/08/2022", "31/08/2022", "29/02/2020", "soon", None]
+    inputs = make_inputs(stored_postings=[stored(n, date_posted=d) for n, d in enumerate(dates)])
+    bi_dataset.publish_bi_dataset(inputs.postings(), inputs.read("salaries"), AS_OF, warehouse)
+    assert as_tuples(bi_dataset.advert_view(warehouse), "id", "day", "month", "in_chart_range") == [
+        (0, date(2022, 5, 20), "2022-05", False),
+        (1, date(2022, 8, 1), "2022-08", True),
+        (2, date(2022, 8, 31), "2022-08", False),
+        (3, date(2020, 2, 29), "2020-02", False),
+        (4, None, None, None),
+        (5, None, None, None),
+    ]
+    assert warehouse.read(bi_dataset.DAYS).count() == 366 + 365
