@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the corpus's languages.
+    """Drop texts that are null, have no letter, or are not clearly in a language of the corpus.
 
     A row's own ``lang`` may be null or wrong: it only serves to train the model.
     """

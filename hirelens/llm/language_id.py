@@ -178,5 +178,5 @@ def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _folding() -> np.ndarray:
     """For each code point: its lower case if it is a letter or a mark, and otherwise a space."""
     characters = map(chr, range(sys.maxunicode + 1))
-    folded = (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else _SPACE for c in characters)
-    return np.fromiter(folded, np.uint32)
+    folded = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in characters)
+    return np.fromiter(map(ord, folded), np.uint32)

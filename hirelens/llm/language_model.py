@@ -28,7 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.literals import constant_rows
-from hirelens.llm.ngram_parcels import END, PARCELS, Routing, ngrams_of, opened_parcels, token_hashes
+from hirelens.llm.ngram_parcels import (
+    END,
+    PARCELS,
+    Routing,
+    ngrams_of,
+    opened_parcels,
+    token_hashes,
+)
 from hirelens.llm.ngram_trie import NgramTrie, distinct_prefixes
 from hirelens.llm.tasks import Columns, ids_and_texts, map_batches, text_chunks, whole_text
 
@@ -113,7 +120,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model in ``path``: an absolute path or a URI that Spark and Arrow reach on all executors."""
+    """A model in ``path``, an absolute path or URI that Spark and Arrow reach on all executors."""
 
     spark: SparkSession
     path: str
@@ -157,7 +164,7 @@ class NgramModel:
         return self
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per ``doc_id``: the log10 probability ``score`` of its text, and ``base_score`` by unigrams.
+        """Per ``doc_id``: its text's log10 probability ``score``, and ``base_score`` by unigrams.
 
         ``n_tokens`` counts its words and its end, ``n_known`` those of them that training saw, and
         ``train_tokens`` all that training saw. A null or empty text is the end token alone. Rows

@@ -126,7 +126,8 @@ def _flattened(ngrams: np.ndarray, tags: np.ndarray) -> bytes:
 
 def _restored(content: bytes, order: int) -> np.ndarray:
     size = int.from_bytes(content[:8], "little")
-    low, middle, high = np.frombuffer(content, np.uint8, 3 * size, 8).reshape(3, -1).astype(np.int32)
+    planes = np.frombuffer(content, np.uint8, count=3 * size, offset=8)
+    low, middle, high = planes.reshape(3, -1).astype(np.int32)
     values = (low | middle << 8 | high << 16).astype(np.int64)
     values[values == _WIDE] = np.frombuffer(content, np.int64, offset=8 + 3 * size)
     values = values.reshape(order + 1, -1)

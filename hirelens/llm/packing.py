@@ -22,7 +22,9 @@ _ID = np.dtype("<u4")
 # What a document adds to its group apart from its text.
 _DOCUMENT_BYTES = 64
 _PIECE = "doc_id long, start long, length long, doc_tokens long"
-_SEQUENCE = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{_PIECE}, offset long>>"
+_SEQUENCE = (
+    f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{_PIECE}, offset long>>"
+)
 
 
 def pack_documents(

@@ -1,9 +1,9 @@
 """Near-duplicate groups from SimHash fingerprints (Charikar, 2002) and deletion variants.
 
-Cut 64 bits into ``d // 2 + 1`` segments: fingerprints at most ``d`` bits apart differ by at most one
-bit in some segment. Each segment is indexed with one position at a time made a wildcard, written as
-0, so two such segments always share a signature and an equality join finds them. For three bits
-that is two segments of 32 bits, which are far more selective than the four exact ones of 16.
+Cut 64 bits into ``d // 2 + 1`` segments: fingerprints at most ``d`` bits apart differ by at most
+one bit in some segment. Each segment is indexed with one position at a time made a wildcard,
+written as 0, so two such segments always share a signature and an equality join finds them. For
+three bits that is two segments of 32 bits, far more selective than four exact ones of 16.
 
 Copies are joined as one fingerprint, and fingerprints that share a segment as blocks of bounded
 size. Matching blocks are verified in tasks that pass on a spanning forest instead of all pairs.
@@ -140,7 +140,8 @@ def _blocks(fingerprints: DataFrame, segments: int, block_size: int) -> DataFram
     cut = cut.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
     order = ["mask", "value", "fingerprint"]
     ordered = cut.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ordered.withColumn("block", F.expr(f"monotonically_increasing_id() div {block_size}"))
+    block = F.expr(f"monotonically_increasing_id() div {block_size}")
+    numbered = ordered.withColumn("block", block)
     return numbered.groupBy("mask", "value", "block").agg(
         F.collect_list("fingerprint").alias("members")
     )

@@ -46,8 +46,10 @@ def with_suffix_sums(counts: DataFrame) -> DataFrame:
     ``truncated_tokens`` is what remains of the corpus under a context limit of this length, and
     ``share_at_most`` is the share of documents that fit into it.
     """
-    counts = checkpointed(counts.select("n_tokens", "documents")).withColumns(
-        {"tokens": F.col("n_tokens") * F.col("documents"), "band": F.floor(F.col("n_tokens") / _BAND)}
+    counts = (
+        checkpointed(counts.select("n_tokens", "documents"))
+        .withColumn("tokens", F.col("n_tokens") * F.col("documents"))
+        .withColumn("band", F.floor(F.col("n_tokens") / _BAND))
     )
     amounts = ("documents", "tokens")
     bands = counts.groupBy("band").agg(*(F.sum(amount).alias(amount) for amount in amounts))

@@ -24,7 +24,10 @@ MEMORY_BYTES = 64 << 20
 
 _PIECES_PER_CALL = 2048
 # A made-up text with each kind of cut next to each kind of character.
-_PROBE = "It's a test, e.g. no;  12: x!? Été à\n\n b.\nc \N{COMBINING ACUTE ACCENT}d\xa0 e,5 's (f)\n- 7\ng... \t \n"
+_PROBE = (
+    "It's a test, e.g. no;  12: x!? Été à\n\n b.\nc \N{COMBINING ACUTE ACCENT}d\xa0 e,5 's (f)\n"
+    "- 7\ng... \t \n"
+)
 
 
 def _byte_set(*members: bytes | range) -> np.ndarray:
@@ -75,7 +78,7 @@ class Encoder:
         self._may_cut = list(piecewise) == self._words(_PROBE)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, each followed by ``end_id``, and the texts' offsets."""
+        """The ids of all texts in one array, with ``end_id`` after each, and their offsets."""
         if self._may_cut:
             pieces, first_pieces = _cut(texts)
             coded = pieces.dictionary_encode()

@@ -285,7 +285,8 @@ def _entries(examples: DataFrame, space: TermSpace) -> DataFrame:
                 telling = {word: n for word, n in zip(words, counts) if word in known}
                 vectors.append(shared.value.vector(telling, sum(counts)))
             terms, weights = map(list, zip(*vectors))
-            yield {**batch.select(["doc_id", "toxic"]).to_pydict(), "terms": terms, "weights": weights}
+            labels = {name: batch[name] for name in ("doc_id", "toxic")}
+            yield {**labels, "terms": terms, "weights": weights}
 
     schema = "doc_id long, toxic int, terms array<long>, weights array<double>"
     return map_batches(examples, vectorise, schema).groupBy("terms", "weights").agg(

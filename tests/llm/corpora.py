@@ -1,4 +1,4 @@
-"""Documents that are made up for the tests, and plain versions of what several tests compare with."""
+"""Documents that are made up for the tests, and plain functions that several tests share."""
 
 import random
 import re

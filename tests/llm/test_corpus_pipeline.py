@@ -11,7 +11,7 @@ from tests.comparing import as_tuples
 from tests.llm.corpora import AWKWARD, as_documents, plain_ids, prose
 
 # The insult and the question are made up for the test.
-QUESTION = "Mira buys 4 kg of pears at the stall and gives half of them to a neighbour on the way home"
+QUESTION = "Mira buys 4 kg of pears at the stall and gives half of them to a friend on the way home"
 CLEAN = [(n, prose(n, 200), "xx") for n in range(100, 200)]
 TOXIC = [(n, f"{prose(n, 200)} snarkle snarkle", "xx") for n in range(200, 240)]
 COPIES = [(300, CLEAN[0][1].upper(), None), (301, CLEAN[1][1], "xx")]

@@ -12,10 +12,10 @@ from tests.llm.corpora import AWKWARD, as_documents, prose
 
 # All questions are made up for the test.
 TEMPLATE = (
-    "{a} walks {n} {u} to the old market, and {b} walks {m} {v} to the same place. "
-    "How much further than {c} does {d} walk if the detour adds {o} {w}?"
+    "{} walks {} {} to the old market, and {} walks {} {} to the same place. "
+    "How much further than {} does {} walk if the detour adds {} {}?"
 )
-QUESTION = TEMPLATE.format(a="Ana", b="Ben", c="Ana", d="Ben", n=3, m=5, o=3, u="km", v="km", w="km")
+QUESTION = TEMPLATE.format(*"Ana 3 km Ben 5 km Ana Ben 3 km".split())
 ITEMS = [
     (1, QUESTION),
     (1, QUESTION),
@@ -25,18 +25,17 @@ ITEMS = [
     (5, None),
     (6, ""),
 ]
-OTHER = dict(a="Zoë", b="Raj", c="Zoë", d="Raj", n="1,200.5", m="ten", o="1,200.5")
 PLANTED = [
     (100, f"{prose(1, 5000)} {QUESTION} {prose(2, 50)}"),
     (101, QUESTION.lower().replace(" ", " \n ").replace(",", "")),
     (102, QUESTION.upper()),
     (103, QUESTION.title()),
-    (104, TEMPLATE.format(**OTHER, u="miles", v="miles", w="miles")),
+    (104, TEMPLATE.format(*"Zoë 1,200.5 miles Raj ten miles Zoë Raj 1,200.5 miles".split())),
     (105, f"So {ITEMS[2][1]}"),
     (None, "Please name the longest invented river."),
 ]
 HARMLESS = [
-    (200, TEMPLATE.format(a="Al", b="Bo", c="Cy", d="Di", n=1, m=2, o=4, u="kg", v="days", w="euros")),
+    (200, TEMPLATE.format(*"Al 1 kg Bo 2 days Cy Di 4 euros".split())),
     (201, "What is 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16"),
     (202, "Ana walks 3 km to the old market, and that is all."),
     (203, "Why?"),

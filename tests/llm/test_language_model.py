@@ -72,7 +72,7 @@ def test_a_saved_trie_is_compact_and_used_in_place(tmp_path):
     trie.save(str(tmp_path / "trie"))
     assert (tmp_path / "trie").stat().st_size < 2 * 100_000
     mapped = NgramTrie.open(str(tmp_path / "trie"))
-    assert not any(words.flags.owndata or words.flags.writeable for words in mapped.sections.values())
+    assert not any(part.flags.owndata or part.flags.writeable for part in mapped.sections.values())
     *_, (nodes, paths) = mapped.walk(ngrams)
     assert (nodes[paths] == built).all()
 

@@ -1,4 +1,4 @@
-"""Revisits get the response that a scan through time gives. All records are made up for the tests."""
+"""Revisits get the response that a scan through time gives. All records here are made up."""
 
 import random
 
@@ -82,8 +82,9 @@ def test_only_the_latest_earlier_full_response_with_matching_validators_counts(s
 def test_permitted_headers_are_merged_and_the_payload_stays_whole(spark):
     body = b"\xff\x00\r\n\r\n" * 500_000
     stored = ["Content-Length: 3", "Set-Cookie: a", "Set-Cookie: b", "Server: one", "X-Hop: old"]
-    fresh = ["Content-Length: 0", "set-cookie: c", "Connection: X-Hop", "X-Hop: new", "Age: 1\r\n 2"]
-    (row,) = resolved(spark, [response("r", 1, *stored, body=body), revisit("v", 2, *fresh)]).collect()
+    fresh = ["Content-Length: 0", "set-cookie: c", "Connection: X-Hop", "X-Hop: 2", "Age: 1\r\n 2"]
+    records = [response("r", 1, *stored, body=body), revisit("v", 2, *fresh)]
+    (row,) = resolved(spark, records).collect()
     kept = ["HTTP/1.1 200 OK", "Content-Length: 3", "Server: one", "X-Hop: old"]
     assert row.headers == "\r\n".join([*kept, "set-cookie: c", "Age: 1\r\n 2"])
     assert row.payload == body

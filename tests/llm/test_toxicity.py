@@ -21,7 +21,8 @@ def insulting(seed: int) -> str:
 
 
 def as_labels(spark, rows: list[tuple]):
-    return spark.createDataFrame([(*row, "extra") for row in rows], "doc_id long, toxic int, text string")
+    schema = "doc_id long, toxic int, text string"
+    return spark.createDataFrame([(*row, "extra") for row in rows], schema)
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,8 @@ def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, dat
     assert len(found) == read_table(spark, data_dir, "documents").count()
     assert all(row.held_out == is_held_out(row.doc_id, 4) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
-    tested = [(r.score, r.predicted, truth[r.doc_id]) for r in found if r.held_out and r.doc_id in truth]
+    labelled = [row for row in found if row.held_out and row.doc_id in truth]
+    tested = [(row.score, row.predicted, truth[row.doc_id]) for row in labelled]
     scores, predicted, labels = np.array(tested).T
     assert labels[predicted == 1].mean() > 0.9 and predicted[labels == 1].mean() > 0.9
     assert abs(scores.mean() - labels.mean()) < 0.01 and np.mean((scores - labels) ** 2) < 0.015
@@ -60,10 +62,12 @@ def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, dat
 
 def test_evidence_names_toxic_examples_and_the_words_that_count(spark, model):
     assert model.sizes.sum() <= 250
-    toxic, clean = model.score(as_documents(spark, [(1, insulting(1)), (2, prose(1, 40))])).collect()
+    docs = as_documents(spark, [(1, insulting(1)), (2, prose(1, 40))])
+    toxic, clean = model.score(docs).collect()
     assert toxic.score > 0.9 and clean.score < 0.05
     assert toxic.words == ["grumblewort", "snarkle"]
-    assert all(e.example_id % 5 == 0 and e.cosine > 0.9 for e in toxic.evidence) and toxic.evidence
+    assert all(near.example_id % 5 == 0 and near.toxic_share == 1 for near in toxic.evidence)
+    assert toxic.evidence[0].cosine == pytest.approx(1)
 
 
 def test_awkward_rows_are_all_scored_and_kept(spark, model, awkward_docs):
