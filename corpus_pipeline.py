@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept and the folder of input
 tables. All but the last return some of those rows with their columns unchanged, extra ones
 included, and give an empty table for an empty one.
+
+Run it as ``python corpus_pipeline.py --data DATA --output OUTPUT``, or with ``spark-submit``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.llm import corpus
@@ -16,6 +20,7 @@ from hirelens.llm.simhash import drop_near_duplicates
 from hirelens.llm.tokenizing import tokenizer_file
 from hirelens.llm.toxicity import ToxicityModel
 from hirelens.scratch import scratch_folder, spooled
+from hirelens.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spooled(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write the packed pieces to a new folder."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("--data", required=True, help="the folder of documents, labels, benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the result as Parquet")
+    parser.add_argument("--master", help="such as 'local[*]' (default: that of spark-submit)")
+    options = parser.parse_args()
+    run(build_session(options.master), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -120,7 +120,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model in ``path``, an absolute path or URI that Spark and Arrow reach on all executors."""
+    """A model in ``path``, a folder that both Spark and Arrow can reach on all executors."""
 
     spark: SparkSession
     path: str
@@ -140,7 +140,7 @@ class NgramModel:
         texts = docs.select(whole_text())
         self._count_words(texts, strengths, shard_tokens, frequent_words)
         shared = self.spark.sparkContext.broadcast(self._smoothing())
-        order, folder = len(strengths) + 1, self.path
+        order, folder = len(strengths) + 1, self._uri()
 
         def count_ngrams(batches):
             routing = shared.value.routing
@@ -174,7 +174,7 @@ class NgramModel:
         smoothing = self._smoothing()
         listed = self.spark.read.parquet(f"{self.path}/shards")
         shared = self.spark.sparkContext.broadcast((smoothing, dict(listed.collect())))
-        order, folder = smoothing.order, self.path
+        order, folder = smoothing.order, self._uri()
 
         def ask(batches):
             routing = shared.value[0].routing
@@ -223,6 +223,11 @@ class NgramModel:
         }
         constant_rows(self.spark, [settings], _SETTINGS).write.parquet(f"{self.path}/settings")
 
+    def _uri(self) -> str:
+        """The model's folder as Arrow needs it, with the file system that Spark resolves it to."""
+        (settings,) = self.spark.read.parquet(f"{self.path}/settings").inputFiles()
+        return settings.rsplit("/", 2)[0].replace("s3a://", "s3://", 1)
+
     def _words(self) -> DataFrame:
         return self.spark.read.schema("word long, n long").parquet(f"{self.path}/words")
 

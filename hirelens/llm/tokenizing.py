@@ -7,7 +7,7 @@ tokenizer would cut them anyway, and a worker hands each distinct piece to the t
 import os
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -38,8 +38,9 @@ _BLANK = _byte_set(b" \n")
 _VISIBLE = _byte_set(range(0x21, 0x7F))
 _LETTER = _byte_set(range(0x41, 0x5B), range(0x61, 0x7B))
 _STOP = _byte_set(b".,;:!?")
-# The first bytes of U+00C0 to U+07FF, among which there is no white space.
+# The first bytes of the longer UTF-8 sequences among which there is no white space.
 _TWO_BYTE_LEAD = _byte_set(range(0xC3, 0xE0))
+_THREE_BYTE_LEAD = _byte_set(b"\xe0", range(0xE4, 0xF0))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -108,7 +109,8 @@ class Encoder:
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         ids, sizes = [], []
-        for some in batched(texts.to_pylist(), _PIECES_PER_CALL):
+        for start in range(0, len(texts), _PIECES_PER_CALL):
+            some = texts[start : start + _PIECES_PER_CALL].to_pylist()
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 ids += encoding.ids
                 sizes.append(len(encoding))
@@ -133,9 +135,9 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     bounds = bounds - bounds[0]
 
     is_cut = np.zeros(len(data) + 1, bool)
-    at = np.flatnonzero(data[2:] <= ord("?")) + 2
+    at = np.flatnonzero(data[3:] <= ord("?")) + 3
     here, before = data[at], data[at - 1]
-    follows_word = _VISIBLE[before] | _TWO_BYTE_LEAD[data[at - 2]]
+    follows_word = _VISIBLE[before] | _TWO_BYTE_LEAD[data[at - 2]] | _THREE_BYTE_LEAD[data[at - 3]]
     is_cut[at] = _BLANK[here] & follows_word | _STOP[here] & _LETTER[before]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hirelens.llm.block_max import BlockMaxIndex, Vector
 from hirelens.llm.tasks import map_batches, map_text, text_chunks, whole_text
 from hirelens.operators.ranking import top_k
-from hirelens.scratch import scratch_folder, spooled
+from hirelens.scratch import checkpointed, scratch_folder, spooled
 
 MAX_EXAMPLES = 40_000
 NEIGHBOURS = 15
@@ -209,8 +209,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     majority = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
     labelled = docs.select("doc_id").join(labels.groupBy("doc_id").agg(majority), "doc_id")
-    unambiguous = labelled.groupBy("doc_id", "toxic").count().where(F.col("count") == 1)
-    sample = unambiguous.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    usable = checkpointed(labelled.groupBy("doc_id", "toxic").count().where(F.col("count") == 1))
+    # The lowest draws win. Those that cannot be among them are left behind before they meet.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    hopeful = usable.where(draw * usable.count() <= 1.1 * max_examples + 1000)
+    sample = hopeful.orderBy(draw).limit(max_examples)
     texts = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
     distinct = texts.groupBy("text").agg(F.min("doc_id").cast("long").alias("doc_id"), majority)
 

@@ -89,9 +89,9 @@ def test_the_sample_is_scored_exactly_and_better_than_by_unigrams(spark, sample_
 def test_awkward_rows_with_many_shards_and_few_frequent_words(spark, tmp_path, strengths):
     training = [*AWKWARD, (20, "a hot pair " * 9000)]
     asked = [*AWKWARD, (20, "a hot pair never seen"), (21, prose(2, 3000, vocabulary=10**6))]
-    model = NgramModel(spark, str(tmp_path))
+    model = NgramModel(spark, str(tmp_path / "a model"))
     model.fit(as_documents(spark, training), strengths, shard_tokens=12_000, frequent_words=30)
-    found = NgramModel(spark, str(tmp_path)).score(as_documents(spark, asked)).collect()
+    found = NgramModel(spark, model.path).score(as_documents(spark, asked)).collect()
     PlainModel([text for _, text in training], strengths).check(found, asked)
 
 

@@ -12,7 +12,8 @@ from hirelens.llm.corpus import PACKING_TOKENIZER, STORE_TOKENIZER
 from hirelens.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpora import plain_ids
 
-PARTS = [*"aZé Σ1.,:?'s\n\t\r\xa0\x85\x1c日🙂\N{COMBINING ACUTE ACCENT}\N{EM SPACE}", "<|endoftext|>"]
+SPACES = " \n\t\r\xa0\x85\x1c\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH NO-BREAK SPACE}"
+PARTS = [*"aZéΣ1.,:?'s日न🙂\N{COMBINING ACUTE ACCENT}", *SPACES, " ", "word", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), min_size=1, max_size=6)
 
 
