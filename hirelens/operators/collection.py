@@ -25,15 +25,16 @@ CRAWL_ORDER = [
 ]
 
 
-def collected_cards(
-    searches: Searches, crawls: DataFrame, search_pages: DataFrame, detail_pages: DataFrame
-) -> DataFrame:
-    """Every card on the crawls' frontiers, with its search and the same crawl's description."""
+def frontier_cards(searches: Searches, crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
+    """Every card on the crawls' frontiers, with its search."""
     frontier_pages = searches.tried_pages(crawls, search_pages).where("in_frontier")
-    cards = pages.explode_cards(frontier_pages, searches.board).select(
+    return pages.explode_cards(frontier_pages, searches.board).select(
         *CRAWL_ORDER, F.to_date("started_at").alias("run_date"), *pages.CARD_FIELDS
     )
-    descriptions = pages.descriptions(detail_pages, searches.board)
+
+
+def with_descriptions(cards: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Give each card the description that the same crawl got for its link, or null."""
     return lookup(cards, descriptions, ["crawl_id", "job_url"], "left")
 
 
@@ -42,15 +43,19 @@ def complete_cards(cards: DataFrame) -> DataFrame:
     return cards.dropna(subset=REQUIRED_FIELDS)
 
 
-def drop_reasons(cards: DataFrame) -> DataFrame:
+def drop_reasons(cards: DataFrame, detail_fetches: DataFrame) -> DataFrame:
     """Per day and country, the cards that were kept and those lost for want of each field.
 
     A jump in one field's share means that the board has changed its layout.
     """
+    # Only the presence of a description matters here, so its text is not shuffled.
+    presence = F.when(F.isnotnull("job_description"), "")
+    described = pages.last_descriptions(detail_fetches.withColumn("job_description", presence))
     outcome = F.coalesce(*[F.when(F.isnull(name), name) for name in REQUIRED_FIELDS], F.lit("kept"))
     all_cards = F.sum("cards").over(Window.partitionBy("run_date", "country"))
     return (
-        cards.groupBy("run_date", "country", outcome.alias("outcome"))
+        with_descriptions(cards, described)
+        .groupBy("run_date", "country", outcome.alias("outcome"))
         .agg(F.count("*").alias("cards"))
         .withColumn("share", F.col("cards") / all_cards)
     )

@@ -32,9 +32,13 @@ def with_row_numbers(
     name: str,
     materialize: Callable[[DataFrame], DataFrame] = checkpointed,
 ) -> DataFrame:
-    """Number the rows from 1 without gaps. ``order`` must tell all rows apart."""
+    """Number the rows from 1 without gaps. ``order`` must tell all rows apart.
+
+    With an empty order the rows are numbered where they lie, without a shuffle.
+    """
+    sliced = in_slices(rows, order) if order else rows.withColumn(SLICE, F.spark_partition_id())
     # Inside a partition these ids are consecutive.
-    sliced = materialize(in_slices(rows, order).withColumn(_PLACE, F.monotonically_increasing_id()))
+    sliced = materialize(sliced.withColumn(_PLACE, F.monotonically_increasing_id()))
     offset = _slice_offset(sliced, total=F.count("*"), start=F.min(_PLACE))
     return sliced.withColumn(name, F.col(_PLACE) + offset + 1).drop(SLICE, _PLACE)
 

@@ -121,8 +121,10 @@ def cards(search_pages: DataFrame, board: Board = DEFAULT_BOARD) -> DataFrame:
 
 def descriptions(detail_pages: DataFrame, board: Board = DEFAULT_BOARD) -> DataFrame:
     """The advert text on the last page that each crawl got for each detail url, or null."""
-    return (
-        detail_fetches(detail_pages.drop("fetched_at"), board)
-        .groupBy("crawl_id", "job_url")
-        .agg(of_last_fetch("job_description").alias("job_description"))
-    )
+    return last_descriptions(detail_fetches(detail_pages.drop("fetched_at"), board))
+
+
+def last_descriptions(fetches: DataFrame) -> DataFrame:
+    """Reduce :func:`detail_fetches` to one ``job_description`` per crawl and url."""
+    last = of_last_fetch("job_description").alias("job_description")
+    return fetches.groupBy("crawl_id", "job_url").agg(last)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.board import DEFAULT_BOARD, Board
-from hirelens.functions.keys import posting_key
-from hirelens.operators.collection import CRAWL_ORDER, collected_cards, complete_cards
+from hirelens.operators import collection, pages
+from hirelens.operators.collection import CRAWL_ORDER
 from hirelens.operators.dedup import first_per
 from hirelens.operators.feed import with_posting_dates
 from hirelens.operators.ordering import with_running_total
 from hirelens.plans.batches import store_batch
-from hirelens.schemas import BACKFILL, DAILY
+from hirelens.schemas import BACKFILL, DAILY, TEXT_FIELDS
 from hirelens.sources.inputs import Inputs
 from hirelens.sources.store import POSTINGS, PostingStore
 from hirelens.sources.warehouse import Commit, Table, check_count
@@ -63,10 +63,10 @@ def _dated_by_label(cards: DataFrame) -> DataFrame:
 
 
 def _stamped_without_repeats(cards: DataFrame) -> DataFrame:
-    keyed = cards.select(posting_key().alias("key"), "crawl_id", F.struct("*").alias("card"))
-    order = F.struct(*[f"card.{name}" for name in CRAWL_ORDER])
-    firsts = first_per(keyed, ["key", "crawl_id"], order)
-    return firsts.select("card.*", "copies", F.col("card.run_date").alias("date_posted"))
+    # Within a crawl a link has one description, so repeats are found before that is attached.
+    same_posting = ["crawl_id", *(name for name in TEXT_FIELDS if name != "job_description")]
+    firsts = first_per(cards, same_posting, F.struct(*CRAWL_ORDER))
+    return firsts.withColumn("date_posted", F.col("run_date"))
 
 
 def _load(
@@ -82,8 +82,11 @@ def _load(
     with store.commit() as commit:
         pending = wanted.join(store.read(CRAWL_REPORT), "crawl_id", "anti")
         if logs := _fetch_logs(inputs, pending):
-            cards = collected_cards(inputs.searches(board), pending, *logs)
-            batch, vocabulary = to_batch(complete_cards(cards)), inputs.vocabulary(kind)
+            search_pages, detail_pages = logs
+            cards = collection.frontier_cards(inputs.searches(board), pending, search_pages)
+            cards = to_batch(cards.dropna(subset=pages.CARD_FIELDS))
+            described = collection.with_descriptions(cards, pages.descriptions(detail_pages, board))
+            batch, vocabulary = collection.complete_cards(described), inputs.vocabulary(kind)
             checked = store_batch(store, commit, batch, CRAWL_ORDER, vocabulary, strict)
             _report(store, commit, pending, checked)
 

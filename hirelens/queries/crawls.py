@@ -38,7 +38,9 @@ def extract_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, untagged postings of all crawls, each with its search and place."""
-    return collection.complete_cards(_collected_cards(Inputs(spark, data_dir))).select(
+    cards = _frontier_cards(Inputs(spark, data_dir))
+    described = collection.with_descriptions(cards, extract_descriptions(spark, data_dir))
+    return collection.complete_cards(described).select(
         "crawl_id",
         "country",
         "position",
@@ -55,7 +57,9 @@ def assemble_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why cards were lost, per day and country."""
-    return collection.drop_reasons(_collected_cards(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    fetches = pages.detail_fetches(inputs.read_spread("detail_pages").drop("fetched_at"))
+    return collection.drop_reasons(_frontier_cards(inputs), fetches)
 
 
 def detail_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +75,6 @@ def description_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.description_history(extract_descriptions(spark, data_dir))
 
 
-def _collected_cards(inputs: Inputs) -> DataFrame:
-    return collection.collected_cards(
-        inputs.searches(),
-        inputs.read("crawls"),
-        inputs.read_spread("search_pages"),
-        inputs.read_spread("detail_pages"),
-    )
+def _frontier_cards(inputs: Inputs) -> DataFrame:
+    search_pages = inputs.read_spread("search_pages")
+    return collection.frontier_cards(inputs.searches(), inputs.read("crawls"), search_pages)

@@ -41,7 +41,7 @@ def ingest(feed: DataFrame, store: PostingStore, vocabulary: Vocabulary | None =
         arrivals = commit.written(ARRIVALS)
         firsts = arrivals.where(F.col("outcome") != "duplicate")
         rows = once_per_arrival(batch).join(firsts, "arrival_id", "semi")
-        store_batch(store, commit, rows, ["arrival_id"], vocabulary)
+        store_batch(store, commit, rows, order=[], vocabulary=vocabulary)
         commit.replace(INGEST_REPORT, _updated_report(store.read(INGEST_REPORT), arrivals))
 
     keyed = stamped(feed).withColumns({"posting_key": posting_key(), "valid": is_valid()})
