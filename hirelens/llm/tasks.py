@@ -19,6 +19,12 @@ CHUNK_BYTES = 4 << 20
 # What a row costs apart from its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 16
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
+_WORKER_DEFAULTS = {
+    # With one allocator, Arrow and NumPy reuse the memory that the other has freed.
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    # Spark runs a task on every core already.
+    "TOKENIZERS_PARALLELISM": "false",
+}
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
@@ -33,12 +39,13 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
-def make_importable(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library, wherever the session was started.
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers their defaults, and let those on this machine import the library.
 
     Workers on other machines get it from ``--py-files`` or from their own installation.
     """
     environment = spark.sparkContext.environment
+    environment.update(_WORKER_DEFAULTS | environment)
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _IMPORT_ROOT not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])
@@ -48,7 +55,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    make_importable(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +67,7 @@ def map_batches(
 
 def arrow_call(function: Callable[..., pa.Array], data_type: str, *columns: Column | str) -> Column:
     """Apply a function of Arrow arrays to columns."""
-    make_importable(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def run(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)

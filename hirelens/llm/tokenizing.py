@@ -20,9 +20,11 @@ from hirelens.llm.arrays import offsets_of
 
 # Large chunks share the cost of looking through the remembered pieces.
 ENCODING_CHUNK_BYTES = 8 << 20
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 48 << 20
 
 _PIECES_PER_CALL = 2048
+# The memory grows part by part, so that it is not held twice while being copied.
+_MAX_PARTS = 512
 # A made-up text with each kind of cut next to each kind of character.
 _PROBE = (
     "It's a test, e.g. no;  12: x!? Été à\n\n b.\nc \N{COMBINING ACUTE ACCENT}d\xa0 e,5 's (f)\n"
@@ -56,8 +58,6 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> "Encoder":
-    # Spark runs a task on every core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
@@ -72,8 +72,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memory_bytes = memory_bytes
-        self._pieces = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.int32()))
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._memory = self._tokenized(pa.array([], pa.string()))
         probe_pieces, _ = _cut(pa.array([_PROBE]))
         piecewise = chain.from_iterable(map(self._words, probe_pieces.to_pylist()))
         self._may_cut = list(piecewise) == self._words(_PROBE)
@@ -86,35 +86,38 @@ class Encoder:
             lists = self._remembered(coded.dictionary).take(coded.indices)
             offsets = lists.offsets.to_numpy()[first_pieces]
         else:
-            lists = self._tokenize(texts)
+            lists = self._tokenized(texts)["ids"].combine_chunks()
             offsets = lists.offsets.to_numpy()
-        ids = lists.flatten().to_numpy()
+        ids = lists.flatten().to_numpy().astype(np.int32)
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _remembered(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces. When memory is full, the earlier, commoner half stays."""
-        if self._pieces.nbytes + self._ids.nbytes > self._memory_bytes:
-            half = len(self._pieces) // 2
-            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        asked = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
-        places = np.full(len(pieces), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        return self._ids.take(places)
-
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        ids, sizes = [], []
+        if self._memory.nbytes > self._memory_bytes:
+            self._memory = self._memory[: len(self._memory) // 2]
+        if self._memory["ids"].num_chunks > _MAX_PARTS:
+            self._memory = self._memory.combine_chunks()
+        asked = pc.index_in(self._memory["text"], value_set=pieces)
+        known = asked.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(pieces)), known)
+        new = self._tokenized(pieces.take(unknown))
+        ids = [*self._memory["ids"].filter(asked.is_valid()).chunks, *new["ids"].chunks]
+        self._memory = pa.concat_tables([self._memory, new])
+        places = np.empty(len(pieces), np.int32)
+        places[np.append(known, unknown)] = np.arange(len(pieces))
+        return pa.concat_arrays(ids).take(places)
+
+    def _tokenized(self, texts: pa.Array) -> pa.Table:
+        ids, sizes = [np.empty(0, self._id_type)], []
         for start in range(0, len(texts), _PIECES_PER_CALL):
             some = texts[start : start + _PIECES_PER_CALL].to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                sizes.append(len(encoding))
-        return pa.LargeListArray.from_arrays(offsets_of(sizes), np.array(ids, np.int32))
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(e.ids for e in encodings), self._id_type))
+            sizes += map(len, encodings)
+        lists = pa.ListArray.from_arrays(offsets_of(sizes), np.concatenate(ids))
+        return pa.table({"text": texts, "ids": lists})
 
     def _words(self, text: str) -> list[str]:
         """The units that the tokenizer encodes independently of each other."""
@@ -135,11 +138,11 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     bounds = bounds - bounds[0]
 
     is_cut = np.zeros(len(data) + 1, bool)
-    at = np.flatnonzero(data[3:] <= ord("?")) + 3
-    here, before = data[at], data[at - 1]
-    follows_word = _VISIBLE[before] | _TWO_BYTE_LEAD[data[at - 2]] | _THREE_BYTE_LEAD[data[at - 3]]
-    is_cut[at] = _BLANK[here] & follows_word | _STOP[here] & _LETTER[before]
+    at = np.flatnonzero(data[3:] <= ord("?"))
+    third, second, before, here = (data[shift:][at] for shift in range(4))
+    follows_word = _VISIBLE[before] | _TWO_BYTE_LEAD[second] | _THREE_BYTE_LEAD[third]
+    is_cut[3:][at] = _BLANK[here] & follows_word | _STOP[here] & _LETTER[before]
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pieces, np.searchsorted(cuts, bounds)
