@@ -32,12 +32,13 @@ from hirelens.llm.ngram_parcels import (
     END,
     PARCELS,
     Routing,
+    dealt,
     ngrams_of,
     opened_parcels,
     token_hashes,
 )
 from hirelens.llm.ngram_trie import NgramTrie, distinct_prefixes
-from hirelens.llm.tasks import Columns, ids_and_texts, map_batches, text_chunks, whole_text
+from hirelens.llm.tasks import ids_and_texts, map_batches, text_chunks, whole_text
 
 STRENGTHS = (3000.0, 300.0)
 SHARD_TOKENS = 1_500_000
@@ -47,11 +48,13 @@ STEPS = 128
 
 _CHUNK_BYTES = 6 << 20
 _SCORED_AT_ONCE = 1 << 19
+_ADDED_AT_ONCE = 1 << 21
 _NULL_ID = -1 << 63
 _SETTINGS = (
     "strengths array<double>, tokens long, distinct_tokens long, min_count long, shard_tokens long"
 )
-_SUMS = "doc_id long, n_tokens long, n_known long, base_score double, steps long"
+_FIGURES = ("n_tokens", "n_known", "steps", "base_score")
+_SUMS = "doc_id long, n_tokens long, n_known long, steps long, base_score double"
 
 
 @dataclass(frozen=True)
@@ -90,8 +93,8 @@ class Smoothing:
                 trie.put("norm", level, _quantised(norm))
         return trie
 
-    def sums(self, trie: NgramTrie | None, ngrams: np.ndarray, doc_ids: np.ndarray) -> Columns:
-        """What some n-grams of one shard add to the figures of their documents."""
+    def figures(self, trie: NgramTrie | None, ngrams: np.ndarray) -> list[np.ndarray]:
+        """What each n-gram of one shard adds to each of its document's ``_FIGURES``."""
         levels = trie.walk(ngrams) if trie else iter(())
         counts = self.routing.count_of(ngrams[0])
         if trie:
@@ -107,15 +110,7 @@ class Smoothing:
         # Nothing follows the end of a text, so it pays the norm of the text's first token instead.
         texts = self.routing.counts[END]
         norm[ngrams[0] == END] = _quantised(1 + np.sum(texts / np.array(self.strengths)))
-
-        rows, distinct = pd.factorize(doc_ids)
-        return {
-            "doc_id": distinct,
-            "n_tokens": np.bincount(rows),
-            "n_known": np.bincount(rows, counts > 0).astype(np.int64),
-            "base_score": np.bincount(rows, base),
-            "steps": np.bincount(rows, mass - norm).astype(np.int64),
-        }
+        return [np.ones(len(counts)), counts > 0, mass - norm, base]
 
 
 @dataclass(frozen=True)
@@ -175,6 +170,7 @@ class NgramModel:
         listed = self.spark.read.parquet(f"{self.path}/shards")
         shared = self.spark.sparkContext.broadcast((smoothing, dict(listed.collect())))
         order, folder = smoothing.order, self._uri()
+        collectors = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
         def ask(batches):
             routing = shared.value[0].routing
@@ -188,11 +184,21 @@ class NgramModel:
             model, files = shared.value
             for shard, parts in opened_parcels(batches, order, _SCORED_AT_ONCE):
                 trie = NgramTrie.open(f"{folder}/{files[shard]}") if shard in files else None
-                yield from (model.sums(trie, part[:-1], part[-1]) for part in parts)
-
-        # Any task can open any shard, so Spark is free to split one that is asked very often.
-        parcels = map_batches(ids_and_texts(docs), ask, PARCELS).hint("rebalance", "shard")
-        sums = map_batches(parcels.sortWithinPartitions("shard"), answer, _SUMS)
+                for part in parts:
+                    figures = model.figures(trie, part[:-1])
+                    doc_ids, (*whole, base) = _per_document(part[-1], figures)
+                    entries = np.vstack([np.array(whole, np.int64), base.view(np.int64)])
+                    yield dealt(doc_ids, collectors, entries, doc_ids)
+
+        def add_up(batches):
+            for _, parts in opened_parcels(batches, len(_FIGURES), _ADDED_AT_ONCE):
+                for *whole, base, doc_ids in parts:
+                    doc_ids, totals = _per_document(doc_ids, [*whole, base.view(np.float64)])
+                    yield {"doc_id": doc_ids, **dict(zip(_FIGURES, totals))}
+
+        questions = map_batches(ids_and_texts(docs), ask, PARCELS)
+        answers = map_batches(_by_shard(questions), answer, PARCELS)
+        sums = map_batches(_by_shard(answers), add_up, _SUMS)
         return sums.groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id")).agg(
             F.sum("n_tokens").alias("n_tokens"),
             F.sum("n_known").alias("n_known"),
@@ -247,6 +253,16 @@ class NgramModel:
         return Smoothing(settings.strengths, settings.tokens, settings.distinct_tokens, routing)
 
 
+def _by_shard(parcels: DataFrame) -> DataFrame:
+    """Bring a shard's parcels together. Spark is free to split one that gets very many."""
+    return parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
+def _per_document(doc_ids: np.ndarray, figures: list) -> tuple[np.ndarray, list[np.ndarray]]:
+    rows, distinct = pd.factorize(doc_ids, sort=True)
+    return distinct, [np.bincount(rows, figure) for figure in figures]
+
+
 def _quantised(values: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(values) * STEPS).astype(np.int64)
 

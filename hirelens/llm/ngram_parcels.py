@@ -71,35 +71,39 @@ class Routing:
     def parcels(self, ngrams: np.ndarray, tags: np.ndarray) -> Columns:
         """One parcel for each shard that gets n-grams. Each n-gram takes an integer tag along."""
         is_spread = self.count_of(ngrams[0]) > self.spread_above
-        shards = scrambled(scrambled(ngrams[0]) + ngrams[1] * is_spread) % self.shards
-        shards = shards.astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shards, kind="stable")
-        groups = np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)
-        compressor = zstandard.ZstdCompressor(level=1)
-        return {
-            "shard": [int(shards[group[0]]) for group in groups],
-            "parcel": [
-                compressor.compress(_flattened(ngrams.take(group, axis=1), tags[group]))
-                for group in groups
-            ],
-        }
+        return dealt(scrambled(ngrams[0]) + ngrams[1] * is_spread, self.shards, ngrams, tags)
 
     @cached_property
     def _ranks(self) -> pd.Index:
         return pd.Index(self.hashes)
 
 
+def dealt(keys: np.ndarray, n_shards: int, entries: np.ndarray, tags: np.ndarray) -> Columns:
+    """Deal the columns of ``entries`` and their tags by key, into one parcel per shard."""
+    shards = (scrambled(keys) % n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shards, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)
+    compressor = zstandard.ZstdCompressor(level=1)
+    return {
+        "shard": [int(shards[group[0]]) for group in groups],
+        "parcel": [
+            compressor.compress(_flattened(entries.take(group, axis=1), tags[group]))
+            for group in groups
+        ],
+    }
+
+
 def opened_parcels(
-    batches: Iterable[pa.RecordBatch], order: int, at_once: int
+    batches: Iterable[pa.RecordBatch], height: int, at_once: int
 ) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
-    """For each shard of sorted parcels: arrays of about ``at_once`` n-grams above their tags."""
+    """For each shard of sorted parcels: arrays of about ``at_once`` entries above their tags."""
     rows = (row for b in batches for row in zip(b["shard"].to_pylist(), b["parcel"].to_pylist()))
     decompressor = zstandard.ZstdDecompressor()
 
     def joined(parcels: Iterable[tuple[int, bytes]]) -> Iterator[np.ndarray]:
         held, size = [], 0
         for _, parcel in parcels:
-            held.append(_restored(decompressor.decompress(parcel), order))
+            held.append(_restored(decompressor.decompress(parcel), height))
             size += held[-1].shape[1]
             if size >= at_once:
                 yield _drained(held)
@@ -124,12 +128,12 @@ def _flattened(ngrams: np.ndarray, tags: np.ndarray) -> bytes:
     return b"".join([len(values).to_bytes(8, "little"), *planes, values[narrow == _WIDE]])
 
 
-def _restored(content: bytes, order: int) -> np.ndarray:
+def _restored(content: bytes, height: int) -> np.ndarray:
     size = int.from_bytes(content[:8], "little")
     planes = np.frombuffer(content, np.uint8, count=3 * size, offset=8)
     low, middle, high = planes.reshape(3, -1).astype(np.int32)
     values = (low | middle << 8 | high << 16).astype(np.int64)
     values[values == _WIDE] = np.frombuffer(content, np.int64, offset=8 + 3 * size)
-    values = values.reshape(order + 1, -1)
+    values = values.reshape(height + 1, -1)
     values[-1] = np.cumsum(values[-1])
     return values
