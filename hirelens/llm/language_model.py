@@ -20,7 +20,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
-from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -147,15 +146,12 @@ class NgramModel:
 
         def build_tries(batches):
             for shard, parts in opened_parcels(batches, order, 2 * shard_tokens):
-                # Each attempt writes its own file, and only that of the one that counts is listed.
-                name = f"shard-{shard}-{uuid4().hex}.arrow"
-                shared.value.trie(*_merged(parts)).save(f"{folder}/{name}")
-                yield {"shard": [shard], "file": [name]}
+                shared.value.trie(*_merged(parts)).save(f"{folder}/shard-{shard}.arrow")
+                yield {"shard": [shard]}
 
         parcels = map_batches(texts, count_ngrams, PARCELS)
         parcels = parcels.repartitionById(shared.value.routing.shards, F.col("shard"))
-        files = map_batches(parcels, build_tries, "shard int, file string")
-        files.write.parquet(f"{self.path}/shards")
+        map_batches(parcels, build_tries, "shard int").write.parquet(f"{self.path}/shards")
         return self
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -167,13 +163,13 @@ class NgramModel:
         gives no rows.
         """
         smoothing = self._smoothing()
-        listed = self.spark.read.parquet(f"{self.path}/shards")
-        shared = self.spark.sparkContext.broadcast((smoothing, dict(listed.collect())))
+        shared = self.spark.sparkContext.broadcast(smoothing)
+        unused = self._unused_shards(smoothing.routing.shards)
         order, folder = smoothing.order, self._uri()
         collectors = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
         def ask(batches):
-            routing = shared.value[0].routing
+            routing = shared.value.routing
             for chunk in text_chunks(batches, _CHUNK_BYTES):
                 tokens, sizes = token_hashes(chunk["text"])
                 numbers, codes = routing.coded(tokens)
@@ -181,11 +177,10 @@ class NgramModel:
                 yield routing.parcels(ngrams_of(codes[numbers], sizes, order), doc_ids)
 
         def answer(batches):
-            model, files = shared.value
             for shard, parts in opened_parcels(batches, order, _SCORED_AT_ONCE):
-                trie = NgramTrie.open(f"{folder}/{files[shard]}") if shard in files else None
+                trie = None if shard in unused else NgramTrie.open(f"{folder}/shard-{shard}.arrow")
                 for part in parts:
-                    figures = model.figures(trie, part[:-1])
+                    figures = shared.value.figures(trie, part[:-1])
                     doc_ids, (*whole, base) = _per_document(part[-1], figures)
                     entries = np.vstack([np.array(whole, np.int64), base.view(np.int64)])
                     yield dealt(doc_ids, collectors, entries, doc_ids)
@@ -229,6 +224,11 @@ class NgramModel:
         }
         constant_rows(self.spark, [settings], _SETTINGS).write.parquet(f"{self.path}/settings")
 
+    def _unused_shards(self, shards: int) -> set[int]:
+        """The shards without a trie. Only a corpus of very few distinct words has any."""
+        built = self.spark.read.parquet(f"{self.path}/shards")
+        return {row.id for row in self.spark.range(shards).subtract(built).collect()}
+
     def _uri(self) -> str:
         """The model's folder as Arrow needs it, with the file system that Spark resolves it to."""
         (settings,) = self.spark.read.parquet(f"{self.path}/settings").inputFiles()

@@ -12,6 +12,7 @@ ranks for frequent words, and negative hashes for the others.
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import Self
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -69,15 +70,16 @@ class NgramTrie:
         return values[np.maximum(nodes, 0)] * (nodes >= 0)
 
     def save(self, uri: str) -> None:
-        """Write the trie as an uncompressed Arrow file."""
+        """Write the trie as an uncompressed Arrow file, which appears whole or not at all."""
         files, path = fs.FileSystem.from_uri(uri)
         lists = {
             name: pa.LargeListArray.from_arrays([0, len(words)], words)
             for name, words in self.sections.items()
         }
-        batch = pa.record_batch(lists)
-        with files.open_output_stream(path) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
+        batch, draft = pa.record_batch(lists), f"{path}.{uuid4().hex}"
+        with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
             writer.write(batch)
+        files.move(draft, path)
 
     @classmethod
     def open(cls, uri: str) -> Self:

@@ -95,6 +95,12 @@ def test_awkward_rows_with_many_shards_and_few_frequent_words(spark, tmp_path, s
     PlainModel([text for _, text in training], strengths).check(found, asked)
 
 
+def test_words_are_looked_up_in_shards_that_training_left_empty(spark, awkward_docs, tmp_path):
+    model = NgramModel(spark, str(tmp_path))
+    model.fit(as_documents(spark, [(1, "a " * 99)]), shard_tokens=8)
+    PlainModel(["a " * 99], STRENGTHS).check(model.score(awkward_docs).collect(), AWKWARD)
+
+
 def test_probabilities_add_up_to_one_in_every_context():
     texts = [prose(seed, 50, vocabulary=12) for seed in range(30)]
     model, words = PlainModel(texts, (5.0, 3.0)), sorted(set(" ".join(texts).split()))
