@@ -72,7 +72,8 @@ def pack_documents(
     pieces = map_batches(ids_and_texts(docs), cut_documents, f"{_PIECE}, ids binary")
     # The pieces of a long document are dealt singly, so that it cannot swell one group.
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"), F.lit(groups))
-    return pieces.withColumn("group", group).groupBy("group").applyInArrow(pack_group, _SEQUENCE)
+    dealt = pieces.withColumn("group", group.cast("int")).repartitionById(groups, F.col("group"))
+    return dealt.groupBy("group").applyInArrow(pack_group, _SEQUENCE)
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:
