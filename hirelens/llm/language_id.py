@@ -27,6 +27,7 @@ MAX_CELLS = 1 << 26
 _SPACE, _BREAK = 32, 0
 # The odd number nearest to 2**32 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B9)
+_COUNTED_AT_ONCE = 16 << 20
 _COUNTING_WINDOW = 1 << 19
 _SCORING_CELLS = 1 << 18
 
@@ -91,7 +92,7 @@ class LanguageIdentifier:
             raise ValueError(f"More than {most} languages need fewer than {ngrams.buckets} buckets")
 
         def count_ngrams(batches):
-            for batch in batches:
+            for batch in text_chunks(batches, _COUNTED_AT_ONCE):
                 for lang in pc.unique(batch["lang"]):
                     chunks = text_chunks([batch.filter(pc.equal(batch["lang"], lang))])
                     n = sum(ngrams.counts(chunk["text"]) for chunk in chunks)

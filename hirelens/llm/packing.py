@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.arrays import offsets_of, ranges
 from hirelens.llm.tasks import ids_and_texts, map_batches, text_chunks
-from hirelens.llm.tokenizing import ENCODING_CHUNK_BYTES, shared_encoder
+from hirelens.llm.tokenizing import shared_encoder
 
 GROUP_BYTES = 8 << 20
 
@@ -49,7 +49,7 @@ def pack_documents(
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def cut_documents(batches):
-        for chunk in text_chunks(batches, ENCODING_CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             ids, offsets = encoder().encode(chunk["text"], end_id)
             doc_tokens = np.diff(offsets)
             n_pieces = -(-doc_tokens // capacity)

@@ -1,6 +1,8 @@
 """Running Arrow functions in tasks, on a bounded amount of text at a time."""
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -19,6 +21,7 @@ CHUNK_BYTES = 4 << 20
 # What a row costs apart from its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 16
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WORKER_DEFAULTS = {
     # With one allocator, Arrow and NumPy reuse the memory that the other has freed.
     "ARROW_DEFAULT_MEMORY_POOL": "system",
@@ -40,10 +43,13 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Give Python workers their defaults, and let those on this machine import the library.
+    """Give Python workers small batches and other defaults, where the session has no setting.
 
-    Workers on other machines get it from ``--py-files`` or from their own installation.
+    Workers on this machine are also shown where the library is. Those on other machines get it
+    from ``--py-files`` or from their own installation.
     """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
     environment = spark.sparkContext.environment
     environment.update(_WORKER_DEFAULTS | environment)
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -61,6 +67,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -88,17 +95,31 @@ def chunk_by_chunk(function: Callable[[pa.Array], pa.Array], texts: pa.Array) ->
 
 
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of ``text``, or one longer text."""
+    """Cut and join batches so that each has about ``size`` bytes of ``text``, or a longer text."""
+    held, held_bytes = [], 0
     for batch in batches:
-        yield from (batch[part] for part in _chunk_slices(batch["text"], limit))
+        for part in _chunk_slices(batch["text"], size // 8):
+            held.append(batch[part])
+            held_bytes += held[-1].nbytes + _ROW_BYTES * len(held[-1])
+            if held_bytes >= size:
+                chunk, held, held_bytes = pa.concat_batches(held), [], 0
+                yield chunk
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _chunk_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     return slices_up_to(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and glibc would keep it for them."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8."""
     return texts.cast(pa.large_binary()).to_pylist()

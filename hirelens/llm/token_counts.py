@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.llm.tasks import map_batches, text_chunks, whole_text
-from hirelens.llm.tokenizing import ENCODING_CHUNK_BYTES, shared_encoder
+from hirelens.llm.tokenizing import shared_encoder
 from hirelens.scratch import checkpointed
 
 # Lengths are summed in bands of this width. A text has under 2**31 tokens, which bounds the bands.
@@ -30,7 +30,7 @@ def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def count_lengths(batches):
-        for chunk in text_chunks(batches, ENCODING_CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             _, offsets = encoder().encode(chunk["text"])
             lengths, documents = np.unique(np.diff(offsets), return_counts=True)
             yield {"n_tokens": pa.array(lengths), "documents": pa.array(documents)}

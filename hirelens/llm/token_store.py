@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.llm.tasks import ids_and_texts, map_batches, text_chunks
-from hirelens.llm.tokenizing import ENCODING_CHUNK_BYTES, shared_encoder
+from hirelens.llm.tokenizing import shared_encoder
 from hirelens.operators.ordering import SLICE, in_slices
 
 _TOKENS = "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>"
@@ -64,7 +64,7 @@ class TokenStore:
 
         def encode_shard(batches):
             written = 0
-            for chunk in text_chunks(batches, ENCODING_CHUNK_BYTES):
+            for chunk in text_chunks(batches):
                 ids, offsets = encoder().encode(chunk["text"], end_id)
                 yield {
                     "doc_id": chunk["doc_id"],

@@ -18,8 +18,6 @@ from tokenizers import Tokenizer
 
 from hirelens.llm.arrays import offsets_of
 
-# Large chunks share the cost of looking through the remembered pieces.
-ENCODING_CHUNK_BYTES = 8 << 20
 MEMORY_BYTES = 48 << 20
 
 _PIECES_PER_CALL = 2048
