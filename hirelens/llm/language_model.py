@@ -1,8 +1,9 @@
 """Scoring documents with a word n-gram model that holds every n-gram of its training texts.
 
 The model is a folder of tries of bounded size, so it grows with the corpus and is never broadcast.
-N-grams are shuffled to the shard that knows them, and sums per document are shuffled back. Only a
-list of the most frequent words is broadcast. It makes codes short and changes no score.
+N-grams are shuffled to the shard that knows them, and sums per document are shuffled back. Only
+bounded lists of the most frequent words and word pairs are broadcast. They make codes short and
+let many shards share those words, and they change no score.
 
 Probabilities are smoothed by merging the counts of all orders (Bacchiani and Roark, 2003)::
 
@@ -23,6 +24,7 @@ from typing import Self
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +36,11 @@ from hirelens.llm.ngram_parcels import (
     dealt,
     ngrams_of,
     opened_parcels,
+    pair_hashes,
     token_hashes,
 )
 from hirelens.llm.ngram_trie import NgramTrie, distinct_prefixes
-from hirelens.llm.tasks import ids_and_texts, map_batches, text_chunks, whole_text
+from hirelens.llm.tasks import Columns, ids_and_texts, map_batches, text_chunks, whole_text
 
 STRENGTHS = (3000.0, 300.0)
 SHARD_TOKENS = 1_500_000
@@ -48,10 +51,13 @@ STEPS = 128
 _CHUNK_BYTES = 6 << 20
 _SCORED_AT_ONCE = 1 << 19
 _ADDED_AT_ONCE = 1 << 21
+# A pair is suspected of being hot for the chunks of text in which it occurs at least this often.
+_SUSPECT_USES = 32
 _NULL_ID = -1 << 63
 _SETTINGS = (
     "strengths array<double>, tokens long, distinct_tokens long, min_count long, shard_tokens long"
 )
+_COUNTS = "hash long, is_pair boolean, n long"
 _FIGURES = ("n_tokens", "n_known", "steps", "base_score")
 _SUMS = "doc_id long, n_tokens long, n_known long, steps long, base_score double"
 
@@ -77,11 +83,13 @@ class Smoothing:
     def trie(self, ngrams: np.ndarray, counts: np.ndarray) -> NgramTrie:
         """The trie of one shard's n-grams, with their quantised masses and norms."""
         trie = NgramTrie()
+        # A shard may hold only some of the n-grams that end in a frequent word or a hot pair.
+        listed = [self.routing.count_of(ngrams[0]), self.routing.hot_pair_counts(ngrams)]
         for level, (parents, nodes) in enumerate(trie.build(ngrams)):
             seen = np.bincount(nodes, counts).astype(np.int64)
+            if level < len(listed):
+                np.maximum.at(seen, nodes, listed[level])
             if level == 0:
-                # A shard may hold only part of a frequent word's n-grams.
-                np.maximum.at(seen, nodes, self.routing.count_of(ngrams[0]))
                 trie.put("count", level, seen)
                 mass, norm = self.unigram(seen), np.ones(1)
             else:
@@ -99,8 +107,9 @@ class Smoothing:
         if trie:
             nodes, paths = next(levels)
             counts = np.maximum(counts, trie.get("count", 0, nodes)[paths])
-        base = np.log10(self.unigram(counts))
-        mass, norm = np.rint(base * STEPS), _quantised(1 + counts / self.strengths[0])
+        base, pairs = self.unigram(counts), self.routing.hot_pair_counts(ngrams)
+        mass = _quantised(base + pairs / self.strengths[0])
+        norm = _quantised(sum(map(np.divide, [counts, pairs], self.strengths), start=1))
         for level, (nodes, paths) in enumerate(levels, start=1):
             is_known = (nodes >= 0)[paths]
             mass = np.where(is_known, trie.get("mass", level, nodes)[paths], mass)
@@ -109,7 +118,7 @@ class Smoothing:
         # Nothing follows the end of a text, so it pays the norm of the text's first token instead.
         texts = self.routing.counts[END]
         norm[ngrams[0] == END] = _quantised(1 + np.sum(texts / np.array(self.strengths)))
-        return [np.ones(len(counts)), counts > 0, mass - norm, base]
+        return [np.ones(len(counts)), counts > 0, mass - norm, np.log10(base)]
 
 
 @dataclass(frozen=True)
@@ -207,11 +216,13 @@ class NgramModel:
     ) -> None:
         def count_words(batches):
             for chunk in text_chunks(batches, 4 * _CHUNK_BYTES):
-                numbers, words = pd.factorize(token_hashes(chunk["text"])[0])
-                yield {"word": words, "n": np.bincount(numbers)}
+                yield from _word_and_pair_counts(token_hashes(chunk["text"])[0])
+
+        counts = map_batches(texts, count_words, _COUNTS).groupBy("hash", "is_pair")
+        counts.agg(F.sum("n").alias("n")).write.parquet(f"{self.path}/counts")
+        hot = self._read("counts").where(F.col("is_pair") & (F.col("n") > shard_tokens // 2))
+        self._count_pairs(texts, hot.orderBy(F.desc("n"), "hash").limit(frequent_words).toArrow())
 
-        counts = map_batches(texts, count_words, "word long, n long")
-        counts.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{self.path}/words")
         # N tokens have at most sqrt(2N) different counts.
         spectrum = self._words().groupBy("n").count().toArrow().sort_by([("n", "descending")])
         n, words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
@@ -224,6 +235,20 @@ class NgramModel:
         }
         constant_rows(self.spark, [settings], _SETTINGS).write.parquet(f"{self.path}/settings")
 
+    def _count_pairs(self, texts: DataFrame, pairs: pa.Table) -> None:
+        """Count some pairs in all texts, also in those in which they are rare."""
+        wanted = self.spark.sparkContext.broadcast(pd.Index(pairs["hash"].to_numpy()))
+
+        def count_pairs(batches):
+            for chunk in text_chunks(batches, _CHUNK_BYTES):
+                tokens, _ = token_hashes(chunk["text"])
+                places = wanted.value.get_indexer(pair_hashes(tokens, np.roll(tokens, 1)))
+                places, n = np.unique(places[places >= 0], return_counts=True)
+                yield _as_counts(wanted.value.to_numpy()[places], n, is_pair=True)
+
+        counts = map_batches(texts if len(pairs) else texts.limit(0), count_pairs, _COUNTS)
+        counts.groupBy("hash").agg(F.sum("n").alias("n")).write.parquet(f"{self.path}/hot_pairs")
+
     def _unused_shards(self, shards: int) -> set[int]:
         """The shards without a trie. Only a corpus of very few distinct words has any."""
         built = self.spark.read.parquet(f"{self.path}/shards")
@@ -234,25 +259,44 @@ class NgramModel:
         (settings,) = self.spark.read.parquet(f"{self.path}/settings").inputFiles()
         return settings.rsplit("/", 2)[0].replace("s3a://", "s3://", 1)
 
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(_COUNTS).parquet(f"{self.path}/{table}")
+
     def _words(self) -> DataFrame:
-        return self.spark.read.schema("word long, n long").parquet(f"{self.path}/words")
+        return self._read("counts").where(~F.col("is_pair"))
 
     def _smoothing(self) -> Smoothing:
         settings = self.spark.read.schema(_SETTINGS).parquet(f"{self.path}/settings").first()
-        is_frequent = (F.col("n") >= settings.min_count) | (F.col("word") == END)
+        is_frequent = (F.col("n") >= settings.min_count) | (F.col("hash") == END)
         frequent = self._words().where(is_frequent).toArrow()
-        frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
-        hashes, counts = frequent["word"].to_numpy(), frequent["n"].to_numpy()
+        frequent = frequent.sort_by([("n", "descending"), ("hash", "ascending")])
+        hashes, counts = frequent["hash"].to_numpy(), frequent["n"].to_numpy()
         is_word = hashes != END
         routing = Routing(
             np.append(END, hashes[is_word]),
             np.append(counts[~is_word].sum(), counts[is_word]),
+            self._read("hot_pairs").toArrow().to_pandas().set_index("hash")["n"],
             shards=max(math.ceil(settings.tokens / settings.shard_tokens), 1),
             spread_above=settings.shard_tokens // 32,
         )
         return Smoothing(settings.strengths, settings.tokens, settings.distinct_tokens, routing)
 
 
+def _word_and_pair_counts(tokens: np.ndarray) -> Iterator[Columns]:
+    """The counts of all words in a chunk, and of the pairs that are common in it."""
+    numbers, words = pd.factorize(tokens)
+    n = np.bincount(numbers)
+    yield _as_counts(words, n, is_pair=False)
+    is_common = (n >= _SUSPECT_USES)[numbers]
+    places = np.flatnonzero(is_common & np.roll(is_common, 1))
+    pairs, n = np.unique(pair_hashes(tokens[places], tokens[places - 1]), return_counts=True)
+    yield _as_counts(pairs[n >= _SUSPECT_USES], n[n >= _SUSPECT_USES], is_pair=True)
+
+
+def _as_counts(hashes: np.ndarray, n: np.ndarray, is_pair: bool) -> Columns:
+    return {"hash": hashes, "is_pair": np.full(len(n), is_pair), "n": n}
+
+
 def _by_shard(parcels: DataFrame) -> DataFrame:
     """Bring a shard's parcels together. Spark is free to split one that gets very many."""
     return parcels.hint("rebalance", "shard").sortWithinPartitions("shard")

@@ -45,16 +45,23 @@ def ngrams_of(tokens: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
     return ngrams
 
 
+def pair_hashes(words: np.ndarray, words_before: np.ndarray) -> np.ndarray:
+    """One hash for each word's hash together with that of the word before it."""
+    return scrambled(words) + words_before
+
+
 @dataclass(frozen=True)
 class Routing:
     """The frequent words, from ``END`` on by falling count, and the number of shards.
 
     All n-grams that end in the same word share a shard, unless the word occurs more than
-    ``spread_above`` times: then those that end in the same two words do.
+    ``spread_above`` times: then those that end in the same two words do. Those that end in one of
+    the ``hot_pairs``, whose counts are given by hash, are spread by their third word too.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
+    hot_pairs: pd.Series
     shards: int
     spread_above: int
 
@@ -68,10 +75,22 @@ class Routing:
         """The counts of frequent words, and 0 for the others."""
         return self.counts[np.maximum(codes, 0)] * (codes >= 0)
 
+    def hot_pair_counts(self, ngrams: np.ndarray) -> np.ndarray:
+        """The count of the hot pair that each n-gram ends in, or else 0."""
+        if self.hot_pairs.empty:
+            return np.zeros(ngrams.shape[1], np.int64)
+        words = np.where(ngrams[:2] >= 0, self.hashes[np.maximum(ngrams[:2], 0)], ngrams[:2])
+        counts = self.hot_pairs.reindex(pair_hashes(*words), fill_value=0).to_numpy()
+        # A word that is not among the frequent ones is counted in its shard and must stay whole.
+        return counts * (ngrams[0] >= 0)
+
     def parcels(self, ngrams: np.ndarray, tags: np.ndarray) -> Columns:
         """One parcel for each shard that gets n-grams. Each n-gram takes an integer tag along."""
-        is_spread = self.count_of(ngrams[0]) > self.spread_above
-        return dealt(scrambled(ngrams[0]) + ngrams[1] * is_spread, self.shards, ngrams, tags)
+        keys = scrambled(ngrams[0]) + ngrams[1] * (self.count_of(ngrams[0]) > self.spread_above)
+        if len(ngrams) > 2:
+            hot = np.flatnonzero(self.hot_pair_counts(ngrams))
+            keys[hot] = scrambled(keys[hot]) + ngrams[2, hot]
+        return dealt(keys, self.shards, ngrams, tags)
 
     @cached_property
     def _ranks(self) -> pd.Index:

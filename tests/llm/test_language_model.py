@@ -95,6 +95,18 @@ def test_awkward_rows_with_many_shards_and_few_frequent_words(spark, tmp_path, s
     PlainModel([text for _, text in training], strengths).check(found, asked)
 
 
+def test_a_pair_with_a_third_of_all_tokens_is_spread_over_the_shards(spark, tmp_path):
+    training = [(n, " ".join(f"w{n}x{k} hot pair" for k in range(500))) for n in range(40)]
+    training += [(99, "a hot pair in a text of its own")]
+    docs = as_documents(spark, training[:-1]).union(as_documents(spark, training[-1:]))
+    model = NgramModel(spark, str(tmp_path)).fit(docs, shard_tokens=2000, frequent_words=30)
+    sizes = sorted(path.stat().st_size for path in tmp_path.glob("*.arrow"))
+    assert len(sizes) > 25 and sizes[-1] < 1.5 * sizes[0]
+    asked = [*training[:2], (100, " ".join(f"new{k} hot pair" for k in range(100)))]
+    plain = PlainModel([text for _, text in training], STRENGTHS)
+    plain.check(model.score(as_documents(spark, asked)).collect(), asked)
+
+
 def test_words_are_looked_up_in_shards_that_training_left_empty(spark, awkward_docs, tmp_path):
     model = NgramModel(spark, str(tmp_path))
     model.fit(as_documents(spark, [(1, "a " * 99)]), shard_tokens=8)
