@@ -8,7 +8,6 @@ freshened as a cache would do it (RFC 9111, sections 3.2 and 4.3.4).
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import lookup
 from hirelens.operators.ordering import SLICE, in_slices
 from hirelens.operators.ranking import top_k
 from hirelens.scratch import checkpointed
@@ -24,7 +23,11 @@ FIXED_FIELDS = """content-encoding content-length content-md5 content-range cont
 # Query parameters that only track where a visitor came from.
 TRACKING_PARAMETER = r"(?i)^(utm_\w+|fbclid|gclid|msclkid)(=|$)"
 
+# At equal times a revisit comes before a response, which is therefore not earlier than it.
+_ORDER = ["canonical_url", "fetched_at", "is_full", "record_id", "headers", "url"]
+_ORIGINAL = -1
 _BLANK_LINE = "\r\n\r\n"
+_FOLDED_LINE = r"(?:[^\r\n]++|\r?\n[ \t])++"
 _URL = r"(?s)^[\s<]*(?:([A-Za-z][A-Za-z0-9+.-]*)://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 
 
@@ -96,10 +99,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "headers",
         "url",
     )
-    revisits = _with_earlier_response(checkpointed(events).where(F.isnotnull("is_full")).distinct())
+    events = checkpointed(events).where(F.isnotnull("is_full")).distinct()
+    events = checkpointed(in_slices(events, _ORDER))
+    carried = _carried_responses(events)
 
     fresh, stored = F.col("headers"), F.col("response.headers")
-    judged = revisits.withColumn("status", _status(fresh, stored))
+    judged = _with_earlier_response(events, carried).withColumn("status", _status(fresh, stored))
     is_usable = F.col("status").isin(RESOLVED, UNVERIFIED)
     judged = judged.select(
         "record_id",
@@ -112,35 +117,57 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.when(is_usable, _merged_headers(stored, fresh)).alias("headers"),
         # Revisits without a payload get a key of their own, so that they do not meet in one task.
         F.when(is_usable, _identity("response.")).otherwise(_identity()).alias("source"),
+        "copy",
     )
-    payloads = records.where(kind == "response").select(_identity().alias("source"), "payload")
-    payloads = top_k(payloads, ["source"], ["payload"], 1).drop("rank")
-    return lookup(judged, payloads, ["source"], "left").drop("source")
+    payloads = _payloads(records.where(kind == "response"), carried)
+    return judged.join(payloads, ["source", "copy"], "left").drop("source", "copy")
 
 
-def _with_earlier_response(events: DataFrame) -> DataFrame:
+def _carried_responses(events: DataFrame) -> DataFrame:
+    """One row per slice of the events: the last response of all slices before it."""
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    lasts = events.groupBy(SLICE).agg(F.max(_as_response()).alias("last"))
+    return checkpointed(lasts.select(SLICE, F.max("last").over(earlier).alias("carried")))
+
+
+def _with_earlier_response(events: DataFrame, carried: DataFrame) -> DataFrame:
     """The as-of join: each revisit with the last ``response`` before it at its address.
 
-    Events are cut into even slices by address and time, so one address may fill many tasks. Each
-    slice then needs only one row from outside: the last response of the slices before it.
+    The events lie in even slices by address and time, so one address may fill many tasks. Each
+    slice needs only its carried response from outside, and asks for its own ``copy`` of that one.
     """
-    order = ["canonical_url", "fetched_at", "is_full", "record_id", "headers", "url"]
-    sliced = checkpointed(in_slices(events, order))
-    response = F.when(F.col("is_full"), F.struct(*order))
-    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.groupBy(SLICE).agg(F.max(response).alias("last"))
-    carried = carried.select(SLICE, F.max("last").over(earlier_slices).alias("carried"))
-
-    so_far = Window.partitionBy(SLICE, "canonical_url").orderBy(*order[1:])
-    latest = F.last(response, ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    inherited = F.when(F.col("carried.canonical_url") == F.col("canonical_url"), F.col("carried"))
-    revisits = sliced.withColumn("response", latest).where(~F.col("is_full"))
-    revisits = revisits.join(F.broadcast(carried), SLICE)
-    return revisits.withColumn(
-        "response", F.when(F.isnotnull("canonical_url"), F.coalesce("response", inherited))
+    same_address = Window.partitionBy(SLICE, "canonical_url").orderBy(*_ORDER[1:])
+    so_far = same_address.rowsBetween(Window.unboundedPreceding, 0)
+    own, address = F.col("own"), F.col("canonical_url")
+    inherited = F.when(F.col("carried.canonical_url") == address, F.col("carried"))
+    return (
+        events.withColumn("own", F.last(_as_response(), ignorenulls=True).over(so_far))
+        .where(~F.col("is_full"))
+        .join(F.broadcast(carried), SLICE)
+        .withColumn("response", F.when(address.isNotNull(), F.coalesce(own, inherited)))
+        .withColumn("copy", F.when(own.isNull(), F.col(SLICE)).otherwise(_ORIGINAL))
     )
 
 
+def _payloads(responses: DataFrame, carried: DataFrame) -> DataFrame:
+    """Each distinct response's ``payload``, and a ``copy`` for each slice that it is carried into.
+
+    However many revisits a response has, no copy thus serves more than one slice of them.
+    """
+    slices = F.array_append(F.collect_list(SLICE), _ORIGINAL).alias("copies")
+    wanted = F.broadcast(carried.groupBy(_identity("carried.").alias("source")).agg(slices))
+    copies = (
+        responses.select(_identity().alias("source"), "payload")
+        .join(wanted, "source", "left")
+        .withColumn("copy", F.explode(F.coalesce("copies", F.lit([_ORIGINAL]))))
+    )
+    return top_k(copies.drop("copies"), ["source", "copy"], ["payload"], 1).drop("rank")
+
+
+def _as_response() -> Column:
+    return F.when(F.col("is_full"), F.struct(*_ORDER))
+
+
 def _identity(prefix: str = "") -> Column:
     """A digest of a record, which tells records apart even if an id was given out twice."""
     names = ("record_id", "url", "fetched_at", "headers")
@@ -164,27 +191,28 @@ def _merged_headers(stored: Column, fresh: Column) -> Column:
     """The stored lines without those that the permitted fresh ones replace, then the fresh ones."""
 
     def lines(head: Column) -> Column:
-        return F.regexp_extract_all(F.coalesce(head, F.lit("")), F.lit(r"(?:[^\r\n]++|\r?\n[ \t])++"), 0)
+        return F.regexp_extract_all(head, F.lit(_FOLDED_LINE), 0)
 
     def name(line: Column) -> Column:
         return F.lower(F.trim(F.substring_index(line, ":", 1)))
 
-    def merged(permitted: Column) -> Column:
-        kept = F.filter(lines(stored), lambda old: ~F.exists(permitted, lambda n: name(n) == name(old)))
-        return F.array_join(F.concat(kept, permitted), "\r\n")
+    def is_permitted(line: Column) -> Column:
+        connection = F.lower(F.coalesce(_field(fresh, "Connection"), F.lit("")))
+        is_per_connection = F.array_contains(F.split(connection, r"\s*,\s*"), name(line))
+        return line.rlike(r"^[^\s:/]+:") & ~name(line).isin(FIXED_FIELDS) & ~is_per_connection
 
-    per_connection = F.split(F.lower(F.coalesce(_field(fresh, "Connection"), F.lit(""))), r"\s*,\s*")
-    permitted = F.filter(
-        lines(fresh),
-        lambda line: line.rlike(r"^[^\s:/]+:")
-        & ~name(line).isin(FIXED_FIELDS)
-        & ~F.array_contains(per_connection, name(line)),
-    )
-    return F.transform(F.array(permitted), merged)[0]
+    def merged(updates: Column) -> Column:
+        def stays(old: Column) -> Column:
+            return F.forall(updates, lambda new: name(new) != name(old))
+
+        return F.array_join(F.concat(F.filter(lines(stored), stays), updates), "\r\n")
+
+    # As the argument of a lambda, the updates are worked out once and not for every stored line.
+    return F.transform(F.array(F.filter(lines(fresh), is_permitted)), merged)[0]
 
 
 def _field(head: Column, name: str) -> Column:
-    """The value of the first header line with this name, or null if there is none or it is empty."""
+    """The first value of the header with this name, or null if there is none."""
     pattern = rf"(?imd)^{name}:[ \t]*(\S(?:[^\r\n]*\S)?)"
     return F.get(F.regexp_extract_all(head, F.lit(pattern), 1), 0)
 
