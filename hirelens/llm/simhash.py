@@ -117,23 +117,31 @@ def _linked(fingerprints: DataFrame, max_distance: int, block_size: int) -> Data
     # A wildcard on a 0 leaves the value as it is, so one signature stands for all of those.
     signatures = F.array_append(F.transform(set_bits, lambda bit: value.bitwiseXOR(bit)), value)
     variants = blocks.withColumn("signature", F.explode(signatures))
-    exact = blocks.toDF("mask", "signature", "other_block", "others")
+    exact = blocks.toDF("mask", "signature", "other_block", "others", "other_ones", "other_zeros")
 
     same_value = value == F.col("signature")
     alone = (F.col("block") == F.col("other_block")) & (F.size("members") == 1)
     needless = same_value & (alone | (F.col("block") > F.col("other_block")))
-    candidates = variants.join(exact, ["mask", "signature"]).where(~needless)
+    # The bits in which all of one block differ from all of the other. For two single fingerprints
+    # that is their distance.
+    ones, zeros = F.col("ones"), F.col("zeros")
+    apart = ones.bitwiseAND(F.col("other_zeros")).bitwiseOR(zeros.bitwiseAND(F.col("other_ones")))
+    may_be_close = F.bit_count(apart) <= max_distance
+    candidates = variants.join(exact, ["mask", "signature"]).where(may_be_close & ~needless)
     # The blocks of a crowded signature met in one task; their comparison is spread out again.
-    candidates = candidates.repartition("block", "other_block").select("members", "others")
+    spread = candidates.repartition("value", "block", "signature", "other_block")
 
     def verify(batches):
         return stars(ends for batch in batches for ends in _close_pairs(batch, max_distance))
 
-    return map_batches(candidates, verify, STARS)
+    return map_batches(spread.select("members", "others"), verify, STARS)
 
 
 def _blocks(fingerprints: DataFrame, segments: int, block_size: int) -> DataFrame:
-    """The ``members`` that have one ``value`` in a segment's ``mask``, in numbered blocks."""
+    """The ``members`` that have one ``value`` in a segment's ``mask``, in numbered blocks.
+
+    ``ones`` and ``zeros`` are the bits that are set, and unset, in all members of a block.
+    """
     edges = [64 * segment // segments for segment in range(segments + 1)]
     masks = F.lit([_signed((1 << high) - (1 << low)) for low, high in pairwise(edges)])
     cut = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
@@ -143,7 +151,9 @@ def _blocks(fingerprints: DataFrame, segments: int, block_size: int) -> DataFram
     block = F.expr(f"monotonically_increasing_id() div {block_size}")
     numbered = ordered.withColumn("block", block)
     return numbered.groupBy("mask", "value", "block").agg(
-        F.collect_list("fingerprint").alias("members")
+        F.collect_list("fingerprint").alias("members"),
+        F.bit_and("fingerprint").alias("ones"),
+        F.bitwise_not(F.bit_or("fingerprint")).alias("zeros"),
     )
 
 
