@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept and the folder of input
 tables. All but the last return some of those rows with their columns unchanged, extra ones
-included, and give an empty table for an empty one.
+included. Every stage reads whole texts, however long, and gives an empty table for an empty one.
 
 Run it as ``python corpus_pipeline.py --data DATA --output OUTPUT``, or with ``spark-submit``.
 """
@@ -42,7 +42,10 @@ def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of copies, near copies or repeated rows."""
+    """Keep one row, with the lowest id, of each group of copies, near copies or repeated rows.
+
+    Null and empty texts form one group, and a null id is kept only if its group has no other.
+    """
     return drop_near_duplicates(docs, corpus.SHINGLE_WORDS, corpus.MAX_BIT_DISTANCE)
 
 
@@ -52,7 +55,10 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, and return each piece with its token ids and its place in its sequence."""
+    """Pack every row, and return each piece with its token ids and its place in its sequence.
+
+    A null or empty text is the end id alone, and a long one is cut into several pieces.
+    """
     tokenizer = tokenizer_file(corpus.PACKING_TOKENIZER)
     sequences = pack_documents(docs, tokenizer, corpus.PACKING_END_ID, corpus.SEQUENCE_TOKENS)
     return packed_pieces(sequences)

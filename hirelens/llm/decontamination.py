@@ -74,7 +74,8 @@ def benchmark_matches(
 
     Case, punctuation and white space are ignored. Null and empty texts match nothing, and so does
     an empty table. Repeated rows on either side count once. Null ids are reported like any other,
-    and ``text_hash`` tells documents with the same id apart.
+    and ``text_hash`` tells documents with the same id apart. Texts of any length are searched
+    whole, and other columns are ignored.
 
     Benchmark windows of up to ``max_broadcast_bytes`` are broadcast, so that only matches are
     shuffled. Beyond that, bare window hashes are shuffled first to find the documents to look at.

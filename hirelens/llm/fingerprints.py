@@ -30,7 +30,10 @@ _PARAGRAPHS_AT_ONCE = 8192
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """For every row, repeated or without an id, its ``doc_id`` and its :func:`fingerprint`."""
+    """For every row, its ``doc_id`` and the :func:`fingerprint` of its whole text.
+
+    Repeated rows and null ids are kept, other columns ignored; an empty table gives no rows.
+    """
     return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 

@@ -23,7 +23,10 @@ LINKS_AT_ONCE = 1 << 20
 
 
 def stars(links: Iterable[np.ndarray], links_at_once: int = LINKS_AT_ONCE) -> Iterator[Columns]:
-    """Reduce arrays of links, each with two rows of ends, to stars that connect the same nodes."""
+    """Reduce arrays of links, each with two rows of ends, to stars that connect the same nodes.
+
+    The stars depend on the order of the links, so a task must sort its input to be repeatable.
+    """
     held, count = [], 0
     for ends in links:
         held.append(ends)
@@ -55,7 +58,7 @@ def merge_stars(
         ends = (np.vstack([column.to_numpy() for column in batch.columns]) for batch in batches)
         return stars(ends, links_at_once)
 
-    links = links.repartition(math.ceil(count / links_at_once))
+    links = links.repartition(math.ceil(count / links_at_once)).sortWithinPartitions(links.columns)
     merged = merge_stars(map_batches(links, reduce_links, STARS), scratch, links_at_once)
     labels = lookup(labels, merged.toDF("component", "merged"), ["component"], "left")
     return labels.select("node", F.coalesce("merged", "component").alias("component"))

@@ -113,7 +113,10 @@ class LanguageIdentifier:
         return cls(ngrams, list(sizes), np.log(documents / documents.sum()), counts)
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """For every row, its ``doc_id`` and the fields of :meth:`prediction`."""
+        """For every row, its ``doc_id`` and the :meth:`prediction` for its whole text.
+
+        Repeated rows and null ids are kept, other columns ignored; an empty table gives no rows.
+        """
         predicted = docs.select("doc_id", self.prediction("text").alias("prediction"))
         return predicted.select("doc_id", "prediction.*")
 

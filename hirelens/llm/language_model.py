@@ -168,8 +168,8 @@ class NgramModel:
 
         ``n_tokens`` counts its words and its end, ``n_known`` those of them that training saw, and
         ``train_tokens`` all that training saw. A null or empty text is the end token alone. Rows
-        that share an id, null included, are scored as separate texts and added up. An empty table
-        gives no rows.
+        that share an id, null included, are scored as separate texts and added up. Texts of any
+        length are read whole, other columns are ignored, and an empty table gives no rows.
         """
         smoothing = self._smoothing()
         shared = self.spark.sparkContext.broadcast(smoothing)

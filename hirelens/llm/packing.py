@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hirelens.llm.arrays import offsets_of, ranges
 from hirelens.llm.tasks import ids_and_texts, map_batches, text_chunks
 from hirelens.llm.tokenizing import shared_encoder
+from hirelens.scratch import checkpointed
 
 GROUP_BYTES = 8 << 20
 
@@ -41,10 +42,11 @@ def pack_documents(
     A document is its encoded text and ``end_id``. It is cut only if it is longer than ``capacity``,
     into full pieces and a rest. ``ids`` holds little-endian 32-bit integers, padded to ``capacity``
     unless ``n_tokens`` is a power of two. A group holds about ``group_bytes`` of text. Sequence ids
-    are unique and repeatable but have gaps.
+    are unique and have gaps. With unique document ids the result is repeatable.
 
     A null or empty text is the end id alone. Every row is packed, also with a null or repeated
-    ``doc_id``; pieces of equal length go in order of id. An empty table gives no sequences.
+    ``doc_id``; pieces of equal length go in order of id. Other columns are ignored, and an empty
+    table gives no sequences.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
@@ -62,16 +64,18 @@ def pack_documents(
                 "length": np.diff(bounds),
                 "doc_tokens": doc_tokens[owner],
                 "ids": _as_binary(ids, bounds),
+                "row": chunk["row"].take(owner),
             }
 
     def pack_group(key: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
-        return _sequences(pieces.drop_columns("group"), key[0].as_py() << 32, capacity, pad_id)
+        first_id = key[0].as_py() << 32
+        return _sequences(pieces.drop_columns(["row", "group"]), first_id, capacity, pad_id)
 
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _DOCUMENT_BYTES
-    groups = math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / group_bytes)
-    pieces = map_batches(ids_and_texts(docs), cut_documents, f"{_PIECE}, ids binary")
+    rows, size = _distinguished(ids_and_texts(docs))
+    groups = max(math.ceil(size / group_bytes), 1)
+    pieces = map_batches(rows, cut_documents, f"{_PIECE}, ids binary, row long")
     # The pieces of a long document are dealt singly, so that it cannot swell one group.
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"), F.lit(groups))
+    group = F.pmod(F.xxhash64(F.lit(seed), "row", "start"), F.lit(groups))
     dealt = pieces.withColumn("group", group.cast("int")).repartitionById(groups, F.col("group"))
     return dealt.groupBy("group").applyInArrow(pack_group, _SEQUENCE)
 
@@ -106,6 +110,19 @@ def first_fit(lengths: list[int], capacity: int) -> list[int]:
     return bins
 
 
+def _distinguished(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a unique ``row`` to deal them by, and their size in bytes.
+
+    Where ids repeat, the rows are numbered instead, so that an id cannot swell one group either.
+    """
+    size = F.sum(F.octet_length("text").cast("long") + _DOCUMENT_BYTES).alias("size")
+    ids = texts.groupBy("doc_id").agg(size, F.count("*").alias("rows"))
+    total, most = ids.agg(F.sum("size"), F.max("rows")).fillna(0).first()
+    if most > 1:
+        return checkpointed(texts.withColumn("row", F.monotonically_increasing_id())), total
+    return texts.withColumn("row", F.col("doc_id")), total
+
+
 def _sequences(pieces: pa.Table, first_id: int, capacity: int, pad_id: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
     pieces = pieces.sort_by([("length", "descending"), *ties])

@@ -79,7 +79,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     even if it is empty or null; for the others both are null.
 
     Repeated records count once. A record without an address or a time matches nothing. Other kinds
-    of records are ignored, and an empty table gives no rows. Payloads are shuffled only once.
+    of records and other columns are ignored, and an empty table gives no rows. Payloads, of any
+    length, are shuffled only once.
     """
     kind = F.lower("record_type")
     is_revisit = (kind == "revisit") & F.col("profile").rlike("/server-not-modified>?$")

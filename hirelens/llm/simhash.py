@@ -7,6 +7,7 @@ three bits that is two segments of 32 bits, far more selective than four exact o
 
 Copies are joined as one fingerprint, and fingerprints that share a segment as blocks of bounded
 size. Matching blocks are verified in tasks that pass on a spanning forest instead of all pairs.
+Within a crowd of distinct near copies the comparisons still grow with the square of its blocks.
 """
 
 from collections.abc import Iterator
@@ -53,8 +54,8 @@ def near_duplicate_groups(
 
     A group is all that can be reached in steps of at most ``max_distance`` differing bits. Null and
     empty texts are copies of each other. ``is_first`` marks the group's lowest id, with null ids
-    last and equal ids ordered by ``text_hash``; a repeated row is returned each time. An empty
-    table gives no rows.
+    last and equal ids ordered by ``text_hash``; a repeated row is returned each time. Texts of
+    any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     rows = checkpointed(docs.select("doc_id", text_hash(), fingerprint))
@@ -129,7 +130,8 @@ def _linked(fingerprints: DataFrame, max_distance: int, block_size: int) -> Data
     may_be_close = F.bit_count(apart) <= max_distance
     candidates = variants.join(exact, ["mask", "signature"]).where(may_be_close & ~needless)
     # The blocks of a crowded signature met in one task; their comparison is spread out again.
-    spread = candidates.repartition("value", "block", "signature", "other_block")
+    pair = ["mask", "value", "block", "signature", "other_block"]
+    spread = candidates.repartition(*pair).sortWithinPartitions(*pair)
 
     def verify(batches):
         return stars(ends for batch in batches for ends in _close_pairs(batch, max_distance))

@@ -24,8 +24,9 @@ _BAND = 4096
 def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row per encoded length ``n_tokens``, with the columns of :func:`with_suffix_sums`.
 
-    Every row of ``docs`` counts, repeated ones too. A null or empty text has length 0, no special
-    token is added, and an empty table gives no rows.
+    Every row of ``docs`` counts, repeated ones too. Texts of any length are encoded whole, without
+    special tokens, and a null or empty one has length 0. Other columns are ignored, and an empty
+    table gives no rows.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 

@@ -57,8 +57,8 @@ class TokenStore:
         """Encode every whole text, append ``end_id`` and store the ids by ascending ``doc_id``.
 
         A null or empty text is the end id alone. Null ids come first, rows that share an id are all
-        stored, ordered by a hash of their text, and an empty table makes an empty store. An
-        existing store is never replaced.
+        stored, ordered by a hash of their text, and an empty table makes an empty store. Other
+        columns are ignored. An existing store is never replaced.
         """
         encoder = shared_encoder(self.spark, tokenizer_path)
 

@@ -114,7 +114,10 @@ class ToxicityModel:
         return model._calibrated(docs.sparkSession) if entries else model
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For every row, its ``doc_id`` and the fields of :meth:`judgement`."""
+        """For every row, its ``doc_id`` and the :meth:`judgement` of its whole text.
+
+        Repeated rows and null ids are kept, other columns ignored; an empty table gives no rows.
+        """
         judged = docs.select("doc_id", self.judgement("text").alias("judgement"))
         return judged.select("doc_id", "judgement.*")
 

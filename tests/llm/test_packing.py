@@ -73,5 +73,12 @@ def test_copies_spread_evenly_and_the_order_of_rows_changes_nothing(spark):
     assert len(groups) > 3 and max(groups.values()) < 1.4 * min(groups.values())
 
 
+def test_one_row_that_is_repeated_throughout_spreads_evenly(spark):
+    docs = as_documents(spark, [(7, prose(1, 40))] * 1500)
+    sequences = packed(docs, group_bytes=80_000).collect()
+    groups = Counter(row.sequence_id >> 32 for row in sequences for _ in row.pieces)
+    assert len(groups) > 3 and max(groups.values()) < 1.4 * min(groups.values())
+
+
 def test_an_empty_corpus(no_docs):
     assert packed(no_docs).count() == 0
