@@ -33,7 +33,7 @@ def dashboard_refresh(
 
 def dashboard_publish_all(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish every panel for every selection. Returns the serving table."""
-    return _published(spark, data_dir, as_of).read(serving.DASHBOARD).drop("selection")
+    return _published(spark, data_dir, as_of).read(serving.DASHBOARD)
 
 
 def serve_selection(

@@ -90,6 +90,7 @@ def test_requests_are_answered_literally_and_without_the_inputs(make_inputs, war
     requests = [known, ("Data Analyst ", "Canada"), ("' OR ''='", "Canada"), empty, known]
     counts = serving.answer_requests(warehouse, requests).where("panel = 'count'")
     assert as_tuples(counts, "request_no", "n") == [(1, 1), (4, 0), (5, 1)]
+    assert serving.answer_requests(warehouse, []).isEmpty()
 
 
 def test_the_star_schema_keeps_dates_outside_the_chart(make_inputs, warehouse):
