@@ -17,8 +17,8 @@ from hirelens.llm.tasks import map_batches, text_chunks, whole_text
 from hirelens.llm.tokenizing import shared_encoder
 from hirelens.scratch import checkpointed
 
-# Lengths are summed in bands of this width. A text has under 2**31 tokens, which bounds the bands.
-_BAND = 4096
+# Lengths are summed in bands of this width. T tokens fill at most about sqrt(2T / width) of them.
+_BAND = 64
 
 
 def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
