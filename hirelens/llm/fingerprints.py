@@ -6,8 +6,9 @@ vector and deleting one subtracts it, so an edit costs only as much as the text
 
 The first lanes are uniform and decide equality: two different multisets of paragraphs agree in them
 only by a vanishing chance, or if every paragraph's counts differ by a multiple of 2**16. The other
-lanes hold the root of the paragraph's length with random signs. Their sum is a random projection of
-the document, from which :func:`likeness` estimates how much text two documents share.
+lanes are a count sketch (Charikar, Chen and Farach-Colton, 2002) of the paragraph's runs of 16
+bytes, so that a paragraph keeps most of them when it is edited. From their sums :func:`likeness`
+estimates how much text two documents share.
 """
 
 from hashlib import shake_128
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from hirelens.llm.arrays import offsets_of, scrambled
 from hirelens.llm.tasks import arrow_call, as_bytes, chunk_by_chunk, map_text, whole_text
 
 UNIFORM_LANES = 64
@@ -24,9 +26,11 @@ SIGNED_LANES = 128
 _LANE = np.dtype("<i2")
 _WIDTH = UNIFORM_LANES + SIGNED_LANES
 _UNIFORM_BYTES = UNIFORM_LANES * _LANE.itemsize
-_DIGEST_BYTES = _UNIFORM_BYTES + SIGNED_LANES // 8
 _EMPTY = bytes(_WIDTH * _LANE.itemsize)
+# A run is read as two 64-bit integers.
+_HALF_RUN, _RUN = 8, 16
 _PARAGRAPHS_AT_ONCE = 8192
+_RUNS_AT_ONCE = 1 << 15
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -56,11 +60,12 @@ def updated(before: Column | str, deleted: Column | str, inserted: Column | str)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """From 0 to 1, about the share of two documents' text that lies in paragraphs of both.
+    """From 0 to 1, about the share of two documents' runs of 16 bytes that lie in both.
 
-    Equal fingerprints have likeness 1, and an empty or null one has 0 to any other. The standard
-    error is at most 0.09. Lanes wrap, and the estimate falls, beyond about 100 MB of text or where
-    a line is repeated thousands of times.
+    Equal fingerprints have likeness 1, and an empty or null one has 0 to any other. A paragraph
+    shorter than a run is shared whole or not at all. The standard error is at most 0.09. Lanes
+    wrap, and the estimate falls, beyond about 100 MB of text or where a line is repeated thousands
+    of times.
     """
 
     def cosines(*fingerprints: pa.Array) -> pa.Array:
@@ -85,12 +90,26 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
 
 
 def _vectors(paragraphs: list[bytes]) -> np.ndarray:
-    digests = b"".join(shake_128(paragraph).digest(_DIGEST_BYTES) for paragraph in paragraphs)
-    digests = np.frombuffer(digests, np.uint8).reshape(-1, _DIGEST_BYTES)
-    signs = np.unpackbits(digests[:, _UNIFORM_BYTES:], axis=1).astype(_LANE) * 2 - 1
-    weights = np.sqrt([len(paragraph) for paragraph in paragraphs]).round().astype(np.int64)
-    uniform = digests[:, :_UNIFORM_BYTES].view(_LANE)
-    return np.hstack([uniform, signs * weights.astype(_LANE)[:, None]])
+    digests = b"".join(shake_128(paragraph).digest(_UNIFORM_BYTES) for paragraph in paragraphs)
+    uniform = np.frombuffer(digests, _LANE).reshape(-1, UNIFORM_LANES)
+    return np.hstack([uniform, _sketches(paragraphs)])
+
+
+def _sketches(paragraphs: list[bytes]) -> np.ndarray:
+    """For each paragraph, the signed lanes: every run adds 1 or -1 to the lane of its hash."""
+    lines = b"".join(paragraph.ljust(_RUN, b"\r") + b"\n" for paragraph in paragraphs)
+    sums = np.zeros(len(paragraphs) * SIGNED_LANES, _LANE)
+    ended = 0
+    for start in range(0, len(lines) - _RUN, _RUNS_AT_ONCE):
+        part = lines[start : start + _RUNS_AT_ONCE + _RUN - 1]
+        owners = ended + offsets_of(np.frombuffer(part, np.uint8) == ord("\n"))
+        ended += part.count(b"\n", 0, _RUNS_AT_ONCE)
+        unbroken = owners[:-_RUN] == owners[_RUN:]
+        halves = np.ndarray(len(part) - _HALF_RUN + 1, "<i8", part, strides=(1,)).copy()
+        hashes = scrambled(scrambled(halves[:-_HALF_RUN]) ^ halves[_HALF_RUN:])[unbroken]
+        places = owners[:-_RUN][unbroken] * SIGNED_LANES + hashes % SIGNED_LANES
+        np.add.at(sums, places, np.where(hashes < 0, -1, 1).astype(_LANE))
+    return sums.reshape(-1, SIGNED_LANES)
 
 
 def _lanes(fingerprints: pa.Array) -> np.ndarray:

@@ -55,3 +55,18 @@ def test_likeness_estimates_the_share_of_common_text_at_any_length(spark):
     found = rows.select("share", likeness(fingerprint("a"), fingerprint("b"))).collect()
     assert all(estimate == pytest.approx(share, abs=0.22) for share, estimate in found)
     assert all(share == estimate for share, estimate in found[-3:])
+
+
+@pytest.mark.parametrize("n_words", [40, 50_000])
+def test_likeness_sees_what_stays_of_an_edited_paragraph(spark, n_words):
+    one, other = (" ".join(prose(seed, n_words).split()) for seed in (1, 2))
+    quarter = len(one) // 4
+    edits = [
+        (0.75, one[:-quarter] + other[:quarter]),
+        (0.75, other[:quarter] + one[quarter:]),
+        (0.5, one[:quarter] + other[: 2 * quarter] + one[-quarter:]),
+        (0.0, other),
+    ]
+    rows = spark.createDataFrame([(*e, one) for e in edits], "share double, a string, b string")
+    found = rows.select("share", likeness(fingerprint("a"), fingerprint("b"))).collect()
+    assert all(estimate == pytest.approx(share, abs=0.22) for share, estimate in found)
