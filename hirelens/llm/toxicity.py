@@ -1,9 +1,7 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-With a dimension for every word, the nearest example is one about the same topic or in the same
-language, since a few insults hardly turn a long vector. Words therefore get a dimension of their
-own if the examples show that they bear on the label, and all other words are counted as one term.
-The angle to that term reflects how densely the telling words occur.
+Texts are compared over the terms of :mod:`hirelens.llm.toxic_terms`. The nearest examples vote,
+weighted by their distance, and a logistic curve turns the vote into a probability.
 
 The examples are a bounded sample. Their index is broadcast, and scoring needs no shuffle.
 """
@@ -16,30 +14,20 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import regex
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.block_max import BlockMaxIndex, Vector
-from hirelens.llm.tasks import map_batches, map_text, text_chunks, whole_text
-from hirelens.operators.ranking import top_k
+from hirelens.llm.tasks import map_batches, map_text, whole_text
+from hirelens.llm.toxic_terms import TermSpace, learn_terms, words_of
 from hirelens.scratch import checkpointed, scratch_folder, spooled
 
 MAX_EXAMPLES = 40_000
 NEIGHBOURS = 15
-# The log-likelihood ratio that one unrelated word in a thousand reaches.
-MIN_RATIO = 10.83
-# A toxic example vouches only for its few best words, and not for those far behind the very best.
-# Words that merely keep an insult company, by chance or in many near copies, thus stay out.
-WORDS_PER_EXAMPLE = 5
-MIN_SHARE_OF_BEST = 1 / 3
-# The weight of the term for all other words, where a word found in every document would have 1.
-OTHER_WORDS_WEIGHT = 0.25
 EVIDENCE_EXAMPLES = 3
 
 # Keeps the vote of an identical example finite.
 _MIN_DISTANCE = 0.05
-_WORD = regex.compile(r"\w+")
 _JUDGEMENT = (
     "struct<score double, words array<string>, "
     "evidence array<struct<example_id long, cosine double, toxic_share double>>>"
@@ -52,26 +40,6 @@ _JUDGEMENT_TYPE = pa.struct(
 )
 
 
-@dataclass(frozen=True)
-class TermSpace:
-    """The numbers of the telling words, and the weights of these and, last, of all other words."""
-
-    numbers: dict[str, int]
-    weights: np.ndarray
-
-    def telling_words(self, text: str) -> tuple[Counter, int]:
-        """The counts of a text's telling words, and the number of all its words."""
-        words = _words(text)
-        return Counter(filter(self.numbers.__contains__, words)), len(words)
-
-    def vector(self, counts: dict[str, int], n_words: int) -> Vector:
-        """The unit vector of the roots of the counts, times their inverse document frequencies."""
-        others = (len(self.numbers), max(n_words - sum(counts.values()), 1))
-        terms, n = np.array([*sorted((self.numbers[w], c) for w, c in counts.items()), others]).T
-        weights = np.sqrt(n) * self.weights[terms]
-        return terms, weights / np.linalg.norm(weights)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A fitted model. Examples with equal vectors are one entry, with the lowest of their ids."""
@@ -101,7 +69,7 @@ class ToxicityModel:
         """
         with scratch_folder(docs.sparkSession, "toxicity") as scratch:
             examples = spooled(_examples(docs, labels, max_examples), scratch)
-            space = _term_space(docs, _telling_words(examples))
+            space = learn_terms(docs, examples)
             entries = _entries(examples, space).toArrow().to_pylist()
         # Entries with the same main term lie together, which keeps the block bounds tight.
         entries.sort(key=lambda e: (e["terms"][np.argmax(e["weights"])], e["terms"], e["weights"]))
@@ -122,7 +90,7 @@ class ToxicityModel:
         return judged.select("doc_id", "judgement.*")
 
     def judgement(self, text: Column | str) -> Column:
-        """A struct of a text's ``score``, its telling ``words`` and its nearest ``evidence``.
+        """A struct of a text's ``score``, telling ``words`` or stems, and nearest ``evidence``.
 
         The score estimates the probability of a toxic label. A null or empty text is judged like
         any other without telling words. Among equally near examples the earlier entry wins. A
@@ -141,8 +109,9 @@ class ToxicityModel:
 
     def judge(self, text: str) -> dict:
         """The judgement of one text."""
-        counts, n_words = self.space.telling_words(text)
-        return self._judge_counts(counts, n_words) if counts else self._plain_judgement
+        words = words_of(text)
+        counts = self.space.telling_terms(words)
+        return self._judge_counts(counts, len(words)) if counts else self._plain_judgement
 
     @cached_property
     def index(self) -> BlockMaxIndex:
@@ -203,10 +172,6 @@ class ToxicityModel:
         ]
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.casefold())
-
-
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The distinct texts of the sample: ``doc_id``, ``toxic`` and the ``counts`` of their words."""
     majority = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
@@ -221,74 +186,23 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     distinct = texts.groupBy("text").agg(F.min("doc_id").cast("long").alias("doc_id"), majority)
 
     def count_words(some: pa.Array) -> pa.Array:
-        counts = [list(Counter(_words(text)).items()) for text in some.to_pylist()]
+        counts = [list(Counter(words_of(text)).items()) for text in some.to_pylist()]
         return pa.array(counts, pa.map_(pa.string(), pa.int32()))
 
     counts = map_text(count_words, "map<string, int>", "text")
     return distinct.select("doc_id", "toxic", counts.alias("counts"))
 
 
-def _telling_words(examples: DataFrame) -> list[str]:
-    """The words that toxic examples vouch for, if they are too common among those for chance.
-
-    The measure is the log-likelihood ratio (Dunning, 1993).
-    """
-    n_all, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
-    if not n_toxic or n_toxic == n_all:
-        return []
-    occurrences = examples.select("doc_id", "toxic", F.explode(F.map_keys("counts")).alias("word"))
-    words = occurrences.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
-    n, hits, rate = F.col("n"), F.col("hits"), n_toxic / n_all
-    cells = [
-        (hits, n * rate),
-        (n - hits, n * (1 - rate)),
-        (n_toxic - hits, (n_all - n) * rate),
-        (n_all - n - n_toxic + hits, (n_all - n) * (1 - rate)),
-    ]
-    ratio = sum(F.when(seen > 0, 2 * seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
-    telling = words.withColumn("ratio", ratio).where((hits > n * rate) & (ratio > MIN_RATIO))
-    offered = occurrences.where(F.col("toxic") == 1).join(telling, "word")
-    vouched = (
-        top_k(offered, ["doc_id"], [F.desc("ratio"), "word"], WORDS_PER_EXAMPLE)
-        .withColumn("best", F.max("ratio").over(Window.partitionBy("doc_id")))
-        .where(F.col("ratio") >= MIN_SHARE_OF_BEST * F.col("best"))
-    )
-    return sorted(word for (word,) in vouched.select("word").distinct().collect())
-
-
-def _term_space(docs: DataFrame, words: list[str]) -> TermSpace:
-    """Weigh the words by their smoothed inverse frequency among all documents."""
-    numbers = {word: number for number, word in enumerate(words)}
-    shared = docs.sparkSession.sparkContext.broadcast(numbers)
-
-    def count_documents(batches):
-        known = shared.value
-        found = Counter()
-        for chunk in text_chunks(batches):
-            for text in chunk["text"].to_pylist():
-                found.update(known[word] for word in known.keys() & _words(text))
-            found[len(known)] += len(chunk)
-        yield {"term": list(found), "n": list(found.values())}
-
-    partial = map_batches(docs.select(whole_text()), count_documents, "term int, n long")
-    documents = np.zeros(len(words) + 1)
-    for term, n in partial.groupBy("term").sum("n").collect():
-        documents[term] = n
-    rarity = 1 + np.log((documents[-1] + 1) / (documents[:-1] + 1))
-    return TermSpace(numbers, np.append(rarity, OTHER_WORDS_WEIGHT))
-
-
 def _entries(examples: DataFrame, space: TermSpace) -> DataFrame:
     """The distinct vectors of the examples."""
     shared = examples.sparkSession.sparkContext.broadcast(space)
 
     def vectorise(batches):
-        known = shared.value.numbers
         for batch in batches:
             vectors = []
             for row in batch["counts"]:
                 words, counts = (field.to_numpy(False).tolist() for field in row.values.flatten())
-                telling = {word: n for word, n in zip(words, counts) if word in known}
+                telling = shared.value.telling_terms(Counter(dict(zip(words, counts))).elements())
                 vectors.append(shared.value.vector(telling, sum(counts)))
             terms, weights = map(list, zip(*vectors))
             labels = {name: batch[name] for name in ("doc_id", "toxic")}

@@ -70,6 +70,19 @@ def test_evidence_names_toxic_examples_and_the_words_that_count(spark, model):
     assert toxic.evidence[0].cosine == pytest.approx(1)
 
 
+def test_an_unseen_form_of_an_inflected_insult_is_known_by_its_stem(spark):
+    def inflected(n: int) -> str:
+        return f"{prose(n, 40)} blorvat{prose(n, 1, 10**9)}{n}"
+
+    texts = [insulting, inflected, *[lambda n: prose(n, 40)] * 8]
+    docs = as_documents(spark, [(n, texts[n % 10](n)) for n in range(200)])
+    model = ToxicityModel.fit(docs, as_labels(spark, [(n, int(n % 10 < 2)) for n in range(200)]))
+    assert model.judge(inflected(999))["words"] == ["blorvat-"]
+    assert model.judge(inflected(999))["score"] > 0.9
+    # An insult that is telling as a whole word does not taint the words that start like it.
+    assert model.judge(f"{prose(999, 40)} grumbled")["score"] < 0.05
+
+
 def test_awkward_rows_are_all_scored_and_kept(spark, model, awkward_docs):
     found = model.score(awkward_docs).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in AWKWARD)
