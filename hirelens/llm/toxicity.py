@@ -26,6 +26,7 @@ MAX_EXAMPLES = 40_000
 NEIGHBOURS = 15
 EVIDENCE_EXAMPLES = 3
 
+_EXAMPLES_PER_TASK = 2500
 # Keeps the vote of an identical example finite.
 _MIN_DISTANCE = 0.05
 _JUDGEMENT = (
@@ -190,7 +191,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         return pa.array(counts, pa.map_(pa.string(), pa.int32()))
 
     counts = map_text(count_words, "map<string, int>", "text")
-    return distinct.select("doc_id", "toxic", counts.alias("counts"))
+    # The sample is bounded, so it needs no task and file for each of a large job's partitions.
+    tasks = math.ceil(max(max_examples, 1) / _EXAMPLES_PER_TASK)
+    return distinct.coalesce(tasks).select("doc_id", "toxic", counts.alias("counts"))
 
 
 def _entries(examples: DataFrame, space: TermSpace) -> DataFrame:
