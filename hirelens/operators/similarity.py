@@ -4,10 +4,15 @@ Adverts of one search with the same skills share a *profile*. A profile's *signa
 in a random order, and two signatures start alike with a probability equal to their similarity, so
 sorting by signature brings similar profiles together (Bawa, Condie and Ganesan, 2005). A profile is
 put into one such sorted list per skill that it has and into a few lists of its whole search, and is
-measured exactly against its next neighbours there. The work grows with the number of skills listed,
-however long a list or large a search is.
+measured exactly against its next neighbours there.
+
+The larger a search, the more such a pass misses. Some adverts of each search, its *probes*, are
+therefore compared with all of its profiles. A search whose probes fall short of their best possible
+suggestions gets further passes, each with newly shuffled lists and twice the reach.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +25,12 @@ from hirelens.schemas import SEARCH_FIELDS, SKILL_FIELDS
 from hirelens.scratch import checkpointed
 
 SEARCH_LISTS = 4
+# The share of the best possible sum of similarities that each search has to reach.
+MIN_QUALITY = 0.95
+# The probes of a search are this many of its adverts, those with the lowest hashes of their ids.
+PROBES = 200
+# Unless they are the whole search, they have to clear the bound by this many standard errors.
+STANDARD_ERRORS = 3
 
 _PROFILE = [*SEARCH_FIELDS, "skills"]
 # The sorted lists are worked on in overlapping stretches of this many entries.
@@ -29,8 +40,9 @@ _STRETCH = 1000
 def similar_adverts(postings: DataFrame, k: int = 5, reach: int = 5) -> DataFrame:
     """For each advert, up to ``k`` others of its position and country by Jaccard ``similarity``.
 
-    An advert gets ``k`` suggestions if so many share a skill with it. They come from the ``reach``
-    neighbours on each side in its lists; more reach brings them closer to the best possible ones.
+    An advert gets ``k`` suggestions if so many share a skill with it. The first pass looks at the
+    ``reach`` neighbours on each side in its lists. The reach of a search then grows, without a
+    limit, until its probes show ``MIN_QUALITY`` of the best possible sum of similarities.
     """
     adverts = checkpointed(
         distinct_adverts(postings, *SEARCH_FIELDS)
@@ -39,18 +51,9 @@ def similar_adverts(postings: DataFrame, k: int = 5, reach: int = 5) -> DataFram
     )
     # One more than k, because an advert is the nearest neighbour of its own profile.
     profiles = checkpointed(skill_profiles(adverts, k + 1))
-    measured = measured_neighbours(profiles, max(reach, k))
-    itself = profiles.select("profile", F.col("profile").alias("other"), F.lit(1.0))
-    nearest = top_k(measured, ["profile"], [F.desc("similarity"), "other"], k).drop("rank")
-    ids = profiles.select(F.col("profile").alias("other"), F.explode("ids").alias("similar_id"))
-
-    entry = F.struct(-F.col("similarity"), "similar_id", "similarity")
-    neighbours = (
-        lookup(nearest.union(itself), ids, ["other"])
-        .groupBy("profile")
-        .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k + 1).alias("nearest"))
-        .join(profiles.drop("ids"), "profile")
-    )
+    nearest = _nearest_profiles(adverts, profiles, k, max(reach, k))
+    neighbours = _nearest_adverts(profiles, nearest, profiles, k)
+    neighbours = neighbours.join(profiles.drop("ids"), "profile")
     others = F.slice(F.filter("nearest", lambda other: other["similar_id"] != F.col("id")), 1, k)
     return (
         join_to_groups(adverts, neighbours, _PROFILE, "adverts")
@@ -69,9 +72,10 @@ def skill_profiles(adverts: DataFrame, places: int) -> DataFrame:
     return first_ids.join(adverts.groupBy(*_PROFILE).agg(F.count("*").alias("adverts")), _PROFILE)
 
 
-def measured_neighbours(profiles: DataFrame, reach: int) -> DataFrame:
+def measured_neighbours(profiles: DataFrame, reach: int, seed: int = 0) -> DataFrame:
     """Each ``profile`` with each ``other`` near it in a list, if their ``similarity`` is not 0."""
-    entries = with_row_numbers(_list_entries(profiles), ["list", "signature", "profile"], "place")
+    entries = _list_entries(profiles, seed)
+    entries = with_row_numbers(entries, ["list", "signature", "profile"], "place")
     place, size = F.col("place"), max(_STRETCH, reach)
     # The first entries of a stretch are also the last ones of the stretch before it.
     stretches = F.sequence(F.floor((place - reach) / size), F.floor(place / size))
@@ -99,16 +103,121 @@ def measured_neighbours(profiles: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _list_entries(profiles: DataFrame) -> DataFrame:
+def _nearest_profiles(adverts: DataFrame, profiles: DataFrame, k: int, reach: int) -> DataFrame:
+    """Each profile's ``k`` best others, after as many passes as its search needs.
+
+    The passes end, because a reach that spans a search finds its best possible suggestions.
+    """
+    nearest = checkpointed(_best(measured_neighbours(profiles, reach), k))
+    probes = checkpointed(_probes(adverts, profiles))
+    best = _similarity_sums(probes, _exact_nearest(probes, nearest, profiles, k), profiles, k)
+    probes = checkpointed(probes.drop("hashes").join(best.toDF("profile", "best"), "profile"))
+    for seed in count(1):
+        found = probes.join(_similarity_sums(probes, nearest, profiles, k), "profile")
+        wanting = checkpointed(_wanting_searches(found))
+        if wanting.isEmpty():
+            return nearest
+        profiles = lookup(profiles, wanting, SEARCH_FIELDS, "semi")
+        probes = probes.join(wanting, list(SEARCH_FIELDS), "semi")
+        further = _best(measured_neighbours(profiles, reach * 2**seed, seed), k)
+        nearest = checkpointed(_best(nearest.union(further).distinct(), k))
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs, ["profile"], [F.desc("similarity"), "other"], k).drop("rank")
+
+
+def _nearest_adverts(of: DataFrame, nearest: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+    """For each ``profile`` in ``of``, its ``k + 1`` ``nearest`` adverts, its own ones included."""
+    itself = of.select("profile", F.col("profile").alias("other"), F.lit(1.0))
+    ids = profiles.select(F.col("profile").alias("other"), F.explode("ids").alias("similar_id"))
+    entry = F.struct(-F.col("similarity"), "similar_id", "similarity")
+    return (
+        lookup(nearest.union(itself), ids, ["other"])
+        .groupBy("profile")
+        .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k + 1).alias("nearest"))
+    )
+
+
+def _probes(adverts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each ``profile`` with ``probes`` among its adverts, and the ``search_size`` in adverts."""
+    drawn = top_k(adverts, SEARCH_FIELDS, [F.xxhash64("id"), "id"], PROBES)
+    sizes = profiles.groupBy(*SEARCH_FIELDS).agg(F.sum("adverts").alias("search_size"))
+    return (
+        drawn.groupBy(*_PROFILE)
+        .agg(F.count("*").alias("probes"))
+        .join(profiles, _PROFILE)
+        .join(sizes, list(SEARCH_FIELDS))
+        .select(*SEARCH_FIELDS, "search_size", "profile", "probes", _hashes().alias("hashes"))
+    )
+
+
+def _exact_nearest(probes: DataFrame, nearest: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+    """Each probed ``profile`` with its ``k`` best others among all profiles of its search."""
+    known = nearest.join(probes, "profile", "semi")
+    # Only pairs that beat the last of k known ones have to be ranked.
+    bars = known.groupBy("profile").agg(F.when(F.count("*") == k, F.min("similarity")).alias("bar"))
+    searches = (
+        probes.join(bars, "profile", "left")
+        .fillna(0.0, "bar")
+        .groupBy(*SEARCH_FIELDS, "search_size")
+        .agg(F.collect_list(F.struct("profile", "hashes", "bar")).alias("probed"))
+    )
+    # Each row meets all probes of its search, so even a small table is work for every core.
+    cores = profiles.sparkSession.sparkContext.defaultParallelism
+    others = profiles.select(
+        *SEARCH_FIELDS, F.col("profile").alias("other"), _hashes().alias("theirs")
+    ).repartition(max(cores, profiles.rdd.getNumPartitions()), "other")
+    shared = F.size(F.array_intersect("hashes", "theirs"))
+    sizes, bar = F.size("hashes") + F.size("theirs"), F.col("bar")
+    better = (
+        join_to_groups(others, searches, list(SEARCH_FIELDS), "search_size")
+        .select("other", "theirs", F.inline("probed"))
+        .where((F.col("profile") != F.col("other")) & (shared * (1 + bar) > sizes * bar))
+        .select("profile", "other", (shared / (sizes - shared)).alias("similarity"))
+    )
+    return _best(known.union(_best(better, k)).distinct(), k)
+
+
+def _similarity_sums(
+    probes: DataFrame, nearest: DataFrame, profiles: DataFrame, k: int
+) -> DataFrame:
+    """For each probed ``profile``, the similarity ``found`` in one advert's ``k`` suggestions."""
+    adverts = _nearest_adverts(probes, nearest.join(probes, "profile", "semi"), profiles, k)
+    # The sum starts at -1, because an advert is not suggested to itself.
+    found = F.aggregate("nearest.similarity", F.lit(-1.0), lambda total, value: total + value)
+    return adverts.select("profile", found.alias("found"))
+
+
+def _wanting_searches(probes: DataFrame) -> DataFrame:
+    """The searches whose probes have not ``found`` enough of their ``best`` sums."""
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("probes") * value) / n
+
+    n, missed = F.sum("probes"), F.col("best") - F.col("found")
+    variance = F.greatest(mean(missed**2) - mean(missed) ** 2, F.lit(0.0))
+    error = F.sqrt(variance / n * (1 - n / F.max("search_size")))
+    is_wanting = mean(missed) + STANDARD_ERRORS * error > (1 - MIN_QUALITY) * mean(F.col("best"))
+    searches = probes.groupBy(*SEARCH_FIELDS).agg(is_wanting.alias("is_wanting"))
+    return searches.where("is_wanting").drop("is_wanting")
+
+
+def _hashes() -> Column:
+    return F.transform("skills", lambda skill: F.xxhash64(skill))
+
+
+def _list_entries(profiles: DataFrame, seed: int) -> DataFrame:
     """A row for each ``list`` that a profile is in, with its ``signature`` there."""
 
     def shuffled(skill: Column) -> Column:
         return F.hash("list", skill)
 
     names = F.concat("hashes", F.lit(list(range(SEARCH_LISTS))).cast("array<bigint>"))
+    list_id = F.xxhash64(*SEARCH_FIELDS, "name").bitwiseXOR(seed)
     return (
-        profiles.withColumn("hashes", F.transform("skills", lambda skill: F.xxhash64(skill)))
+        profiles.withColumn("hashes", _hashes())
         .withColumn("name", F.explode(names))
-        .select("profile", "hashes", F.xxhash64(*SEARCH_FIELDS, "name").alias("list"))
+        .select("profile", "hashes", list_id.alias("list"))
         .withColumn("signature", F.sort_array(F.transform("hashes", shuffled)))
     )

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+
 from hirelens.operators.similarity import measured_neighbours, similar_adverts, skill_profiles
 from hirelens.queries.shared_sql import POSTINGS, TEXTS
 from hirelens.sources.inputs import Inputs
@@ -73,6 +75,26 @@ def test_the_quality_holds_when_long_lists_are_common(make_inputs):
     assert_good_enough(make_inputs(stored_postings=adverts_with([4, *range(13, 41)] * 40, 150)))
 
 
+def test_the_quality_holds_in_one_large_search_of_long_lists(make_inputs):
+    dice = random.Random(5)
+    lists = [dice.sample(range(150), size) for size in [4, *range(13, 41)] * 400]
+    rows = [stored(n, technical_skills=str([f"s{s}" for s in x])) for n, x in enumerate(lists)]
+    found = as_tuples(similar_adverts(make_inputs(stored_postings=rows).postings()))
+
+    has = np.zeros((len(lists), 150))
+    for advert, skills in enumerate(lists):
+        has[advert, skills] = 1
+    best_sum = 0
+    for some in np.array_split(has, 40):
+        shared = some @ has.T
+        scores = shared / (some.sum(axis=1, keepdims=True) + has.sum(axis=1) - shared)
+        # The best six include the advert itself.
+        best_sum += np.partition(scores, -6)[:, -6:].sum() - len(some)
+    assert len({row[:2] for row in found}) == len(found) == 5 * len(lists)
+    assert all(score == has[a] @ has[b] / len({*lists[a], *lists[b]}) for a, b, _, score in found)
+    assert 0.95 <= sum(row[3] for row in found) / best_sum <= 1
+
+
 def test_twice_the_adverts_in_one_search_give_about_twice_the_candidates(make_inputs):
     def candidates(copies: int) -> int:
         postings = make_inputs(stored_postings=adverts_with([14] * copies, 70)).postings()
