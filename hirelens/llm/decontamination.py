@@ -8,6 +8,7 @@ where the item repeats a value, the document repeats one too, and the other way
 Everything here is built from Spark's own functions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -48,10 +49,12 @@ class Rules:
     """When a document holds an item.
 
     A window has ``window`` tokens, or all those of a shorter item. With fewer than ``min_words``
-    plain words it would fit too many texts and must match word for word; an item of fewer tokens
-    than that cannot be told from ordinary text and matches nothing. An alignment counts if its
-    slot values pair up one to one to at least ``min_consistency``. The alignments that count must
-    cover ``min_tokens`` of the item's tokens, or ``min_share`` of them.
+    plain words its template would fit too many texts. It then matches word for word, and by its
+    template once it is widened, forwards or backwards, to hold that many. An item with fewer plain
+    words in all thus matches only word for word, and one of fewer tokens than that cannot be told
+    from ordinary text and matches nothing. An alignment counts if its slot values pair up one to
+    one to at least ``min_consistency``. The alignments that count must cover ``min_tokens`` of the
+    item's tokens, or ``min_share`` of them.
     """
 
     window: int = 8
@@ -153,22 +156,58 @@ def _item_windows(benchmark: DataFrame, rules: Rules) -> DataFrame:
     ).where(F.size(tokens) >= rules.min_words)
     # A copy in one case shows no names, so each item is also indexed with its names as words.
     forms = F.array(template_of(tokens), template_of(tokens, with_names=False))
-    items = items.withColumn("template", F.explode(forms)).withColumns(
-        {"item_tokens": F.size(tokens), "width": F.least(F.size(tokens), F.lit(rules.window))}
-    )
-    windows = _windows(items, list(range(rules.min_words, rules.window + 1)), rules)
+    items = items.withColumn("template", F.explode(forms)).withColumn("item_tokens", F.size(tokens))
+    usual = F.array(_sliding(F.least(F.size(tokens), F.lit(rules.window))))
+    spans = F.concat(usual, _widened(rules, lambda width: width > rules.window))
+    windows = _windows(items, spans, list(range(rules.min_words, rules.window + 1)), rules)
     return windows.withColumnsRenamed({"start": "item_start", "words": "item_words"}).distinct()
 
 
 def _document_windows(docs: DataFrame, widths: list[int], rules: Rules) -> DataFrame:
     texts = docs.select("doc_id", text_hash(), tokens_of("text").alias("tokens"))
     texts = texts.withColumn("template", template_of(F.col("tokens")))
-    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))), widths, rules)
-    return windows.drop("width", "kinds")
+    usual = [width for width in widths if width <= rules.window]
+    spans = F.array(*(_sliding(F.lit(width)) for width in usual))
+    if wider := [width for width in widths if width > rules.window]:
+        spans = F.concat(spans, _widened(rules, lambda width: width.isin(wider)))
+    return _windows(texts, spans, usual, rules).drop("width", "kinds")
+
+
+def _span(width: Column, first: Column, last: Column) -> Column:
+    """The windows of one width that start at the places from ``first`` to ``last``."""
+    return F.struct(width.alias("width"), first.alias("first"), last.alias("last"))
+
+
+def _sliding(width: Column) -> Column:
+    return _span(width, F.lit(0), F.size("template") - width)
+
+
+def _widened(rules: Rules, is_wanted: Callable[[Column], Column]) -> Column:
+    """A span for each way to widen a window until it holds ``min_words`` of the ``plain`` words.
 
+    Such a window has a plain word at the end where it grew, and any number of slots at the other.
+    """
+
+    def around(first: Column, n: Column) -> Column:
+        last = F.get("plain", n + rules.min_words - 1)
+        earliest = F.coalesce(F.get("plain", n - 1) + 1, F.lit(0))
+        latest = F.coalesce(F.get("plain", n + rules.min_words), F.size("template")) - 1
+        starts, ends = F.sequence(earliest, first), F.array_remove(F.sequence(last, latest), last)
+        spans = F.concat(
+            F.transform(starts, lambda start: _span(last - start + 1, start, start)),
+            F.transform(ends, lambda end: _span(end - first + 1, first, first)),
+        )
+        wanted = F.filter(spans, lambda span: is_wanted(span["width"]))
+        return F.when((latest - earliest >= rules.window) & last.isNotNull(), wanted)
+
+    return F.flatten(F.array_compact(F.transform("plain", around)))
 
-def _windows(texts: DataFrame, widths: list[int], rules: Rules) -> DataFrame:
-    """Replace ``tokens`` and ``template`` by a row per window of ``width`` tokens."""
+
+def _windows(texts: DataFrame, spans: Column, widths: list[int], rules: Rules) -> DataFrame:
+    """Replace ``tokens`` and ``template`` by a row per window of the ``spans``.
+
+    ``widths`` are those of the windows that are not widened.
+    """
     tokens, template, start, width = map(F.col, ("tokens", "template", "start", "width"))
 
     def key(size: int) -> Column:
@@ -179,15 +218,20 @@ def _windows(texts: DataFrame, widths: list[int], rules: Rules) -> DataFrame:
         hashed = F.when(is_telling, F.xxhash64(*shape)).otherwise(F.xxhash64(*words))
         return F.when(width == size, hashed)
 
-    last = F.size(template) - width
-    starts = texts.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    places = F.transform(template, lambda token, place: F.when(~token.startswith("<"), place))
+    texts = texts.withColumn("plain", F.array_compact(places)).withColumn("spans", spans)
+    # The outer form keeps Spark from working out the spans once more to test them for emptiness.
+    texts = texts.select("*", F.inline_outer("spans"))
+    first, last = F.col("first"), F.col("last")
+    starts = texts.withColumn("start", F.explode(F.when(last >= first, F.sequence(first, last))))
+    kinds = F.slice(template, start + 1, width)
     return starts.withColumns(
         {
-            "key": F.coalesce(*map(key, widths), F.lit(0)),
+            "key": F.coalesce(*map(key, widths), F.xxhash64(kinds)),
             "words": F.slice(tokens, start + 1, width),
-            "kinds": F.slice(template, start + 1, width),
+            "kinds": kinds,
         }
-    ).drop("tokens", "template")
+    ).drop("tokens", "template", "plain", "spans", "first", "last")
 
 
 def _alignments(matches: DataFrame, pair: list[str]) -> DataFrame:

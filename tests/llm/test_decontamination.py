@@ -66,6 +66,34 @@ def test_planted_items_are_found_with_and_without_a_broadcast(
     ]
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0])
+def test_items_that_are_dense_in_slots_are_found_with_other_values(spark, max_broadcast_bytes):
+    # These questions are made up for the test. Their slots lie all over, last and first.
+    race = "{} runs {} {} in {} {} and {} runs {} {} in {} {}. Who wins?".format
+    mean, pick = "Find the mean of {}".format, "{}: which is the largest?".format
+    asked, other = list(range(20)), list(range(50, 70))
+    items = [race(*"Ana 3 km 20 minutes Ben 5 km 30 minutes".split()), mean(asked), pick(asked)]
+    texts = [
+        race(*"Zoe 7 miles 2 hours Raj 9 miles 4 hours".split()),
+        mean(other),
+        pick(other),
+        race(*"Zoe 7 miles 7 hours Zoe 7 km 7 days".split()),
+        mean([1] * 20),
+        f"Find the sum of {list(range(50, 20_000))}",
+    ]
+    docs = [(n, f"{prose(n, 30)} {text} {prose(n, 9)}") for n, text in enumerate(texts)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmark_matches(
+        as_documents(spark, [*docs, *AWKWARD]), benchmark, max_broadcast_bytes=max_broadcast_bytes
+    )
+    columns = ["doc_id", "item_id", "first_token", "matched_tokens", "reparameterised"]
+    assert as_tuples(found, *columns) == [
+        (0, 0, 30, 17, True),
+        (1, 1, 30, 24, True),
+        (2, 2, 30, 24, True),
+    ]
+
+
 def test_only_contaminated_rows_are_removed(spark, benchmark_items):
     kept = decontaminate(as_documents(spark, [*AWKWARD, *PLANTED, *HARMLESS]), benchmark_items)
     assert as_tuples(kept) == as_tuples(as_documents(spark, [*AWKWARD, *HARMLESS]))
