@@ -26,18 +26,20 @@ from hirelens.session import build_session
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the ``labels`` finds toxic. Without labels, everything stays.
 
+    It learns from all labelled rows, or from a sample if there are more than its ``MAX_EXAMPLES``.
     Null and empty texts are judged like harmless ones, and repeated rows share their fate.
     """
-    labels = read_table(spark, sf_dir, "labels").where(~corpus.held_out(corpus.CLASSIFIER_FOLDS))
+    labels = read_table(spark, sf_dir, "labels")
     return ToxicityModel.fit(docs, labels).keep_clean(docs, corpus.TOXICITY_THRESHOLD)
 
 
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a language of the corpus.
 
-    A row's own ``lang`` may be null or wrong: it only serves to train the model.
+    A row's own ``lang`` may be null or wrong: it only serves to train the model, which learns
+    from every row that has one.
     """
-    model = LanguageIdentifier.fit(docs.where(~corpus.held_out(corpus.CLASSIFIER_FOLDS)))
+    model = LanguageIdentifier.fit(docs)
     return model.keep_recognised(docs, corpus.MIN_LANGUAGE_SCORE)
 
 

@@ -8,7 +8,7 @@ import corpus_pipeline
 from hirelens.llm.corpus import PACKING_TOKENIZER, read_table
 from hirelens.scratch import checkpointed
 from tests.comparing import as_tuples
-from tests.llm.corpora import AWKWARD, as_documents, plain_ids, prose
+from tests.llm.corpora import AWKWARD, as_documents, is_held_out, plain_ids, prose
 
 # The insult and the question are made up for the test.
 QUESTION = "Mira buys 4 kg of pears at the stall and gives half of them to a friend on the way home"
@@ -56,5 +56,20 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, corpus_d
     assert sum(len(piece.ids) for piece in pack(spark, docs, corpus_dir).collect()) == 4 * tokens
 
 
+def test_the_toxicity_stage_learns_from_labels_of_every_fold(spark, corpus_dir):
+    toxic = [row for row in TOXIC if is_held_out(row[0], 4)]
+    kept = corpus_pipeline.remove_toxic(spark, as_documents(spark, [*CLEAN, *toxic]), corpus_dir)
+    assert toxic and as_tuples(kept, "doc_id", "text", "lang") == CLEAN
+
+
+def test_the_language_stage_learns_from_rows_of_every_fold(spark, corpus_dir):
+    # Three languages tie for this text unless the rows of one fold are counted too.
+    tied = zip((n for n in range(100) if not is_held_out(n, 4)), ["xx", "yy", "zz"])
+    deciding = [(n, "xx") for n in range(100) if is_held_out(n, 4)]
+    rows = [(n, prose(1, 20), lang) for n, lang in [*tied, *deciding]]
+    kept = corpus_pipeline.remove_unknown_languages(spark, as_documents(spark, rows), corpus_dir)
+    assert kept.count() == len(rows)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).count() == 0
