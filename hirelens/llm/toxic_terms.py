@@ -7,10 +7,14 @@ The angle to that term reflects how densely the telling words occur.
 
 An insult with many inflected forms may show each of them too rarely. Toxic examples without a
 telling word therefore offer the *stems* of their words, which pool those forms.
+
+A long clean text would drown a toxic part of it, so its *passages* have vectors too: runs of words
+that overlap by half, in sizes that double up to the length of the text.
 """
 
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -33,6 +37,8 @@ MIN_SHARE_OF_BEST = 1 / 3
 SHORTEST_STEM, LONGEST_STEM = 4, 7
 # The weight of the term for all other words, where a word found in every document would have 1.
 OTHER_WORDS_WEIGHT = 0.25
+# The words in the shortest passages, about a paragraph.
+SHORTEST_PASSAGE = 128
 
 _WORD = regex.compile(r"\w+")
 
@@ -57,6 +63,20 @@ class TermSpace:
         weights = np.sqrt(n) * self.weights[terms]
         return terms, weights / np.linalg.norm(weights)
 
+    def passage_vectors(self, words: list[str]) -> Iterator[Vector]:
+        """The distinct vectors of a text's passages that have a telling term."""
+        candidates = (word for word in set(words) if word[:SHORTEST_STEM] in self._starts)
+        term_of = {word: term for word in candidates if (term := self._term_of(word))}
+        places = [place for place, word in enumerate(words) if word in term_of]
+        terms = [term_of[words[place]] for place in places]
+        size = SHORTEST_PASSAGE
+        while size < len(words):
+            starts = [*range(0, len(words) - size, size // 2), len(words) - size]
+            runs = (terms[bisect_left(places, n) : bisect_left(places, n + size)] for n in starts)
+            for run in dict.fromkeys(tuple(sorted(run)) for run in runs if run):
+                yield self.vector(Counter(run), size)
+            size *= 2
+
     @cached_property
     def _starts(self) -> set[str]:
         return {term[:SHORTEST_STEM] for term in self.numbers}

@@ -1,7 +1,8 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
 Texts are compared over the terms of :mod:`hirelens.llm.toxic_terms`. The nearest examples vote,
-weighted by their distance, and a logistic curve turns the vote into a probability.
+weighted by their distance, on the whole text and on each of its passages. A logistic curve turns
+the highest vote into a probability.
 
 The examples are a bounded sample. Their index is broadcast, and scoring needs no shuffle.
 """
@@ -10,6 +11,7 @@ import math
 from collections import Counter
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -29,6 +31,8 @@ EVIDENCE_EXAMPLES = 3
 _EXAMPLES_PER_TASK = 2500
 # Keeps the vote of an identical example finite.
 _MIN_DISTANCE = 0.05
+# No passage can beat a vote that is 1 but for rounding.
+_UNANIMOUS = 1 - 1e-12
 _JUDGEMENT = (
     "struct<score double, words array<string>, "
     "evidence array<struct<example_id long, cosine double, toxic_share double>>>"
@@ -71,16 +75,18 @@ class ToxicityModel:
         with scratch_folder(docs.sparkSession, "toxicity") as scratch:
             examples = spooled(_examples(docs, labels, max_examples), scratch)
             space = learn_terms(docs, examples)
-            entries = _entries(examples, space).toArrow().to_pylist()
-        # Entries with the same main term lie together, which keeps the block bounds tight.
-        entries.sort(key=lambda e: (e["terms"][np.argmax(e["weights"])], e["terms"], e["weights"]))
-        model = cls(
-            space,
-            [(np.array(entry["terms"]), np.array(entry["weights"])) for entry in entries],
-            *(np.array([entry[name] for entry in entries]) for name in ("doc_id", "n", "toxic")),
-            neighbours,
-        )
-        return model._calibrated(docs.sparkSession) if entries else model
+            entries = _entries(examples.drop("text"), space).toArrow().to_pylist()
+            # Entries with the same main term lie together, which keeps the block bounds tight.
+            entries.sort(
+                key=lambda e: (e["terms"][np.argmax(e["weights"])], e["terms"], e["weights"])
+            )
+            model = cls(
+                space,
+                [(np.array(entry["terms"]), np.array(entry["weights"])) for entry in entries],
+                *(np.array([e[name] for e in entries]) for name in ("doc_id", "n", "toxic")),
+                neighbours,
+            )
+            return model._calibrated(examples) if entries else model
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row, its ``doc_id`` and the :meth:`judgement` of its whole text.
@@ -95,7 +101,8 @@ class ToxicityModel:
 
         The score estimates the probability of a toxic label. A null or empty text is judged like
         any other without telling words. Among equally near examples the earlier entry wins. A
-        model without examples scores everything 0.
+        model without examples scores everything 0. The words are those of the whole text. So is
+        the evidence, unless a passage has a higher vote.
         """
         model = SparkSession.active().sparkContext.broadcast(self)
 
@@ -112,7 +119,7 @@ class ToxicityModel:
         """The judgement of one text."""
         words = words_of(text)
         counts = self.space.telling_terms(words)
-        return self._judge_counts(counts, len(words)) if counts else self._plain_judgement
+        return self._judge_words(words, counts) if counts else self._plain_judgement
 
     @cached_property
     def index(self) -> BlockMaxIndex:
@@ -121,14 +128,17 @@ class ToxicityModel:
 
     @cached_property
     def _plain_judgement(self) -> dict:
-        return self._judge_counts({}, 0)
+        return self._judge_words([], {})
 
-    def _judge_counts(self, counts: dict[str, int], n_words: int) -> dict:
+    @cached_property
+    def _entry_numbers(self) -> dict[tuple, int]:
+        return {tuple(zip(*vector)): entry for entry, vector in enumerate(self.vectors)}
+
+    def _judge_words(self, words: list[str], counts: dict[str, int]) -> dict:
         if not self.vectors:
             return {"score": 0.0, "words": [], "evidence": []}
-        found, cosines = self.index.nearest(self.space.vector(counts, n_words), self.neighbours)
+        vote, found, cosines = self._highest_vote(words, counts)
         sizes, toxic = self.sizes[found], self.toxic[found]
-        vote = self._vote(cosines, sizes, toxic)
         evidence = zip(self.example_ids[found].tolist(), cosines, toxic / sizes)
         voters = np.searchsorted(np.cumsum(sizes), self.neighbours) + 1
         return {
@@ -137,6 +147,27 @@ class ToxicityModel:
             "evidence": list(evidence)[: min(EVIDENCE_EXAMPLES, voters)],
         }
 
+    def _highest_vote(
+        self, words: list[str], counts: dict[str, int], label: int | None = None
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """The highest vote on a text or a passage of it, with the nearest entries and cosines.
+
+        A text with a ``label`` is one of the examples, and is left out of the votes on itself.
+        """
+        whole = self.space.vector(counts, len(words))
+        own = -1 if label is None else self._entry_numbers[tuple(zip(*whole))]
+        best = None
+        for vector in chain([whole], self.space.passage_vectors(words)):
+            found, cosines = self.index.nearest(vector, self.neighbours + (label is not None))
+            is_own = found == own
+            sizes, toxic = self.sizes[found] - is_own, self.toxic[found] - is_own * (label or 0)
+            vote = self._vote(cosines, sizes, toxic)
+            if best is None or vote > best[0]:
+                best = vote, found, cosines
+            if vote >= _UNANIMOUS:
+                break
+        return best
+
     def _vote(self, cosines: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> float:
         """The toxic share of the nearest examples, each weighted by its inverse squared distance.
 
@@ -146,35 +177,34 @@ class ToxicityModel:
         weights = seats / (1 - cosines + _MIN_DISTANCE) ** 2
         return weights @ (toxic / np.maximum(sizes, 1)) / weights.sum() if seats.any() else 0.0
 
-    def _calibrated(self, spark: SparkSession) -> Self:
-        """Fit the curve from votes to scores, each example being voted on by the others."""
-        shared = spark.sparkContext.broadcast(self)
+    def _calibrated(self, examples: DataFrame) -> Self:
+        """Fit the curve from highest votes to scores, each example being voted on by the others."""
+        shared = examples.sparkSession.sparkContext.broadcast(self)
 
-        def vote_on_entries(batches):
+        def vote_on_examples(batches):
             for batch in batches:
-                entries = batch["id"].to_pylist()
-                votes = [row for entry in entries for row in shared.value._left_out_votes(entry)]
+                votes = shared.value._left_out_votes(*(c.to_pylist() for c in batch.columns))
                 yield dict(zip(("vote", "label", "n"), np.array(votes, float).T))
 
-        entries = spark.range(len(self.vectors))
-        votes = map_batches(entries, vote_on_entries, "vote double, label double, n double")
-        slope, intercept = _platt(*(column.to_numpy() for column in votes.toArrow().columns))
+        labelled = examples.select("text", "toxic")
+        votes = map_batches(labelled, vote_on_examples, "vote double, label double, n double")
+        votes = votes.groupBy("vote", "label").sum("n").collect()
+        slope, intercept = _platt(*np.array(sorted(votes)).T)
         return replace(self, slope=slope, intercept=intercept)
 
-    def _left_out_votes(self, entry: int) -> list[tuple[float, int, int]]:
-        found, cosines = self.index.nearest(self.vectors[entry], self.neighbours + 1)
-        is_own = found == entry
-        sizes, toxic = self.sizes[found] - is_own, self.toxic[found]
-        examples = (self.sizes[entry] - self.toxic[entry], self.toxic[entry])
-        return [
-            (self._vote(cosines, sizes, toxic - is_own * label), label, n)
-            for label, n in enumerate(examples)
-            if n
-        ]
+    def _left_out_votes(self, texts: list[str], labels: list[int]) -> list[tuple[float, int, int]]:
+        votes, plain = [], Counter()
+        for words, label in zip(map(words_of, texts), labels):
+            if counts := self.space.telling_terms(words):
+                votes.append((self._highest_vote(words, counts, label)[0], label, 1))
+            else:
+                plain[label] += 1
+        votes += [(self._highest_vote([], {}, label)[0], label, n) for label, n in plain.items()]
+        return votes
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The distinct texts of the sample: ``doc_id``, ``toxic`` and the ``counts`` of their words."""
+    """Each distinct ``text`` of the sample, with ``doc_id``, ``toxic`` and word ``counts``."""
     majority = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
     labelled = docs.select("doc_id").join(labels.groupBy("doc_id").agg(majority), "doc_id")
@@ -193,7 +223,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     counts = map_text(count_words, "map<string, int>", "text")
     # The sample is bounded, so it needs no task and file for each of a large job's partitions.
     tasks = math.ceil(max(max_examples, 1) / _EXAMPLES_PER_TASK)
-    return distinct.coalesce(tasks).select("doc_id", "toxic", counts.alias("counts"))
+    return distinct.coalesce(tasks).select("doc_id", "toxic", "text", counts.alias("counts"))
 
 
 def _entries(examples: DataFrame, space: TermSpace) -> DataFrame:

@@ -70,6 +70,14 @@ def test_evidence_names_toxic_examples_and_the_words_that_count(spark, model):
     assert toxic.evidence[0].cosine == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("before", "after"), [(0, 5000), (2519, 2500), (50_000, 0)])
+def test_a_toxic_passage_is_found_in_a_long_clean_text(model, before, after):
+    judged = model.judge(f"{prose(2, before)} {insulting(1)} {prose(3, after)}")
+    assert judged["score"] > 0.9
+    assert all(toxic_share == 1 for _, _, toxic_share in judged["evidence"])
+    assert model.judge(f"{prose(2, before)} {prose(3, after)}")["score"] < 0.05
+
+
 def test_an_unseen_form_of_an_inflected_insult_is_known_by_its_stem(spark):
     def inflected(n: int) -> str:
         return f"{prose(n, 40)} blorvat{prose(n, 1, 10**9)}{n}"
