@@ -1,13 +1,16 @@
-"""Removing rejected documents from a corpus, if possible without shuffling its texts."""
+"""Bringing what was found about some documents back to the corpus, shuffling few of its texts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.operators.bloom import BloomFilter
 from hirelens.scratch import checkpointed
 
 # About 64 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 
+DOCUMENT = ["doc_id", "text_hash"]
+
 
 def text_hash() -> Column:
     """With ``doc_id``, it tells rows apart also where ids are null or repeated."""
@@ -24,9 +27,32 @@ def only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return _matched(docs, wanted, "semi")
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """Give each document the array ``name`` of its one row among the findings, or an empty one.
+
+    Findings can be of any size, so they are never broadcast. Only the texts that pass a Bloom
+    filter of their keys are shuffled to meet them.
+    """
+    findings = checkpointed(findings)
+    named = BloomFilter.of(findings.select(DOCUMENT), findings.count())
+    joined = _joined(named.passing(docs, "doc_id", text_hash()), findings.hint("merge"), "left")
+    return (
+        joined.select("docs.*", name)
+        .unionByName(named.failing(docs, "doc_id", text_hash()), allowMissingColumns=True)
+        .withColumn(name, F.coalesce(name, F.array()))
+    )
+
+
 def _matched(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    keys = checkpointed(keys.select("doc_id", "text_hash")).alias("keys")
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    keys = checkpointed(keys.select(DOCUMENT))
+    if (n_keys := keys.count()) <= MAX_BROADCAST_KEYS:
+        return _joined(docs, F.broadcast(keys), how)
+    named = BloomFilter.of(keys, n_keys)
+    matched = _joined(named.passing(docs, "doc_id", text_hash()), keys, how)
+    return matched if how == "semi" else matched.union(named.failing(docs, "doc_id", text_hash()))
+
+
+def _joined(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("keys.doc_id"))
-    return docs.alias("docs").join(keys, same_id & (text_hash() == F.col("keys.text_hash")), how)
+    same_text = text_hash() == F.col("keys.text_hash")
+    return docs.alias("docs").join(keys.alias("keys"), same_id & same_text, how)
