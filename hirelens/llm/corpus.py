@@ -7,6 +7,7 @@ STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 0
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 2
 SEQUENCE_TOKENS = 4096
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
+REPEATED_BYTES = 100
 TOXICITY_THRESHOLD = 0.3
 MIN_LANGUAGE_SCORE = 0.5
 CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS = 4, 7

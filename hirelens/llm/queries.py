@@ -15,7 +15,9 @@ from hirelens.llm.decontamination import benchmark_matches
 from hirelens.llm.language_id import LanguageIdentifier
 from hirelens.llm.language_model import NgramModel
 from hirelens.llm.packing import pack_documents, packed_pieces
+from hirelens.llm.resampling import ImportanceWeights
 from hirelens.llm.simhash import near_duplicate_groups
+from hirelens.llm.suffix_dedup import remove_repeats
 from hirelens.llm.tasks import map_batches
 from hirelens.llm.token_counts import length_histogram
 from hirelens.llm.token_store import TokenStore
@@ -95,3 +97,23 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     is_held_out = held_out(corpus.CLASSIFIER_FOLDS)
     predictions = LanguageIdentifier.fit(docs.where(~is_held_out)).predict(docs)
     return predictions.select("doc_id", is_held_out, "lang_pred", "score")
+
+
+def importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the drawn 5%."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    ranking = ImportanceWeights.fit(docs, benchmark).ranking(docs)
+    return ranking.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the bytes that stay."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), corpus.REPEATED_BYTES)
+    none = F.lit(0).cast("long")
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", none, lambda n, span: n + span.stop - span.start).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
