@@ -14,7 +14,8 @@ from hirelens.functions.skill_lists import (
     parse_list_text_legacy,
 )
 from hirelens.operators.panels import charted_period
-from hirelens.operators.tagging import SOFT, Term, Vocabulary, family_terms, labels_in
+from hirelens.operators.tagging import SOFT, Vocabulary
+from hirelens.operators.term_lists import Term, TermLists
 
 
 def _once_per_family(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -48,12 +49,12 @@ def version_diff(postings: DataFrame, backfill: Vocabulary, daily: Vocabulary) -
     family = F.col("family")
 
     def skills_under(version: Vocabulary) -> Column:
-        labels = F.array_intersect("found", family_terms(version.terms, family)["label"])
+        labels = F.array_intersect("found", TermLists(version.terms).listed(family)["label"])
         return F.transform(or_empty(labels), lambda label: F.trim(label))
 
     hits = (
         _once_per_family(postings, daily)
-        .select(family, labels_in("job_description", family_terms(either, family)).alias("found"))
+        .select(family, TermLists(either).labels_in("job_description", family).alias("found"))
         .select(family, skills_under(backfill).alias("old"), skills_under(daily).alias("new"))
         .withColumn("skill", F.explode(F.array_union("old", "new")))
     )
@@ -79,12 +80,11 @@ def match_audit(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         family: [Term(term.label, term.needle.strip(" ")) for term in terms]
         for family, terms in vocabulary.terms.items()
     }
+    occurring = TermLists(bare).labels_in("job_description", F.col("family"))
     hits = (
         _once_per_family(postings, vocabulary)
         .withColumn("text", F.lower("job_description"))
-        .withColumn(
-            "term", F.explode(labels_in("job_description", family_terms(bare, F.col("family"))))
-        )
+        .withColumn("term", F.explode(occurring))
         .select(
             "family",
             "term",

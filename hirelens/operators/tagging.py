@@ -1,86 +1,71 @@
 """Tagging postings with the skills that their descriptions mention."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.literals import constant
-from hirelens.functions.skill_lists import or_empty
 from hirelens.operators.lists import list_rows
+from hirelens.operators.term_index import TermIndex
+from hirelens.operators.term_lists import Term, TermLists
 from hirelens.schemas import DAILY
 
 SOFT = "soft"
 DEFAULT_FAMILY = "engineering"
+# The automata for this much text, some 150,000 terms, take about 100 MB in each Python worker.
+MAX_HELD_BYTES = 2 << 20
+# So few terms are fetched without asking for their size first.
+_SURELY_SMALL = 1000
 
 
-class Term(NamedTuple):
-    """A vocabulary entry: the ``label`` that it gives and the lower-case ``needle`` to look for."""
+def term_search(terms: DataFrame) -> TermLists | TermIndex:
+    """The way to search for rows of ``family``, ``ord`` and ``term`` that suits their size.
 
-    label: str
-    needle: str
-
-
-def family_terms(terms: Mapping[str, Iterable[Term]], family: Column) -> Column:
-    """The terms of a row's family, as an array of structs."""
-    entries = {name: [term._asdict() for term in group] for name, group in terms.items()}
-    table = constant(entries, "map<string, array<struct<label string, needle string>>>")
-    # Spark searches bytes faster than text, and in UTF-8 both find the same.
-    as_bytes = table.cast("map<string, array<struct<label string, needle binary>>>")
-    return F.try_element_at(as_bytes, family)
-
-
-def labels_in(text: Column | str, terms: Column) -> Column:
-    """The labels of those :func:`family_terms` that occur in a text, whatever its case."""
-
-    def search(lowered: Column) -> Column:
-        return F.filter(terms, lambda term: F.contains(lowered, term["needle"]))["label"]
-
-    # As an argument the text is lower-cased once. As a column it would be, once per term.
-    return or_empty(F.transform(F.array(F.lower(text).cast("binary")), search)[0])
+    All ways give the same labels: those of the terms that are literal substrings of the text, both
+    in lower case, ordered by ``ord`` and then by label. A null text has none.
+    """
+    entries = terms.select("family", "ord", "term", F.lower("term"))
+    fetched = entries.limit(_SURELY_SMALL + 1).collect()
+    if len(fetched) <= _SURELY_SMALL:
+        return TermLists.of(fetched)
+    if terms.agg(F.sum(F.octet_length("term") + 1)).first()[0] <= MAX_HELD_BYTES:
+        return TermLists.of(entries.collect())
+    return TermIndex.of(terms)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """One version of the skill terms, and the family of terms that each position uses.
+    """One version of the skill terms, of any size, and the family of terms that each position uses.
 
     A term matches as a literal substring. Spaces around it belong to it, so 'Excel' is found in
-    "excellent" and ' R ' is not found in "R,". The vocabulary is a constant of the plan: tagging
-    needs no join and no shuffle, and works the same on a stream.
+    "excellent" and ' R ' is not found in "R,".
     """
 
     families: Mapping[str, str]
-    terms: Mapping[str, list[Term]]
+    search: TermLists | TermIndex
 
     @classmethod
     def load(cls, positions: DataFrame, skill_terms: DataFrame, version: str = DAILY) -> Self:
         """Read one version from the two lists."""
-        entries = skill_terms.where(F.col("version") == version).select(
-            "ord", "term", F.lower("term"), "family"
-        )
-        terms = defaultdict(list)
-        for _, label, needle, family in sorted(list_rows(entries, "skill terms")):
-            terms[family].append(Term(label, needle))
         families = dict(list_rows(positions.select("position", "family"), "positions"))
-        return cls(families, {name: list(dict.fromkeys(group)) for name, group in terms.items()})
+        return cls(families, term_search(skill_terms.where(F.col("version") == version)))
+
+    @property
+    def terms(self) -> Mapping[str, Sequence[Term]]:
+        """The terms of each family, for reports with a line for each."""
+        if isinstance(self.search, TermIndex):
+            raise ValueError(f"A vocabulary of over {MAX_HELD_BYTES} bytes cannot be listed")
+        return self.search.terms
 
     def family(self) -> Column:
         """The family of a row's position; the default one if the position is not listed."""
         listed = F.try_element_at(constant(self.families, "map<string, string>"), "position")
         return F.coalesce(listed, F.lit(DEFAULT_FAMILY))
 
-    def skills(self, family: Column) -> Column:
-        """The terms of a family that a row's description mentions, in vocabulary order."""
-        return labels_in("job_description", family_terms(self.terms, family))
-
     def tag(self, postings: DataFrame) -> DataFrame:
         """Set ``technical_skills`` and ``soft_skills`` from the position and the description."""
-        return postings.withColumns(
-            {
-                "technical_skills": self.skills(self.family()),
-                "soft_skills": self.skills(F.lit(SOFT)),
-            }
-        )
+        families = {"technical_skills": self.family(), "soft_skills": F.lit(SOFT)}
+        return self.search.with_labels(postings, "job_description", families)
