@@ -17,6 +17,11 @@ class Folder:
         self._location = self._hadoop.Path(self.path)
         self._file_system = self._location.getFileSystem(self._settings)
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same in every process."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern, relative to the folder."""
         depth = pattern.count("/") + 1

@@ -1,17 +1,21 @@
 """The posting store: typed postings, and the rows that were refused."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.keys import advert_key
 from hirelens.functions.literals import constant_rows
+from hirelens.operators.metrics import observed
 from hirelens.schemas import INPUT_SCHEMAS, SEARCH_FIELDS, SKILL_FIELDS, TEXT_FIELDS, strings
 from hirelens.sources.warehouse import Commit, Table, Warehouse
 
 # ``advert_key`` is stored so that removing reposts does not have to read the descriptions, and
 # ``crawl_id`` or ``arrival_id`` says where a row came from. Sorting each file by position and
 # country lets a selection skip the rest of it. Unlike a folder per position, that needs no shuffle
-# and gives a popular position no task or file of outsize length.
+# and gives a popular position no task or file of outsize length. ``sources.catalog`` has copies that
+# are laid out for reading.
 POSTINGS = Table(
     "postings",
     f"id bigint, {strings(*TEXT_FIELDS)}, date_posted date, technical_skills array<string>, "
@@ -26,7 +30,8 @@ REJECTS = Table(
 # The rows that compacting removed, so that no load or import takes them for new ones.
 REMOVED = Table(
     "removed_postings",
-    f"id bigint, {strings(*SEARCH_FIELDS)}, date_posted date, advert_key binary, arrival_id bigint",
+    f"id bigint, {strings(*SEARCH_FIELDS)}, date_posted date, advert_key binary, "
+    "crawl_id bigint, arrival_id bigint",
 )
 # The highest id so far, noted by jobs after which the newest postings need not hold it.
 HIGHEST_ID = Table("highest_id", "id bigint")
@@ -59,16 +64,36 @@ class PostingStore(Warehouse):
         """The rows that loads have set aside, each with its ``reject_reason``."""
         return self.read(REJECTS)
 
-    def issued_ids(self) -> DataFrame:
-        """The ``id`` of every posting that the store holds or has held."""
-        return self.postings().select("id").union(self.read(REMOVED).select("id"))
+    def ever_held(self) -> DataFrame:
+        """Each posting that the store holds or has held under an id, in ``REMOVED``'s columns."""
+        removed = self.read(REMOVED).where(F.isnotnull("id"))
+        return self.postings().select(removed.columns).union(removed)
+
+    def append(self, commit: Commit, postings: DataFrame) -> int:
+        """Add postings and return their number, which is observed on the write.
+
+        The commit is labelled with that number and its highest id, which spares later jobs a scan.
+        """
+        figures = {"n": F.count("*"), "highest": F.zeroifnull(F.max("id"))}
+        _, seen = observed(as_stored(postings), partial(commit.append, POSTINGS), **figures)
+        commit.label(f"{POSTINGS.name}_{seen['n']}_{seen['highest']}")
+        return seen["n"]
+
+    def count(self) -> int:
+        """The number of postings. Only commits that have not noted theirs are read."""
+        commits, noted = self.commits(POSTINGS), self._noted()
+        others = [number for number in commits if number not in noted]
+        known = sum(noted[number][0] for number in commits if number in noted)
+        return known + (self.read(POSTINGS, others).count() if others else 0)
 
     def last_id(self) -> int:
         """The highest id ever held, or 0. Loads give rising ids, so older commits are not read."""
         (reserved,) = self.read(HIGHEST_ID).first() if self.commits(HIGHEST_ID) else [None]
+        noted = self._noted()
         for number in reversed(self.commits(POSTINGS)):
-            newest = self.read(POSTINGS, [number]).agg(F.max("id")).first()[0]
-            if newest is not None:
+            extent = self.read(POSTINGS, [number]).agg(F.count("*"), F.max("id"))
+            n, newest = noted.get(number) or extent.first()
+            if n:
                 return newest if reserved is None else max(newest, reserved)
         return reserved or 0
 
@@ -76,3 +101,8 @@ class PostingStore(Warehouse):
         """Keep later loads from giving out any id so far, or any up to the given one."""
         highest = [{"id": max(self.last_id(), up_to or 0)}]
         commit.replace(HIGHEST_ID, constant_rows(self.spark, highest, HIGHEST_ID.schema))
+
+    def _noted(self) -> dict[int, list[int]]:
+        """The number of postings and the highest id of each commit that :meth:`append` wrote."""
+        labels = self.labels(f"{POSTINGS.name}_*")
+        return {number: list(map(int, label.split("_")[1:])) for number, label in labels.items()}

@@ -56,7 +56,8 @@ class Table:
 class Commit:
     """The output of one job while it is being written, not yet visible to readers."""
 
-    def __init__(self, staging: OwnFolder, scratch: OwnFolder):
+    def __init__(self, number: int, staging: OwnFolder, scratch: OwnFolder):
+        self.number = number
         self._staging = staging
         self._scratch = scratch
         self._paths: dict[Table, str] = {}
@@ -68,11 +69,21 @@ class Commit:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is absent."""
-        self._write(table, rows, _APPEND)
+        _write(table, rows, self.folder(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._write(table, rows, _REPLACE)
+    def replace(self, table: Table, rows: DataFrame, since: int = 0) -> None:
+        """Make these rows the whole table, or all that commit ``since`` and later ones wrote."""
+        _write(table, rows, self.folder(table, True, since))
+
+    def folder(self, table: Table, replacing: bool = False, since: int = 0) -> str:
+        """Where this commit's files of a table are to be written."""
+        mode = (f"{_REPLACE}-{since}" if since else _REPLACE) if replacing else _APPEND
+        self._paths[table] = f"{self._staging.path}/table={table.name}/mode={mode}"
+        return self._paths[table]
+
+    def label(self, label: str) -> None:
+        """Attach a short text that :meth:`Warehouse.labels` finds without reading any file."""
+        self._staging.touch(f"_{label}")
 
     def written(self, table: Table) -> DataFrame:
         """Read back what this commit has written to a table."""
@@ -86,14 +97,13 @@ class Commit:
         """Leave the tables as they were."""
         self._paths.clear()
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        schema = StructType.fromDDL(table.schema)
-        rows = rows.select(schema.fieldNames()).to(schema)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        self._paths[table] = f"{self._staging.path}/table={table.name}/mode={mode}"
-        writer = rows.write.options(**_SMALL_PAGES).partitionBy(*table.partition_by)
-        writer.parquet(self._paths[table])
+
+def _write(table: Table, rows: DataFrame, path: str) -> None:
+    schema = StructType.fromDDL(table.schema)
+    rows = rows.select(schema.fieldNames()).to(schema)
+    if table.sort_by:
+        rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+    rows.write.options(**_SMALL_PAGES).partitionBy(*table.partition_by).parquet(path)
 
 
 class Warehouse:
@@ -106,11 +116,7 @@ class Warehouse:
 
     def read(self, table: Table, commits: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or the part of it that the given commits wrote."""
-        parts = [
-            f"{self.path}/{part}"
-            for number, part in self._parts(table)
-            if commits is None or number in commits
-        ]
+        parts = [path for n, path in self.folders(table).items() if commits is None or n in commits]
         if not parts:
             # The limit lets the optimizer see that there are no rows and drop joins with them.
             return self.spark.createDataFrame([], table.schema).limit(0)
@@ -121,7 +127,21 @@ class Warehouse:
 
     def commits(self, table: Table) -> list[int]:
         """The commits that make up the table now, oldest first."""
-        return [number for number, _ in self._parts(table)]
+        return list(self.folders(table))
+
+    def folders(self, table: Table) -> dict[int, str]:
+        """The folders that make up the table now, by commit, oldest first."""
+        folders = {}
+        for number, replaces_since, part in self._history(table):
+            folders = {n: path for n, path in folders.items() if n < replaces_since}
+            folders[number] = f"{self.path}/{part}"
+        return folders
+
+    def appended_since(self, table: Table, number: int) -> list[int] | None:
+        """The table's commits after this one, or None if rows up to it have been replaced since."""
+        if any(since <= number < later for later, since, _ in self._history(table)):
+            return None
+        return [later for later in self.commits(table) if later > number]
 
     def append_pattern(self, table: Table) -> str:
         """A pattern for the folders in which commits have appended to a table, or will."""
@@ -129,7 +149,12 @@ class Warehouse:
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit was made under this label."""
-        return bool(self._folder.glob(f"commit=*/_{label}"))
+        return bool(self.labels(label))
+
+    def labels(self, pattern: str) -> dict[int, str]:
+        """The labels that match a pattern, by commit."""
+        found = self._folder.glob(f"commit=*/_{pattern}")
+        return {_commit_number(path): path.partition("/_")[2] for path in found}
 
     @contextmanager
     def commit(self, label: str | None = None) -> Iterator[Commit]:
@@ -143,22 +168,19 @@ class Warehouse:
             OwnFolder(self.spark, self.path, "_staging") as staging,
             scratch_folder(self.spark, "spool") as scratch,
         ):
-            commit = Commit(staging, scratch)
+            commit = Commit(number, staging, scratch)
             yield commit
             if commit.has_changes:
                 if label:
-                    staging.touch(f"_{label}")
+                    commit.label(label)
                 staging.rename(f"{self.path}/commit={number}")
 
-    def _parts(self, table: Table) -> list[tuple[int, str]]:
-        """The table's folders with their commit numbers, from its last replacement on."""
-        parts = []
+    def _history(self, table: Table) -> Iterator[tuple[int, int, str]]:
+        """Each commit that wrote the table, the first commit that it replaces, and its folder."""
         found = self._folder.glob(f"commit=*/table={table.name}/mode=*")
         for part in sorted(found, key=_commit_number):
-            if part.endswith(_REPLACE):
-                parts.clear()
-            parts.append((_commit_number(part), part))
-        return parts
+            number, (mode, _, since) = _commit_number(part), part.rpartition("=")[2].partition("-")
+            yield number, int(since or 0) if mode == _REPLACE else number, part
 
 
 def _commit_number(relative_path: str) -> int:
