@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from hirelens.board import DEFAULT_BOARD, Board
 from hirelens.functions.keys import fingerprint
 from hirelens.operators import pages
+from hirelens.operators.bloom import BloomFilter
 from hirelens.operators.joins import lookup
+from hirelens.operators.metrics import observed
 from hirelens.operators.ordering import SLICE, in_slices
 from hirelens.operators.searches import Searches
 from hirelens.scratch import checkpointed
@@ -38,9 +40,32 @@ def with_descriptions(cards: DataFrame, descriptions: DataFrame) -> DataFrame:
     return lookup(cards, descriptions, ["crawl_id", "job_url"], "left")
 
 
-def complete_cards(cards: DataFrame) -> DataFrame:
-    """The cards that become postings: those that lack no field. Empty text is kept."""
-    return cards.dropna(subset=REQUIRED_FIELDS)
+def complete_postings(
+    cards: DataFrame, detail_pages: DataFrame, board: Board = DEFAULT_BOARD
+) -> DataFrame:
+    """The cards that lack no field, each with its description. Empty text is kept.
+
+    A detail page is parsed, and its text shuffled, only if its crawl and link pass a Bloom filter
+    of the complete cards.
+    """
+    cards, wanted = _complete_cards(cards)
+    needed = wanted.passing(detail_pages, "crawl_id", "url")
+    described = with_descriptions(cards, pages.descriptions(needed, board))
+    return described.where(F.isnotnull("job_description"))
+
+
+def needless_fetches(cards: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """The detail fetches that no complete card of their crawl links to, which loads skip."""
+    cards, wanted = _complete_cards(cards)
+    fetches, link = detail_pages.select("crawl_id", "url", "fetch_id"), ["crawl_id", "url"]
+    links = cards.select("crawl_id", F.col("job_url").alias("url")).distinct()
+    mistaken = lookup(wanted.passing(fetches, *link), links, link, "anti")
+    return wanted.failing(fetches, *link).unionByName(mistaken).distinct()
+
+
+def _complete_cards(cards: DataFrame) -> tuple[DataFrame, BloomFilter]:
+    cards, seen = observed(cards.dropna(subset=pages.CARD_FIELDS), checkpointed, n=F.count("*"))
+    return cards, BloomFilter.of(cards.select("crawl_id", "job_url"), seen["n"])
 
 
 def drop_reasons(cards: DataFrame, detail_fetches: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ loaded again. So a load can be repeated, also after a stop midway, without stori
 """
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.board import DEFAULT_BOARD, Board
@@ -14,13 +15,15 @@ from hirelens.operators import collection, pages
 from hirelens.operators.collection import CRAWL_ORDER
 from hirelens.operators.dedup import first_per
 from hirelens.operators.feed import with_posting_dates
+from hirelens.operators.metrics import observed
 from hirelens.operators.ordering import with_running_total
-from hirelens.plans.batches import store_batch
+from hirelens.plans.batches import StoredBatch, store_batch
 from hirelens.schemas import BACKFILL, DAILY, TEXT_FIELDS
 from hirelens.sources.inputs import Inputs
-from hirelens.sources.store import POSTINGS, PostingStore
+from hirelens.sources.store import PostingStore
 from hirelens.sources.warehouse import Commit, Table, check_count
 
+# Up to this many crawls, a row for each is broadcast or summed in one task.
 MAX_BROADCAST_CRAWLS = 1_000_000
 
 CRAWL_REPORT = Table(
@@ -81,34 +84,39 @@ def _load(
     wanted = (inputs.read("crawls") if crawls is None else crawls).where(F.col("kind") == kind)
     with store.commit() as commit:
         pending = wanted.join(store.read(CRAWL_REPORT), "crawl_id", "anti")
-        if logs := _fetch_logs(inputs, pending):
-            search_pages, detail_pages = logs
-            cards = collection.frontier_cards(inputs.searches(board), pending, search_pages)
-            cards = to_batch(cards.dropna(subset=pages.CARD_FIELDS))
-            described = collection.with_descriptions(cards, pages.descriptions(detail_pages, board))
-            batch, vocabulary = collection.complete_cards(described), inputs.vocabulary(kind)
-            checked = store_batch(store, commit, batch, CRAWL_ORDER, vocabulary, strict)
-            _report(store, commit, pending, checked)
-
-
-def _fetch_logs(inputs: Inputs, crawls: DataFrame) -> list[DataFrame]:
-    """The search and detail pages that the crawls may need; nothing if there are no crawls."""
-    count, first, last = crawls.agg(F.count("*"), F.min("crawl_id"), F.max("crawl_id")).first()
-    if not count:
-        return []
-    # The range reaches the scans, so the pages of crawls that were loaded long ago are skipped.
-    in_range = F.col("crawl_id").between(first, last)
-    logs = [inputs.read_spread(log).where(in_range) for log in ("search_pages", "detail_pages")]
-    if count > MAX_BROADCAST_CRAWLS:
+        extent = pending.agg(F.count("*"), F.min("crawl_id"), F.max("crawl_id"))
+        n_crawls, first, last = extent.first()
+        if not n_crawls:
+            return
+        search_pages, detail_pages = (
+            _fetches_of(inputs.read_spread(log), pending, n_crawls, first, last)
+            for log in ("search_pages", "detail_pages")
+        )
+        cards = collection.frontier_cards(inputs.searches(board), pending, search_pages)
+        cards = to_batch(cards.dropna(subset=pages.CARD_FIELDS))
+        batch = collection.complete_postings(cards, detail_pages, board)
+        stored = store_batch(store, commit, batch, CRAWL_ORDER, inputs.vocabulary(kind), strict)
+        _report(store, commit, pending, n_crawls, stored)
+
+
+def _fetches_of(log: DataFrame, crawls: DataFrame, n: int, first: int, last: int) -> DataFrame:
+    """The fetches that ``n`` crawls with ids from ``first`` to ``last`` may need."""
+    # The range reaches the scan, so the pages of crawls that were loaded long ago are skipped.
+    log = log.where(F.col("crawl_id").between(first, last))
+    if n > MAX_BROADCAST_CRAWLS:
         # Other crawls' pages then drop out after they have been read, and are not shuffled whole.
-        return logs
-    crawl_ids = F.broadcast(crawls.select("crawl_id"))
-    return [log.join(crawl_ids, "crawl_id", "semi") for log in logs]
+        return log
+    return log.join(F.broadcast(crawls.select("crawl_id")), "crawl_id", "semi")
 
 
-def _report(store: PostingStore, commit: Commit, crawls: DataFrame, checked: DataFrame) -> None:
-    """Write a report row for each crawl and check the report against the rows really stored."""
-    counts = checked.groupBy("crawl_id").agg(
+def _report(
+    store: PostingStore, commit: Commit, crawls: DataFrame, n_crawls: int, stored: StoredBatch
+) -> None:
+    """Write a report row for each crawl and check the report against the rows really stored.
+
+    Both sides of the check are observed on their writes, so it starts no job of its own.
+    """
+    counts = stored.rows.groupBy("crawl_id").agg(
         F.sum("copies").alias("collected"),
         (F.sum("copies") - F.count("*")).alias("duplicates"),
         F.count("reject_reason").alias("rejected"),
@@ -119,12 +127,12 @@ def _report(store: PostingStore, commit: Commit, crawls: DataFrame, checked: Dat
         .join(counts, "crawl_id", "left")
         .fillna(0)
     )
-    held = store.postings().count()
-    commit.append(
-        CRAWL_REPORT,
-        with_running_total(per_crawl, ["crawl_id"], "added", "added_so_far")
-        .withColumn("rows_after", held + F.col("added_so_far"))
-        .withColumn("rows_before", F.col("rows_after") - F.col("added")),
-    )
-    reported = commit.written(CRAWL_REPORT).agg(F.max("rows_after")).first()[0]
-    check_count("rows in the store", held + commit.written(POSTINGS).count(), reported)
+    if n_crawls > MAX_BROADCAST_CRAWLS:
+        totals = with_running_total(per_crawl, ["crawl_id"], "added", "so_far")
+    else:
+        totals = per_crawl.withColumn("so_far", F.sum("added").over(Window.orderBy("crawl_id")))
+    held = store.count()
+    report = totals.withColumn("rows_after", held + F.col("so_far"))
+    report = report.withColumn("rows_before", F.col("rows_after") - F.col("added"))
+    _, reported = observed(report, partial(commit.append, CRAWL_REPORT), size=F.max("rows_after"))
+    check_count("rows in the store", held + stored.added, reported["size"])

@@ -174,6 +174,13 @@ class PlainCrawler:
     def assemble_postings(self):
         return (card for card in self._collected() if None not in card.values())
 
+    def needless_detail_fetches(self):
+        cards = ({**card, "job_description": ""} for card in self._collected())
+        links = {(card["crawl_id"], card["job_url"]) for card in cards if None not in card.values()}
+        for row in _once_each(self.tables["detail_pages"]):
+            if (row["crawl_id"], row["url"]) not in links:
+                yield {name: row[name] for name in ("crawl_id", "url", "fetch_id")}
+
     def card_drop_reasons(self):
         outcomes = defaultdict(Counter)
         for card in self._collected():

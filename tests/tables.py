@@ -113,3 +113,16 @@ def pagination(*items: object) -> str:
 
 def detail_page(text: str) -> str:
     return f'<html><body><div class="jobsearch-jobDescriptionText">{text}</div><p>Report'
+
+
+def crawled(kind: str, adverts_by_crawl: dict[int, str]) -> dict[str, list[dict]]:
+    """Crawls with one results page each, which has a card for each letter."""
+    logs = {"crawls": [], "search_pages": [], "detail_pages": []}
+    for crawl_id, adverts in adverts_by_crawl.items():
+        page = "".join(map(card, adverts))
+        logs["crawls"].append(crawl(crawl_id, kind, day=10))
+        logs["search_pages"].append(fetch(crawl_id, crawl_id, search_url(kind), page))
+        for advert in adverts:
+            fetch_id, text = len(logs["detail_pages"]), detail_page(f"{advert} SQL")
+            logs["detail_pages"].append(fetch(fetch_id, crawl_id, job_url(advert), text))
+    return logs

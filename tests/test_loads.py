@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from hirelens.board import DEFAULT_BOARD
+from hirelens.operators import pages
 from hirelens.plans import crawl_loads, current_adverts, feed_loads
 from hirelens.plans.crawl_loads import CRAWL_REPORT, load_backfill, load_daily
 from hirelens.plans.maintenance import compact_store, migrate_store
@@ -13,7 +14,7 @@ from hirelens.sources.store import POSTINGS
 from hirelens.sources.warehouse import CheckFailed
 from tests import tables
 from tests.comparing import as_tuples
-from tests.tables import arrival, stored
+from tests.tables import arrival, crawled, stored
 
 OVERLONG_COUNTRY = [
     *tables.LISTS["countries"],
@@ -21,21 +22,6 @@ OVERLONG_COUNTRY = [
 ]
 
 
-def crawled(kind: str, adverts_by_crawl: dict[int, str]) -> dict[str, list[dict]]:
-    """Crawls with one results page each, which has a card for each letter."""
-    logs = {"crawls": [], "search_pages": [], "detail_pages": []}
-    for crawl_id, adverts in adverts_by_crawl.items():
-        page = "".join(map(tables.card, adverts))
-        logs["crawls"].append(tables.crawl(crawl_id, kind, day=10))
-        logs["search_pages"].append(tables.fetch(crawl_id, crawl_id, tables.search_url(kind), page))
-        for advert in adverts:
-            fetch_id, text = len(logs["detail_pages"]), tables.detail_page(f"{advert} SQL")
-            logs["detail_pages"].append(
-                tables.fetch(fetch_id, crawl_id, tables.job_url(advert), text)
-            )
-    return logs
-
-
 def test_daily_loads_continue_each_other_through_a_stop_and_a_rerun(make_inputs, store, stopping):
     crawls = crawled("daily", {1: "aba", 2: "", 3: "a"})
     inputs = make_inputs(stored_postings=[stored(40)], **crawls)
@@ -86,6 +72,46 @@ def test_only_the_chosen_crawls_are_loaded(make_inputs, store, monkeypatch, broa
     assert as_tuples(store.postings(), "id", "crawl_id") == [(1, 1), (2, 3)]
 
 
+def test_detail_pages_that_no_complete_card_needs_are_not_parsed(make_inputs, store, monkeypatch):
+    logs = crawled("daily", {1: "ab", 2: "c"})
+    logs["search_pages"][0]["html"] += tables.card("d").replace("companyName", "other")
+    unwanted = [(1, "c"), (1, "d"), (2, "a"), *((1, number) for number in range(50))]
+    for fetch_id, (crawl_id, advert) in enumerate(unwanted, start=100):
+        page = tables.detail_page("unwanted")
+        logs["detail_pages"].append(tables.fetch(fetch_id, crawl_id, tables.job_url(advert), page))
+    parsed, parse = [], pages.detail_fetches
+
+    def noting(detail_pages, board):
+        parsed.extend(as_tuples(detail_pages, "fetch_id"))
+        return parse(detail_pages, board)
+
+    monkeypatch.setattr(pages, "detail_fetches", noting)
+    load_daily(make_inputs(**logs), store)
+    assert parsed == [(0,), (1,), (2,)]
+    assert as_tuples(store.postings(), "job_description") == [("a SQL",), ("b SQL",), ("c SQL",)]
+
+
+def test_the_size_of_a_loaded_store_is_known_without_a_job(spark, make_inputs, store):
+    inputs = make_inputs(stored_postings=[stored(7), stored(9, 7)], **crawled("daily", {1: "ab"}))
+    migrate_store(inputs.read("stored_postings"), store)
+    load_daily(inputs, store)
+    context = spark.sparkContext
+    context.setJobGroup("counting", "the size of the store")
+    assert (store.count(), store.last_id()) == (4, 11)
+    assert not context.statusTracker().getJobIdsForGroup("counting")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    compact_store(store)
+    assert (store.count(), store.last_id()) == (3, 11)
+
+
+def test_a_load_that_loses_a_row_on_the_way_commits_nothing(make_inputs, store, monkeypatch):
+    inputs = make_inputs(**crawled("daily", {1: "ab"}))
+    monkeypatch.setattr(type(inputs.vocabulary()), "tag", lambda _, rows: rows.where("id > 1"))
+    with pytest.raises(CheckFailed, match="Expected 2 added and rejected rows, but found 1"):
+        load_daily(inputs, store)
+    assert not store.commits(POSTINGS)
+
+
 def test_one_invalid_posting_fails_a_backfill(make_inputs, store):
     inputs = make_inputs(countries=OVERLONG_COUNTRY, **crawled("backfill", {1: "a"}))
     with pytest.raises(CheckFailed, match="country_too_long"):
