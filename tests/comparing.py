@@ -12,6 +12,7 @@ _SPARK_TYPES = {
     "varchar[]": "array<string>",
     "integer": "int",
     "hugeint": "bigint",
+    "timestamp": "timestamp_ntz",
 }
 
 
@@ -41,6 +42,12 @@ def as_tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The plan that was carried out in the end."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _exact_part(row: dict) -> str:
     return repr([value for value in row.values() if not isinstance(value, float)])
 

@@ -21,18 +21,13 @@ from hirelens.plans.maintenance import migrate_store
 from hirelens.queries import audits, crawls, dashboard, feed, market, skills
 from hirelens.queries.defaults import AS_OF
 from hirelens.sources.inputs import Inputs
-from tests.comparing import as_tuples
+from tests.comparing import as_tuples, final_plan
 from tests.tables import crawl, fetch, pagination, search_url
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def final_plan(frame: DataFrame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.fixture(autouse=True)
 def whole_plans(settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
