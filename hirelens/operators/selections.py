@@ -96,7 +96,7 @@ class Selections:
         firsts = F.array_compact(F.array(*map(first_in, sorted(set(self.countries)))))
         wording = (F.any_value(name).alias(name) for name in ADVERT_FIELDS)
         adverts = self._matching(postings).groupBy("advert_key", "position")
-        return adverts.agg(*wording, firsts.alias("firsts")).drop("advert_key")
+        return adverts.agg(*wording, firsts.alias("firsts"))
 
     def _matching(self, postings: DataFrame) -> DataFrame:
         postings = postings.where(F.col("position").isin(*self.positions))
