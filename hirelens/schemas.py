@@ -15,6 +15,8 @@ POSTING_COLUMNS = ("id", *TEXT_FIELDS, "date_posted", *SKILL_FIELDS)
 BACKFILL = "backfill"
 DAILY = "daily"
 
+FETCH_LOGS = ("search_pages", "detail_pages")
+
 
 def strings(*names: str) -> str:
     """Declare the named columns as text, in the form that a schema string takes."""

@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder per table, all in one folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,20 +10,38 @@ from hirelens.operators.searches import Searches
 from hirelens.operators.selections import Selections
 from hirelens.operators.tagging import Vocabulary
 from hirelens.operators.text_form import from_text_form
-from hirelens.schemas import DAILY, INPUT_SCHEMAS
+from hirelens.schemas import DAILY, FETCH_LOGS, INPUT_SCHEMAS
+from hirelens.sources.web_archive import WebArchive
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads ``<folder>/<table>.parquet`` with the table's declared schema."""
+    """Reads ``<folder>/<table>.parquet`` with the table's declared schema.
+
+    With ``archives``, the two fetch logs come from the web archives ``<archives>/<table>`` instead.
+    """
 
     spark: SparkSession
     folder: str
+    archives: str | None = None
 
     def read(self, table: str) -> DataFrame:
         """One input table."""
+        if self.archives and table in FETCH_LOGS:
+            return self.archive(table).fetches()
         return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
 
+    def archive(self, log: str) -> WebArchive:
+        """The web archive of one fetch log."""
+        return WebArchive(self.spark, f"{self.archives}/{log}")
+
+    def archived(self, archives: str) -> Self:
+        """Write the fetch logs as new web archives, and return the inputs that read those."""
+        archived = replace(self, archives=archives)
+        for log in FETCH_LOGS:
+            archived.archive(log).write(self.read_spread(log))
+        return archived
+
     def read_spread(self, table: str) -> DataFrame:
         """A table for costly work on each row, spread over all cores if its files are too few.
 
