@@ -10,6 +10,7 @@ import pytest
 
 from hirelens.folders import OwnFolder
 from hirelens.session import build_session
+from hirelens.sources.database import DatabaseTable, embedded_database
 from hirelens.sources.inputs import Inputs
 from hirelens.sources.store import PostingStore
 from hirelens.sources.warehouse import Warehouse
@@ -88,6 +89,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def table(spark) -> Iterator[DatabaseTable]:
+    """A table that does not exist yet, in a database inside this process."""
+    with embedded_database(spark) as url:
+        yield DatabaseTable(spark, url)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
