@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.constraints import is_valid
 from hirelens.functions.dates import age_in_days
 from hirelens.functions.keys import posting_key
 from hirelens.functions.literals import constant_rows
@@ -38,6 +39,35 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     return first_per(once_per_arrival(keyed), ["posting_key", "run_date"], "arrival_id")
 
 
+def keyed_by_day(feed: DataFrame) -> DataFrame:
+    """Add what decides a row's fate: ``date_posted``, ``posting_key`` and whether it is valid."""
+    return stamped(feed).withColumns({"posting_key": posting_key(), "valid": is_valid()})
+
+
+def with_outcomes(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The batch's arrivals that are not redeliveries, each with its ``outcome``.
+
+    That is 'added', 'rejected' or 'duplicate'. The batch is :func:`keyed_by_day`, and ``earlier``
+    is what this function gave for the earlier batches of the same days.
+    """
+    same_day = ["date_posted", "posting_key"]
+    arrivals = once_per_arrival(batch.select("arrival_id", *same_day, "valid")).join(
+        earlier, "arrival_id", "anti"
+    )
+    firsts = (
+        arrivals.groupBy(*same_day)
+        .agg(F.min("arrival_id").alias("arrival_id"))
+        .join(earlier.where(F.col("outcome") != "duplicate"), same_day, "anti")
+        .select("arrival_id", F.lit(True).alias("is_first"))
+    )
+    outcome = (
+        F.when(F.isnull("is_first"), "duplicate")
+        .when(F.col("valid"), "added")
+        .otherwise("rejected")
+    )
+    return arrivals.join(firsts, "arrival_id", "left").withColumn("outcome", outcome)
+
+
 def with_lateness(feed: DataFrame) -> DataFrame:
     """Add ``run_date`` and mark as ``late`` the rows that arrived after a row of a later day."""
     dated = feed.withColumn("run_date", run_date())

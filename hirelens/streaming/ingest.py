@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.constraints import is_valid
-from hirelens.functions.keys import posting_key
-from hirelens.operators.feed import once_per_arrival, stamped
+from hirelens.operators.feed import keyed_by_day, once_per_arrival, with_outcomes
 from hirelens.operators.lists import distinct_days
 from hirelens.operators.tagging import Vocabulary
 from hirelens.plans.batches import store_batch
@@ -37,35 +35,14 @@ def ingest(feed: DataFrame, store: PostingStore, vocabulary: Vocabulary | None =
         days = distinct_days(batch, "date_posted")
         earlier = store.read(ARRIVALS).where(F.col("date_posted").isin(days))
         # Rebalancing gives a day with a few late rows one file, and splits a busy day.
-        commit.append(ARRIVALS, _with_outcomes(batch, earlier).hint("rebalance", "date_posted"))
+        commit.append(ARRIVALS, with_outcomes(batch, earlier).hint("rebalance", "date_posted"))
         arrivals = commit.written(ARRIVALS)
         firsts = arrivals.where(F.col("outcome") != "duplicate")
         rows = once_per_arrival(batch).join(firsts, "arrival_id", "semi")
         store_batch(store, commit, rows, order=[], vocabulary=vocabulary)
         commit.replace(INGEST_REPORT, _updated_report(store.read(INGEST_REPORT), arrivals))
 
-    keyed = stamped(feed).withColumns({"posting_key": posting_key(), "valid": is_valid()})
-    process_available(keyed, store, "ingest", apply)
-
-
-def _with_outcomes(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The batch's arrivals that are not redeliveries, each with its ``outcome``."""
-    same_day = ["date_posted", "posting_key"]
-    arrivals = once_per_arrival(batch.select("arrival_id", *same_day, "valid")).join(
-        earlier, "arrival_id", "anti"
-    )
-    firsts = (
-        arrivals.groupBy(*same_day)
-        .agg(F.min("arrival_id").alias("arrival_id"))
-        .join(earlier.where(F.col("outcome") != "duplicate"), same_day, "anti")
-        .select("arrival_id", F.lit(True).alias("is_first"))
-    )
-    outcome = (
-        F.when(F.isnull("is_first"), "duplicate")
-        .when(F.col("valid"), "added")
-        .otherwise("rejected")
-    )
-    return arrivals.join(firsts, "arrival_id", "left").withColumn("outcome", outcome)
+    process_available(keyed_by_day(feed), store, "ingest", apply)
 
 
 def _updated_report(report: DataFrame, arrivals: DataFrame) -> DataFrame:
