@@ -17,11 +17,14 @@ from hirelens import queries
 from hirelens.operators.dashboard import dashboard_panels
 from hirelens.operators.lists import list_values
 from hirelens.operators.selections import ALL_COUNTRIES, SELECTION, Selections
-from hirelens.operators.text_form import to_text_form
 from hirelens.plans import (
     bi_dataset,
     crawl_loads,
     current_adverts,
+    dashboard_updates,
+    database_dashboard,
+    database_loads,
+    database_sync,
     exports,
     feed_loads,
     imports,
@@ -29,13 +32,15 @@ from hirelens.plans import (
     serving,
 )
 from hirelens.queries.defaults import COUNTRY, POSITION
-from hirelens.schemas import BACKFILL, DAILY
+from hirelens.schemas import BACKFILL, DAILY, FETCH_LOGS
 from hirelens.session import build_session
+from hirelens.sources.catalog import AdvertTable, CatalogTable, dashboard_postings
 from hirelens.sources.database import DatabaseTable
 from hirelens.sources.inputs import Inputs
 from hirelens.sources.starter_lists import write_starter_lists
 from hirelens.sources.store import POSTINGS, REJECTS, PostingStore
 from hirelens.sources.warehouse import Warehouse
+from hirelens.sources.web_archive import WebArchive
 from hirelens.streaming import ingest as streaming_ingest
 from hirelens.streaming.card_details import match_card_details
 from hirelens.streaming.daily_counts import update_daily_counts
@@ -65,6 +70,10 @@ _OPTIONS = {
     "store": {"required": True, "help": "the folder of the posting store"},
     "target": {"required": True, "help": "the folder to write to"},
     "landing": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "archives": {"help": "a folder with the fetch logs as web archives (default: use --data)"},
+    "statement": {"required": True, "help": "a SQL query on the tables postings and adverts"},
+    "journal": {"required": True, "help": "the folder for the load's memory, rejects and report"},
+    "rejects": {"help": "a folder for the rows that the database refuses (default: fail instead)"},
     "url": {"required": True, "help": "the JDBC address of the database"},
     "table": {"default": "job_postings", "help": "the database's table of postings"},
     "salaries": {"default": "salaries", "help": "the database's table of salaries"},
@@ -97,21 +106,39 @@ def migrate(spark: SparkSession, data: str, store: str) -> None:
     maintenance.migrate_store(stored, PostingStore(spark, store))
 
 
-def backfill(spark: SparkSession, data: str, store: str, crawls: list[int] | None) -> None:
+def backfill(
+    spark: SparkSession, data: str, archives: str | None, store: str, crawls: list[int] | None
+) -> None:
     """Load backfill crawls into the store."""
-    inputs, target = Inputs(spark, data), PostingStore(spark, store)
+    inputs, target = Inputs(spark, data, archives), PostingStore(spark, store)
     crawl_loads.load_backfill(inputs, target, _chosen_crawls(inputs, crawls, BACKFILL))
 
 
 def daily_load(
-    spark: SparkSession, data: str, store: str, crawls: list[int] | None, rows: int
+    spark: SparkSession,
+    data: str,
+    archives: str | None,
+    store: str,
+    crawls: list[int] | None,
+    rows: int,
 ) -> None:
     """Load daily crawls into the store and print the newest rows of the load report."""
-    inputs, target = Inputs(spark, data), PostingStore(spark, store)
+    inputs, target = Inputs(spark, data, archives), PostingStore(spark, store)
     crawl_loads.load_daily(inputs, target, _chosen_crawls(inputs, crawls, DAILY))
     target.read(crawl_loads.CRAWL_REPORT).orderBy(F.desc("crawl_id")).show(rows)
 
 
+def export_archives(spark: SparkSession, data: str, target: str) -> None:
+    """Write the fetch logs as web archives, which the crawl loads read with --archives."""
+    Inputs(spark, data).archived(target)
+
+
+def check_archives(spark: SparkSession, target: str, rows: int) -> None:
+    """List the parts of the fetch logs' web archives that cannot be read."""
+    for log in FETCH_LOGS:
+        WebArchive(spark, f"{target}/{log}").damage().show(rows, truncate=False)
+
+
 def load_feed(spark: SparkSession, data: str, store: str, policy: str) -> None:
     """Tag the feed of collected postings and load it into the store."""
     inputs = Inputs(spark, data)
@@ -169,6 +196,22 @@ def consolidate(spark: SparkSession, store: str) -> None:
         maintenance.consolidate(warehouse, table)
 
 
+def catalog(spark: SparkSession, store: str) -> None:
+    """Bring the store's partitioned and bucketed copies up to date, for SQL and the dashboard."""
+    for table in (CatalogTable, AdvertTable):
+        table(_existing(spark, store)).update()
+
+
+def sql(spark: SparkSession, store: str, statement: str, output: str | None, rows: int) -> None:
+    """Run a SQL query on the store's tables 'postings' and 'adverts'."""
+    source = _existing(spark, store)
+    for table in (CatalogTable(source), AdvertTable(source)):
+        if not table.is_current():
+            raise SystemExit(f"The table {table.name} is behind the store; run 'catalog' first")
+        table.register()
+    _deliver(spark.sql(statement), output, rows)
+
+
 def dashboard(
     spark: SparkSession,
     data: str,
@@ -180,7 +223,7 @@ def dashboard(
     rows: int,
 ) -> None:
     """Compute every dashboard panel for one position and country."""
-    inputs, postings = Inputs(spark, data), _existing(spark, store).postings()
+    inputs, postings = Inputs(spark, data), dashboard_postings(_existing(spark, store))
     lists = inputs.read("salaries"), inputs.read("stop_words")
     panels = dashboard_panels(postings, Selections.of(position, country), *lists, as_of)
     _deliver(panels.drop(*SELECTION).orderBy("rank", "panel"), output, rows)
@@ -188,11 +231,18 @@ def dashboard(
 
 def publish_dashboard(spark: SparkSession, data: str, store: str, target: str, as_of: date) -> None:
     """Publish every dashboard panel for every position and country."""
-    inputs, postings = Inputs(spark, data), _existing(spark, store).postings()
+    inputs, postings = Inputs(spark, data), dashboard_postings(_existing(spark, store))
     lists = inputs.selections(), inputs.read("salaries"), inputs.read("stop_words")
     serving.publish_dashboard(postings, *lists, as_of, Warehouse(spark, target))
 
 
+def update_dashboard(spark: SparkSession, data: str, store: str, target: str, as_of: date) -> None:
+    """Publish the same as publish-dashboard, counting only what the store has gained since."""
+    inputs, source = Inputs(spark, data), _existing(spark, store)
+    lists = inputs.selections(), inputs.read("salaries"), inputs.read("stop_words")
+    dashboard_updates.update_dashboard(source, *lists, as_of, Warehouse(spark, target))
+
+
 def serve(
     spark: SparkSession, published: str, position: str, country: str, output: str | None, rows: int
 ) -> None:
@@ -221,14 +271,18 @@ def export_csv(spark: SparkSession, store: str, target: str) -> None:
 
 
 def export_database(
-    spark: SparkSession, store: str, url: str, table: str, properties: str | None, skills: str
+    spark: SparkSession,
+    store: str,
+    url: str,
+    table: str,
+    properties: str | None,
+    skills: str,
+    rejects: str | None,
 ) -> None:
-    """Copy the postings that a database table lacks into it."""
+    """Copy the postings that a database table lacks into it, in one transaction."""
     source, target = _existing(spark, store), _database_table(spark, url, table, properties)
-    if skills == "arrays":
-        counts = exports.export_to_database(source, target)
-    else:
-        counts = exports.copy_to_database(to_text_form(source.postings()), target)
+    refused = Warehouse(spark, rejects) if rejects else None
+    counts = exports.export_to_database(source, target, skills == "list-text", refused)
     print(f"The table had {counts.before} rows and now has {counts.after}.")
 
 
@@ -241,6 +295,51 @@ def import_database(
     print(f"Imported {added} postings.")
 
 
+def load_database(
+    spark: SparkSession,
+    data: str,
+    url: str,
+    table: str,
+    properties: str | None,
+    journal: str,
+    rows: int,
+) -> None:
+    """Load the feed into a database table that gives out the ids, and print the load report."""
+    inputs, memory = Inputs(spark, data), Warehouse(spark, journal)
+    target = _database_table(spark, url, table, properties)
+    database_loads.load_feed(inputs.read("raw_postings"), inputs.vocabulary(), target, memory)
+    memory.read(database_loads.LOAD_REPORT).orderBy(F.desc("rows_after")).show(rows)
+
+
+def sync_database(
+    spark: SparkSession, store: str, url: str, table: str, properties: str | None
+) -> None:
+    """Give the store and a database table each other's new postings, under the database's ids."""
+    target = _database_table(spark, url, table, properties)
+    moved = database_sync.synchronise(_existing(spark, store), target)
+    print(f"Sent {moved.sent} postings and received {moved.received}.")
+
+
+def ask_database(
+    spark: SparkSession,
+    data: str,
+    url: str,
+    table: str,
+    salaries: str,
+    properties: str | None,
+    position: str,
+    country: str,
+    as_of: date,
+    output: str | None,
+    rows: int,
+) -> None:
+    """Compute every dashboard panel for one position and country straight from a database."""
+    source = _database_table(spark, url, table, properties)
+    stop_words = Inputs(spark, data).read("stop_words")
+    panels = database_dashboard.answer(source, salaries, [(position, country)], stop_words, as_of)
+    _deliver(panels.drop("request_no", *SELECTION).orderBy("rank", "panel"), output, rows)
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None, rows: int) -> None:
     """Run one of the ready-made queries on a folder of input tables."""
     _deliver(queries.by_name()[name](spark, data), output, rows)
@@ -251,6 +350,8 @@ COMMANDS: list[Callable[..., None]] = [
     migrate,
     backfill,
     daily_load,
+    export_archives,
+    check_archives,
     load_feed,
     ingest,
     follow_feed,
@@ -259,14 +360,20 @@ COMMANDS: list[Callable[..., None]] = [
     retag,
     compact,
     consolidate,
+    catalog,
+    sql,
     dashboard,
     publish_dashboard,
+    update_dashboard,
     serve,
     refresh_skills,
     publish_bi,
     export_csv,
     export_database,
     import_database,
+    load_database,
+    sync_database,
+    ask_database,
     query,
 ]
 

@@ -16,6 +16,7 @@ from hirelens.queries import (
     audits,
     crawls,
     dashboard,
+    database,
     feed,
     loads,
     market,
@@ -25,7 +26,8 @@ from hirelens.queries import (
     streams,
 )
 
-_MODULES = (crawls, loads, feed, storage, audits, dashboard, market, skills, streams, models)
+_LOADING = (crawls, loads, feed, streams, storage, database)
+_MODULES = (*_LOADING, audits, dashboard, market, skills, models)
 
 
 def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

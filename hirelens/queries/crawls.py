@@ -1,8 +1,11 @@
 """What the crawls planned, fetched and found."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.operators import collection, pages
+from hirelens.schemas import FETCH_LOGS
+from hirelens.scratch import scratch_folder
 from hirelens.sources.inputs import Inputs
 
 
@@ -38,9 +41,9 @@ def extract_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, untagged postings of all crawls, each with its search and place."""
-    cards = _frontier_cards(Inputs(spark, data_dir))
-    described = collection.with_descriptions(cards, extract_descriptions(spark, data_dir))
-    return collection.complete_cards(described).select(
+    inputs = Inputs(spark, data_dir)
+    cards, detail_pages = _frontier_cards(inputs), inputs.read_spread("detail_pages")
+    return collection.complete_postings(cards, detail_pages).select(
         "crawl_id",
         "country",
         "position",
@@ -62,6 +65,12 @@ def card_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.drop_reasons(_frontier_cards(inputs), fetches)
 
 
+def needless_detail_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail pages that were fetched in vain, because no complete card links to them."""
+    inputs = Inputs(spark, data_dir)
+    return collection.needless_fetches(_frontier_cards(inputs), inputs.read("detail_pages"))
+
+
 def detail_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advert links that should be fetched again."""
     inputs = Inputs(spark, data_dir)
@@ -75,6 +84,15 @@ def description_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.description_history(extract_descriptions(spark, data_dir))
 
 
+def archived_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both fetch logs as web archives and read every fetch back, with its page's digest."""
+    inputs = Inputs(spark, data_dir).archived(scratch_folder(spark, "archives").path)
+    searches, details = (inputs.read(log).withColumn("log", F.lit(log)) for log in FETCH_LOGS)
+    digest = F.sha2("html", 256).alias("html_sha256")
+    fetch = ["log", "fetch_id", "crawl_id", "url", "fetched_at", digest]
+    return searches.union(details).groupBy(*fetch).agg(F.count("*").alias("copies"))
+
+
 def _frontier_cards(inputs: Inputs) -> DataFrame:
     search_pages = inputs.read_spread("search_pages")
     return collection.frontier_cards(inputs.searches(), inputs.read("crawls"), search_pages)

@@ -9,9 +9,19 @@ from hirelens.functions.skill_lists import or_empty
 from hirelens.operators import estimates, panels, terms
 from hirelens.operators.dashboard import dashboard_panels
 from hirelens.operators.selections import ALL_COUNTRIES, SELECTION, Selections, of_listed_positions
-from hirelens.plans import serving
-from hirelens.queries.defaults import AS_OF, COUNTRY, POSITION, REQUESTS, empty_warehouse
+from hirelens.plans import feed_loads, serving
+from hirelens.plans.dashboard_updates import update_dashboard
+from hirelens.queries.defaults import (
+    AS_OF,
+    COUNTRY,
+    FEED_AS_OF,
+    POSITION,
+    REQUESTS,
+    empty_warehouse,
+    working_store,
+)
 from hirelens.schemas import POSTING_COLUMNS, SKILL_FIELDS
+from hirelens.sources.catalog import AdvertTable
 from hirelens.sources.inputs import Inputs
 from hirelens.sources.warehouse import Warehouse
 
@@ -36,6 +46,19 @@ def dashboard_publish_all(spark: SparkSession, data_dir: str, as_of: date = AS_O
     return _published(spark, data_dir, as_of).read(serving.DASHBOARD)
 
 
+def dashboard_update(
+    spark: SparkSession, data_dir: str, before: date = AS_OF, after: date = FEED_AS_OF
+) -> DataFrame:
+    """Publish the dashboard, load the feed and add only that to it. Returns the serving table."""
+    inputs, target = Inputs(spark, data_dir), empty_warehouse(spark)
+    store = working_store(inputs)
+    lists = inputs.selections(), inputs.read("salaries"), inputs.read("stop_words")
+    update_dashboard(store, *lists, before, target)
+    feed_loads.append_with_quarantine(inputs.read("raw_postings"), store, inputs.vocabulary())
+    update_dashboard(store, *lists, after, target)
+    return target.read(serving.DASHBOARD)
+
+
 def serve_selection(
     spark: SparkSession,
     data_dir: str,
@@ -59,6 +82,15 @@ def selection_postings(
     )
 
 
+def bucketed_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adverts of every selection, found without a shuffle in a copy bucketed by advert."""
+    inputs = Inputs(spark, data_dir)
+    table = AdvertTable(working_store(inputs))
+    table.update()
+    shown = "id", "job_title", "company", "date_posted", "technical_skills"
+    return inputs.selections().adverts(table.register()).select(*SELECTION, *shown)
+
+
 def selection_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job count and the salary figure of every selection."""
     inputs = Inputs(spark, data_dir)

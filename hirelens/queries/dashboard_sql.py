@@ -1,25 +1,30 @@
 """What the queries in ``dashboard`` return, in DuckDB's SQL.
 
-The panels are stated over two tables, ``selections`` and their ``adverts``, which one of the two
-scopes below supplies.
+The panels are stated over two tables, ``selections`` and their ``adverts``, and one day,
+``report``, which a scope supplies.
 """
 
 from hirelens.queries.shared_sql import (
     ADVERT,
     POSTINGS,
-    SELECTION_ADVERTS,
     SELECTIONS,
     STOP_WORDS,
     TEXTS,
     TOKENS,
+    VALID_ARRIVALS,
+    selection_adverts,
+    tagged,
 )
 
-_EVERY_SELECTION = f"WITH selections AS {SELECTIONS}, adverts AS {SELECTION_ADVERTS}"
-_OPENING_SELECTION = f"""
-WITH selections AS (SELECT 'Data Analyst' AS position, 'Canada' AS country), adverts AS (
-    SELECT * FROM {POSTINGS} JOIN selections USING (position, country)
-    QUALIFY id = min(id) OVER (PARTITION BY {ADVERT})
-)"""
+
+def _scope(selections: str, postings: str = POSTINGS, as_of: str = "2022-08-28") -> str:
+    return f"""
+    WITH report AS (SELECT DATE '{as_of}' AS as_of), selections AS {selections},
+        adverts AS {selection_adverts(postings, "selections")}"""
+
+
+_EVERY_SELECTION = _scope(SELECTIONS)
+_OPENING_SELECTION = _scope("(SELECT 'Data Analyst' AS position, 'Canada' AS country)")
 
 
 def _rank(order: str) -> str:
@@ -69,7 +74,7 @@ _HEADLINES = """(
 _DAYS = """(
     SELECT position, country, date_posted, count(*) AS jobs
     FROM adverts
-    WHERE date_posted BETWEEN '2022-06-15' AND '2022-08-29'
+    WHERE date_posted BETWEEN '2022-06-15' AND (SELECT as_of + 1 FROM report)
     GROUP BY ALL
 )"""
 
@@ -78,7 +83,7 @@ _CARDS = f"""(
         job_location, date_posted::VARCHAR AS posted,
         array_to_string(coalesce(technical_skills, []) || coalesce(soft_skills, []), ', ') AS skills
     FROM adverts
-    WHERE date_posted <= '2022-08-28' AND contains(job_title, position)
+    WHERE date_posted <= (SELECT as_of FROM report) AND contains(job_title, position)
     QUALIFY rank <= 6
 )"""
 
@@ -197,3 +202,29 @@ SELECT * FROM ({ALL_PANELS}) JOIN (
         (3, 'Clinical Engineer', 'Jordan'), (4, 'data analyst', 'Canada')
 ) requests(request_no, position, country) USING (position, country)
 """
+
+SELECTED_ADVERTS = f"""
+{_EVERY_SELECTION}
+SELECT position, country, id, job_title, company, date_posted, technical_skills FROM adverts
+"""
+
+_STORE_WITH_FEED = f"""(
+    SELECT * FROM {POSTINGS}
+    UNION ALL
+    SELECT (SELECT coalesce(max(id), 0) FROM stored_postings)
+        + row_number() OVER (ORDER BY arrival_id), {TEXTS}, run_date, technical, soft
+    FROM {tagged(VALID_ARRIVALS)}
+)"""
+PANELS_AFTER_FEED = f"""
+{_scope(SELECTIONS, _STORE_WITH_FEED, "2022-09-28")}, {_WORDS_AND_PAIRS}
+SELECT * FROM {_PANELS}
+"""
+
+_DATABASE_REQUESTS = """(
+    VALUES (1, 'Data Analyst', 'Canada'), (2, 'Backend Developer', 'All Countries'),
+        (3, 'Data Analyst ', 'All Countries'), (4, 'Data Analyst', 'Canada'' OR ''a''=''a')
+) requests(request_no, position, country)"""
+REQUESTED_PANELS = f"""
+{_scope(f"(SELECT position, country FROM {_DATABASE_REQUESTS})")}, {_WORDS_AND_PAIRS}
+SELECT * FROM {_PANELS} JOIN {_DATABASE_REQUESTS} USING (position, country)
+"""

@@ -22,6 +22,12 @@ REQUESTS = (
     ("Clinical Engineer", "Jordan"),
     ("data analyst", COUNTRY),
 )
+# Clicks that a database has to take literally: a trailing space and quotes are part of a name.
+DATABASE_REQUESTS = (
+    *REQUESTS[:2],
+    ("Data Analyst ", "All Countries"),
+    (POSITION, "Canada' OR 'a'='a"),
+)
 
 # Models learn from the first daily load on, and are tried on the last two weeks before AS_OF.
 FIRST_DAILY_LOAD = date(2022, 6, 17)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import estimates, feed
+from hirelens.operators import employer_names, estimates, feed
 from hirelens.schemas import SKILL_FIELDS
 from hirelens.sources.inputs import Inputs
 
@@ -23,6 +23,14 @@ def tag_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tag_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employers of the store that each arrival's description names."""
+    inputs = Inputs(spark, data_dir)
+    arrivals, stored = inputs.read_spread("raw_postings"), inputs.read("stored_postings")
+    tagged = employer_names.with_named_employers(arrivals, stored)
+    return feed.once_per_arrival(tagged.select("arrival_id", "employers"))
+
+
 def dedup_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each posting on each run day."""
     firsts = feed.first_arrivals(Inputs(spark, data_dir).read("raw_postings"))

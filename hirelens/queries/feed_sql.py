@@ -1,6 +1,6 @@
 """What the queries in ``feed`` return, in DuckDB's SQL."""
 
-from hirelens.queries.shared_sql import ARRIVALS, TEXTS, tagged
+from hirelens.queries.shared_sql import ARRIVALS, EMPLOYER_NAMES, TEXTS, tagged
 
 POSTED_DATES = f"""
 WITH digits AS (
@@ -20,6 +20,13 @@ SELECT arrival_id, family, technical AS technical_skills, soft AS soft_skills
 FROM {tagged(ARRIVALS)}
 """
 
+NAMED_EMPLOYERS = f"""
+SELECT arrival_id, coalesce(list(name ORDER BY name) FILTER (name IS NOT NULL), []) AS employers
+FROM (SELECT arrival_id, lower(job_description) AS text FROM {ARRIVALS})
+LEFT JOIN {EMPLOYER_NAMES} ON contains(text, needle)
+GROUP BY arrival_id
+"""
+
 FIRST_ARRIVALS = f"""
 SELECT min(arrival_id) AS arrival_id, run_date,
     first(posted_label ORDER BY arrival_id) AS posted_label, count(*) AS copies

@@ -1,6 +1,6 @@
 """What the feed loads in ``loads`` return, in DuckDB's SQL."""
 
-from hirelens.queries.shared_sql import ARRIVALS, IS_VALID, TEXTS, VALID_ARRIVALS
+from hirelens.queries.shared_sql import ARRIVALS, IS_VALID, REJECT_REASON, TEXTS, VALID_ARRIVALS
 
 STRICT_BATCHES = f"""
 SELECT run_date, count(*) AS batch_rows, count(*) FILTER (NOT {IS_VALID}) AS invalid_rows,
@@ -11,20 +11,7 @@ GROUP BY run_date
 """
 
 ARRIVAL_OUTCOMES = f"""
-WITH checked AS (
-    SELECT arrival_id, run_date, CASE
-        WHEN position IS NULL THEN 'position_null'
-        WHEN length(position) > 255 THEN 'position_too_long'
-        WHEN country IS NULL THEN 'country_null'
-        WHEN length(country) > 255 THEN 'country_too_long'
-        WHEN job_title IS NULL THEN 'job_title_null'
-        WHEN job_location IS NULL THEN 'job_location_null'
-        WHEN company IS NULL THEN 'company_null'
-        WHEN job_description IS NULL THEN 'job_description_null'
-        WHEN job_url IS NULL THEN 'job_url_null'
-    END AS reject_reason
-    FROM {ARRIVALS}
-)
+WITH checked AS (SELECT arrival_id, run_date, {REJECT_REASON} AS reject_reason FROM {ARRIVALS})
 SELECT arrival_id,
     CASE WHEN reject_reason IS NULL THEN (SELECT coalesce(max(id), 0) FROM stored_postings)
         + row_number() OVER (PARTITION BY reject_reason ORDER BY arrival_id) END AS id,

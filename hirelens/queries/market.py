@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import employers, market, regions, reposts, terms
+from hirelens.operators import employer_names, employers, market, regions, reposts, terms
 from hirelens.operators.panels import charted_period
+from hirelens.operators.text_form import from_text_form
 from hirelens.plans import bi_dataset
 from hirelens.queries.defaults import AS_OF, empty_warehouse
 from hirelens.sources.inputs import Inputs
@@ -26,6 +27,12 @@ def company_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return employers.company_aliases(Inputs(spark, data_dir).postings())
 
 
+def employer_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each company is named in its own descriptions and in those of others."""
+    stored = Inputs(spark, data_dir).read_spread("stored_postings")
+    return employer_names.employer_mentions(from_text_form(stored))
+
+
 def regional_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each search's jobs are, and how many of them are remote or hybrid."""
     return regions.regional_demand(Inputs(spark, data_dir).postings())

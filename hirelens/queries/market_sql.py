@@ -3,6 +3,7 @@
 from hirelens.queries.shared_sql import (
     ADVERT,
     ADVERTS,
+    EMPLOYER_NAMES,
     POSITION_ADVERTS,
     POSTINGS,
     SELECTION_ADVERTS,
@@ -170,3 +171,12 @@ WITH places AS (
 )
 SELECT *, jobs / sum(jobs) OVER (PARTITION BY position, country) AS share FROM counts
 """
+
+EMPLOYER_MENTIONS = f"""
+SELECT name AS company, count(*) FILTER (poster = name) AS own_adverts,
+    count(*) FILTER (poster <> name) AS other_adverts,
+    count(DISTINCT poster) FILTER (poster <> name) AS other_companies
+FROM (SELECT company AS poster, lower(job_description) AS text FROM {ADVERTS})
+JOIN {EMPLOYER_NAMES} ON contains(text, needle)
+GROUP BY name
+"""

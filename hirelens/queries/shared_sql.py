@@ -9,6 +9,18 @@ IS_VALID = """(
     AND job_url IS NOT NULL AND length(position) <= 255 AND length(country) <= 255
 )"""
 
+REJECT_REASON = """CASE
+    WHEN position IS NULL THEN 'position_null'
+    WHEN length(position) > 255 THEN 'position_too_long'
+    WHEN country IS NULL THEN 'country_null'
+    WHEN length(country) > 255 THEN 'country_too_long'
+    WHEN job_title IS NULL THEN 'job_title_null'
+    WHEN job_location IS NULL THEN 'job_location_null'
+    WHEN company IS NULL THEN 'company_null'
+    WHEN job_description IS NULL THEN 'job_description_null'
+    WHEN job_url IS NULL THEN 'job_url_null'
+END"""
+
 # The feed without redeliveries.
 ARRIVALS = "(SELECT DISTINCT *, run_ts::DATE AS run_date FROM raw_postings)"
 VALID_ARRIVALS = f"(SELECT * FROM {ARRIVALS} WHERE {IS_VALID})"
@@ -35,11 +47,23 @@ SELECTIONS = """(
     SELECT position, unnest((SELECT list(country) FROM countries)) AS country FROM positions
     UNION SELECT position, 'All Countries' FROM positions
 )"""
-SELECTION_ADVERTS = f"""(
-    SELECT p.* REPLACE (s.country AS country)
-    FROM {SELECTIONS} s
-    JOIN {POSTINGS} p ON p.position = s.position AND s.country IN (p.country, 'All Countries')
-    QUALIFY id = min(id) OVER (PARTITION BY s.position, s.country, {ADVERT})
+
+
+def selection_adverts(postings: str, selections: str = SELECTIONS) -> str:
+    """A table expression: the first of the postings of each advert in each selection."""
+    return f"""(
+        SELECT p.* REPLACE (s.country AS country)
+        FROM {selections} s
+        JOIN {postings} p ON p.position = s.position AND s.country IN (p.country, 'All Countries')
+        QUALIFY id = min(id) OVER (PARTITION BY s.position, s.country, {ADVERT})
+    )"""
+
+
+SELECTION_ADVERTS = selection_adverts(POSTINGS)
+
+EMPLOYER_NAMES = r"""(
+    SELECT DISTINCT company AS name, lower(company) AS needle
+    FROM stored_postings WHERE regexp_matches(company, '[\p{L}\p{N}]')
 )"""
 
 # The words of job_description as a list, without possessive endings and plain numbers.
@@ -73,3 +97,9 @@ def tagged(rows: str) -> str:
 
     technical, soft = found("r.family"), found("'soft'")
     return f"(SELECT r.*, {technical} AS technical, {soft} AS soft FROM {with_family(rows)} r)"
+
+
+def list_text(labels: str) -> str:
+    """An expression: a list of labels as the text store holds it."""
+    quoted = r"'''' || replace(replace(label, '\', '\\'), '''', '\''') || ''''"
+    return f"'[' || array_to_string([{quoted} FOR label IN {labels}], ', ') || ']'"

@@ -1,6 +1,6 @@
 """What the queries in ``storage`` return, in DuckDB's SQL."""
 
-from hirelens.queries.shared_sql import POSTINGS, TEXTS, VALID_ARRIVALS, tagged
+from hirelens.queries.shared_sql import POSTINGS, TEXTS, VALID_ARRIVALS, list_text, tagged
 
 
 def _array_literal(labels: str) -> str:
@@ -8,13 +8,15 @@ def _array_literal(labels: str) -> str:
     return f"'{{' || array_to_string([{quoted} FOR label IN {labels}], ',') || '}}'"
 
 
-def _list_text(labels: str) -> str:
-    quoted = r"'''' || replace(replace(label, '\', '\\'), '''', '\''') || ''''"
-    return f"'[' || array_to_string([{quoted} FOR label IN {labels}], ', ') || ']'"
-
-
 TYPED_POSTINGS = f"SELECT * FROM {POSTINGS}"
 
+SEARCH_TOTALS = f"""
+SELECT position, country, count(*) AS postings, count(DISTINCT ({TEXTS})) AS adverts,
+    min(date_posted) AS first_posted, max(date_posted) AS last_posted, max(id) AS last_id
+FROM {POSTINGS}
+GROUP BY position, country
+"""
+
 COMPACTED_POSTINGS = f"""
 SELECT min(id) AS id, position, country, job_url, first(date_posted ORDER BY id) AS date_posted,
     count(*) AS copies
@@ -46,7 +48,7 @@ FROM {POSTINGS}
 
 LIST_TEXT_EXPORT = f"""
 SELECT arrival_id, {TEXTS}, strftime(run_date, '%d/%m/%Y') AS date_posted,
-    {_list_text("technical")} AS technical_skills, {_list_text("soft")} AS soft_skills
+    {list_text("technical")} AS technical_skills, {list_text("soft")} AS soft_skills
 FROM {tagged(VALID_ARRIVALS)}
 """
 
