@@ -1,55 +1,86 @@
 """Exact top-k search over sparse vectors with a block-max inverted index (Ding and Suel, 2011)."""
 
+from typing import NamedTuple
+
 import numpy as np
 
-from hirelens.llm.arrays import offsets_of, ranges
+from hirelens.llm.arrays import offsets_of, ranges, slices_up_to
+
+_CELLS_AT_ONCE = 1 << 17
+# A bound and the score that it bounds are summed in different orders.
+_ROUNDING = 1 - 1e-9
+
 
-# A sparse vector: its term numbers in ascending order, and their positive weights.
-Vector = tuple[np.ndarray, np.ndarray]
+class SparseRows(NamedTuple):
+    """The positive entries of a matrix with ``size`` rows, row by row."""
+
+    size: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
 
 
 class BlockMaxIndex:
-    """Posting lists that are cut into blocks of consecutive vectors, each with its top weight.
+    """Posting lists that are cut by blocks of vectors, each piece with its top weight.
 
     A *run* is the part of one term's list in one block. The runs' top weights bound the score of
-    every vector in a block, so a search reads the most promising blocks first and stops as soon as
-    no other can matter. The bounds are tightest if similar vectors are given next to each other.
+    every vector in a block. A search reads its most promising block first, and then only those
+    whose bounds reach the k-th score found there. Bounds are tightest for blocks of like vectors.
     """
 
-    def __init__(self, vectors: list[Vector], n_terms: int, block_size: int = 64):
-        terms, weights = map(np.concatenate, zip(*vectors))
-        owners = np.repeat(np.arange(len(vectors)), [len(some) for some, _ in vectors])
-        order = np.argsort(terms, kind="stable")
-        terms, self._weights = terms[order], weights[order]
-        blocks, self._places = np.divmod(owners[order], block_size)
+    def __init__(self, vectors: SparseRows, n_terms: int, blocks: np.ndarray):
+        order = np.lexsort((blocks[vectors.rows], vectors.columns))
+        self._size, self._n_blocks = vectors.size, int(blocks.max(initial=0)) + 1
+        self._owners, self._weights = vectors.rows[order], vectors.values[order]
+        terms, blocks = vectors.columns[order], blocks[self._owners]
         starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
-        self._block_size = block_size
+        self._list_sizes = np.bincount(terms, minlength=n_terms)
         self._first_runs = offsets_of(np.bincount(terms[starts], minlength=n_terms))
         self._run_starts, self._run_sizes = starts, np.diff(starts, append=len(terms))
         self._run_blocks = blocks[starts]
         self._run_tops = np.maximum.reduceat(self._weights, starts)
 
-    def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` vectors with the highest positive dot products, ties to the lowest number."""
-        terms, weights = query
-        n_runs = self._first_runs[terms + 1] - self._first_runs[terms]
-        runs, factors = ranges(self._first_runs[terms], n_runs), np.repeat(weights, n_runs)
-        blocks = self._run_blocks[runs]
-        bounds = np.bincount(blocks, self._run_tops[runs] * factors)
-
-        found, scores = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds)[: np.count_nonzero(bounds)]:
-            if len(found) == k and bounds[block] < scores[-1]:
-                break
-            products = self._products(runs[blocks == block], factors[blocks == block])
-            places = np.flatnonzero(products)
-            found = np.concatenate([found, block * self._block_size + places])
-            scores = np.concatenate([scores, products[places]])
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-        return found, scores
-
-    def _products(self, runs: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        sizes = self._run_sizes[runs]
-        postings = ranges(self._run_starts[runs], sizes)
-        return np.bincount(self._places[postings], self._weights[postings] * factors.repeat(sizes))
+    def nearest(self, queries: SparseRows, k: int) -> SparseRows:
+        """Per query, the ``k`` highest positive dot products in order, ties to the first vector."""
+        offsets = np.searchsorted(queries.rows, np.arange(queries.size + 1))
+        postings = np.diff(offsets_of(self._list_sizes[queries.columns])[offsets])
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for part in slices_up_to(postings + self._size, _CELLS_AT_ONCE):
+            rows, terms, weights = (a[offsets[part.start] : offsets[part.stop]] for a in queries[1:])
+            some = SparseRows(part.stop - part.start, rows - part.start, terms, weights)
+            rows, vectors, scores = _highest(self._scores(some, k), k)
+            found.append((rows + part.start, vectors, scores))
+        return SparseRows(queries.size, *map(np.concatenate, zip(*found)))
+
+    def _scores(self, queries: SparseRows, k: int) -> np.ndarray:
+        """The dot products with all vectors, but 0 in the blocks that cannot be among the best."""
+        firsts = self._first_runs[queries.columns]
+        n_runs = self._first_runs[queries.columns + 1] - firsts
+        runs, askers = ranges(firsts, n_runs), queries.rows.repeat(n_runs)
+        factors = queries.values.repeat(n_runs)
+        pairs = askers * self._n_blocks + self._run_blocks[runs]
+        bounds = np.bincount(pairs, self._run_tops[runs] * factors, queries.size * self._n_blocks)
+        bounds, width = bounds.reshape(queries.size, -1), max(self._size, k)
+
+        def products(is_wanted: np.ndarray) -> np.ndarray:
+            chosen = np.flatnonzero(is_wanted.ravel()[pairs])
+            sizes = self._run_sizes[runs[chosen]]
+            postings = ranges(self._run_starts[runs[chosen]], sizes)
+            cells = (askers[chosen] * width).repeat(sizes) + self._owners.take(postings)
+            terms = factors[chosen].repeat(sizes) * self._weights.take(postings)
+            return np.bincount(cells, terms, queries.size * width).reshape(queries.size, width)
+
+        is_first = np.arange(self._n_blocks) == bounds.argmax(axis=1, keepdims=True)
+        scores = products(is_first)
+        return scores + products(~is_first & (bounds >= _ROUNDING * _kth(scores, k)))
+
+
+def _kth(scores: np.ndarray, k: int) -> np.ndarray:
+    return np.partition(scores, -k, axis=1)[:, -k, None]
+
+
+def _highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows, columns = np.nonzero((scores >= _kth(scores, k)) & (scores > 0))
+    order = np.lexsort((-scores[rows, columns], rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return rows[best], columns[best], scores[rows[best], columns[best]]

@@ -19,6 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table for costly work on each row. A small one in few files is dealt to all cores."""
+    rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    is_small = len(rows.inputFiles()) < cores / 2 and rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if is_small else rows
+
+
 def held_out(folds: int) -> Column:
     """Whether a row's ``doc_id`` lies in the fold that models do not learn from."""
     fold = F.crc32(F.col("doc_id").cast("string")) % folds

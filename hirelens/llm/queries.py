@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm import corpus
-from hirelens.llm.corpus import held_out, read_table
+from hirelens.llm.corpus import held_out, read_spread, read_table
 from hirelens.llm.decontamination import benchmark_matches
 from hirelens.llm.language_id import LanguageIdentifier
 from hirelens.llm.language_model import NgramModel
@@ -34,8 +34,8 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that holds a benchmark item, once per item."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return benchmark_matches(docs, benchmark).drop("text_hash")
+    docs = read_spread(spark, data_dir, "documents")
+    return benchmark_matches(docs, read_table(spark, data_dir, "benchmark")).drop("text_hash")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def packed_sequence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, with the words and examples behind it."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_spread(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     is_held_out = held_out(corpus.CLASSIFIER_FOLDS)
     scores = ToxicityModel.fit(docs, labels.where(~is_held_out)).score(docs)
     predicted = (F.col("score") >= corpus.TOXICITY_THRESHOLD).cast("int").alias("predicted")
@@ -92,7 +92,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's likeliest language and its probability."""
+    """Each document's likeliest language, with a score that is low for text in none of them."""
     docs = read_table(spark, data_dir, "documents")
     is_held_out = held_out(corpus.CLASSIFIER_FOLDS)
     predictions = LanguageIdentifier.fit(docs.where(~is_held_out)).predict(docs)

@@ -4,6 +4,7 @@ import ctypes
 import os
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -83,15 +84,20 @@ def arrow_call(function: Callable[..., pa.Array], data_type: str, *columns: Colu
 
 
 def map_text(
-    function: Callable[[pa.Array], pa.Array], data_type: str, text: Column | str
+    function: Callable[[pa.Array], pa.Array],
+    data_type: str,
+    text: Column | str,
+    size: int = CHUNK_BYTES,
 ) -> Column:
     """Apply a function of an array of whole texts to a text column, chunk by chunk."""
-    return arrow_call(lambda texts: chunk_by_chunk(function, texts), data_type, whole_text(text))
+    return arrow_call(partial(chunk_by_chunk, function, size=size), data_type, whole_text(text))
 
 
-def chunk_by_chunk(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    """The function's values for all texts, computed on about ``CHUNK_BYTES`` at a time."""
-    return pa.concat_arrays([function(texts[part]) for part in _chunk_slices(texts, CHUNK_BYTES)])
+def chunk_by_chunk(
+    function: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int = CHUNK_BYTES
+) -> pa.Array:
+    """The function's values for all texts, computed on about ``size`` bytes at a time."""
+    return pa.concat_arrays([function(texts[part]) for part in _chunk_slices(texts, size)])
 
 
 def text_chunks(

@@ -1,30 +1,13 @@
-"""The terms that bear on a toxic label, and the TF-IDF vectors of texts over them.
-
-With a dimension for every word, the nearest example is one about the same topic or in the same
-language, since a few insults hardly turn a long vector. Words therefore get a dimension of their
-own if the examples show that they bear on the label, and all other words are counted as one term.
-The angle to that term reflects how densely the telling words occur.
+"""Learning which words bear on a toxic label, so that TF-IDF vectors can give them more weight.
 
 An insult with many inflected forms may show each of them too rarely. Toxic examples without a
 telling word therefore offer the *stems* of their words, which pool those forms.
-
-A long clean text would drown a toxic part of it, so its *passages* have vectors too: runs of words
-that overlap by half, in sizes that double up to the length of the text.
 """
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
-
-import numpy as np
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.llm.block_max import Vector
-from hirelens.llm.tasks import map_batches, text_chunks, whole_text
 from hirelens.operators.ranking import top_k
 
 # The log-likelihood ratio that one unrelated term in a thousand reaches.
@@ -35,81 +18,35 @@ TERMS_PER_EXAMPLE = 5
 MIN_SHARE_OF_BEST = 1 / 3
 # A stem is the start of a longer word, written with a hyphen.
 SHORTEST_STEM, LONGEST_STEM = 4, 7
-# The weight of the term for all other words, where a word found in every document would have 1.
-OTHER_WORDS_WEIGHT = 0.25
-# The words in the shortest passages, about a paragraph.
-SHORTEST_PASSAGE = 128
 
 _WORD = regex.compile(r"\w+")
 
 
-@dataclass(frozen=True)
-class TermSpace:
-    """The numbers of the telling terms, and the weights of these and, last, of all other words."""
-
-    numbers: dict[str, int]
-    weights: np.ndarray
-
-    def telling_terms(self, words: Iterable[str]) -> Counter:
-        """How often each term occurs. A word counts as itself, or else as its longest stem."""
-        starts = self._starts
-        candidates = [word for word in words if word[:SHORTEST_STEM] in starts]
-        return Counter(filter(None, map(self._term_of, candidates)))
-
-    def vector(self, counts: dict[str, int], n_words: int) -> Vector:
-        """The unit vector of the roots of the counts, times their inverse document frequencies."""
-        others = (len(self.numbers), max(n_words - sum(counts.values()), 1))
-        terms, n = np.array([*sorted((self.numbers[t], c) for t, c in counts.items()), others]).T
-        weights = np.sqrt(n) * self.weights[terms]
-        return terms, weights / np.linalg.norm(weights)
-
-    def passage_vectors(self, words: list[str]) -> Iterator[Vector]:
-        """The distinct vectors of a text's passages that have a telling term."""
-        candidates = (word for word in set(words) if word[:SHORTEST_STEM] in self._starts)
-        term_of = {word: term for word in candidates if (term := self._term_of(word))}
-        places = [place for place, word in enumerate(words) if word in term_of]
-        terms = [term_of[words[place]] for place in places]
-        size = SHORTEST_PASSAGE
-        while size < len(words):
-            starts = [*range(0, len(words) - size, size // 2), len(words) - size]
-            runs = (terms[bisect_left(places, n) : bisect_left(places, n + size)] for n in starts)
-            for run in dict.fromkeys(tuple(sorted(run)) for run in runs if run):
-                yield self.vector(Counter(run), size)
-            size *= 2
-
-    @cached_property
-    def _starts(self) -> set[str]:
-        return {term[:SHORTEST_STEM] for term in self.numbers}
-
-    def _term_of(self, word: str) -> str | None:
-        return next(filter(self.numbers.__contains__, [word, *_stems(word)]), None)
-
-
 def words_of(text: str) -> list[str]:
     """The runs of letters and digits in a text, without their case."""
     return _WORD.findall(text.casefold())
 
 
-def learn_terms(docs: DataFrame, examples: DataFrame) -> TermSpace:
-    """The terms that examples (``doc_id``, ``toxic``, word ``counts``) show to be telling.
+def telling_terms(examples: DataFrame) -> list[str]:
+    """The terms that examples (``doc_id``, ``toxic``, distinct ``terms``) show to be telling.
 
     There are at most ``TERMS_PER_EXAMPLE`` per toxic example, and none unless both labels occur.
     """
     n_all, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not n_toxic or n_toxic == n_all:
-        return _weighted(docs, [])
-    examples = examples.select("doc_id", "toxic", F.map_keys("counts").alias("terms"))
+        return []
+    examples = examples.select("doc_id", "toxic", "terms")
     toxic = examples.where(F.col("toxic") == 1)
     words = _vouched_for(examples, toxic, n_all, n_toxic)
 
     unexplained = toxic.where(~F.exists("terms", lambda word: word.isin(words)))
     if unexplained.isEmpty():
-        return _weighted(docs, words)
+        return words
     stems = _vouched_for(_as_stems(examples, words), _as_stems(unexplained, words), n_all, n_toxic)
-    return _weighted(docs, words + stems)
+    return words + stems
 
 
-def _stems(word: str) -> list[str]:
+def stems_of(word: str) -> list[str]:
     """A word's stems, the longest first."""
     return [f"{word[:n]}-" for n in range(min(len(word) - 1, LONGEST_STEM), SHORTEST_STEM - 1, -1)]
 
@@ -151,25 +88,3 @@ def _vouched_for(examples: DataFrame, witnesses: DataFrame, n_all: int, n_toxic:
         .where(F.col("ratio") >= MIN_SHARE_OF_BEST * F.col("best"))
     )
     return sorted(found for (found,) in vouched.select("term").distinct().collect())
-
-
-def _weighted(docs: DataFrame, terms: list[str]) -> TermSpace:
-    """Weigh the terms by their smoothed inverse frequency among all documents."""
-    numbers = {term: number for number, term in enumerate(terms)}
-    shared = docs.sparkSession.sparkContext.broadcast(TermSpace(numbers, np.ones(len(terms) + 1)))
-
-    def count_documents(batches):
-        space = shared.value
-        found = Counter()
-        for chunk in text_chunks(batches):
-            for text in chunk["text"].to_pylist():
-                found.update(map(space.numbers.get, space.telling_terms(words_of(text))))
-            found[len(space.numbers)] += len(chunk)
-        yield {"term": list(found), "n": list(found.values())}
-
-    partial = map_batches(docs.select(whole_text()), count_documents, "term int, n long")
-    documents = np.zeros(len(terms) + 1)
-    for number, n in partial.groupBy("term").sum("n").collect():
-        documents[number] = n
-    rarity = 1 + np.log((documents[-1] + 1) / (documents[:-1] + 1))
-    return TermSpace(numbers, np.append(rarity, OTHER_WORDS_WEIGHT))

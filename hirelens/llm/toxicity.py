@@ -1,62 +1,57 @@
-"""Toxicity scores from the nearest labelled examples by TF-IDF cosine.
+"""Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Texts are compared over the terms of :mod:`hirelens.llm.toxic_terms`. The nearest examples vote,
-weighted by their distance, on the whole text and on each of its passages. A logistic curve turns
-the highest vote into a probability.
+Every text is searched in a block-max index of the examples, over all its words (see
+:mod:`hirelens.llm.tf_idf`). The nearest examples vote, weighted by their distance. A long clean text
+would drown a toxic part of it, so its *passages* that have a telling word are voted on too. A
+logistic curve turns the highest vote into a probability.
 
 The examples are a bounded sample. Their index is broadcast, and scoring needs no shuffle.
 """
 
 import math
-from collections import Counter
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import chain
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelens.llm.block_max import BlockMaxIndex, Vector
-from hirelens.llm.tasks import map_batches, map_text, whole_text
-from hirelens.llm.toxic_terms import TermSpace, learn_terms, words_of
+from hirelens.llm.arrays import offsets_of, ranges
+from hirelens.llm.block_max import BlockMaxIndex, SparseRows
+from hirelens.llm.tasks import map_batches, map_text, text_chunks, whole_text
+from hirelens.llm.tf_idf import READ_BYTES, Terms, TermSpace
+from hirelens.llm.toxic_terms import telling_terms, words_of
 from hirelens.scratch import checkpointed, scratch_folder, spooled
 
 MAX_EXAMPLES = 40_000
-NEIGHBOURS = 15
+MAX_INDEXED_BYTES = 3 << 20
+NEIGHBOURS = 30
 EVIDENCE_EXAMPLES = 3
+# About a paragraph. Passages overlap by half.
+PASSAGE_WORDS = 128
+# Keeps the vote of an identical example finite.
+MIN_DISTANCE = 0.05
 
 _EXAMPLES_PER_TASK = 2500
-# Keeps the vote of an identical example finite.
-_MIN_DISTANCE = 0.05
-# No passage can beat a vote that is 1 but for rounding.
-_UNANIMOUS = 1 - 1e-12
+_BLOCK_EXAMPLES = 128
 _JUDGEMENT = (
-    "struct<score double, words array<string>, "
-    "evidence array<struct<example_id long, cosine double, toxic_share double>>>"
-)
-_EVIDENCE = pa.struct(
-    {"example_id": pa.int64(), "cosine": pa.float64(), "toxic_share": pa.float64()}
-)
-_JUDGEMENT_TYPE = pa.struct(
-    {"score": pa.float64(), "words": pa.list_(pa.string()), "evidence": pa.list_(_EVIDENCE)}
+    "struct<score double, vote double, words array<string>, "
+    "evidence array<struct<example_id long, cosine double, toxic int>>>"
 )
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model. Examples with equal vectors are one entry, with the lowest of their ids."""
+    """A fitted model. The vectors of the ``index`` are those of the examples, by ascending id."""
 
     space: TermSpace
-    vectors: list[Vector]
+    index: BlockMaxIndex
     example_ids: np.ndarray
-    sizes: np.ndarray
     toxic: np.ndarray
     neighbours: int
     slope: float = 0.0
-    intercept: float = 0.0
+    intercept: float = -math.inf
 
     @classmethod
     def fit(
@@ -64,29 +59,28 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = MAX_EXAMPLES,
+        max_indexed_bytes: int = MAX_INDEXED_BYTES,
         neighbours: int = NEIGHBOURS,
     ) -> Self:
         """Learn from at most ``max_examples`` of the ``labels`` (``doc_id``, ``toxic``).
 
-        The sample is drawn by a hash of the id. Document frequencies are counted over all ``docs``.
+        That sample shows the telling words and calibrates the votes. Of each label, its whole texts
+        up to ``max_indexed_bytes`` become the examples that vote. Both are drawn by a hash of the
+        id. Document frequencies are counted over all ``docs``.
+
         A label is ignored if it is null or does not name exactly one row. Labels of one id, and
         then of one text, are settled by majority, with a tie counting as toxic.
         """
         with scratch_folder(docs.sparkSession, "toxicity") as scratch:
-            examples = spooled(_examples(docs, labels, max_examples), scratch)
-            space = learn_terms(docs, examples)
-            entries = _entries(examples.drop("text"), space).toArrow().to_pylist()
-            # Entries with the same main term lie together, which keeps the block bounds tight.
-            entries.sort(
-                key=lambda e: (e["terms"][np.argmax(e["weights"])], e["terms"], e["weights"])
-            )
-            model = cls(
-                space,
-                [(np.array(entry["terms"]), np.array(entry["weights"])) for entry in entries],
-                *(np.array([e[name] for e in entries]) for name in ("doc_id", "n", "toxic")),
-                neighbours,
-            )
-            return model._calibrated(examples) if entries else model
+            sample = spooled(_examples(docs, labels, max_examples), scratch)
+            voters = _voters(sample, max_indexed_bytes).toArrow().sort_by("doc_id")
+            texts, toxic = voters["text"].to_pylist(), voters["toxic"].to_numpy()
+            space = TermSpace.fit(docs, texts, telling_terms(sample))
+            terms = space.read(texts)
+            vectors = space.vectors(terms, terms.offsets[:-1], np.diff(terms.offsets))
+            index = BlockMaxIndex(vectors, len(space.terms), _blocks(vectors, toxic))
+            model = cls(space, index, voters["doc_id"].to_numpy(), toxic, neighbours)
+            return model._calibrated(sample) if toxic.any() else model
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row, its ``doc_id`` and the :meth:`judgement` of its whole text.
@@ -97,114 +91,100 @@ class ToxicityModel:
         return judged.select("doc_id", "judgement.*")
 
     def judgement(self, text: Column | str) -> Column:
-        """A struct of a text's ``score``, telling ``words`` or stems, and nearest ``evidence``.
+        """A struct of a text's ``score``, ``vote``, telling ``words`` and nearest ``evidence``.
 
-        The score estimates the probability of a toxic label. A null or empty text is judged like
-        any other without telling words. Among equally near examples the earlier entry wins. A
-        model without examples scores everything 0. The words are those of the whole text. So is
-        the evidence, unless a passage has a higher vote.
+        The score estimates the probability of a toxic label. A text that shares no word with any
+        example, such as a null or empty one, has a vote of 0 and no evidence. Of equally near
+        examples the one with the lower id wins. A model without toxic examples scores everything 0.
+        The evidence is that of the whole text, unless a passage has a higher vote.
         """
         model = SparkSession.active().sparkContext.broadcast(self)
-
-        def judge(texts: pa.Array) -> pa.Array:
-            return pa.array(list(map(model.value.judge, texts.to_pylist())), _JUDGEMENT_TYPE)
-
-        return map_text(judge, _JUDGEMENT, text)
+        return map_text(lambda texts: model.value.judge(texts), _JUDGEMENT, text, READ_BYTES)
 
     def keep_clean(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows, unchanged, that score below the threshold."""
         return docs.where(self.judgement("text")["score"] < threshold)
 
-    def judge(self, text: str) -> dict:
-        """The judgement of one text."""
-        words = words_of(text)
-        counts = self.space.telling_terms(words)
-        return self._judge_words(words, counts) if counts else self._plain_judgement
-
-    @cached_property
-    def index(self) -> BlockMaxIndex:
-        """The inverted index of the entries' vectors."""
-        return BlockMaxIndex(self.vectors, len(self.space.weights))
-
-    @cached_property
-    def _plain_judgement(self) -> dict:
-        return self._judge_words([], {})
-
-    @cached_property
-    def _entry_numbers(self) -> dict[tuple, int]:
-        return {tuple(zip(*vector)): entry for entry, vector in enumerate(self.vectors)}
-
-    def _judge_words(self, words: list[str], counts: dict[str, int]) -> dict:
-        if not self.vectors:
-            return {"score": 0.0, "words": [], "evidence": []}
-        vote, found, cosines = self._highest_vote(words, counts)
-        sizes, toxic = self.sizes[found], self.toxic[found]
-        evidence = zip(self.example_ids[found].tolist(), cosines, toxic / sizes)
-        voters = np.searchsorted(np.cumsum(sizes), self.neighbours) + 1
-        return {
-            "score": _logistic(self.slope * vote + self.intercept),
-            "words": sorted(counts),
-            "evidence": list(evidence)[: min(EVIDENCE_EXAMPLES, voters)],
+    def judge(self, texts: pa.Array) -> pa.StructArray:
+        """The judgements of one chunk of texts."""
+        terms = self.space.read(texts.to_pylist())
+        votes, found, decisive = self._highest_votes(terms)
+        firsts, stops = (np.searchsorted(found.rows, decisive, side) for side in ("left", "right"))
+        sizes = np.minimum(stops - firsts, EVIDENCE_EXAMPLES)
+        shown = ranges(firsts, sizes)
+        voters = found.columns[shown]
+        evidence = pa.StructArray.from_arrays(
+            [self.example_ids[voters], found.values[shown], self.toxic[voters]],
+            ["example_id", "cosine", "toxic"],
+        )
+        fields = {
+            "score": _logistic(self.slope * votes + self.intercept),
+            "vote": votes,
+            "words": self._telling_words(terms),
+            "evidence": pa.ListArray.from_arrays(offsets_of(sizes), evidence),
         }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    def _highest_vote(
-        self, words: list[str], counts: dict[str, int], label: int | None = None
-    ) -> tuple[float, np.ndarray, np.ndarray]:
-        """The highest vote on a text or a passage of it, with the nearest entries and cosines.
+    def _highest_votes(
+        self, terms: Terms, own_ids: np.ndarray | None = None
+    ) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+        """Each text's highest vote, the nearest examples of all searches, and each text's search.
 
-        A text with a ``label`` is one of the examples, and is left out of the votes on itself.
-        """
-        whole = self.space.vector(counts, len(words))
-        own = -1 if label is None else self._entry_numbers[tuple(zip(*whole))]
-        best = None
-        for vector in chain([whole], self.space.passage_vectors(words)):
-            found, cosines = self.index.nearest(vector, self.neighbours + (label is not None))
-            is_own = found == own
-            sizes, toxic = self.sizes[found] - is_own, self.toxic[found] - is_own * (label or 0)
-            vote = self._vote(cosines, sizes, toxic)
-            if best is None or vote > best[0]:
-                best = vote, found, cosines
-            if vote >= _UNANIMOUS:
-                break
-        return best
-
-    def _vote(self, cosines: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> float:
-        """The toxic share of the nearest examples, each weighted by its inverse squared distance.
-
-        Where only some examples of an entry are among the nearest, all of them share those votes.
+        With ``own_ids``, a text that is an example does not vote on itself.
         """
-        seats = np.diff(np.minimum(np.cumsum(sizes), self.neighbours), prepend=0)
-        weights = seats / (1 - cosines + _MIN_DISTANCE) ** 2
-        return weights @ (toxic / np.maximum(sizes, 1)) / weights.sum() if seats.any() else 0.0
-
-    def _calibrated(self, examples: DataFrame) -> Self:
-        """Fit the curve from highest votes to scores, each example being voted on by the others."""
-        shared = examples.sparkSession.sparkContext.broadcast(self)
-
-        def vote_on_examples(batches):
-            for batch in batches:
-                votes = shared.value._left_out_votes(*(c.to_pylist() for c in batch.columns))
-                yield dict(zip(("vote", "label", "n"), np.array(votes, float).T))
-
-        labelled = examples.select("text", "toxic")
-        votes = map_batches(labelled, vote_on_examples, "vote double, label double, n double")
-        votes = votes.groupBy("vote", "label").sum("n").collect()
-        slope, intercept = _platt(*np.array(sorted(votes)).T)
+        owners, starts, sizes = self._texts_and_passages(terms)
+        queries = self.space.vectors(terms, starts, sizes)
+        found = self.index.nearest(queries, self.neighbours + (own_ids is not None))
+        weights = found.values / (1 - found.values + MIN_DISTANCE)
+        if own_ids is not None:
+            is_other = self.example_ids[found.columns] != own_ids[owners[found.rows]]
+            before = offsets_of(is_other)
+            seat = before[:-1] - before[np.searchsorted(found.rows, found.rows)]
+            weights *= is_other & (seat < self.neighbours)
+        toxic = np.bincount(found.rows, weights * self.toxic[found.columns], found.size)
+        total = np.bincount(found.rows, weights, found.size)
+        votes = np.divide(toxic, total, np.zeros(found.size), where=total > 0)
+        by_vote = np.lexsort((-votes, owners))
+        decisive = by_vote[np.diff(owners[by_vote], prepend=-1) != 0]
+        return votes[decisive], found, decisive
+
+    def _texts_and_passages(self, terms: Terms) -> tuple[np.ndarray, ...]:
+        """The text, first word and size of each whole text, and then of each passage to vote on."""
+        starts, sizes, step = terms.offsets[:-1], np.diff(terms.offsets), PASSAGE_WORDS // 2
+        texts, last = np.arange(len(sizes)), sizes - PASSAGE_WORDS
+        counts = np.where(last > 0, -(-last // step) + 1, 0)
+        owners = texts.repeat(counts)
+        firsts = starts[owners] + np.minimum(ranges(0, counts) * step, last[owners])
+        told = offsets_of(terms.numbers < len(self.space.telling))
+        is_telling = told[firsts + PASSAGE_WORDS] > told[firsts]
+        passages = owners[is_telling], firsts[is_telling], np.full(is_telling.sum(), PASSAGE_WORDS)
+        return tuple(map(np.append, (texts, starts, sizes), passages))
+
+    def _telling_words(self, terms: Terms) -> pa.Array:
+        places = np.flatnonzero(terms.numbers < len(self.space.telling))
+        by_text = np.split(terms.numbers[places], np.searchsorted(places, terms.offsets[1:-1]))
+        words = [sorted({self.space.telling[n] for n in some.tolist()}) for some in by_text]
+        return pa.array(words, pa.list_(pa.string()))
+
+    def _calibrated(self, sample: DataFrame) -> Self:
+        """Fit the curve from highest votes to scores, each text being voted on by the others."""
+        shared = sample.sparkSession.sparkContext.broadcast(self)
+
+        def vote(batches):
+            model = shared.value
+            for chunk in text_chunks(batches, READ_BYTES):
+                terms = model.space.read(chunk["text"].to_pylist())
+                votes, _, _ = model._highest_votes(terms, chunk["doc_id"].to_numpy())
+                yield {"vote": votes, "toxic": chunk["toxic"]}
+
+        votes = map_batches(sample.drop("terms"), vote, "vote double, toxic int")
+        tally = sorted(votes.groupBy("vote", "toxic").count().collect())
+        slope, intercept = _platt(*np.array(tally).T)
         return replace(self, slope=slope, intercept=intercept)
 
-    def _left_out_votes(self, texts: list[str], labels: list[int]) -> list[tuple[float, int, int]]:
-        votes, plain = [], Counter()
-        for words, label in zip(map(words_of, texts), labels):
-            if counts := self.space.telling_terms(words):
-                votes.append((self._highest_vote(words, counts, label)[0], label, 1))
-            else:
-                plain[label] += 1
-        votes += [(self._highest_vote([], {}, label)[0], label, n) for label, n in plain.items()]
-        return votes
-
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Each distinct ``text`` of the sample, with ``doc_id``, ``toxic`` and word ``counts``."""
+    """Each distinct ``text`` of the sample, with ``doc_id``, ``toxic`` and words ``terms``."""
     majority = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
     labelled = docs.select("doc_id").join(labels.groupBy("doc_id").agg(majority), "doc_id")
@@ -216,35 +196,34 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     texts = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
     distinct = texts.groupBy("text").agg(F.min("doc_id").cast("long").alias("doc_id"), majority)
 
-    def count_words(some: pa.Array) -> pa.Array:
-        counts = [list(Counter(words_of(text)).items()) for text in some.to_pylist()]
-        return pa.array(counts, pa.map_(pa.string(), pa.int32()))
+    def distinct_words(some: pa.Array) -> pa.Array:
+        words = [sorted(set(words_of(text))) for text in some.to_pylist()]
+        return pa.array(words, pa.list_(pa.string()))
 
-    counts = map_text(count_words, "map<string, int>", "text")
+    terms = map_text(distinct_words, "array<string>", "text", READ_BYTES)
     # The sample is bounded, so it needs no task and file for each of a large job's partitions.
     tasks = math.ceil(max(max_examples, 1) / _EXAMPLES_PER_TASK)
-    return distinct.coalesce(tasks).select("doc_id", "toxic", "text", counts.alias("counts"))
-
-
-def _entries(examples: DataFrame, space: TermSpace) -> DataFrame:
-    """The distinct vectors of the examples."""
-    shared = examples.sparkSession.sparkContext.broadcast(space)
-
-    def vectorise(batches):
-        for batch in batches:
-            vectors = []
-            for row in batch["counts"]:
-                words, counts = (field.to_numpy(False).tolist() for field in row.values.flatten())
-                telling = shared.value.telling_terms(Counter(dict(zip(words, counts))).elements())
-                vectors.append(shared.value.vector(telling, sum(counts)))
-            terms, weights = map(list, zip(*vectors))
-            labels = {name: batch[name] for name in ("doc_id", "toxic")}
-            yield {**labels, "terms": terms, "weights": weights}
-
-    schema = "doc_id long, toxic int, terms array<long>, weights array<double>"
-    return map_batches(examples, vectorise, schema).groupBy("terms", "weights").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), F.sum("toxic").alias("toxic")
-    )
+    return distinct.coalesce(tasks).select("doc_id", "toxic", "text", terms.alias("terms"))
+
+
+def _voters(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """Of each label, the texts with the lowest hashes of their ids that fit into so many bytes."""
+    sizes = sample.select("doc_id", "toxic", F.octet_length("text").alias("size"))
+    in_turn = Window.partitionBy("toxic").orderBy(F.hash("doc_id"), "doc_id")
+    fitting = sizes.where(F.col("size") <= max_bytes).withColumn("used", F.sum("size").over(in_turn))
+    chosen = F.broadcast(fitting.where(F.col("used") <= max_bytes))
+    return sample.join(chosen, "doc_id", "semi").select("doc_id", "toxic", "text")
+
+
+def _blocks(vectors: SparseRows, toxic: np.ndarray) -> np.ndarray:
+    """The block of each example. Those with the same label and the same main word lie together.
+
+    The main word is the one that adds most to the example's dot products with all the others.
+    """
+    shares = vectors.values * np.bincount(vectors.columns, vectors.values)[vectors.columns]
+    ascending, main_words = np.argsort(shares, kind="stable"), np.zeros(vectors.size, np.int64)
+    main_words[vectors.rows[ascending]] = vectors.columns[ascending]
+    return np.argsort(np.lexsort((main_words, toxic))) // _BLOCK_EXAMPLES
 
 
 def _logistic(x: np.ndarray | float) -> np.ndarray | float:

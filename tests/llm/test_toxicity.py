@@ -1,13 +1,17 @@
 """The index finds the true neighbours, and their votes find toxic held-out documents."""
 
+import math
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hirelens.llm import queries
-from hirelens.llm.block_max import BlockMaxIndex
+from hirelens.llm.block_max import BlockMaxIndex, SparseRows
 from hirelens.llm.corpus import read_table
+from hirelens.llm.tf_idf import EMPHASIS
 from hirelens.llm.toxicity import ToxicityModel
 from tests.comparing import as_tuples
 from tests.llm.corpora import AWKWARD, as_documents, is_held_out, prose
@@ -20,6 +24,10 @@ def insulting(seed: int) -> str:
     return f"{prose(seed, 40)} {INSULTS[seed % 3].upper()}, {INSULTS[seed // 3 % 3]}!"
 
 
+def judged(model: ToxicityModel, text: str) -> dict:
+    return model.judge(pa.array([text]))[0].as_py()
+
+
 def as_labels(spark, rows: list[tuple]):
     schema = "doc_id long, toxic int, text string"
     return spark.createDataFrame([(*row, "extra") for row in rows], schema)
@@ -37,13 +45,62 @@ def model(spark):
 def test_the_index_agrees_with_all_dot_products_and_breaks_ties_by_number(block_size):
     chance = np.random.default_rng(block_size)
     dense = chance.integers(1, 4, (400, 30)) * (chance.random((400, 30)) < 1 / np.arange(1, 31))
-    sparse = [(np.flatnonzero(row), row[row > 0].astype(float)) for row in dense]
-    index = BlockMaxIndex(sparse[:300], 30, block_size)
-    for row, query in zip(dense[250:], sparse[250:]):
+
+    def sparse(rows: np.ndarray) -> SparseRows:
+        return SparseRows(len(rows), *np.nonzero(rows), rows[rows > 0].astype(float))
+
+    index = BlockMaxIndex(sparse(dense[:300]), 30, chance.permutation(300) // block_size)
+    found = index.nearest(sparse(dense[250:]), 10)
+    for number, row in enumerate(dense[250:]):
         products = dense[:300] @ row
         best = np.argsort(-products, kind="stable")[:10]
-        found, scores = index.nearest(query, 10)
-        assert (found.tolist(), scores.tolist()) == (best.tolist(), products[best].tolist())
+        assert found.columns[found.rows == number].tolist() == best.tolist()
+        assert found.values[found.rows == number].tolist() == products[best].tolist()
+
+
+def test_neighbours_cosines_and_votes_equal_a_comparison_with_every_example(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    model, truth = ToxicityModel.fit(docs, labels), dict(as_tuples(labels, "doc_id", "toxic"))
+    telling = set(model.space.telling)
+
+    def term(word: str) -> str:
+        forms = [word, *(f"{word[:n]}-" for n in range(len(word) - 1, 0, -1))]
+        return next((form for form in forms if form in telling), word)
+
+    rows = dict(as_tuples(docs, "doc_id", "text"))
+    texts = {n: [term(w) for w in re.findall(r"\w+", text.casefold())] for n, text in rows.items()}
+    example_ids = sorted({rows[n]: n for n in sorted(truth, reverse=True)}.values())
+    known = telling.union(*(texts[n] for n in example_ids))
+    documents = Counter(word for words in texts.values() for word in known.intersection(words))
+
+    def vector(words: list[str]) -> dict[str, float]:
+        weights = {}
+        for word, n in Counter(words).items():
+            rarity = 1 + math.log((len(texts) + 1) / (documents.get(word, 1) + 1))
+            weights[word] = (1 + math.log(n)) * rarity * (EMPHASIS if word in telling else 1)
+        length = math.hypot(*weights.values())
+        return {word: weight / length for word, weight in weights.items()}
+
+    examples = {n: vector(texts[n]) for n in example_ids}
+
+    def ballot(words: list[str]) -> tuple[float, list[tuple]]:
+        own = vector(words)
+        cosines = ((n, sum(own[w] * e[w] for w in own.keys() & e)) for n, e in examples.items())
+        nearest = sorted(((n, c) for n, c in cosines if c), key=lambda near: -near[1])[:30]
+        weights = {n: cosine / (1.05 - cosine) for n, cosine in nearest}
+        return sum(w * truth[n] for n, w in weights.items()) / (sum(weights.values()) or 1), nearest
+
+    assert model.example_ids.tolist() == example_ids
+    found = model.score(docs).collect()
+    for row in found[::5]:
+        words = texts[row.doc_id]
+        starts = [*range(0, len(words) - 128, 64), max(len(words) - 128, 0)]
+        passages = [words[n : n + 128] for n in starts if telling.intersection(words[n : n + 128])]
+        vote, nearest = max(map(ballot, [words, *passages]), key=lambda outcome: outcome[0])
+        assert row.vote == pytest.approx(vote)
+        assert [near.example_id for near in row.evidence] == [n for n, _ in nearest[:3]]
+        assert [near.cosine for near in row.evidence] == pytest.approx([c for _, c in nearest[:3]])
+    assert len({tuple(row.evidence) for row in found}) > 0.9 * len(found)
 
 
 def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, data_root):
@@ -61,21 +118,28 @@ def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, dat
 
 
 def test_evidence_names_toxic_examples_and_the_words_that_count(spark, model):
-    assert model.sizes.sum() <= 250
+    assert len(model.example_ids) <= 250
     docs = as_documents(spark, [(1, insulting(1)), (2, prose(1, 40))])
     toxic, clean = model.score(docs).collect()
     assert toxic.score > 0.9 and clean.score < 0.05
     assert toxic.words == ["grumblewort", "snarkle"]
-    assert all(near.example_id % 5 == 0 and near.toxic_share == 1 for near in toxic.evidence)
-    assert toxic.evidence[0].cosine == pytest.approx(1)
+    assert all(near.example_id % 5 == 0 and near.toxic for near in toxic.evidence)
+    assert 0 < clean.evidence[0].cosine < toxic.evidence[0].cosine < 1
 
 
 @pytest.mark.parametrize(("before", "after"), [(0, 5000), (2519, 2500), (50_000, 0)])
 def test_a_toxic_passage_is_found_in_a_long_clean_text(model, before, after):
-    judged = model.judge(f"{prose(2, before)} {insulting(1)} {prose(3, after)}")
-    assert judged["score"] > 0.9
-    assert all(toxic_share == 1 for _, _, toxic_share in judged["evidence"])
-    assert model.judge(f"{prose(2, before)} {prose(3, after)}")["score"] < 0.05
+    found = judged(model, f"{prose(2, before)} {insulting(1)} {prose(3, after)}")
+    assert found["score"] > 0.9
+    assert all(near["toxic"] for near in found["evidence"])
+    assert judged(model, f"{prose(2, before)} {prose(3, after)}")["score"] < 0.05
+
+
+def test_tied_labels_count_as_toxic_and_the_index_keeps_to_its_bytes(spark):
+    docs = as_documents(spark, [(1, "a"), (2, "b"), (3, "b"), (4, "c"), (5, "d"), (6, "too long")])
+    labels = as_labels(spark, [(1, 0), (1, 1), (2, 0), (3, 1), (4, 0), (5, 0), (6, 0)])
+    model = ToxicityModel.fit(docs, labels, max_indexed_bytes=2)
+    assert dict(zip(model.example_ids, model.toxic)) == {1: 1, 2: 1, 4: 0, 5: 0}
 
 
 def test_an_unseen_form_of_an_inflected_insult_is_known_by_its_stem(spark):
@@ -85,10 +149,10 @@ def test_an_unseen_form_of_an_inflected_insult_is_known_by_its_stem(spark):
     texts = [insulting, inflected, *[lambda n: prose(n, 40)] * 8]
     docs = as_documents(spark, [(n, texts[n % 10](n)) for n in range(200)])
     model = ToxicityModel.fit(docs, as_labels(spark, [(n, int(n % 10 < 2)) for n in range(200)]))
-    assert model.judge(inflected(999))["words"] == ["blorvat-"]
-    assert model.judge(inflected(999))["score"] > 0.9
+    assert judged(model, inflected(999))["words"] == ["blorvat-"]
+    assert judged(model, inflected(999))["score"] > 0.9
     # An insult that is telling as a whole word does not taint the words that start like it.
-    assert model.judge(f"{prose(999, 40)} grumbled")["score"] < 0.05
+    assert judged(model, f"{prose(999, 40)} grumbled")["score"] < 0.05
 
 
 def test_awkward_rows_are_all_scored_and_kept(spark, model, awkward_docs):
