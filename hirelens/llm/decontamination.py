@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, also after their numbers, names or units were changed.
 
-Both sides become *templates*: lower-case words, with a typed placeholder for each number, name and
-unit. Every window of a document's template is hash-joined to the benchmark's windows. Windows that
-match at the same shift form an *alignment*, which counts only if it fills the slots consistently:
-where the item repeats a value, the document repeats one too, and the other way round.
+Both sides become *templates*: lower-case words and mathematical signs, with a typed placeholder for
+each number, name and unit. Every window of a document's template is hash-joined to the benchmark's
+windows. Windows that match at the same shift form an *alignment*, which counts only if it fills the
+slots consistently: where the item repeats a value, the document repeats one too, and vice versa.
 
 Everything here is built from Spark's own functions.
 """
@@ -17,9 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.filtering import only, text_hash, without
+from hirelens.operators.bloom import BloomFilter
+from hirelens.operators.joins import lookup
 from hirelens.scratch import checkpointed
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# No token starts with this sign.
+_SLOT = "#"
+NUMBER, NAME, UNIT = "#number", "#name", "#unit"
 
 # English number words.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -34,14 +38,31 @@ UNIT_FORMS = """mm cm km ft yd inches feet mg kg oz lb lbs ml sec min hr hrs mph
     yen $ € £ ¥ ₹ percent % °""".split()
 UNITS = [*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *UNIT_FORMS]
 # English words that often start a sentence and are not names.
-SENTENCE_OPENERS = """after all an and are as at before but by calculate can did do does each every
-    find for from given he her his how if in is it let of on she so suppose that the their then
-    there these they this to we what when where which while who why with you""".split()
+SENTENCE_OPENERS = """add after all an and are as at before but by calculate can compute convert did
+    divide do does each evaluate every explain find for from given he her his how if in is it let
+    multiply of on she simplify so solve subtract suppose that the their then there these they this
+    to we what when where which while who why with write you""".split()
 
 # Kana and Chinese characters, which are written without spaces and count as a word each.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}"
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[0-9]+(?:[.,][0-9]+)*+|[\p{{L}}\p{{N}}\p{{Sc}}%°]"
-_CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_CAPITALISED = rf"\p{{Lu}}\p{{M}}*\p{{Ll}}{_LETTER}*+"
+_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_OPENER = rf"(?i:{'|'.join(SENTENCE_OPENERS)}) "
+_TOKEN = "|".join(
+    [
+        # A number or a name of several words is one token, and so one slot.
+        rf"{_NUMBER_WORD}(?:[ -]{_NUMBER_WORD}){{1,20}}",
+        rf"(?=\p{{Lu}})(?!{_OPENER}){_CAPITALISED}(?: {_CAPITALISED}){{1,20}}",
+        rf"{_LETTER}+",
+        rf"[0-9]+(?:[.,][0-9]+)*+(?: {_NUMBER_WORD})?",
+        r"[\p{L}\p{N}\p{Sc}%°+=<>^×÷−±≤≥≠√]",
+        # These also serve as punctuation, and count only beside a number or between spaces.
+        r"[-*/](?:(?<=[0-9)].)|(?=[0-9(])|(?<=\s.)(?=\s))",
+    ]
+)
+_SENTENCE_END = r"[.!?:](?![\p{L}\p{N}])|[\n。！？]"
+_HEADING = r"(?s)\A(?!.*?(?<![\p{L}\p{M}'’])\p{Ll})(?:\P{L}*+\p{L}++){4}"
 
 
 @dataclass(frozen=True)
@@ -49,12 +70,13 @@ class Rules:
     """When a document holds an item.
 
     A window has ``window`` tokens, or all those of a shorter item. With fewer than ``min_words``
-    plain words its template would fit too many texts. It then matches word for word, and by its
-    template once it is widened, forwards or backwards, to hold that many. An item with fewer plain
-    words in all thus matches only word for word, and one of fewer tokens than that cannot be told
-    from ordinary text and matches nothing. An alignment counts if its slot values pair up one to
-    one to at least ``min_consistency``. The alignments that count must cover ``min_tokens`` of the
-    item's tokens, or ``min_share`` of them.
+    plain tokens its template would fit too many texts, so it needs more context. It matches word
+    for word, and by its template once it is widened, forwards or backwards, to hold that many. If
+    the whole item holds fewer, the ends of sentences are its context: it matches what starts like a
+    sentence and ends with one. Only an item that is nothing but slots must keep its values.
+
+    An alignment counts if its slot values pair up one to one to at least ``min_consistency``. The
+    alignments that count must cover ``min_tokens`` of the item's tokens, or ``min_share`` of them.
     """
 
     window: int = 8
@@ -81,18 +103,22 @@ def benchmark_matches(
     whole, and other columns are ignored.
 
     Benchmark windows of up to ``max_broadcast_bytes`` are broadcast, so that only matches are
-    shuffled. Beyond that, bare window hashes are shuffled first to find the documents to look at.
+    shuffled. Beyond that, the window hashes that pass a Bloom filter of the benchmark's are
+    shuffled first, to find the documents to look at.
     """
     items = checkpointed(_item_windows(benchmark, rules))
     row_bytes = 200 + 32 * F.col("width") + 2 * F.octet_length(F.array_join("item_words", ""))
-    widths, size = items.agg(F.collect_set("width"), F.sum(row_bytes)).first()
-    widths = sorted(widths) or [rules.window]
+    is_whole = F.col("whole")
+    widths = (F.collect_set(F.when(kind, F.col("width"))) for kind in (~is_whole, is_whole))
+    size, *widths = items.agg(F.sum(row_bytes), *map(F.sort_array, widths)).first()
     if (size or 0) <= max_broadcast_bytes:
         items = F.broadcast(items)
     else:
-        hits = _document_windows(docs, widths, rules).join(items.select("key"), "key", "semi")
+        keys = items.select("key").distinct()
+        windows = _document_windows(docs, *widths, rules)
+        hits = lookup(BloomFilter.of(keys, keys.count()).passing(windows, "key"), keys, ["key"])
         docs = only(docs, hits.select("doc_id", "text_hash").distinct())
-    matches = _document_windows(docs, widths, rules).join(items, "key")
+    matches = _document_windows(docs, *widths, rules).join(items, "key")
 
     pair = ["doc_id", "text_hash", "item_id", "item_hash", "item_tokens"]
     consistent = _alignments(matches, pair).where(F.col("consistency") >= rules.min_consistency)
@@ -103,16 +129,11 @@ def benchmark_matches(
         F.max("reparameterised").alias("reparameterised"),
     )
     needed = F.least(F.lit(rules.min_tokens), F.col("item_tokens") * rules.min_share)
-    return covered.where(F.col("matched_tokens") >= needed).select(
-        "doc_id",
-        "item_id",
-        "item_tokens",
-        "matched_tokens",
-        "first_token",
-        "last_token",
-        "reparameterised",
-        "text_hash",
-    )
+    # An item's two forms can differ in length. The one that is covered better is reported.
+    shown = ["item_tokens", "matched_tokens", "first_token", "last_token", "reparameterised"]
+    best = F.max(F.struct(F.col("matched_tokens") / F.col("item_tokens"), *shown)).alias("best")
+    found = covered.where(F.col("matched_tokens") >= needed).groupBy(*pair[:-1]).agg(best)
+    return found.select("doc_id", "item_id", *(f"best.{name}" for name in shown), "text_hash")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -120,68 +141,105 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules())
     return without(docs, benchmark_matches(docs, benchmark, rules))
 
 
-def tokens_of(text: Column | str) -> Column:
-    """The words, numbers and unit signs of a text, as written."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def sentences_of(text: Column | str) -> Column:
+    """For each sentence or line of a text, its words, numbers and signs as written.
 
+    A heading, which has four or more words and none in lower case, is read in lower case.
+    """
 
-def template_of(tokens: Column, with_names: bool = True) -> Column:
-    """For each token, its placeholder or its lower case.
+    def tokens(sentence: Column) -> Column:
+        sentence = F.when(sentence.rlike(_HEADING), F.lower(sentence)).otherwise(sentence)
+        return F.regexp_extract_all(sentence, F.lit(_TOKEN), 0)
+
+    return F.transform(F.split(text, _SENTENCE_END), tokens)
 
-    A name is a capitalised word, unless it is a common opener or stands between two other
-    capitalised words, as in a heading.
-    """
 
-    def capitalised(place: Column) -> Column:
-        return F.coalesce(F.get(tokens, place).rlike(_CAPITALISED), F.lit(False))
+def template_of(tokens: Column) -> Column:
+    """For each token, its placeholder or its lower case. A name is capitalised and no opener."""
 
     def canonical(word: Column, place: Column) -> Column:
-        is_number = word.between("0", ":") | word.isin(NUMBER_WORDS)
-        is_name = (
-            (word != tokens[place])
-            & capitalised(place)
-            & ~word.isin(SENTENCE_OPENERS)
-            & ~(capitalised(place + 1) & capitalised(place - 1))
+        last_word = F.substring_index(F.substring_index(word, " ", -1), "-", -1)
+        is_number = word.between("0", ":") | last_word.isin(NUMBER_WORDS)
+        is_capitalised = (word != tokens[place]) & tokens[place].rlike(f"^{_CAPITALISED}")
+        return (
+            F.when(is_number, NUMBER)
+            .when(word.isin(UNITS), UNIT)
+            .when(is_capitalised & ~word.isin(SENTENCE_OPENERS), NAME)
+            .otherwise(word)
         )
-        typed = F.when(is_number, NUMBER).when(word.isin(UNITS), UNIT)
-        return (typed.when(is_name, NAME) if with_names else typed).otherwise(word)
 
     return F.transform(F.transform(tokens, lambda token: F.lower(token)), canonical)
 
 
+def _canonicalised(texts: DataFrame, *keys: Column | str) -> DataFrame:
+    texts = texts.select(*keys, sentences_of("text").alias("sentences"))
+    texts = texts.withColumn("tokens", F.flatten("sentences"))
+    return texts.withColumn("template", template_of(F.col("tokens")))
+
+
 def _item_windows(benchmark: DataFrame, rules: Rules) -> DataFrame:
-    tokens = F.col("tokens")
-    items = benchmark.select(
-        "item_id", F.xxhash64("text").alias("item_hash"), tokens_of("text").alias("tokens")
-    ).where(F.size(tokens) >= rules.min_words)
-    # A copy in one case shows no names, so each item is also indexed with its names as words.
-    forms = F.array(template_of(tokens), template_of(tokens, with_names=False))
-    items = items.withColumn("template", F.explode(forms)).withColumn("item_tokens", F.size(tokens))
-    usual = F.array(_sliding(F.least(F.size(tokens), F.lit(rules.window))))
-    spans = F.concat(usual, _widened(rules, lambda width: width > rules.window))
-    windows = _windows(items, spans, list(range(rules.min_words, rules.window + 1)), rules)
+    # A copy in one case shows no names, so each item is also indexed in lower case.
+    forms = F.explode(F.array("text", F.lower("text"))).alias("text")
+    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), forms)
+    size = F.size("tokens")
+    items = _canonicalised(items, "item_id", "item_hash").withColumn("item_tokens", size)
+    usual = F.when(size >= rules.min_words, _sliding(F.least(size, F.lit(rules.window))))
+    whole = F.when(F.size("plain") < rules.min_words, _span(size, F.lit(0), F.lit(0), whole=True))
+    wider = _widened(rules, lambda width: width > rules.window)
+    spans = F.concat(F.array_compact(F.array(usual, whole)), wider)
+    widths = list(range(rules.min_words, rules.window + 1))
+    windows = _windows(items.where(size > 0), spans, widths, rules)
     return windows.withColumnsRenamed({"start": "item_start", "words": "item_words"}).distinct()
 
 
-def _document_windows(docs: DataFrame, widths: list[int], rules: Rules) -> DataFrame:
-    texts = docs.select("doc_id", text_hash(), tokens_of("text").alias("tokens"))
-    texts = texts.withColumn("template", template_of(F.col("tokens")))
-    usual = [width for width in widths if width <= rules.window]
+def _document_windows(
+    docs: DataFrame, widths: list[int], whole_widths: list[int], rules: Rules
+) -> DataFrame:
+    usual = [width for width in widths if width <= rules.window] or [rules.window]
     spans = F.array(*(_sliding(F.lit(width)) for width in usual))
     if wider := [width for width in widths if width > rules.window]:
         spans = F.concat(spans, _widened(rules, lambda width: width.isin(wider)))
-    return _windows(texts, spans, usual, rules).drop("width", "kinds")
+    if whole_widths:
+        spans = F.concat(spans, _sentence_spans(whole_widths))
+    texts = _canonicalised(docs, "doc_id", text_hash())
+    return _windows(texts, spans, usual, rules).drop("width", "kinds", "whole")
 
 
-def _span(width: Column, first: Column, last: Column) -> Column:
-    """The windows of one width that start at the places from ``first`` to ``last``."""
-    return F.struct(width.alias("width"), first.alias("first"), last.alias("last"))
+def _span(width: Column, first: Column, last: Column, whole: bool = False) -> Column:
+    """The windows of one width that start at the places from ``first`` to ``last``.
+
+    A ``whole`` window, of whole sentences or a whole item, matches only its like.
+    """
+    fields = {"width": width, "first": first, "last": last, "whole": F.lit(whole)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _sliding(width: Column) -> Column:
     return _span(width, F.lit(0), F.size("template") - width)
 
 
+def _sentence_spans(widths: list[int]) -> Column:
+    """A span for each window that ends a sentence, and starts one or starts with a capital."""
+
+    def closing_flags(sentence: Column) -> Column:
+        return F.transform(sentence, lambda _, place: place == F.size(sentence) - 1)
+
+    def spans(closes: Column) -> Column:
+        def ending_at(is_closing: Column, place: Column) -> Column:
+            starts = F.filter(F.transform(F.lit(widths), lambda width: place - width + 1), opens)
+            found = F.transform(starts, lambda start: _span(place - start + 1, start, start, True))
+            return F.when(is_closing, found)
+
+        def opens(start: Column) -> Column:
+            has_capital = F.get("tokens", start).rlike(r"^\p{Lu}")
+            return (start == 0) | F.get(closes, start - 1) | has_capital
+
+        return F.flatten(F.array_compact(F.transform(closes, ending_at)))
+
+    # As an argument the flags are worked out once. As a column they would be, once per token.
+    return F.transform(F.array(F.flatten(F.transform("sentences", closing_flags))), spans)[0]
+
+
 def _widened(rules: Rules, is_wanted: Callable[[Column], Column]) -> Column:
     """A span for each way to widen a window until it holds ``min_words`` of the ``plain`` words.
 
@@ -213,25 +271,28 @@ def _windows(texts: DataFrame, spans: Column, widths: list[int], rules: Rules) -
     def key(size: int) -> Column:
         shape = [template[start + step] for step in range(size)]
         words = [F.lower(tokens[start + step]) for step in range(size)]
-        slots = reduce(add, (token.startswith("<").cast("int") for token in shape))
+        slots = reduce(add, (token.startswith(_SLOT).cast("int") for token in shape))
         is_telling = slots <= size - rules.min_words
         hashed = F.when(is_telling, F.xxhash64(*shape)).otherwise(F.xxhash64(*words))
         return F.when(width == size, hashed)
 
-    places = F.transform(template, lambda token, place: F.when(~token.startswith("<"), place))
+    places = F.transform(template, lambda token, place: F.when(~token.startswith(_SLOT), place))
     texts = texts.withColumn("plain", F.array_compact(places)).withColumn("spans", spans)
     # The outer form keeps Spark from working out the spans once more to test them for emptiness.
     texts = texts.select("*", F.inline_outer("spans"))
     first, last = F.col("first"), F.col("last")
     starts = texts.withColumn("start", F.explode(F.when(last >= first, F.sequence(first, last))))
-    kinds = F.slice(template, start + 1, width)
+    kinds, words = F.slice(template, start + 1, width), F.slice(tokens, start + 1, width)
+    shape, wording = F.array_join(kinds, " "), F.lower(F.array_join(words, " "))
+    if_any_is_plain = F.when(shape.rlike(f"(^| )[^{_SLOT}]"), shape)
+    whole_key = F.when(F.col("whole"), F.xxhash64("whole", if_any_is_plain.otherwise(wording)))
     return starts.withColumns(
         {
-            "key": F.coalesce(*map(key, widths), F.xxhash64(kinds)),
-            "words": F.slice(tokens, start + 1, width),
+            "key": F.coalesce(whole_key, *map(key, widths), F.xxhash64(kinds)),
+            "words": words,
             "kinds": kinds,
         }
-    ).drop("tokens", "template", "plain", "spans", "first", "last")
+    ).drop("sentences", "tokens", "template", "plain", "spans", "first", "last")
 
 
 def _alignments(matches: DataFrame, pair: list[str]) -> DataFrame:
@@ -242,7 +303,7 @@ def _alignments(matches: DataFrame, pair: list[str]) -> DataFrame:
 
     def binding(kind: Column, place: Column) -> Column:
         asked, found = (F.lower(F.get(words, place)) for words in ("item_words", "words"))
-        return F.when(kind.startswith("<"), F.struct(asked.alias("asked"), found.alias("found")))
+        return F.when(kind.startswith(_SLOT), F.struct(asked.alias("asked"), found.alias("found")))
 
     def union(values: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(values)))

@@ -1,5 +1,6 @@
 """Benchmark items are found verbatim and with other values, and nothing else is."""
 
+import random
 import re
 
 import pytest
@@ -32,13 +33,14 @@ PLANTED = [
     (103, QUESTION.title()),
     (104, TEMPLATE.format(*"Zoë 1,200.5 miles Raj ten miles Zoë Raj 1,200.5 miles".split())),
     (105, f"So {ITEMS[2][1]}"),
+    (106, "It stopped. Why?"),
     (None, "Please name the longest invented river."),
 ]
 HARMLESS = [
     (200, TEMPLATE.format(*"Al 1 kg Bo 2 days Cy Di 4 euros".split())),
     (201, "What is 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16"),
     (202, "Ana walks 3 km to the old market, and that is all."),
-    (203, "Why?"),
+    (203, "Why not ask why?"),
 ]
 
 
@@ -58,10 +60,10 @@ def test_planted_items_are_found_with_and_without_a_broadcast(
         (100, 1, 5000, False),
         (101, 1, 0, False),
         (102, 1, 0, False),
-        # Two capitalised words before a number are not yet a heading, and pass for names.
-        (103, 1, 2, False),
+        (103, 1, 0, False),
         (104, 1, 0, True),
         (105, 2, 1, False),
+        (106, 4, 2, False),
         (None, None, 1, False),
     ]
 
@@ -94,6 +96,83 @@ def test_items_that_are_dense_in_slots_are_found_with_other_values(spark, max_br
     ]
 
 
+def test_short_items_signs_and_slots_of_several_words(spark):
+    # These questions are made up for the test.
+    gift = "{} has {} apples and gives some of them to {}. How many are left now?".format
+    items = ["Who wrote Hamlet?", "What is 17 + 25?", "Convert 12 km to miles.", "42"]
+    items.append(gift("Peter", 25, "Jane"))
+    expected = {
+        "Who wrote Hamlet?": (0, False),
+        "What is 18 + 31?": (1, True),
+        "What is 17+25?": (1, False),
+        "Convert 40 km to miles.": (2, True),
+        "and. 42.": (3, False),
+        gift("Peter Parker", "twenty five", "Mary Jane"): (4, True),
+        gift("Al", "3 million", "Bo"): (4, True),
+    }
+    harmless = ["What is 17 - 25?", "What is 9 + 9?", "What is 1 + 2 + 3?", "and. 43.", "or 42"]
+    texts = [*expected, *harmless, "Who wrote Hamlet down is unknown."]
+    docs = [(n, f"{prose(n, 30)} {text} {prose(n, 9)}") for n, text in enumerate(texts)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmark_matches(as_documents(spark, docs), benchmark)
+    assert as_tuples(found, "doc_id", "item_id", "reparameterised") == [
+        (n, *outcome) for n, outcome in enumerate(expected.values())
+    ]
+
+
+def plainly_covered(item: list[tuple], doc: list[tuple]) -> int:
+    """The item's (kind, value) tokens that windows of eight cover in consistent alignments."""
+    covered = set()
+    for shift in range(-len(item), len(doc)):
+        places = set()
+        for start in range(max(-shift, 0), min(len(item), len(doc) - shift) - 7):
+            if all(item[n][0] == doc[n + shift][0] for n in range(start, start + 8)):
+                places.update(range(start, start + 8))
+        slots = {(item[n][1], doc[n + shift][1]) for n in places if item[n][0] != item[n][1]}
+        if all(len(set(side)) >= 0.75 * len(slots) for side in zip(*slots)):
+            covered |= places
+    return len(covered)
+
+
+def test_random_reparameterised_items_against_a_plain_template_matcher(spark):
+    chance = random.Random(3)
+    values = {
+        "number": ["7", "1,200", "0.5", "twenty five", "forty-two", "3 million"],
+        "name": ["Ana", "Zoë", "Peter Parker", "Mary Jane Watson"],
+        "unit": ["km", "hours", "%"],
+    }
+
+    def tokens(n_tokens: int) -> list[tuple]:
+        words = [*prose(chance.random(), 50).split(), "+", "-", "="]
+        kinds = (chance.choice(words if n % 3 != 1 else list(values)) for n in range(n_tokens))
+        return [(kind, chance.choice(values.get(kind, [kind]))) for kind in kinds]
+
+    def altered(item: list[tuple]) -> list[tuple]:
+        shuffled = (zip(some, chance.sample(some, len(some))) for some in values.values())
+        other = {old: new for pairs in shuffled for old, new in pairs}
+        copy = [(kind, other.get(value, value)) for kind, value in item]
+        for n in chance.sample(range(len(copy)), chance.randrange(8)):
+            kind = copy[n][0]
+            copy[n] = (kind, chance.choice(values[kind])) if kind in values else ("other", "other")
+        return copy
+
+    def texts(rows: list[list[tuple]]) -> list[tuple]:
+        return [(n, " ".join(value for _, value in row)) for n, row in enumerate(rows)]
+
+    items = [tokens(n) for n in range(12, 42, 3)]
+    docs = [tokens(9) + altered(chance.choice(items)) + tokens(6) for _ in range(200)]
+    expected = [
+        (doc_id, item_id, n)
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if (n := plainly_covered(item, doc)) >= min(13, len(item) / 2)
+    ]
+    benchmark = spark.createDataFrame(texts(items), "item_id long, text string")
+    found = benchmark_matches(as_documents(spark, texts(docs)), benchmark)
+    assert as_tuples(found, "doc_id", "item_id", "matched_tokens") == expected
+    assert 100 < len(expected) < 190
+
+
 def test_only_contaminated_rows_are_removed(spark, benchmark_items):
     kept = decontaminate(as_documents(spark, [*AWKWARD, *PLANTED, *HARMLESS]), benchmark_items)
     assert as_tuples(kept) == as_tuples(as_documents(spark, [*AWKWARD, *HARMLESS]))
