@@ -2,6 +2,10 @@
 
 Hashing gives the model a fixed size, so it can count every training text and still be broadcast.
 Only sums per language and bucket are shuffled, and predicting needs no shuffle at all.
+
+Naive Bayes only compares the known languages with each other, and is as sure of junk as of prose. A
+text's *fit* therefore measures it against the winner alone: 1 if its n-grams are as likely as those
+of that language's training texts, and 0 if they are no likelier than random buckets.
 """
 
 import sys
@@ -23,6 +27,8 @@ from hirelens.llm.tasks import map_batches, map_text, text_chunks, whole_text
 UNDETERMINED = "und"
 # The most log-probabilities that are broadcast: 256 MB, or 256 languages with the usual buckets.
 MAX_CELLS = 1 << 26
+# A score keeps all its value from the second of these fits on, and none up to the first.
+FOREIGN_FIT, NATIVE_FIT = 0.45, 0.75
 
 _SPACE, _BREAK = 32, 0
 # The odd number nearest to 2**32 divided by the golden ratio, for multiplicative hashing.
@@ -70,12 +76,20 @@ class CharacterNgrams:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted model: ``log_probabilities`` has a row per bucket and a column per language."""
+    """A fitted model: ``log_probabilities`` has a row per bucket and a column per language.
+
+    The last three arrays give, for each language, the log-probability of an n-gram that no language
+    has ``seen``, and the mean of one from a random bucket and of one from its training texts.
+    """
 
     ngrams: CharacterNgrams
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    seen: np.ndarray
+    of_unseen: np.ndarray
+    of_random: np.ndarray
+    of_typical: np.ndarray
 
     @classmethod
     def fit(
@@ -107,10 +121,16 @@ class LanguageIdentifier:
 
         # An n-gram that no language has shown says nothing, so its row stays zero.
         seen = counts.any(axis=1)
-        smoothed = counts[seen] + smoothing
-        counts[seen] = np.log(smoothed / smoothed.sum(axis=0, dtype=np.float64))
+        totals = counts.sum(axis=0, dtype=np.float64)
+        smoothed_totals = totals + smoothing * max(seen.sum(), 1)
+        logs = np.log((counts[seen] + smoothing) / smoothed_totals)
+        unseen = np.log(smoothing / smoothed_totals)
+        at_random = unseen + (logs - unseen).sum(axis=0) / ngrams.buckets
+        typical = (counts[seen] * logs).sum(axis=0) / totals.clip(min=1)
+        counts[seen] = logs
         documents = np.array(list(sizes.values()), float)
-        return cls(ngrams, list(sizes), np.log(documents / documents.sum()), counts)
+        priors = np.log(documents / documents.sum())
+        return cls(ngrams, list(sizes), priors, counts, seen, unseen, at_random, typical)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """For every row, its ``doc_id`` and the :meth:`prediction` for its whole text.
@@ -121,7 +141,10 @@ class LanguageIdentifier:
         return predicted.select("doc_id", "prediction.*")
 
     def prediction(self, text: Column | str) -> Column:
-        """A struct of the likeliest language ``lang_pred`` and its probability ``score``.
+        """A struct of the likeliest language ``lang_pred`` and its ``score``.
+
+        That is the language's probability among the known ones, scaled down for a poor fit. Text in
+        another script and random letters thus score near 0.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no
         language was learned. Ties go to the first language in code point order.
@@ -148,24 +171,35 @@ class LanguageIdentifier:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            likelihoods, n_seen, n_all = (part[known] for part in self.tallies(texts))
             # Each character is read once per length of n-gram, which overstates the evidence.
-            evidence = (self.log_likelihoods(texts) + self.log_priors)[known] / self.ngrams.longest
-            names[known] = np.array(self.languages, object)[evidence.argmax(axis=1)]
-            scores[known] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+            evidence = (likelihoods + self.log_priors) / self.ngrams.longest
+            best = evidence.argmax(axis=1)
+            names[known] = np.array(self.languages, object)[best]
+            odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+            of_seen = likelihoods[np.arange(len(best)), best]
+            mean = (of_seen + (n_all - n_seen) * self.of_unseen[best]) / n_all
+            fit = (mean - self.of_random[best]) / (self.of_typical - self.of_random)[best]
+            scores[known] = np.interp(fit, [FOREIGN_FIT, NATIVE_FIT], [0, 1]) / odds.sum(axis=1)
         fields = [pa.array(names, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The sparse matrix of the texts' n-gram counts times the matrix of log-probabilities."""
+    def tallies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' log-likelihoods, and the numbers of their seen n-grams and of all of them.
+
+        The first is the sparse matrix of the texts' n-gram counts times ``log_probabilities``.
+        """
         points, starts = _code_points(texts)
-        totals = np.zeros((len(texts), len(self.languages)))
+        totals, n_seen = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
         window = max(_SCORING_CELLS // len(self.languages), 1)
         for start, buckets in self.ngrams.hashed(points, window):
             first, stop = np.searchsorted(starts, [start, start + len(buckets) - 1], "right")
             rows = np.maximum(starts[first - 1 : stop] - start, 0)
             terms = self.log_probabilities.take(buckets, axis=0).astype(np.float64)
             totals[first - 1 : stop] += np.add.reduceat(terms, rows)
-        return totals
+            n_seen[first - 1 : stop] += np.add.reduceat(self.seen.take(buckets), rows, dtype=int)
+        lengths = np.diff(starts, append=len(points)) - 1
+        return totals, n_seen, sum((lengths - n).clip(min=0) for n in range(self.ngrams.longest))
 
 
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

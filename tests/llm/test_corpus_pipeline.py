@@ -16,10 +16,13 @@ CLEAN = [(n, prose(n, 200), "xx") for n in range(100, 200)]
 TOXIC = [(n, f"{prose(n, 200)} snarkle snarkle", "xx") for n in range(200, 240)]
 COPIES = [(300, CLEAN[0][1].upper(), None), (301, CLEAN[1][1], "xx")]
 LEAKED = [(400, f"{prose(400, 200)}. {QUESTION.replace('Mira', 'Tom').replace('4', '9')}", "xx")]
-ROWS = [*CLEAN, *TOXIC, *COPIES, *LEAKED, *AWKWARD]
+FOREIGN = [(500, "погода тёплая и дети играют", None)]
+# Each awkward text is a language of its own, so that those with letters reach the later stages.
+LABELLED = [(doc_id, text, text and text[:9]) for doc_id, text in AWKWARD]
+ROWS = [*CLEAN, *TOXIC, *COPIES, *LEAKED, *FOREIGN, *LABELLED]
 REMOVED = {
     "toxicity": list(range(200, 240)),
-    "language_id": [1, 2, 3, 6, None],
+    "language_id": [1, 2, 3, 6, None, 500],
     "simhash_near_dedup": [8, 9, 300, 301],
     "benchmark_decontamination": [400],
 }

@@ -1,13 +1,17 @@
 """Languages are recognised in held-out documents, and odd texts get the stated answers."""
 
+import math
+import random
+import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from hirelens.llm import queries
-from hirelens.llm.corpus import read_table
+from hirelens.llm.corpus import held_out, read_table
 from hirelens.llm.language_id import CharacterNgrams, LanguageIdentifier
 from tests.comparing import as_tuples
 from tests.llm.corpora import AWKWARD, as_documents, is_held_out
@@ -40,11 +44,46 @@ def test_batch_scores_equal_the_dense_product_for_each_text_alone(model):
     texts = [text or "" for _, text in AWKWARD]
     counts = np.array([model.ngrams.counts(pa.array([text])) for text in texts])
     expected = counts @ model.log_probabilities[:-1].astype(float)
-    assert model.log_likelihoods(pa.array(texts)) == pytest.approx(expected)
+    likelihoods, n_seen, n_all = model.tallies(pa.array(texts))
+    assert likelihoods == pytest.approx(expected)
+    assert (n_seen == counts @ model.seen[:-1]).all() and (n_all == counts.sum(axis=1)).all()
     # " one " has five, four, three and two runs of one to four characters.
     assert counts[3].sum() == 14
 
 
+def test_the_fit_equals_a_plain_naive_bayes_over_unhashed_ngrams(spark):
+    def ngrams(text: str | None) -> Counter:
+        framed = " ".join(["", *re.findall(r"[^\W\d_]+", (text or "").lower()), ""])
+        return Counter(framed[i : i + n] for n in range(1, 5) for i in range(len(framed) - n + 1))
+
+    # With so many buckets, none of these few n-grams share one.
+    model = LanguageIdentifier.fit(as_documents(spark, TRAINING), CharacterNgrams(bits=22))
+    assert model.log_priors == pytest.approx(np.log([1 / 4, 2 / 4, 1 / 4]))
+    counts = {lang: Counter() for lang in ["de", "en", "ru"]}
+    for _, text, lang in TRAINING:
+        counts.get(lang, Counter()).update(ngrams(text))
+    seen = set().union(*counts.values())
+    for text in ["Warm Wetter, warm!", "дети and friends", "zzz"]:
+        known = [gram for gram in ngrams(text).elements() if gram in seen]
+        expected = [
+            sum(math.log((own[gram] + 0.1) / (own.total() + 0.1 * len(seen))) for gram in known)
+            for own in counts.values()
+        ]
+        assert model.tallies(pa.array([text]))[0][0] == pytest.approx(expected)
+
+
+def test_unknown_languages_and_junk_go_and_held_out_texts_stay(spark, data_root):
+    docs, chance = read_table(spark, str(data_root / "sf0.1"), "documents"), random.Random(1)
+    model = LanguageIdentifier.fit(docs.where(~held_out(4)))
+    # Sentences and junk that are made up for the test.
+    foreign = [TRAINING[2][1], "الطقس دافئ والأطفال يلعبون", "날씨가 따뜻하고 아이들이 놀고 있다"]
+    for letters in ("bcdfghjklmnpqrstvwxz", ascii_lowercase):
+        foreign.append(" ".join("".join(chance.choices(letters, k=7)) for _ in range(50)))
+    assert model.keep_recognised(as_documents(spark, list(enumerate(foreign)))).collect() == []
+    unseen = docs.where(held_out(4))
+    assert model.keep_recognised(unseen).count() >= 0.99 * unseen.count()
+
+
 def test_only_texts_without_letters_are_undetermined(model, awkward_docs):
     found = model.predict(awkward_docs).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in AWKWARD)
