@@ -25,12 +25,15 @@ from typing import Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.literals import constant_rows
+from hirelens.llm.arrays import scrambled
 from hirelens.llm.ngram_parcels import (
     END,
+    MIN_ROUTES,
     PARCELS,
     Routing,
     dealt,
@@ -51,6 +54,7 @@ STEPS = 128
 _CHUNK_BYTES = 6 << 20
 _SCORED_AT_ONCE = 1 << 19
 _ADDED_AT_ONCE = 1 << 21
+_TRIES_PER_FOLDER = 1024
 # A pair is suspected of being hot for the chunks of text in which it occurs at least this often.
 _SUSPECT_USES = 32
 _NULL_ID = -1 << 63
@@ -127,6 +131,7 @@ class NgramModel:
 
     spark: SparkSession
     path: str
+    min_routes: int = MIN_ROUTES
 
     def fit(
         self,
@@ -155,12 +160,13 @@ class NgramModel:
 
         def build_tries(batches):
             for shard, parts in opened_parcels(batches, order, 2 * shard_tokens):
-                shared.value.trie(*_merged(parts)).save(f"{folder}/shard-{shard}.arrow")
+                shared.value.trie(*_merged(parts)).save(_trie_file(folder, shard))
                 yield {"shard": [shard]}
 
         parcels = map_batches(texts, count_ngrams, PARCELS)
-        parcels = parcels.repartitionById(shared.value.routing.shards, F.col("shard"))
-        map_batches(parcels, build_tries, "shard int").write.parquet(f"{self.path}/shards")
+        routed = parcels.repartitionById(shared.value.routing.routes, F.col("shard"))
+        built = map_batches(_split_routes(routed, shared), build_tries, "shard int")
+        built.write.parquet(f"{self.path}/shards")
         return self
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -187,12 +193,12 @@ class NgramModel:
 
         def answer(batches):
             for shard, parts in opened_parcels(batches, order, _SCORED_AT_ONCE):
-                trie = None if shard in unused else NgramTrie.open(f"{folder}/shard-{shard}.arrow")
+                trie = None if shard in unused else NgramTrie.open(_trie_file(folder, shard))
                 for part in parts:
                     figures = shared.value.figures(trie, part[:-1])
                     doc_ids, (*whole, base) = _per_document(part[-1], figures)
                     entries = np.vstack([np.array(whole, np.int64), base.view(np.int64)])
-                    yield dealt(doc_ids, collectors, entries, doc_ids)
+                    yield dealt(scrambled(doc_ids) % collectors, entries, doc_ids)
 
         def add_up(batches):
             for _, parts in opened_parcels(batches, len(_FIGURES), _ADDED_AT_ONCE):
@@ -201,7 +207,7 @@ class NgramModel:
                     yield {"doc_id": doc_ids, **dict(zip(_FIGURES, totals))}
 
         questions = map_batches(ids_and_texts(docs), ask, PARCELS)
-        answers = map_batches(_by_shard(questions), answer, PARCELS)
+        answers = map_batches(_split_routes(_by_shard(questions), shared), answer, PARCELS)
         sums = map_batches(_by_shard(answers), add_up, _SUMS)
         return sums.groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id")).agg(
             F.sum("n_tokens").alias("n_tokens"),
@@ -278,6 +284,7 @@ class NgramModel:
             self._read("hot_pairs").toArrow().to_pandas().set_index("hash")["n"],
             shards=max(math.ceil(settings.tokens / settings.shard_tokens), 1),
             spread_above=settings.shard_tokens // 32,
+            min_routes=self.min_routes,
         )
         return Smoothing(settings.strengths, settings.tokens, settings.distinct_tokens, routing)
 
@@ -302,6 +309,23 @@ def _by_shard(parcels: DataFrame) -> DataFrame:
     return parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
 
 
+def _split_routes(routed: DataFrame, shared: Broadcast) -> DataFrame:
+    """Turn the parcels of whole routes into sorted ones of single shards, where they lie."""
+    if shared.value.routing.routes == shared.value.routing.shards:
+        return routed
+
+    def split(batches):
+        for _, parts in opened_parcels(batches, shared.value.order, _SCORED_AT_ONCE):
+            for part in parts:
+                yield shared.value.routing.parcels(part[:-1], part[-1], by_route=False)
+
+    return map_batches(routed, split, PARCELS).sortWithinPartitions("shard")
+
+
+def _trie_file(folder: str, shard: int) -> str:
+    return f"{folder}/tries-{shard // _TRIES_PER_FOLDER}/shard-{shard}.arrow"
+
+
 def _per_document(doc_ids: np.ndarray, figures: list) -> tuple[np.ndarray, list[np.ndarray]]:
     rows, distinct = pd.factorize(doc_ids, sort=True)
     return distinct, [np.bincount(rows, figure) for figure in figures]

@@ -2,8 +2,12 @@
 
 A shuffle row per token would be several times larger than the corpus. A task instead sends each
 shard one compressed *parcel* per chunk of text, in which a frequent word takes under two bytes.
+
+With very many shards such parcels would be nearly empty. Shards then share a *route*: a chunk sends
+one parcel to each route, and the task at its end deals what arrives to that route's shards.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,6 +26,7 @@ from hirelens.llm.tasks import Columns, ascii_words
 PARCELS = "shard int, parcel binary"
 # The hash and the code of the token that ends every text. It also stands for the start of a text.
 END = 0
+MIN_ROUTES = 1024
 
 _SIGN = np.int64(-1 << 63)
 # Values from here on, and negative ones, do not fit into three bytes and travel whole.
@@ -64,6 +69,12 @@ class Routing:
     hot_pairs: pd.Series
     shards: int
     spread_above: int
+    min_routes: int = MIN_ROUTES
+
+    @property
+    def routes(self) -> int:
+        """The number of routes. It grows only where each would otherwise have more shards."""
+        return min(self.shards, max(self.min_routes, math.isqrt(self.shards)))
 
     def coded(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Dense numbers for the tokens, and each number's code: its rank, or else its hash."""
@@ -84,22 +95,23 @@ class Routing:
         # A word that is not among the frequent ones is counted in its shard and must stay whole.
         return counts * (ngrams[0] >= 0)
 
-    def parcels(self, ngrams: np.ndarray, tags: np.ndarray) -> Columns:
-        """One parcel for each shard that gets n-grams. Each n-gram takes an integer tag along."""
+    def parcels(self, ngrams: np.ndarray, tags: np.ndarray, by_route: bool = True) -> Columns:
+        """One parcel for each route or shard that gets n-grams. Each takes an integer tag along."""
         keys = scrambled(ngrams[0]) + ngrams[1] * (self.count_of(ngrams[0]) > self.spread_above)
         if len(ngrams) > 2:
             hot = np.flatnonzero(self.hot_pair_counts(ngrams))
             keys[hot] = scrambled(keys[hot]) + ngrams[2, hot]
-        return dealt(keys, self.shards, ngrams, tags)
+        shards = scrambled(keys) % self.shards
+        return dealt(shards % self.routes if by_route else shards, ngrams, tags)
 
     @cached_property
     def _ranks(self) -> pd.Index:
         return pd.Index(self.hashes)
 
 
-def dealt(keys: np.ndarray, n_shards: int, entries: np.ndarray, tags: np.ndarray) -> Columns:
-    """Deal the columns of ``entries`` and their tags by key, into one parcel per shard."""
-    shards = (scrambled(keys) % n_shards).astype(np.min_scalar_type(n_shards))
+def dealt(shards: np.ndarray, entries: np.ndarray, tags: np.ndarray) -> Columns:
+    """Deal the columns of ``entries`` and their tags into one parcel for each of their shards."""
+    shards = shards.astype(np.min_scalar_type(shards.max()))
     order = np.argsort(shards, kind="stable")
     groups = np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)
     compressor = zstandard.ZstdCompressor(level=1)

@@ -72,6 +72,7 @@ class NgramTrie:
     def save(self, uri: str) -> None:
         """Write the trie as an uncompressed Arrow file, which appears whole or not at all."""
         files, path = fs.FileSystem.from_uri(uri)
+        files.create_dir(path.rpartition("/")[0])
         lists = {
             name: pa.LargeListArray.from_arrays([0, len(words)], words)
             for name, words in self.sections.items()

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from hirelens.llm import queries
 from hirelens.llm.elias_fano import EliasFano, PackedIntegers
 from hirelens.llm.language_model import STEPS, STRENGTHS, NgramModel
+from hirelens.llm.ngram_parcels import Routing
 from hirelens.llm.ngram_trie import NgramTrie
 from tests.llm.corpora import AWKWARD, as_documents, is_held_out, plain_words, prose
 
@@ -95,12 +97,27 @@ def test_awkward_rows_with_many_shards_and_few_frequent_words(spark, tmp_path, s
     PlainModel([text for _, text in training], strengths).check(found, asked)
 
 
+def test_shards_that_share_routes_give_the_same_scores(spark, tmp_path, awkward_docs):
+    model = NgramModel(spark, str(tmp_path), min_routes=2).fit(awkward_docs, shard_tokens=2000)
+    assert len(list(tmp_path.glob("tries-*/*.arrow"))) > 25
+    assert len(spark.read.parquet(f"{tmp_path}/shards").inputFiles()) == 5
+    plain = PlainModel([text for _, text in AWKWARD], STRENGTHS)
+    plain.check(model.score(awkward_docs).collect(), AWKWARD)
+
+
+@pytest.mark.parametrize(("shards", "parcels"), [(45, 45), (90_000, 1024), (9_000_000, 3000)])
+def test_the_parcels_of_a_chunk_do_not_follow_the_shards(shards, parcels):
+    routing = Routing(np.zeros(1, int), np.zeros(1, int), pd.Series(), shards, spread_above=1)
+    ngrams = np.random.default_rng(0).integers(-(2**62), 0, (3, 100_000))
+    assert len(routing.parcels(ngrams, np.ones(100_000, int))["shard"]) == parcels
+
+
 def test_a_pair_with_a_third_of_all_tokens_is_spread_over_the_shards(spark, tmp_path):
     training = [(n, " ".join(f"w{n}x{k} hot pair" for k in range(500))) for n in range(40)]
     training += [(99, "a hot pair in a text of its own")]
     docs = as_documents(spark, training[:-1]).union(as_documents(spark, training[-1:]))
     model = NgramModel(spark, str(tmp_path)).fit(docs, shard_tokens=2000, frequent_words=30)
-    sizes = sorted(path.stat().st_size for path in tmp_path.glob("*.arrow"))
+    sizes = sorted(path.stat().st_size for path in tmp_path.glob("tries-*/*.arrow"))
     assert len(sizes) > 25 and sizes[-1] < 1.5 * sizes[0]
     asked = [*training[:2], (100, " ".join(f"new{k} hot pair" for k in range(100)))]
     plain = PlainModel([text for _, text in training], STRENGTHS)
