@@ -1,14 +1,14 @@
 """Document fingerprints that ignore the order of paragraphs and can be updated without the text.
 
 Each paragraph, a non-empty line, is hashed to a wide vector, and a document's fingerprint is the
-sum of these vectors modulo 2**16 (Bellare and Micciancio, 1997). Inserting a paragraph adds its
+sum of these vectors modulo 2**32 (Bellare and Micciancio, 1997). Inserting a paragraph adds its
 vector and deleting one subtracts it, so an edit costs only as much as the text that it touches.
 
 The first lanes are uniform and decide equality: two different multisets of paragraphs agree in them
-only by a vanishing chance, or if every paragraph's counts differ by a multiple of 2**16. The other
-lanes are a count sketch (Charikar, Chen and Farach-Colton, 2002) of the paragraph's runs of 16
-bytes, so that a paragraph keeps most of them when it is edited. From their sums :func:`likeness`
-estimates how much text two documents share.
+only by a vanishing chance, since no text can hold 2**32 copies of a paragraph. The other lanes are
+a count sketch (Charikar, Chen and Farach-Colton, 2002) of the paragraph's runs of 16 bytes, so that
+a paragraph keeps most of them when it is edited. From their sums :func:`likeness` estimates how
+much text two documents share.
 """
 
 from hashlib import shake_128
@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from hirelens.llm.arrays import offsets_of, scrambled
 from hirelens.llm.tasks import arrow_call, as_bytes, chunk_by_chunk, map_text, whole_text
 
-UNIFORM_LANES = 64
+UNIFORM_LANES = 32
 SIGNED_LANES = 128
 
-_LANE = np.dtype("<i2")
+_LANE = np.dtype("<i4")
 _WIDTH = UNIFORM_LANES + SIGNED_LANES
 _UNIFORM_BYTES = UNIFORM_LANES * _LANE.itemsize
 _EMPTY = bytes(_WIDTH * _LANE.itemsize)
@@ -63,9 +63,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     """From 0 to 1, about the share of two documents' runs of 16 bytes that lie in both.
 
     Equal fingerprints have likeness 1, and an empty or null one has 0 to any other. A paragraph
-    shorter than a run is shared whole or not at all. The standard error is at most 0.09. Lanes
-    wrap, and the estimate falls, beyond about 100 MB of text or where a line is repeated thousands
-    of times.
+    shorter than a run is shared whole or not at all. The standard error is at most 0.09.
     """
 
     def cosines(*fingerprints: pa.Array) -> pa.Array:

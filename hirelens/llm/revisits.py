@@ -35,7 +35,8 @@ def parse_records(records: DataFrame, column: str = "record") -> DataFrame:
     """Split a binary column of whole, uncompressed WARC records into their fields.
 
     ``headers`` is the HTTP status line with the header lines, and ``payload`` the bytes after them.
-    Fields that are missing or unreadable are null.
+    Fields that are missing or unreadable are null. Every row, repeated or not, gives one row. Other
+    columns are dropped, and an empty table gives no rows.
     """
     record = F.col("record")
     heads = records.select(F.col(column).alias("record")).withColumn("warc", _head(record))
@@ -57,17 +58,45 @@ def parse_records(records: DataFrame, column: str = "record") -> DataFrame:
 def canonical_url(url: Column) -> Column:
     """An address without scheme, user, ``www.``, default port, fragment and tracking parameters.
 
-    The host is in lower case and the parameters are sorted. Without a host the result is null.
+    The host is in lower case, dot segments and needless escapes are resolved (RFC 3986), and the
+    parameters are sorted. Without a host the result is null.
     """
     url = F.regexp_replace(url, r"[\s>]+$", "")
     scheme, host, path, query = (F.regexp_extract(url, _URL, part) for part in range(1, 5))
     needless = F.when(F.lower(scheme) == "https", r"^www\.|:443$").otherwise(r"^www\.|:80$")
     host = F.nullif(F.regexp_replace(F.lower(host), needless, F.lit("")), F.lit(""))
+    path, query = _without_dot_segments(_unescaped(path)), _unescaped(query)
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER))
     query = F.concat(F.lit("?"), F.array_join(F.sort_array(parameters), "&"))
     return F.concat(host, F.regexp_replace(path, "^$", "/"), F.regexp_replace(query, r"^\?$", ""))
 
 
+def _unescaped(part: Column) -> Column:
+    """Write the escapes of letters, digits and ``-._~`` as those, and all others in upper case."""
+
+    def normal(piece: Column) -> Column:
+        escape = F.upper(F.regexp_extract(piece, "^%[0-9A-Fa-f]{2}", 0))
+        character = F.make_valid_utf8(F.unhex(F.substring(escape, 2, 2)).cast("string"))
+        written = F.when(character.rlike(r"^[\w.~-]"), character).otherwise(escape)
+        return F.concat(written, F.substr(piece, F.length(escape) + 1))
+
+    resolved = F.array_join(F.transform(F.split(part, "(?=%)"), normal), "")
+    return F.when(part.contains("%"), resolved).otherwise(part)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(so_far: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == "/..", F.regexp_replace(so_far, r"/[^/]*+\z", ""))
+            .when(segment == "/.", so_far)
+            .otherwise(F.concat(so_far, segment))
+        )
+
+    # A path that ends in a dot segment names a folder.
+    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "(?=/)")
+    return F.aggregate(segments, F.lit(""), follow)
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per not-modified revisit among records with the columns of :func:`parse_records`.
 

@@ -17,6 +17,7 @@ def text_of(start: int, stop: int) -> str:
 
 def test_equal_fingerprints_mean_equal_multisets_of_paragraphs(spark):
     texts = ["a\nb", "b\r\na\n\n", "a\nb\nb", "a\na\nb", "ab", "a b", "A\nb", "a", "a\na"]
+    texts += ["junk\n" * 2**16, "junk\n" * 2**17]
     texts += [text for _, text in AWKWARD] + [text_of(0, 20_000), "\n".join(PARAGRAPHS[::-1])]
     found = dict(fingerprint_documents(as_documents(spark, list(enumerate(texts)))).collect())
     multisets = [Counter(filter(None, (text or "").encode().splitlines())) for text in texts]

@@ -41,6 +41,9 @@ def test_canonical_urls(spark):
         "https://user@example.com:443/A/b?z=1&utm_source=x&a=2#top": "example.com/A/b?a=2&z=1",
         "http://example.com:443/?": "example.com:443/",
         "example.com?gclid=1": "example.com/",
+        "example.com/x/../b/./c/..": "example.com/b/",
+        "example.com/../a//b/%2E%2e/..c": "example.com/a//..c",
+        "example.com/%7Eu%2f%c3%a9%0A%zz%?%61=%20": "example.com/~u%2F%C3%A9%0A%zz%?a=%20",
         "": None,
         None: None,
     }
@@ -48,6 +51,11 @@ def test_canonical_urls(spark):
     assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == cases
 
 
+def test_of_responses_at_the_same_time_the_highest_id_wins(spark):
+    records = [*(response(name, 1) for name in "bca"), revisit("again", 2)]
+    assert as_tuples(resolved(spark, records), "payload") == [(b"c",)]
+
+
 def test_only_the_latest_earlier_full_response_with_matching_validators_counts(spark):
     records = [
         response("old", 1, 'ETag: "1"'),
