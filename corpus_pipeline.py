@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.llm import corpus
-from hirelens.llm.corpus import read_table
+from hirelens.llm.corpus import read_spread, read_table
 from hirelens.llm.decontamination import decontaminate
 from hirelens.llm.language_id import LanguageIdentifier
 from hirelens.llm.packing import pack_documents, packed_pieces
@@ -37,7 +37,8 @@ def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop texts that are null, have no letter, or are not clearly in a language of the corpus.
 
     A row's own ``lang`` may be null or wrong: it only serves to train the model, which learns
-    from every row that has one.
+    from every row that has one. Repeated rows share their fate. A text that fits two languages
+    equally well stays, and one that fits three goes.
     """
     model = LanguageIdentifier.fit(docs)
     return model.keep_recognised(docs, corpus.MIN_LANGUAGE_SCORE)
@@ -52,14 +53,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of ``benchmark``. Null and empty texts stay."""
+    """Drop documents that hold an item of ``benchmark``, however many.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, and return each piece with its token ids and its place in its sequence.
 
-    A null or empty text is the end id alone, and a long one is cut into several pieces.
+    A null or empty text is the end id alone, and a long one is cut into several pieces. A repeated
+    row is packed each time, and a piece that fits several sequences goes into the first.
     """
     tokenizer = tokenizer_file(corpus.PACKING_TOKENIZER)
     sequences = pack_documents(docs, tokenizer, corpus.PACKING_END_ID, corpus.SEQUENCE_TOKENS)
@@ -78,7 +83,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     folder = scratch_folder(spark, "corpus-pipeline")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_spread(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = spooled(stage(spark, docs, sf_dir), folder)
     return docs
