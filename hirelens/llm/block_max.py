@@ -46,7 +46,8 @@ class BlockMaxIndex:
         postings = np.diff(offsets_of(self._list_sizes[queries.columns])[offsets])
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for part in slices_up_to(postings + self._size, _CELLS_AT_ONCE):
-            rows, terms, weights = (a[offsets[part.start] : offsets[part.stop]] for a in queries[1:])
+            entries = slice(offsets[part.start], offsets[part.stop])
+            rows, terms, weights = (array[entries] for array in queries[1:])
             some = SparseRows(part.stop - part.start, rows - part.start, terms, weights)
             rows, vectors, scores = _highest(self._scores(some, k), k)
             found.append((rows + part.start, vectors, scores))

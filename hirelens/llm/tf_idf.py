@@ -39,7 +39,7 @@ class Terms(NamedTuple):
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The known ``terms``, the ``telling`` ones first, and their weights followed by any other's."""
+    """The known ``terms``, the ``telling`` ones first, and the weights of these and of others."""
 
     telling: list[str]
     terms: pa.Array
@@ -50,7 +50,8 @@ class TermSpace:
         """Know the words of the ``indexed`` texts, and weigh them by all rows of ``docs``."""
         space = cls(telling, pa.array(telling, pa.string()))
         words = pa.array(sorted({word for text in indexed for word in words_of(text)}), pa.string())
-        space = replace(space, terms=pa.concat_arrays([space.terms, space._stemmed(words)]).unique())
+        terms = pa.concat_arrays([space.terms, space._stemmed(words)])
+        space = replace(space, terms=terms.unique())
         counts = space._document_counts(docs)
         weights = 1 + np.log((counts[-1] + 1) / (np.append(counts[:-1], 1) + 1))
         weights[: len(telling)] *= EMPHASIS
@@ -107,5 +108,6 @@ class TermSpace:
 
 def _counted(numbers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each of some consecutive runs with each of its distinct numbers, and how often it has it."""
-    keys, counts = np.unique(np.arange(len(sizes)).repeat(sizes) << 32 | numbers, return_counts=True)
+    runs = np.arange(len(sizes)).repeat(sizes)
+    keys, counts = np.unique(runs << 32 | numbers, return_counts=True)
     return keys >> 32, keys & 0xFFFFFFFF, counts

@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 Every text is searched in a block-max index of the examples, over all its words (see
-:mod:`hirelens.llm.tf_idf`). The nearest examples vote, weighted by their distance. A long clean text
-would drown a toxic part of it, so its *passages* that have a telling word are voted on too. A
+:mod:`hirelens.llm.tf_idf`). The nearest examples vote, weighted by their distance. A long clean
+text would drown a toxic part of it, so its *passages* that have a telling word are voted on too. A
 logistic curve turns the highest vote into a probability.
 
 The examples are a bounded sample. Their index is broadcast, and scoring needs no shuffle.
@@ -210,7 +210,9 @@ def _voters(sample: DataFrame, max_bytes: int) -> DataFrame:
     """Of each label, the texts with the lowest hashes of their ids that fit into so many bytes."""
     sizes = sample.select("doc_id", "toxic", F.octet_length("text").alias("size"))
     in_turn = Window.partitionBy("toxic").orderBy(F.hash("doc_id"), "doc_id")
-    fitting = sizes.where(F.col("size") <= max_bytes).withColumn("used", F.sum("size").over(in_turn))
+    # A label has at most one narrow row here for each text of the bounded sample.
+    used = F.sum("size").over(in_turn)
+    fitting = sizes.where(F.col("size") <= max_bytes).withColumn("used", used)
     chosen = F.broadcast(fitting.where(F.col("used") <= max_bytes))
     return sample.join(chosen, "doc_id", "semi").select("doc_id", "toxic", "text")
 
