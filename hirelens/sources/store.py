@@ -14,8 +14,8 @@ from hirelens.sources.warehouse import Commit, Table, Warehouse
 # ``advert_key`` is stored so that removing reposts does not have to read the descriptions, and
 # ``crawl_id`` or ``arrival_id`` says where a row came from. Sorting each file by position and
 # country lets a selection skip the rest of it. Unlike a folder per position, that needs no shuffle
-# and gives a popular position no task or file of outsize length. ``sources.catalog`` has copies that
-# are laid out for reading.
+# and gives a popular position no task or file of outsize length. ``sources.catalog`` has copies
+# that are laid out for reading.
 POSTINGS = Table(
     "postings",
     f"id bigint, {strings(*TEXT_FIELDS)}, date_posted date, technical_skills array<string>, "

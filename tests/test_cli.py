@@ -7,12 +7,14 @@ import pytest
 from hirelens.cli import main
 from hirelens.plans import bi_dataset, serving
 from hirelens.plans.current_adverts import CURRENT_ADVERTS
+from hirelens.plans.exports import copy_salaries, move_to_database
 from hirelens.queries import streams_sql
 from hirelens.sources.database import embedded_database
 from hirelens.sources.store import POSTINGS
 from hirelens.streaming.card_details import CARD_DETAILS
 from hirelens.streaming.daily_counts import DAILY_COUNTS
 from tests.comparing import as_tuples, assert_same_rows, run_sql
+from tests.tables import arrival, crawled, stored
 
 
 def test_load_publish_and_export(spark, data_root, tmp_path, store, warehouse, capsys):
@@ -35,6 +37,10 @@ def test_load_publish_and_export(spark, data_root, tmp_path, store, warehouse, c
     assert store.postings().select("id").distinct().count() == sizes[-1]
 
     main(["dashboard", *report, "--output", str(tmp_path / "panels")])
+    with pytest.raises(SystemExit, match="behind the store"):
+        main(["sql", *from_store, "--statement", "SELECT 1"])
+    main(["catalog", *from_store])
+    main(["sql", *from_store, "--statement", "SELECT count(*) || ' in the catalog' FROM postings"])
     main(["publish-dashboard", *report, "--target", warehouse.path])
     main(["serve", "--published", warehouse.path, "--output", str(tmp_path / "served")])
     published = spark.read.parquet(str(tmp_path / "served"))
@@ -56,6 +62,32 @@ def test_load_publish_and_export(spark, data_root, tmp_path, store, warehouse, c
     printed = capsys.readouterr().out
     assert f"had 0 rows and now has {sizes[-1]}" in printed
     assert f"Imported {sizes[-1]} postings" in printed
+    assert f"{sizes[-1]} in the catalog" in printed
+
+
+def test_archives_updates_and_a_database_that_gives_out_ids(
+    make_inputs, tmp_path, store, warehouse, table, capsys
+):
+    logs = crawled("daily", {1: "ab"})
+    inputs = make_inputs(stored_postings=[stored(1)], raw_postings=[arrival(7)], **logs)
+    data, from_store, url = ["--data", inputs.folder], ["--store", store.path], ["--url", table.url]
+    archives, as_of = str(tmp_path / "archives"), ["--as-of", "2022-09-30"]
+    move_to_database(inputs.read("stored_postings"), table)
+    copy_salaries(inputs.read("salaries"), table.beside("salaries"))
+
+    main(["migrate", *data, *from_store])
+    main(["export-archives", *data, "--target", archives])
+    main(["check-archives", "--target", archives])
+    main(["daily-load", *data, *from_store, "--archives", archives])
+    main(["load-database", *data, *url, "--journal", str(tmp_path / "journal")])
+    main(["sync-database", *from_store, *url])
+    assert "Sent 2 postings and received 1" in capsys.readouterr().out
+
+    main(["update-dashboard", *data, *from_store, *as_of, "--target", warehouse.path])
+    main(["ask-database", *data, *url, *as_of, "--output", str(tmp_path / "answer")])
+    answer = as_tuples(inputs.spark.read.parquet(str(tmp_path / "answer")))
+    assert answer == as_tuples(serving.published_panels(warehouse, "Data Analyst", "Canada"))
+    assert ("count", 1, None, 4, None, None) in answer
 
 
 def test_live_tables_share_one_warehouse(spark, data_root, tmp_path, store, warehouse):
