@@ -81,11 +81,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    folder = scratch_folder(spark, "corpus-pipeline")
-    docs = read_spread(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet and read again, and is removed once the next one is written.
+    """
+    docs, previous = read_spread(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, f"corpus-{name}")
         docs = spooled(stage(spark, docs, sf_dir), folder)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 
