@@ -27,9 +27,11 @@ from hirelens.scratch import checkpointed
 SEARCH_LISTS = 4
 # The share of the best possible sum of similarities that each search has to reach.
 MIN_QUALITY = 0.95
+# The share of its suggestions that have to be among the best possible ones, or tie with them.
+MIN_RECALL = 0.9
 # The probes of a search are this many of its adverts, those with the lowest hashes of their ids.
 PROBES = 200
-# Unless they are the whole search, they have to clear the bound by this many standard errors.
+# Unless they are the whole search, they have to clear the bounds by this many standard errors.
 STANDARD_ERRORS = 3
 
 _PROFILE = [*SEARCH_FIELDS, "skills"]
@@ -42,7 +44,7 @@ def similar_adverts(postings: DataFrame, k: int = 5, reach: int = 5) -> DataFram
 
     An advert gets ``k`` suggestions if so many share a skill with it. The first pass looks at the
     ``reach`` neighbours on each side in its lists. The reach of a search then grows, without a
-    limit, until its probes show ``MIN_QUALITY`` of the best possible sum of similarities.
+    limit, until its probes show both ``MIN_QUALITY`` and ``MIN_RECALL``.
     """
     adverts = checkpointed(
         distinct_adverts(postings, *SEARCH_FIELDS)
@@ -110,10 +112,10 @@ def _nearest_profiles(adverts: DataFrame, profiles: DataFrame, k: int, reach: in
     """
     nearest = checkpointed(_best(measured_neighbours(profiles, reach), k))
     probes = checkpointed(_probes(adverts, profiles))
-    best = _similarity_sums(probes, _exact_nearest(probes, nearest, profiles, k), profiles, k)
+    best = _similarities(probes, _exact_nearest(probes, nearest, profiles, k), profiles, k)
     probes = checkpointed(probes.drop("hashes").join(best.toDF("profile", "best"), "profile"))
     for seed in count(1):
-        found = probes.join(_similarity_sums(probes, nearest, profiles, k), "profile")
+        found = probes.join(_similarities(probes, nearest, profiles, k), "profile")
         wanting = checkpointed(_wanting_searches(found))
         if wanting.isEmpty():
             return nearest
@@ -179,26 +181,29 @@ def _exact_nearest(probes: DataFrame, nearest: DataFrame, profiles: DataFrame, k
     return _best(known.union(_best(better, k)).distinct(), k)
 
 
-def _similarity_sums(
-    probes: DataFrame, nearest: DataFrame, profiles: DataFrame, k: int
-) -> DataFrame:
-    """For each probed ``profile``, the similarity ``found`` in one advert's ``k`` suggestions."""
+def _similarities(probes: DataFrame, nearest: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+    """For each probed ``profile``, the falling similarities ``found`` for one of its adverts."""
     adverts = _nearest_adverts(probes, nearest.join(probes, "profile", "semi"), profiles, k)
-    # The sum starts at -1, because an advert is not suggested to itself.
-    found = F.aggregate("nearest.similarity", F.lit(-1.0), lambda total, value: total + value)
-    return adverts.select("profile", found.alias("found"))
+    # The first is left out, because an advert is not suggested to itself.
+    return adverts.select("profile", F.slice("nearest.similarity", 2, k).alias("found"))
 
 
 def _wanting_searches(probes: DataFrame) -> DataFrame:
-    """The searches whose probes have not ``found`` enough of their ``best`` sums."""
+    """The searches whose probes have not ``found`` enough of their ``best`` similarities."""
+    n = F.sum("probes")
 
     def mean(value: Column) -> Column:
         return F.sum(F.col("probes") * value) / n
 
-    n, missed = F.sum("probes"), F.col("best") - F.col("found")
-    variance = F.greatest(mean(missed**2) - mean(missed) ** 2, F.lit(0.0))
-    error = F.sqrt(variance / n * (1 - n / F.max("search_size")))
-    is_wanting = mean(missed) + STANDARD_ERRORS * error > (1 - MIN_QUALITY) * mean(F.col("best"))
+    def falls_short(found: Column, best: Column, share: float) -> Column:
+        missed = best - found
+        variance = F.greatest(mean(missed**2) - mean(missed) ** 2, F.lit(0.0))
+        error = F.sqrt(variance / n * (1 - n / F.max("search_size")))
+        return mean(missed) + STANDARD_ERRORS * error > (1 - share) * mean(best)
+
+    sums = (F.aggregate(name, F.lit(0.0), lambda a, b: a + b) for name in ("found", "best"))
+    hits = F.size(F.filter("found", lambda similarity: similarity >= F.array_min("best")))
+    is_wanting = falls_short(*sums, MIN_QUALITY) | falls_short(hits, F.size("best"), MIN_RECALL)
     searches = probes.groupBy(*SEARCH_FIELDS).agg(is_wanting.alias("is_wanting"))
     return searches.where("is_wanting").drop("is_wanting")
 

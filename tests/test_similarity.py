@@ -33,6 +33,16 @@ def best_five(similarities: dict[int, dict[int, float]]) -> list[tuple]:
     )
 
 
+def by_rank(suggestions: list[tuple]) -> list[tuple]:
+    return sorted(suggestions, key=lambda row: row[2])
+
+
+def assert_recalled(found: list[tuple], fifth_best: dict[int, float]) -> None:
+    """Nine in ten suggestions for the ids divisible by 50 are among the best five, or tie."""
+    hits = [score >= fifth_best[advert] for advert, _, _, score in found if advert % 50 == 0]
+    assert sum(hits) >= 0.9 * len(hits)
+
+
 def assert_good_enough(inputs: Inputs) -> None:
     truth = all_similarities(inputs.folder)
     found = as_tuples(similar_adverts(inputs.postings()))
@@ -40,9 +50,10 @@ def assert_good_enough(inputs: Inputs) -> None:
     for advert, other, _, _ in found:
         suggested[advert][other] = truth[advert][other]
     assert found == best_five(suggested)
-    assert len(found) == len(best_five(truth))
-    best_sum = sum(row[3] for row in best_five(truth))
-    assert sum(row[3] for row in found) >= 0.95 * best_sum - 1e-6
+    best = best_five(truth)
+    assert len(found) == len(best)
+    assert sum(row[3] for row in found) >= 0.95 * sum(row[3] for row in best) - 1e-6
+    assert_recalled(found, {advert: score for advert, _, _, score in by_rank(best)})
 
 
 def adverts_with(sizes: list[int], vocabulary: int) -> list[dict]:
@@ -84,18 +95,20 @@ def test_the_quality_holds_in_one_large_search_of_long_lists(make_inputs):
     has = np.zeros((len(lists), 150))
     for advert, skills in enumerate(lists):
         has[advert, skills] = 1
-    best_sum = 0
+    best_sum, fifth_best = 0, []
     for some in np.array_split(has, 40):
         shared = some @ has.T
         scores = shared / (some.sum(axis=1, keepdims=True) + has.sum(axis=1) - shared)
         # The best six include the advert itself.
         best_sum += np.partition(scores, -6)[:, -6:].sum() - len(some)
+        fifth_best.extend(np.partition(scores, -6)[:, -6])
+    assert_recalled(found, dict(enumerate(fifth_best)))
     assert len({row[:2] for row in found}) == len(found) == 5 * len(lists)
     assert all(score == has[a] @ has[b] / len({*lists[a], *lists[b]}) for a, b, _, score in found)
     assert 0.95 <= sum(row[3] for row in found) / best_sum <= 1
 
 
-def test_twice_the_adverts_in_one_search_give_about_twice_the_candidates(make_inputs):
+def test_twice_the_adverts_give_about_twice_the_candidates_in_one_pass(make_inputs):
     def candidates(copies: int) -> int:
         postings = make_inputs(stored_postings=adverts_with([14] * copies, 70)).postings()
         adverts = postings.withColumnRenamed("technical_skills", "skills")
