@@ -5,7 +5,6 @@ import re
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators import lists
