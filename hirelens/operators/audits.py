@@ -6,68 +6,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.dates import day_first_date, parse_stored_date
-from hirelens.functions.literals import constant_rows
-from hirelens.functions.skill_lists import (
-    each_list,
-    or_empty,
-    parse_list_text,
-    parse_list_text_legacy,
-)
+from hirelens.functions.skill_lists import each_list, parse_list_text, parse_list_text_legacy
 from hirelens.operators.panels import charted_period
-from hirelens.operators.tagging import SOFT, Vocabulary
-from hirelens.operators.term_lists import Term, TermLists
+from hirelens.operators.tagging import SOFT, Vocabulary, term_search
 
+_BACKFILL_BIT, _DAILY_BIT = 1, 2
 
-def _once_per_family(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each description once with its position's family and once with the soft one."""
-    families = F.array_distinct(F.array(vocabulary.family(), F.lit(SOFT)))
-    return postings.select(F.explode(families).alias("family"), "job_description")
+
+def _found_by_family(postings: DataFrame, vocabulary: Vocabulary, terms: DataFrame) -> DataFrame:
+    """Each description with the terms ``found`` in it: of its position's ``family``, and soft ones.
+
+    The terms are searched for as in tagging, so there may be any number of them.
+    """
+    families = {"own": vocabulary.family(), "soft": F.lit(SOFT)}
+    texts = postings.select("position", "job_description")
+    search = term_search(terms.withColumn("ord", F.lit(0)))
+    lists = (F.struct(f.alias("family"), F.col(key).alias("found")) for key, f in families.items())
+    labelled = search.with_labels(texts, "job_description", families)
+    return labelled.select("job_description", F.inline(F.array_distinct(F.array(*lists))))
 
 
-def _tally(
-    hits: DataFrame, name: str, entries: set[tuple[str, str]], cases: dict[str, Column]
-) -> DataFrame:
-    """Count the hits in each case, for every family and entry, also one without hits."""
-    listed = [{"family": family, name: entry} for family, entry in sorted(entries)]
-    every_entry = constant_rows(hits.sparkSession, listed, f"family string, {name} string")
-    counts = hits.groupBy("family", name).agg(
+def _tally(hits: DataFrame, entries: DataFrame, cases: dict[str, Column]) -> DataFrame:
+    """Count the hits in each case for every distinct entry, also one without hits."""
+    counts = hits.groupBy(entries.columns).agg(
         *[F.count_if(condition).alias(case) for case, condition in cases.items()]
     )
-    return every_entry.join(counts, ["family", name], "left").fillna(0)
+    return entries.distinct().join(counts, entries.columns, "left").fillna(0)
 
 
 def version_diff(postings: DataFrame, backfill: Vocabulary, daily: Vocabulary) -> DataFrame:
     """Per family and skill, the postings that each of two vocabulary versions tags with it.
 
     A skill is a term without the spaces around it. A term that both versions have is looked for
-    only once.
+    only once. Its label starts with a digit whose bits say which versions have it, so a hit needs
+    no look-up in either.
     """
-    either: dict[str, list[Term]] = {
-        family: sorted({*backfill.terms.get(family, []), *daily.terms.get(family, [])})
-        for family in {*backfill.terms, *daily.terms}
-    }
-    family = F.col("family")
+    either = (
+        backfill.terms.withColumn("version", F.lit(_BACKFILL_BIT))
+        .union(daily.terms.withColumn("version", F.lit(_DAILY_BIT)))
+        .groupBy("family", "term")
+        .agg(F.bit_or("version").cast("string").alias("versions"))
+    )
+    marked = either.withColumns({"needle": F.lower("term"), "term": F.concat("versions", "term")})
 
-    def skills_under(version: Vocabulary) -> Column:
-        labels = F.array_intersect("found", TermLists(version.terms).listed(family)["label"])
-        return F.transform(or_empty(labels), lambda label: F.trim(label))
+    def skills_under(version: int) -> Column:
+        labels = F.filter("found", lambda t: t.substr(1, 1).cast("int").bitwiseAND(version) > 0)
+        return F.transform(labels, lambda label: F.trim(F.substr(label, F.lit(2))))
 
     hits = (
-        _once_per_family(postings, daily)
-        .select(family, TermLists(either).labels_in("job_description", family).alias("found"))
-        .select(family, skills_under(backfill).alias("old"), skills_under(daily).alias("new"))
+        _found_by_family(postings, daily, marked)
+        .withColumns({"old": skills_under(_BACKFILL_BIT), "new": skills_under(_DAILY_BIT)})
         .withColumn("skill", F.explode(F.array_union("old", "new")))
     )
     in_backfill = F.array_contains("old", F.col("skill"))
     in_daily = F.array_contains("new", F.col("skill"))
-    skills = {(name, term.label.strip(" ")) for name, terms in either.items() for term in terms}
     cases = {
         "backfill_rows": in_backfill,
         "daily_rows": in_daily,
         "only_backfill": in_backfill & ~in_daily,
         "only_daily": in_daily & ~in_backfill,
     }
-    return _tally(hits, "skill", skills, cases)
+    return _tally(hits, either.select("family", F.trim("term").alias("skill")), cases)
 
 
 def match_audit(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -76,31 +75,52 @@ def match_audit(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``false_hits`` are like 'Excel' in "excellent"; ``missed`` are like ' R ' in "R,".
     """
     # Either kind of match needs the bare term, so the costly test runs only where that occurs.
-    bare = {
-        family: [Term(term.label, term.needle.strip(" ")) for term in terms]
-        for family, terms in vocabulary.terms.items()
-    }
-    occurring = TermLists(bare).labels_in("job_description", F.col("family"))
+    bare = F.trim(F.lower("term"))
     hits = (
-        _once_per_family(postings, vocabulary)
+        _found_by_family(postings, vocabulary, vocabulary.terms.withColumn("needle", bare))
         .withColumn("text", F.lower("job_description"))
-        .withColumn("term", F.explode(occurring))
+        .withColumn("term", F.explode("found"))
         .select(
             "family",
             "term",
             F.contains("text", F.lower("term")).alias("as_substring"),
-            _has_whole_word(F.col("text"), F.trim(F.lower("term"))).alias("as_word"),
+            _has_whole_word(F.col("text"), bare).alias("as_word"),
         )
     )
     as_substring, as_word = F.col("as_substring"), F.col("as_word")
-    entries = {(family, term.label) for family, terms in bare.items() for term in terms}
     cases = {
         "substring_rows": as_substring,
         "word_rows": as_word,
         "false_hits": as_substring & ~as_word,
         "missed": as_word & ~as_substring,
     }
-    return _tally(hits, "term", entries, cases)
+    return _tally(hits, vocabulary.terms.select("family", "term"), cases)
+
+
+def host_words(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per term, each longer ``word`` that holds it, and the ``postings`` that have this word.
+
+    These words, such as "excellent" for 'Excel', cause the false hits of :func:`match_audit`. A
+    word is a run of letters and numbers in lower case. The words are counted first, so each is
+    searched once however often it occurs.
+    """
+    families = F.array_distinct(F.array(vocabulary.family(), F.lit(SOFT)))
+    words = F.regexp_extract_all(F.lower("job_description"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    counts = (
+        postings.select(families.alias("families"), "job_description")
+        .withColumn("word", F.explode(F.array_distinct(words)))
+        .groupBy("families", "word")
+        .agg(F.count("*").alias("postings"))
+        .withColumn("family", F.explode("families"))
+    )
+    hosts = vocabulary.search.with_labels(counts, "word", {"terms": F.col("family")})
+    # The outer form keeps Spark from searching once more to test the terms for emptiness.
+    return (
+        hosts.withColumn("term", F.explode_outer("terms"))
+        .where(F.lower("term") != F.col("word"))
+        .groupBy("family", "term", "word")
+        .agg(F.sum("postings").alias("postings"))
+    )
 
 
 def _has_whole_word(text: Column, word: Column) -> Column:

@@ -1,6 +1,6 @@
 """Tagging postings with the skills that their descriptions mention."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.literals import constant
 from hirelens.operators.lists import list_rows
-from hirelens.operators.term_index import TermIndex
-from hirelens.operators.term_lists import Term, TermLists
+from hirelens.operators.term_index import TermIndex, with_needles
+from hirelens.operators.term_lists import TermLists
 from hirelens.schemas import DAILY
 
 SOFT = "soft"
@@ -25,9 +25,10 @@ def term_search(terms: DataFrame) -> TermLists | TermIndex:
     """The way to search for rows of ``family``, ``ord`` and ``term`` that suits their size.
 
     All ways give the same labels: those of the terms that are literal substrings of the text, both
-    in lower case, ordered by ``ord`` and then by label. A null text has none.
+    in lower case, ordered by ``ord`` and then by label. A null text has none. Where the rows have a
+    lower-case ``needle``, that is looked for and the term is only its label.
     """
-    entries = terms.select("family", "ord", "term", F.lower("term"))
+    entries = with_needles(terms).select("family", "ord", "term", "needle")
     fetched = entries.limit(_SURELY_SMALL + 1).collect()
     if len(fetched) <= _SURELY_SMALL:
         return TermLists.of(fetched)
@@ -45,20 +46,15 @@ class Vocabulary:
     """
 
     families: Mapping[str, str]
+    terms: DataFrame
     search: TermLists | TermIndex
 
     @classmethod
     def load(cls, positions: DataFrame, skill_terms: DataFrame, version: str = DAILY) -> Self:
         """Read one version from the two lists."""
         families = dict(list_rows(positions.select("position", "family"), "positions"))
-        return cls(families, term_search(skill_terms.where(F.col("version") == version)))
-
-    @property
-    def terms(self) -> Mapping[str, Sequence[Term]]:
-        """The terms of each family, for reports with a line for each."""
-        if isinstance(self.search, TermIndex):
-            raise ValueError(f"A vocabulary of over {MAX_HELD_BYTES} bytes cannot be listed")
-        return self.search.terms
+        terms = skill_terms.where(F.col("version") == version).select("family", "ord", "term")
+        return cls(families, terms, term_search(terms))
 
     def family(self) -> Column:
         """The family of a row's position; the default one if the position is not listed."""

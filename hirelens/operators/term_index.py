@@ -27,6 +27,11 @@ _TERM = ["family", "ord", "label", "needle"]
 _TEXT_KEY, _FOUND = "_text_key", "_found_terms"
 
 
+def with_needles(terms: DataFrame) -> DataFrame:
+    """Add the ``needle`` to look for, which is the term in lower case, unless the rows have one."""
+    return terms if "needle" in terms.columns else terms.withColumn("needle", F.lower("term"))
+
+
 @dataclass(frozen=True)
 class TermIndex:
     """The ``entries`` are the terms, each with its ``gram`` and that gram's ``offset`` in it.
@@ -44,9 +49,10 @@ class TermIndex:
     def of(cls, terms: DataFrame) -> Self:
         """Index rows of ``family``, ``ord`` and ``term``. A repeated term keeps its first place."""
         terms = checkpointed(
-            terms.groupBy("family", F.col("term").alias("label"))
+            with_needles(terms)
+            .groupBy("family", F.col("term").alias("label"), "needle")
             .agg(F.min("ord").alias("ord"))
-            .withColumn("needle", F.lower("label").cast("binary"))
+            .withColumn("needle", F.col("needle").cast("binary"))
         )
         size, offset = F.length("needle"), F.col("offset")
         width = F.coalesce(*(F.when(size >= n, n) for n in GRAM_BYTES))

@@ -55,12 +55,12 @@ class TermLists:
             return self._matched_at_once(F.make_valid_utf8(F.lower(text)), family)
 
         def search(lowered: Column) -> Column:
-            return F.filter(self.listed(family), lambda t: F.contains(lowered, t.needle))["label"]
+            return F.filter(self._listed(family), lambda t: F.contains(lowered, t.needle))["label"]
 
         # As an argument the text is lower-cased once. As a column it would be, once per term.
         return or_empty(F.transform(F.array(F.lower(text).cast("binary")), search)[0])
 
-    def listed(self, family: Column) -> Column:
+    def _listed(self, family: Column) -> Column:
         """The terms of a row's family, as an array of structs."""
         entries = {name: [term._asdict() for term in group] for name, group in self.terms.items()}
         table = constant(entries, "map<string, array<struct<label string, needle string>>>")

@@ -23,6 +23,12 @@ def skill_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.match_audit(inputs.read_spread("stored_postings"), inputs.vocabulary())
 
 
+def skill_host_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longer words inside which each term is found, which show the terms that need padding."""
+    inputs = Inputs(spark, data_dir)
+    return audits.host_words(inputs.read_spread("stored_postings"), inputs.vocabulary())
+
+
 def legacy_skill_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored skills that the old list reader loses or invents."""
     return audits.legacy_skill_loss(Inputs(spark, data_dir).read("stored_postings"))

@@ -49,6 +49,17 @@ FROM found
 GROUP BY ALL
 """
 
+HOST_WORDS = rf"""
+WITH words AS (
+    SELECT family, unnest(list_distinct(regexp_extract_all(text, '[\pL\pN]+'))) AS word
+    FROM {_TEXTS_BY_FAMILY}
+)
+SELECT family, term, word, postings
+FROM (SELECT family, word, count(*) AS postings FROM words GROUP BY ALL)
+JOIN skill_terms USING (family)
+WHERE version = 'daily' AND contains(word, lower(term)) AND word <> lower(term)
+"""
+
 LEGACY_SKILL_LOSS = """
 WITH lists AS (
     SELECT 'technical' AS kind, technical_skills AS text FROM stored_postings

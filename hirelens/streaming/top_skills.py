@@ -8,8 +8,12 @@ from hirelens.functions.keys import advert_key
 from hirelens.operators.panels import TOP_ENTRIES, add_skill_counts, rank_skills
 from hirelens.operators.tagging import Vocabulary
 from hirelens.sources.warehouse import Commit, Table, Warehouse
-from hirelens.streaming.micro_batches import process_available, running_aggregate
+from hirelens.streaming.micro_batches import appended, process_available, running_aggregate
 
+TAGGED_ARRIVALS = Table(
+    "tagged_arrivals",
+    "arrival_id bigint, position string, advert_key binary, technical_skills array<string>",
+)
 POSITION_SKILL_COUNTS = Table(
     "position_skill_counts",
     "position string, skill string, jobs bigint, first_id bigint, first_place bigint",
@@ -22,10 +26,25 @@ POSITION_TOP_SKILLS = Table(
 def update_top_skills(
     feed: DataFrame, warehouse: Warehouse, vocabulary: Vocabulary, k: int = TOP_ENTRIES
 ) -> None:
-    """Rank the skills of each listed position by its distinct adverts, ties by first arrival."""
+    """Rank the skills of each listed position by its distinct adverts, ties by first arrival.
+
+    A large vocabulary is searched by joins, which a micro-batch allows and a stream does not. So
+    one stream tags the arrivals into a narrow table, and a second one ranks what that table gains.
+    """
+
+    def tag(batch: DataFrame, commit: Commit) -> None:
+        commit.append(TAGGED_ARRIVALS, vocabulary.tag(batch))
+
     listed = feed.where(is_valid() & F.col("position").isin(*vocabulary.families))
+    needed = ["arrival_id", "position", "job_description", advert_key().alias("advert_key")]
+    process_available(listed.select(needed), warehouse, "tag-skills", tag)
+    if warehouse.commits(TAGGED_ARRIVALS):
+        _rank(appended(warehouse, TAGGED_ARRIVALS), warehouse, k)
+
+
+def _rank(tagged: DataFrame, warehouse: Warehouse, k: int) -> None:
     adverts = running_aggregate(
-        vocabulary.tag(listed).withColumn("advert_key", advert_key()),
+        tagged,
         ["position", "advert_key"],
         F.min("arrival_id").alias("first_id"),
         F.min_by("technical_skills", "arrival_id").alias("skills"),

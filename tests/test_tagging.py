@@ -41,7 +41,7 @@ def test_terms_match_as_substrings(spark, starter, version, position, text, tech
 
 def test_starter_lists_offer_every_selection_and_term(spark, starter):
     assert starter.selections().grid(spark).count() == 14 * 11
-    sizes = {family: len(terms) for family, terms in starter.vocabulary().terms.items()}
+    sizes = dict(starter.vocabulary().terms.groupBy("family").count().collect())
     assert sizes == {"data": 84, "engineering": 35, "soft": 15}
 
 
