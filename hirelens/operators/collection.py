@@ -1,5 +1,8 @@
 """From fetched pages to postings, and reports on what is lost or changes on the way."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,23 @@ CRAWL_ORDER = [
     "position",
 ]
 
+_TEXT_ID = "text_id"
+
+
+class DescribedCards(NamedTuple):
+    """Complete ``cards`` whose descriptions wait in a table of ``texts``.
+
+    A card holds the id of its description and an empty text in its place, so it can be checked,
+    sorted and numbered without moving the description.
+    """
+
+    cards: DataFrame
+    texts: DataFrame
+
+    def with_texts(self, cards: DataFrame) -> DataFrame:
+        """Give some of the cards their descriptions. Adaptive execution splits a hot one."""
+        return cards.drop("job_description").join(self.texts, _TEXT_ID).drop(_TEXT_ID)
+
 
 def frontier_cards(searches: Searches, crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
     """Every card on the crawls' frontiers, with its search."""
@@ -54,6 +74,27 @@ def complete_postings(
     return described.where(F.isnotnull("job_description"))
 
 
+def described_cards(
+    cards: DataFrame,
+    detail_pages: DataFrame,
+    spool: Callable[[DataFrame], DataFrame],
+    board: Board = DEFAULT_BOARD,
+) -> DescribedCards:
+    """The :func:`complete_postings`, with their descriptions set aside until they are needed.
+
+    The tasks that parse the pages hand the texts to ``spool``, which must write them as a table.
+    Only their ids take part in choosing the last fetch and in the join with the cards.
+    """
+    cards, wanted = _complete_cards(cards)
+    needed = wanted.passing(detail_pages.drop("fetched_at"), "crawl_id", "url")
+    text_id = F.when(F.isnotnull("job_description"), F.monotonically_increasing_id())
+    fetches = spool(pages.detail_fetches(needed, board).withColumn(_TEXT_ID, text_id))
+    last = fetches.groupBy("crawl_id", "job_url").agg(pages.of_last_fetch(_TEXT_ID).alias(_TEXT_ID))
+    described = with_descriptions(cards, last).where(F.isnotnull(_TEXT_ID))
+    texts = fetches.select(_TEXT_ID, "job_description")
+    return DescribedCards(described.withColumn("job_description", F.lit("")), texts)
+
+
 def needless_fetches(cards: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """The detail fetches that no complete card of their crawl links to, which loads skip."""
     cards, wanted = _complete_cards(cards)

@@ -31,15 +31,18 @@ def with_row_numbers(
     order: Sequence[Column | str],
     name: str,
     materialize: Callable[[DataFrame], DataFrame] = checkpointed,
+    only: Column | None = None,
 ) -> DataFrame:
     """Number the rows from 1 without gaps. ``order`` must tell all rows apart.
 
-    With an empty order the rows are numbered where they lie, without a shuffle.
+    With an empty order the rows are numbered where they lie, without a shuffle. With ``only``, the
+    rows that do not meet that condition get null and leave no gap.
     """
     sliced = in_slices(rows, order) if order else rows.withColumn(SLICE, F.spark_partition_id())
-    # Inside a partition these ids are consecutive.
-    sliced = materialize(sliced.withColumn(_PLACE, F.monotonically_increasing_id()))
-    offset = _slice_offset(sliced, total=F.count("*"), start=F.min(_PLACE))
+    # Inside a partition these ids are consecutive over the rows for which they are evaluated.
+    place = F.monotonically_increasing_id()
+    sliced = materialize(sliced.withColumn(_PLACE, place if only is None else F.when(only, place)))
+    offset = _slice_offset(sliced, total=F.count(_PLACE), start=F.zeroifnull(F.min(_PLACE)))
     return sliced.withColumn(name, F.col(_PLACE) + offset + 1).drop(SLICE, _PLACE)
 
 

@@ -2,6 +2,8 @@
 
 A load's postings, rejects and report rows are one commit, and a crawl that has a report row is not
 loaded again. So a load can be repeated, also after a stop midway, without storing anything twice.
+
+Cards are deduplicated, checked and numbered without their descriptions, which are shuffled once.
 """
 
 from collections.abc import Callable
@@ -94,8 +96,11 @@ def _load(
         )
         cards = collection.frontier_cards(inputs.searches(board), pending, search_pages)
         cards = to_batch(cards.dropna(subset=pages.CARD_FIELDS))
-        batch = collection.complete_postings(cards, detail_pages, board)
-        stored = store_batch(store, commit, batch, CRAWL_ORDER, inputs.vocabulary(kind), strict)
+        batch = collection.described_cards(cards, detail_pages, commit.spool, board)
+        vocabulary = inputs.vocabulary(kind)
+        stored = store_batch(
+            store, commit, batch.cards, CRAWL_ORDER, vocabulary, strict, batch.with_texts
+        )
         _report(store, commit, pending, n_crawls, stored)
 
 

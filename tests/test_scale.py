@@ -141,6 +141,17 @@ def test_row_numbers_and_running_totals_span_partitions(spark, settings):
     assert totals == list(accumulate(n for _, n in ordered))
 
 
+@pytest.mark.parametrize("mode", ["CODEGEN_ONLY", "NO_CODEGEN"])
+def test_some_rows_are_numbered_where_they_lie_and_without_gaps(spark, settings, mode):
+    compiled = str(mode == "CODEGEN_ONLY")
+    settings({"spark.sql.codegen.factoryMode": mode, "spark.sql.codegen.wholeStage": compiled})
+    rows = spark.range(400, numPartitions=4)
+    numbered = with_row_numbers(rows, [], "number", only=F.expr("id >= 100 AND id % 3 = 0"))
+    numbers = {key: number for number, key in enumerate(range(102, 400, 3), 1)}
+    assert as_tuples(numbered) == [(key, numbers.get(key)) for key in range(400)]
+    assert numbered.rdd.getNumPartitions() == 4
+
+
 def test_the_history_of_one_address_can_span_partitions(spark, settings):
     settings(MANY_PARTITIONS)
     runs = [("a", 1), ("b", 700), ("a", 2), ("b", 1), ("c", 300), ("a", 150)]
