@@ -9,7 +9,13 @@ from hirelens.functions.constraints import is_valid
 from hirelens.functions.dates import age_in_days
 from hirelens.functions.keys import posting_key
 from hirelens.functions.literals import constant_rows
+from hirelens.operators.bloom import BloomFilter
 from hirelens.operators.dedup import first_per
+from hirelens.operators.metrics import observed
+from hirelens.scratch import checkpointed
+
+# Shuffling this many rows costs less than the jobs that would spare them the shuffle.
+MAX_SHUFFLED_ROWS = 1_000_000
 
 
 def run_date() -> Column:
@@ -27,6 +33,26 @@ def once_per_arrival(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["arrival_id"])
 
 
+def wanted_arrivals(batch: DataFrame, n_rows: int, wanted: DataFrame) -> DataFrame:
+    """Of a stored batch with ``n_rows``, one row for each arrival that is among the ``wanted``.
+
+    Most rows are wanted and were delivered once. In a large batch the ids of the others make a
+    Bloom filter, and only the rows that pass it are shuffled.
+    """
+    if n_rows <= MAX_SHUFFLED_ROWS:
+        return once_per_arrival(batch).join(wanted, "arrival_id", "semi")
+    marks = wanted.select("arrival_id", F.lit(True).alias("wanted"))
+    arrivals = batch.groupBy("arrival_id").count().join(marks, "arrival_id", "left")
+    doubtful = arrivals.where(F.isnull("wanted") | (F.col("count") > 1))
+    doubtful, seen = observed(doubtful, checkpointed, n=F.count("*"))
+    suspects = BloomFilter.of(doubtful.select("arrival_id"), seen["n"])
+    return (
+        once_per_arrival(suspects.passing(batch, "arrival_id"))
+        .join(doubtful.where(F.isnull("wanted")), "arrival_id", "anti")
+        .unionByName(suspects.failing(batch, "arrival_id"))
+    )
+
+
 def with_posting_dates(rows: DataFrame, collected_on: Column) -> DataFrame:
     """Add ``age_days`` from the age label and the ``date_posted`` that follows from it."""
     aged = rows.withColumn("age_days", age_in_days(F.col("posted_label")))

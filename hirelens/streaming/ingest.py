@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.feed import keyed_by_day, once_per_arrival, with_outcomes
-from hirelens.operators.lists import distinct_days
+from hirelens.operators.feed import keyed_by_day, wanted_arrivals, with_outcomes
 from hirelens.operators.tagging import Vocabulary
 from hirelens.plans.batches import store_batch
 from hirelens.sources.store import PostingStore
@@ -32,13 +31,14 @@ def ingest(feed: DataFrame, store: PostingStore, vocabulary: Vocabulary | None =
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        days = distinct_days(batch, "date_posted")
-        earlier = store.read(ARRIVALS).where(F.col("date_posted").isin(days))
+        # One row per calendar day.
+        sizes = dict(batch.groupBy("date_posted").count().collect())
+        earlier = store.read(ARRIVALS).where(F.col("date_posted").isin(sorted(sizes)))
         # Rebalancing gives a day with a few late rows one file, and splits a busy day.
         commit.append(ARRIVALS, with_outcomes(batch, earlier).hint("rebalance", "date_posted"))
         arrivals = commit.written(ARRIVALS)
         firsts = arrivals.where(F.col("outcome") != "duplicate")
-        rows = once_per_arrival(batch).join(firsts, "arrival_id", "semi")
+        rows = wanted_arrivals(batch, sum(sizes.values()), firsts)
         store_batch(store, commit, rows, order=[], vocabulary=vocabulary)
         commit.replace(INGEST_REPORT, _updated_report(store.read(INGEST_REPORT), arrivals))
 

@@ -1,9 +1,10 @@
 """Comparing a DataFrame with expected rows or with what DuckDB computes."""
 
 import math
+from collections.abc import Callable
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.schemas import INPUT_SCHEMAS
 
@@ -65,3 +66,16 @@ def assert_same_rows(frame: DataFrame, expected: list[dict]) -> None:
             else:
                 assert found[column] == value, (found, wanted)
     assert len(actual) == len(expected)
+
+
+def bytes_shuffled(spark: SparkSession, job: Callable[[], None]) -> int:
+    """Run a job and return how many bytes its tasks wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
