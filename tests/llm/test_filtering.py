@@ -2,11 +2,14 @@
 
 import re
 
+import random
+from base64 import b64encode
+
 import pytest
 
 from hirelens.llm import filtering
 from hirelens.llm.filtering import only, text_hash, without
-from tests.comparing import as_tuples, final_plan
+from tests.comparing import as_tuples, bytes_shuffled, final_plan
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [100, 0])
@@ -19,3 +22,15 @@ def test_exactly_the_named_rows_go_or_stay(awkward_docs, monkeypatch, max_broadc
     assert as_tuples(kept) == as_tuples(awkward_docs.where(f"NOT ({is_named})"))
     assert kept.columns == awkward_docs.columns
     assert bool(re.search("_bloom_block", final_plan(kept))) == (max_broadcast_keys == 0)
+
+
+@pytest.mark.parametrize(("choose", "n_chosen"), [(filtering.without, 98), (filtering.only, 2)])
+def test_only_the_named_texts_are_shuffled(spark, monkeypatch, settings, choose, n_chosen):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(filtering, "MAX_BROADCAST_KEYS", 0)
+    # Made-up noise, which a shuffle cannot compress.
+    rows = [(n, b64encode(random.Random(n).randbytes(7500)).decode()) for n in range(100)]
+    docs, chosen = spark.createDataFrame(rows, "doc_id long, text string"), []
+    keys = docs.where("doc_id < 2").select("doc_id", filtering.text_hash())
+    moved = bytes_shuffled(spark, lambda: chosen.extend(choose(docs, keys.union(keys)).collect()))
+    assert len(chosen) == n_chosen and moved < 5 * len(rows[0][1])
