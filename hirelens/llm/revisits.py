@@ -164,18 +164,19 @@ def _with_earlier_response(events: DataFrame, carried: DataFrame) -> DataFrame:
     """The as-of join: each revisit with the last ``response`` before it at its address.
 
     The events lie in even slices by address and time, so one address may fill many tasks. Each
-    slice needs only its carried response from outside, and asks for its own ``copy`` of that one.
+    slice needs only its carried response from outside. That joins the slice as one more event, so
+    no headers are broadcast, and stands for the slice's own ``copy`` of the payload.
     """
+    guests = carried.where(F.isnotnull("carried")).select("carried.*", SLICE)
+    events = events.withColumn("copy", F.lit(_ORIGINAL))
     same_address = Window.partitionBy(SLICE, "canonical_url").orderBy(*_ORDER[1:])
     so_far = same_address.rowsBetween(Window.unboundedPreceding, 0)
-    own, address = F.col("own"), F.col("canonical_url")
-    inherited = F.when(F.col("carried.canonical_url") == address, F.col("carried"))
+    latest = F.last(_as_response("copy"), ignorenulls=True).over(so_far)
     return (
-        events.withColumn("own", F.last(_as_response(), ignorenulls=True).over(so_far))
+        events.unionByName(guests.withColumn("copy", F.col(SLICE)))
+        .withColumn("response", F.when(F.isnotnull("canonical_url"), latest))
         .where(~F.col("is_full"))
-        .join(F.broadcast(carried), SLICE)
-        .withColumn("response", F.when(address.isNotNull(), F.coalesce(own, inherited)))
-        .withColumn("copy", F.when(own.isNull(), F.col(SLICE)).otherwise(_ORIGINAL))
+        .withColumn("copy", F.col("response.copy"))
     )
 
 
@@ -194,8 +195,8 @@ def _payloads(responses: DataFrame, carried: DataFrame) -> DataFrame:
     return top_k(copies.drop("copies"), ["source", "copy"], ["payload"], 1).drop("rank")
 
 
-def _as_response() -> Column:
-    return F.when(F.col("is_full"), F.struct(*_ORDER))
+def _as_response(*more: str) -> Column:
+    return F.when(F.col("is_full"), F.struct(*_ORDER, *more))
 
 
 def _identity(prefix: str = "") -> Column:
