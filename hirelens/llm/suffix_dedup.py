@@ -10,16 +10,21 @@
 Only the sparse suffixes of :mod:`hirelens.llm.suffixes` travel. A bucket spells out and sorts the
 suffixes between them wherever two neighbours agree in part. Strings are compared by their bytes,
 never by a hash, so the result is that of a full suffix array (Lee and others, 2022).
+
+The shuffle has a bounded number of *routes*. Where there are more buckets, neighbouring ones share
+a route, and the splitters between them travel along it. So the corpus is read equally often at any
+size, and neither the broadcast nor the number of parcels grows with it.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +32,7 @@ from hirelens.llm.arrays import ranges, scrambled, slices_up_to
 from hirelens.llm.filtering import DOCUMENT, text_hash, with_findings
 from hirelens.llm.intervals import stitched
 from hirelens.llm.multikey_sort import multikey_order
+from hirelens.llm.suffix_parcels import TRAINING_BYTES, Packer
 from hirelens.llm.suffixes import (
     SuffixLayout,
     as_keys,
@@ -43,28 +49,36 @@ from hirelens.llm.tasks import (
     text_chunks,
 )
 from hirelens.operators.ordering import with_row_numbers
-from hirelens.scratch import releasing_shuffles, scratch_folder, spooled
+from hirelens.scratch import checkpointed, releasing_shuffles, scratch_folder, spooled
 
-_PARCELS = "bucket int, compressed boolean, suffixes binary"
+# Buckets are numbered within their route. A row with this number holds a splitter, not a parcel.
+_SPLITTER = -1
+_PARCELS = "route int, bucket int, suffixes binary"
 # A span to remove or, with its ``string``, one that has to be compared across boundaries first.
 _SPANS = "doc_id long, text_hash long, start long, stop long, string binary"
 _SAMPLES_PER_BUCKET = 64
 _SUFFIXES_AT_ONCE = 200_000
-# Smaller parcels are left to the shuffle's own compression, which bounds the calls per byte.
-_MIN_COMPRESSED_BYTES = 4096
 
 
 @dataclass(frozen=True)
 class Buckets:
     """How the sort is cut up. Neither number changes the result.
 
-    A task sorts about ``suffixes`` suffixes and needs 1 KB for each. The splitters of ``per_pass``
-    buckets are broadcast together. A corpus with more buckets is read once for each such range of
-    suffixes, which also bounds the shuffle files that exist at one time.
+    A task sorts about ``suffixes`` suffixes at a time and needs 1 KB for each. There are at most
+    ``routes`` such tasks, and a splitter is broadcast for each. A task with several buckets splits
+    its suffixes among them with Spark's local sort, which can spill.
     """
 
     suffixes: int = 200_000
-    per_pass: int = 200_000
+    routes: int = 32_768
+
+
+class _Splitters(NamedTuple):
+    """The sorted suffixes that bound the routes, the rows of those inside them, and a packer."""
+
+    outer: list[bytes]
+    inner: DataFrame | None
+    packer: Packer
 
 
 def repeated_spans(docs: DataFrame, length: int = 100, buckets: Buckets = Buckets()) -> DataFrame:
@@ -85,11 +99,10 @@ def repeated_spans(docs: DataFrame, length: int = 100, buckets: Buckets = Bucket
         distinct = texts.dropDuplicates(DOCUMENT)
 
     folder = scratch_folder(docs.sparkSession, "suffix-dedup")
-    passes = []
-    for splitters in _splitters(distinct, layout, buckets):
-        with releasing_shuffles(docs.sparkSession):
-            passes.append(spooled(_sort_buckets(distinct, layout, splitters), folder))
-    spans = stitched(_compare_across_boundaries(reduce(DataFrame.union, passes)), DOCUMENT)
+    splitters = _splitters(distinct, layout, buckets)
+    with releasing_shuffles(docs.sparkSession):
+        found = spooled(_sort_buckets(distinct, layout, splitters), folder)
+    spans = stitched(_compare_across_boundaries(found), DOCUMENT)
     if ids_are_keys:
         hashes = texts.select(F.col("doc_id").alias("hashed_id"), "text_hash")
         spans = spans.drop("text_hash").join(hashes, F.col("doc_id").eqNullSafe(F.col("hashed_id")))
@@ -121,8 +134,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, buckets: Buckets = Bucket
     )
 
 
-def _splitters(texts: DataFrame, layout: SuffixLayout, buckets: Buckets) -> Iterator[np.ndarray]:
-    """For each pass, the sorted suffixes that bound its buckets from below and above."""
+def _splitters(texts: DataFrame, layout: SuffixLayout, buckets: Buckets) -> _Splitters:
     one_in = max(buckets.suffixes // _SAMPLES_PER_BUCKET, 1)
     spacing = buckets.suffixes // one_in
 
@@ -135,69 +147,90 @@ def _splitters(texts: DataFrame, layout: SuffixLayout, buckets: Buckets) -> Iter
     with scratch_folder(texts.sparkSession, "suffix-sample") as folder:
         sample = spooled(map_batches(texts, draw, "suffix binary"), folder)
         ordered = with_row_numbers(sample, ["suffix"], "rank", lambda rows: spooled(rows, folder))
-        n_buckets = sample.count() // spacing + 1
-        chosen = ordered.where(F.col("rank") % spacing == 0)
+        n_samples, rank = sample.count(), F.col("rank")
+        per_route = spacing * math.ceil((n_samples // spacing + 1) / buckets.routes)
+        is_outer = rank % per_route == 0
+        is_example = rank % (n_samples * layout.record.itemsize // TRAINING_BYTES + 1) == 0
+        fetched = ordered.where(is_outer | is_example).select("suffix", is_outer).collect()
         lowest, highest = (byte * layout.record.itemsize for byte in (b"\x00", b"\xff"))
-        for first in range(0, n_buckets, buckets.per_pass):
-            stop = min(first + buckets.per_pass, n_buckets)
-            wanted = chosen.where(F.col("rank").between(first * spacing, stop * spacing))
-            bounds = sorted(bytes(row.suffix) for row in wanted.collect())
-            bounds = [lowest] * (first == 0) + bounds + [highest] * (stop == n_buckets)
-            yield np.frombuffer(b"".join(bounds), layout.record)
+        inner = ordered.where((rank % spacing == 0) & ~is_outer).select(
+            F.floor(rank / per_route).cast("int"), F.lit(_SPLITTER), "suffix"
+        )
+        return _Splitters(
+            [lowest, *sorted(bytes(suffix) for suffix, bounds in fetched if bounds), highest],
+            checkpointed(inner) if per_route > spacing else None,
+            Packer.trained([bytes(suffix) for suffix, _ in fetched]),
+        )
 
 
 def _suffix_batches(
     batches: Iterable[pa.RecordBatch], layout: SuffixLayout
 ) -> Iterator[np.ndarray]:
-    held, count = [], 0
-    for chunk in text_chunks(batches):
-        for suffixes in layout.suffixes(chunk):
-            held.append(as_keys(suffixes))
-            if (count := count + len(suffixes)) >= _SUFFIXES_AT_ONCE:
-                full, held, count = np.concatenate(held), [], 0
-                yield full.view(layout.record)
-    if count:
-        yield np.concatenate(held).view(layout.record)
-
-
-def _sort_buckets(texts: DataFrame, layout: SuffixLayout, splitters: np.ndarray) -> DataFrame:
-    """The spans that the buckets between these splitters find, one task for each."""
-    shared = texts.sparkSession.sparkContext.broadcast(splitters)
-
-    def route(batches):
+    parts = (part.tobytes() for chunk in text_chunks(batches) for part in layout.suffixes(chunk))
+    return _gathered(parts, layout)
+
+
+def _gathered(parts: Iterable[bytes], layout: SuffixLayout) -> Iterator[np.ndarray]:
+    """The suffixes of small parts, in batches of bounded size."""
+    held = bytearray()
+    for part in parts:
+        held += part
+        if len(held) >= _SUFFIXES_AT_ONCE * layout.record.itemsize:
+            full, held = held, bytearray()
+            yield np.frombuffer(full, layout.record)
+    if held:
+        yield np.frombuffer(held, layout.record)
+
+
+def _sort_buckets(texts: DataFrame, layout: SuffixLayout, splitters: _Splitters) -> DataFrame:
+    """The spans that the buckets find, with one task for each route."""
+    shared = texts.sparkSession.sparkContext.broadcast((splitters.outer, splitters.packer))
+
+    def send(batches):
+        outer, packer = shared.value
+        between_routes = layout.from_bytes(outer[1:-1])
         for suffixes in _suffix_batches(batches, layout):
-            yield _parcels(as_keys(suffixes), as_keys(shared.value))
+            parcels = packer.parcels(suffixes, between_routes)
+            yield _as_columns((route, 0, parcel) for route, parcel in parcels.items())
+
+    def split(batches):
+        (_, packer), inner = shared.value, []
+        for route, bucket, contents in _by_bucket(batches):
+            if bucket == _SPLITTER:
+                inner = sorted(contents)
+                yield _as_columns((route, _SPLITTER, splitter) for splitter in inner)
+                continue
+            for suffixes in _gathered(packer.unpacked(contents), layout):
+                parcels = packer.parcels(suffixes, layout.from_bytes(inner))
+                yield _as_columns((route, *numbered) for numbered in parcels.items())
 
     def sort(batches):
-        bucket, received, unpack = 0, bytearray(), zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            bucket = batch["bucket"][0].as_py()
-            for compressed, data in zip(batch["compressed"].to_pylist(), batch["suffixes"]):
-                received += unpack(data.as_buffer()) if compressed else data.as_buffer()
-        if received:
-            suffixes = _sorted(np.frombuffer(received, layout.record))
-            del received
-            yield from _bucket_spans(suffixes, shared.value[bucket : bucket + 2], layout)
-
-    parcels = map_batches(texts, route, _PARCELS)
-    return map_batches(parcels.repartitionById(len(splitters) - 1, "bucket"), sort, _SPANS)
-
-
-def _parcels(keys: np.ndarray, splitters: np.ndarray) -> Columns:
-    """The suffixes that lie between the first and the last splitter, as one row per bucket."""
-    buckets = np.searchsorted(splitters, keys, "right") - 1
-    inside = np.flatnonzero((buckets >= 0) & (buckets < len(splitters) - 1))
-    order = inside[np.argsort(buckets[inside], kind="stable")]
-    numbers, firsts = np.unique(buckets[order], return_index=True)
-    offsets = np.append(firsts, len(order)) * keys.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(keys.take(order))]
-    parcels = pa.Array.from_buffers(pa.large_binary(), len(numbers), buffers)
-
-    large = pa.array(np.diff(offsets) >= _MIN_COMPRESSED_BYTES)
-    pack = zstandard.ZstdCompressor(level=2).compress
-    packed = pa.array([pack(data.as_buffer()) for data in parcels.filter(large)], parcels.type)
-    suffixes = pc.replace_with_mask(parcels, large, packed)
-    return {"bucket": numbers, "compressed": large, "suffixes": suffixes}
+        (outer, packer), inner = shared.value, []
+        for route, bucket, contents in _by_bucket(batches):
+            if bucket == _SPLITTER:
+                inner = sorted(contents)
+                continue
+            bounds = [outer[route], *inner, outer[route + 1]][bucket : bucket + 2]
+            suffixes = _sorted(layout.from_bytes(packer.unpacked(contents)))
+            yield from _bucket_spans(suffixes, layout.from_bytes(bounds), layout)
+
+    sent, n_routes = map_batches(texts, send, _PARCELS), len(splitters.outer) - 1
+    if splitters.inner is None:
+        return map_batches(sent.repartitionById(n_routes, "route"), sort, _SPANS)
+    arrived = sent.union(splitters.inner).repartitionById(n_routes, "route")
+    in_buckets = map_batches(arrived.sortWithinPartitions("bucket"), split, _PARCELS)
+    return map_batches(in_buckets.sortWithinPartitions("bucket"), sort, _SPANS)
+
+
+def _as_columns(parcels: Iterable[tuple[int, int, bytes]]) -> Columns:
+    return dict(zip(("route", "bucket", "suffixes"), map(list, zip(*parcels))))
+
+
+def _by_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, Iterator[bytes]]]:
+    """The route, the bucket and the contents of each stretch of parcels."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (route, bucket), stretch in groupby(rows, itemgetter(0, 1)):
+        yield route, bucket, map(itemgetter(2), stretch)
 
 
 def _sorted(records: np.ndarray) -> np.ndarray:

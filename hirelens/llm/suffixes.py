@@ -9,7 +9,7 @@ A record holds the suffix and the bytes before it, as far as its strings reach,
 in the corpus. No task therefore needs any text but that of its own records.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -56,6 +56,10 @@ class SuffixLayout:
         context = [("ahead", "u1", (self.length,)), ("behind", "u1", (self.max_shift,))]
         return _with_place([*context, ("nearest", ">u2"), ("farthest", ">u2")])
 
+    def from_bytes(self, parts: Iterable[bytes]) -> np.ndarray:
+        """The suffixes that some runs of whole records hold."""
+        return np.frombuffer(b"".join(parts), self.record)
+
     def suffixes(self, chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
         """The records of some documents, a bounded number at a time.
 

@@ -15,6 +15,7 @@ from hirelens.llm import queries, suffix_dedup
 from hirelens.llm.filtering import text_hash
 from hirelens.llm.multikey_sort import multikey_order
 from hirelens.llm.suffix_dedup import Buckets, remove_repeats
+from hirelens.llm.suffix_parcels import Packer
 from hirelens.llm.suffixes import SuffixLayout, as_keys
 from hirelens.llm.tasks import ids_and_texts
 from tests.comparing import as_tuples
@@ -80,10 +81,16 @@ def test_every_string_belongs_to_exactly_one_suffix_whatever_the_chunk():
 
 @pytest.mark.parametrize(
     ("length", "buckets"),
-    [(100, Buckets()), (100, Buckets(100, 12)), (23, Buckets(3000)), (1, Buckets(9000))],
+    [
+        (100, Buckets()),
+        (100, Buckets(100, 12)),
+        (100, Buckets(40, 1)),
+        (23, Buckets(3000)),
+        (1, Buckets(9000)),
+    ],
     ids=str,
 )
-def test_quotations_in_one_bucket_in_many_and_in_several_passes(spark, length, buckets):
+def test_quotations_in_one_bucket_in_many_and_on_shared_routes(spark, length, buckets):
     rows = patchwork(length, 120)
     assert removal(spark, rows, length, buckets) == plain_removal(rows, length)
 
@@ -94,16 +101,37 @@ def test_a_passage_in_every_document_is_spread_over_buckets_and_kept_once(spark)
     assert removal(spark, rows, 100, buckets) == plain_removal(rows)
 
     texts = ids_and_texts(as_documents(spark, rows)).select("*", text_hash())
-    (splitters,) = suffix_dedup._splitters(texts, layout, buckets)
+    splitters = layout.from_bytes(suffix_dedup._splitters(texts, layout, buckets).outer)
     (suffixes,) = suffix_dedup._suffix_batches(texts.toArrow().to_batches(), layout)
     assert np.bincount(np.searchsorted(as_keys(splitters), as_keys(suffixes))).max() < 2 * 256
 
 
-def test_awkward_rows(spark):
+def test_only_the_splitters_between_routes_are_fetched(spark):
+    texts = ids_and_texts(as_documents(spark, patchwork(1, 120))).select("*", text_hash())
+    splitters = suffix_dedup._splitters(texts, SuffixLayout(100), Buckets(10, 4))
+    assert len(splitters.outer) == 5 and splitters.inner.count() > 100
+
+
+def test_small_parcels_come_back_whole_and_shrink_with_a_dictionary():
+    layout = SuffixLayout(100)
+    chunk = pa.record_batch({"doc_id": [1], "text_hash": [0], "text": [prose(1, 200_000)]})
+    (suffixes,) = suffix_dedup._suffix_batches([chunk], layout)
+    sample, others = [row.tobytes() for row in suffixes[:4000]], suffixes[4000:]
+    splitters, sizes = layout.from_bytes(sorted(sample)), []
+    for packer in (Packer.trained(sample[:10]), Packer.trained(sample)):
+        parcels = packer.parcels(others, splitters).values()
+        back = layout.from_bytes(packer.unpacked(parcels))
+        assert np.array_equal(np.sort(as_keys(back)), np.sort(as_keys(others)))
+        sizes.append(sum(map(len, parcels)))
+    assert sizes[1] < 0.9 * sizes[0]
+
+
+@pytest.mark.parametrize("buckets", [Buckets(4000), Buckets(4000, 3)], ids=str)
+def test_awkward_rows(spark, buckets):
     text = prose(5, 80)
     more = [(20, text), (20, text), (20, f"a {text}"), (None, text), (-(2**63), text[:150])]
     rows = [*AWKWARD, *more]
-    assert removal(spark, rows, 100, Buckets(4000)) == plain_removal(rows)
+    assert removal(spark, rows, 100, buckets) == plain_removal(rows)
 
 
 def test_a_cut_character_stays_in_the_bytes_but_not_in_the_text(spark):
