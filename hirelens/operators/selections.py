@@ -13,6 +13,8 @@ from hirelens.schemas import ADVERT_FIELDS, SKILL_FIELDS
 
 ALL_COUNTRIES = "All Countries"
 SELECTION = ["position", "country"]
+# Up to this many countries, an aggregate for each costs less than a second, narrow scan.
+MAX_COUNTRY_AGGREGATES = 16
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,11 @@ class Selections:
         """Each advert once per position, with its ``firsts``: its first posting in each selection.
 
         This gives both :meth:`adverts` and :meth:`descriptions` from one scan and one shuffle.
+        With many countries the first postings are found apart from the texts, so that the work per
+        row does not grow with their number. Either way a text is shuffled once.
         """
+        if len(set(self.countries)) > MAX_COUNTRY_AGGREGATES:
+            return self._gathered_sightings(postings)
 
         def first_in(country: str) -> Column:
             posting = F.struct(F.lit(country).alias("country"), "id", "date_posted", *SKILL_FIELDS)
@@ -98,6 +104,19 @@ class Selections:
         adverts = self._matching(postings).groupBy("advert_key", "position")
         return adverts.agg(*wording, firsts.alias("firsts"))
 
+    def _gathered_sightings(self, postings: DataFrame) -> DataFrame:
+        advert = ["advert_key", "position"]
+        first = F.struct("country", "id", "date_posted", *SKILL_FIELDS).alias("first")
+        wording = (F.any_value(name, ignoreNulls=True).alias(name) for name in ADVERT_FIELDS)
+        # An advert has one first posting per selection, which bounds the list.
+        return (
+            self._matching(postings)
+            .select(*advert, *ADVERT_FIELDS)
+            .unionByName(self.adverts(postings).select(*advert, first), allowMissingColumns=True)
+            .groupBy(advert)
+            .agg(*wording, F.sort_array(F.collect_list("first")).alias("firsts"))
+        )
+
     def _matching(self, postings: DataFrame) -> DataFrame:
         postings = postings.where(F.col("position").isin(*self.positions))
         if ALL_COUNTRIES in self.countries:
