@@ -13,14 +13,16 @@ from hirelens.operators.tagging import SOFT, Vocabulary, term_search
 _BACKFILL_BIT, _DAILY_BIT = 1, 2
 
 
-def _found_by_family(postings: DataFrame, vocabulary: Vocabulary, terms: DataFrame) -> DataFrame:
+def _found_by_family(
+    postings: DataFrame, vocabulary: Vocabulary, terms: DataFrame, longest: bool = False
+) -> DataFrame:
     """Each description with the terms ``found`` in it: of its position's ``family``, and soft ones.
 
     The terms are searched for as in tagging, so there may be any number of them.
     """
     families = {"own": vocabulary.family(), "soft": F.lit(SOFT)}
     texts = postings.select("position", "job_description")
-    search = term_search(terms.withColumn("ord", F.lit(0)))
+    search = term_search(terms.withColumn("ord", F.lit(0)), longest)
     lists = (F.struct(f.alias("family"), F.col(key).alias("found")) for key, f in families.items())
     labelled = search.with_labels(texts, "job_description", families)
     return labelled.select("job_description", F.inline(F.array_distinct(F.array(*lists))))
@@ -97,6 +99,23 @@ def match_audit(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _tally(hits, vocabulary.terms.select("family", "term"), cases)
 
 
+def nested_terms(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per term, the postings that would lose it if only the longest matches were tagged.
+
+    ``found_rows`` have the term anywhere and ``standalone_rows`` somewhere outside all longer terms
+    of its family. The others are the ``nested_rows``, like 'Java' in a text about "JavaScript".
+    """
+
+    def hits(longest: bool) -> DataFrame:
+        found = _found_by_family(postings, vocabulary, vocabulary.terms, longest)
+        term = F.explode_outer("found").alias("term")
+        return found.select("family", term, F.lit(longest).alias("longest"))
+
+    cases = {"found_rows": ~F.col("longest"), "standalone_rows": F.col("longest")}
+    counts = _tally(hits(False).union(hits(True)), vocabulary.terms.select("family", "term"), cases)
+    return counts.withColumn("nested_rows", F.col("found_rows") - F.col("standalone_rows"))
+
+
 def host_words(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per term, each longer ``word`` that holds it, and the ``postings`` that have this word.
 

@@ -21,20 +21,23 @@ MAX_HELD_BYTES = 2 << 20
 _SURELY_SMALL = 1000
 
 
-def term_search(terms: DataFrame) -> TermLists | TermIndex:
+def term_search(terms: DataFrame, longest: bool = False) -> TermLists | TermIndex:
     """The way to search for rows of ``family``, ``ord`` and ``term`` that suits their size.
 
     All ways give the same labels: those of the terms that are literal substrings of the text, both
     in lower case, ordered by ``ord`` and then by label. A null text has none. Where the rows have a
     lower-case ``needle``, that is looked for and the term is only its label.
+
+    With ``longest``, a term counts only where it does not lie inside an occurrence of a longer term
+    of its family: "JavaScript" then mentions no 'Java'. Terms that merely overlap both count.
     """
     entries = with_needles(terms).select("family", "ord", "term", "needle")
     fetched = entries.limit(_SURELY_SMALL + 1).collect()
     if len(fetched) <= _SURELY_SMALL:
-        return TermLists.of(fetched)
+        return TermLists.of(fetched, longest)
     if terms.agg(F.sum(F.octet_length("term") + 1)).first()[0] <= MAX_HELD_BYTES:
-        return TermLists.of(entries.collect())
-    return TermIndex.of(terms)
+        return TermLists.of(entries.collect(), longest)
+    return TermIndex.of(terms, longest)
 
 
 @dataclass(frozen=True)
@@ -50,11 +53,17 @@ class Vocabulary:
     search: TermLists | TermIndex
 
     @classmethod
-    def load(cls, positions: DataFrame, skill_terms: DataFrame, version: str = DAILY) -> Self:
-        """Read one version from the two lists."""
+    def load(
+        cls,
+        positions: DataFrame,
+        skill_terms: DataFrame,
+        version: str = DAILY,
+        longest: bool = False,
+    ) -> Self:
+        """Read one version from the two lists. ``longest`` is that of :func:`term_search`."""
         families = dict(list_rows(positions.select("position", "family"), "positions"))
         terms = skill_terms.where(F.col("version") == version).select("family", "ord", "term")
-        return cls(families, terms, term_search(terms))
+        return cls(families, terms, term_search(terms, longest))
 
     def family(self) -> Column:
         """The family of a row's position; the default one if the position is not listed."""

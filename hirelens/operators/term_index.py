@@ -1,32 +1,54 @@
 """Searching texts for the terms of a table of any size, by a join.
 
-Each term is filed under one of its *grams*, the run of up to eight bytes that the fewest other
-terms have. Every place of a text is joined to the terms that are filed under the gram there, and
-the bytes around it then confirm the whole term. A place thus meets a few terms however many there
+Each term is filed under one of its *grams*, the short run of bytes that the fewest other terms
+have. Every place of a text is joined to the terms that are filed under the gram there, and the
+bytes around it then confirm the whole term. A place thus meets a few terms however many there
 are. A Bloom filter of the grams stops nearly all other places before the shuffle.
+
+Terms of similar length form a *tier*. A place takes along only as many bytes as the terms of one
+tier need, so a few very long terms do not make the search for all others dearer.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.keys import fingerprint
+from hirelens.functions.literals import constant
 from hirelens.functions.skill_lists import or_empty
 from hirelens.operators.bloom import BloomFilter
 from hirelens.operators.joins import lookup
-from hirelens.operators.metrics import observed
 from hirelens.scratch import checkpointed
 
-# A term's gram has the first of these sizes that fits. Texts are cut once for each size in use.
+# A short term's gram has the first of these sizes that fits, and each size is a tier.
 GRAM_BYTES = (8, 4, 2, 1, 0)
+SHORT_TERM_BYTES = 64
+# Each further tier takes terms that are this many times as long. Texts are cut once per tier.
+TIER_GROWTH = 16
+LONG_GRAM_BYTES = 32
+# A long term's gram is the rarest of this many evenly spaced ones.
+GRAMS_PER_TERM = 64
 
 _TERM = ["family", "ord", "label", "needle"]
+_FILED_UNDER = ["tier", "gram"]
 _TEXT_KEY, _FOUND = "_text_key", "_found_terms"
 
 
+class Tier(NamedTuple):
+    """Terms whose grams have ``width`` bytes.
+
+    None has more than ``lead`` bytes before its gram, or more than ``reach`` from its start on.
+    """
+
+    tier: int
+    width: int
+    lead: int
+    reach: int
+
+
 def with_needles(terms: DataFrame) -> DataFrame:
     """Add the ``needle`` to look for, which is the term in lower case, unless the rows have one."""
     return terms if "needle" in terms.columns else terms.withColumn("needle", F.lower("term"))
@@ -36,17 +58,16 @@ def with_needles(terms: DataFrame) -> DataFrame:
 class TermIndex:
     """The ``entries`` are the terms, each with its ``gram`` and that gram's ``offset`` in it.
 
-    No term has more than ``lead`` bytes before its gram, or more than ``reach`` from its start on.
+    With ``longest``, an occurrence inside one of a longer term of its family gives no label.
     """
 
     entries: DataFrame
     n_terms: int
-    widths: Sequence[int]
-    lead: int
-    reach: int
+    tiers: Sequence[Tier]
+    longest: bool = False
 
     @classmethod
-    def of(cls, terms: DataFrame) -> Self:
+    def of(cls, terms: DataFrame, longest: bool = False) -> Self:
         """Index rows of ``family``, ``ord`` and ``term``. A repeated term keeps its first place."""
         terms = checkpointed(
             with_needles(terms)
@@ -54,49 +75,49 @@ class TermIndex:
             .agg(F.min("ord").alias("ord"))
             .withColumn("needle", F.col("needle").cast("binary"))
         )
-        size, offset = F.length("needle"), F.col("offset")
-        width = F.coalesce(*(F.when(size >= n, n) for n in GRAM_BYTES))
-        grams = terms.withColumn("offset", F.explode(F.sequence(F.lit(0), size - width)))
-        grams = grams.withColumn("gram", F.substring("needle", offset + 1, width))
-        rarest = (
-            lookup(grams, grams.groupBy("gram").count(), ["gram"])
-            .groupBy(_TERM)
+        grams = _grams(terms)
+        entries = checkpointed(
+            lookup(grams, grams.groupBy(_FILED_UNDER).count(), _FILED_UNDER)
+            .groupBy(*_TERM, "tier")
             .agg(F.min(F.struct("count", "offset", "gram")).alias("rarest"))
-            .select(*_TERM, "rarest.offset", "rarest.gram")
+            .select(*_TERM, "tier", "rarest.offset", "rarest.gram")
         )
-        entries, shape = observed(
-            rarest,
-            checkpointed,
-            n_terms=F.count("*"),
-            widths=F.collect_set(F.length("gram")),
-            lead=F.zeroifnull(F.max(offset)),
-            reach=F.zeroifnull(F.max(size - offset)),
-        )
-        return cls(entries, **shape)
+        extents = F.length("gram"), F.col("offset"), F.length("needle") - F.col("offset")
+        tiers = sorted(entries.groupBy("tier").agg(*map(F.max, extents), F.count("*")).collect())
+        return cls(entries, sum(n for *_, n in tiers), [Tier(*row[:-1]) for row in tiers], longest)
 
     def candidates(self, rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
         """The ``keys`` of a row for each place in its text and each term filed under its gram."""
-        width, start = F.col("width"), F.col("start")
+        fields = ", ".join(f"{name} int" for name in Tier._fields)
+        tiers = constant([tier._asdict() for tier in self.tiers], f"array<struct<{fields}>>")
+        width, place = F.col("width"), F.col("place")
         last = F.when(width > 0, F.length("bytes") - width).otherwise(0)
         places = (
             rows.where(F.isnotnull(text))
             .select(*keys, F.lower(text).cast("binary").alias("bytes"))
-            .withColumn("width", F.explode(F.lit(sorted(self.widths)).cast("array<int>")))
-            .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-            .withColumn("gram", F.substring("bytes", start + 1, width))
+            .select("*", F.inline(tiers))
+            .withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+            .withColumn("gram", F.substring("bytes", place + 1, width))
+        )
+        before = F.least(place, "lead")
+        context = F.substring("bytes", place - before + 1, before + F.col("reach"))
+        filed = BloomFilter.of(self.entries.select(_FILED_UNDER), self.n_terms)
+        likely = filed.passing(places, *_FILED_UNDER).select(
+            *keys, *_FILED_UNDER, place, before.alias("before"), context.alias("context")
         )
-        before = F.least(start, F.lit(self.lead))
-        context = F.substring("bytes", start - before + 1, before + self.reach)
-        likely = BloomFilter.of(self.entries.select("gram"), self.n_terms).passing(places, "gram")
-        likely = likely.select(*keys, "gram", before.alias("before"), context.alias("context"))
-        return lookup(likely, self.entries, ["gram"])
+        return lookup(likely, self.entries, _FILED_UNDER)
+
+    def occurrences(self, rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+        """The :meth:`mentions`, with the bytes ``start`` up to ``stop`` of the lower-case text."""
+        first, size = F.col("before") - F.col("offset"), F.length("needle")
+        is_whole = (first >= 0) & (F.substring("context", first + 1, size) == F.col("needle"))
+        start = (F.col("place") - F.col("offset")).cast("long")
+        found = self.candidates(rows, text, keys).where(is_whole)
+        return found.select(*keys, *_TERM[:-1], start.alias("start"), (start + size).alias("stop"))
 
     def mentions(self, rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
         """A row's ``keys`` and a term's ``family``, ``ord`` and ``label``, for each occurrence."""
-        first = F.col("before") - F.col("offset")
-        found = F.substring("context", first + 1, F.length("needle"))
-        is_whole = (first >= 0) & (found == F.col("needle"))
-        return self.candidates(rows, text, keys).where(is_whole).select(*keys, *_TERM[:-1])
+        return self.occurrences(rows, text, keys).drop("start", "stop")
 
     def with_labels(self, rows: DataFrame, text: str, families: Mapping[str, Column]) -> DataFrame:
         """Set each named column to the labels of that column's family that a row's text mentions.
@@ -106,8 +127,9 @@ class TermIndex:
         if rows.isStreaming:
             raise ValueError("A vocabulary of this size can tag micro-batches, but not a stream")
         keyed = rows.withColumn(_TEXT_KEY, fingerprint(text))
+        found = self.occurrences(keyed, text, [_TEXT_KEY])
         in_order = F.sort_array(F.collect_set(F.struct("ord", "label", "family"))).alias(_FOUND)
-        found = self.mentions(keyed, text, [_TEXT_KEY]).groupBy(_TEXT_KEY).agg(in_order)
+        found = (_outermost(found) if self.longest else found).groupBy(_TEXT_KEY).agg(in_order)
 
         def labels(family: Column) -> Column:
             return or_empty(F.filter(_FOUND, lambda term: term["family"] == family)["label"])
@@ -115,3 +137,29 @@ class TermIndex:
         labelled = lookup(keyed, found, [_TEXT_KEY], "left")
         labelled = labelled.withColumns({name: labels(f) for name, f in families.items()})
         return labelled.drop(_TEXT_KEY, _FOUND)
+
+
+def _grams(terms: DataFrame) -> DataFrame:
+    """Each term with its ``tier``, once for every ``gram`` that it could be filed under."""
+    size = F.length("needle")
+    is_short = size <= SHORT_TERM_BYTES
+    fitting = F.coalesce(*(F.when(size >= n, n) for n in GRAM_BYTES))
+    width = F.when(is_short, fitting).otherwise(LONG_GRAM_BYTES)
+    long_tier = max(GRAM_BYTES) + F.ceil(F.log(float(TIER_GROWTH), size / SHORT_TERM_BYTES))
+    spacing = F.ceil((size - width + 1) / GRAMS_PER_TERM).cast("int")
+    return (
+        terms.withColumn("tier", F.when(is_short, fitting).otherwise(long_tier).cast("int"))
+        .withColumn("offset", F.explode(F.sequence(size - width, F.lit(0), -spacing)))
+        .withColumn("gram", F.substring("needle", F.col("offset") + 1, width))
+    )
+
+
+def _outermost(occurrences: DataFrame) -> DataFrame:
+    """The occurrences that no longer one of the same family covers, and those of empty terms."""
+    start, stop = F.col("start"), F.col("stop")
+    # By start and then the longest first. Equal spans tie, so neither hides the other.
+    in_order = Window.partitionBy(_TEXT_KEY, "family").orderBy(F.shiftleft(start, 31) - stop)
+    reached = F.max(stop).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    # The copies of a text are reduced to one before its occurrences meet in one task.
+    spans = occurrences.distinct().withColumn("reached", F.zeroifnull(reached))
+    return spans.where((F.col("reached") < stop) | (start == stop)).drop("reached")

@@ -6,7 +6,7 @@ hardly depends on their number. Either way the search is a column: no join, no s
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple, Self
@@ -33,17 +33,22 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class TermLists:
-    """The terms of each family, in the order in which their labels are reported."""
+    """The terms of each family, in the order in which their labels are reported.
+
+    With ``longest``, an occurrence inside one of a longer term of its family gives no label. That
+    needs the places of all occurrences, so it always uses the automaton.
+    """
 
     terms: Mapping[str, Sequence[Term]]
+    longest: bool = False
 
     @classmethod
-    def of(cls, entries: Sequence[tuple[str, int, str, str]]) -> Self:
+    def of(cls, entries: Sequence[tuple[str, int, str, str]], longest: bool = False) -> Self:
         """From (family, ordinal, label, needle) entries. A repeated term keeps its first place."""
         terms = defaultdict(list)
         for family, _, label, needle in sorted(entries):
             terms[family].append(Term(label, needle))
-        return cls({family: list(dict.fromkeys(listed)) for family, listed in terms.items()})
+        return cls({name: list(dict.fromkeys(listed)) for name, listed in terms.items()}, longest)
 
     def with_labels(self, rows: DataFrame, text: str, families: Mapping[str, Column]) -> DataFrame:
         """Set each named column to the :meth:`labels_in` a row's text for that column's family."""
@@ -51,7 +56,7 @@ class TermLists:
 
     def labels_in(self, text: Column | str, family: Column) -> Column:
         """The labels of a family's terms that occur in a text, whatever its case, each once."""
-        if max(map(len, self.terms.values()), default=0) > MAX_SCANNED_TERMS:
+        if self.longest or max(map(len, self.terms.values()), default=0) > MAX_SCANNED_TERMS:
             return self._matched_at_once(F.make_valid_utf8(F.lower(text)), family)
 
         def search(lowered: Column) -> Column:
@@ -69,14 +74,22 @@ class TermLists:
         return F.try_element_at(as_bytes, family)
 
     def _matched_at_once(self, lowered: Column, family: Column) -> Column:
-        shared = self._automata
+        shared, longest = self._automata, self.longest
+
+        def outermost(hits: Iterable[tuple]) -> Iterator[tuple[int, ...]]:
+            reached = None
+            for _, start, places in sorted((-end, end - n, places) for end, (n, places) in hits):
+                if reached is None or start < reached:
+                    reached = start
+                    yield places
 
         def labels(text: str | None, family: str | None) -> list[str]:
             if text is None or family not in shared.value:
                 return []
             automaton, everywhere, names = shared.value[family]
             hits = automaton.iter(text) if len(automaton) else ()
-            return [names[place] for place in sorted(everywhere.union(*{p for _, p in hits}))]
+            found = set(outermost(hits)) if longest else {places for _, (_, places) in hits}
+            return [names[place] for place in sorted(everywhere.union(*found))]
 
         def search(texts: pa.Array, families: pa.Array) -> pa.Array:
             found = list(map(labels, texts.to_pylist(), families.to_pylist()))
@@ -86,7 +99,7 @@ class TermLists:
 
     @cached_property
     def _automata(self) -> Broadcast:
-        """Per family: needles to places in the list, the places of empty needles, the labels."""
+        """Per family: each needle's length and places in the list, empty needles, the labels."""
         automata = {}
         for family, terms in self.terms.items():
             places, automaton = defaultdict(list), ahocorasick.Automaton()
@@ -94,7 +107,7 @@ class TermLists:
                 places[term.needle].append(place)
             everywhere = frozenset(places.pop("", ()))
             for needle, its_places in places.items():
-                automaton.add_word(needle, tuple(its_places))
+                automaton.add_word(needle, (len(needle), tuple(its_places)))
             automaton.make_automaton()
             automata[family] = automaton, everywhere, [term.label for term in terms]
         return SparkSession.active().sparkContext.broadcast(automata)

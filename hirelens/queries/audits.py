@@ -23,6 +23,12 @@ def skill_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.match_audit(inputs.read_spread("stored_postings"), inputs.vocabulary())
 
 
+def nested_skill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each term is found only because a longer term holds it."""
+    inputs = Inputs(spark, data_dir)
+    return audits.nested_terms(inputs.read_spread("stored_postings"), inputs.vocabulary())
+
+
 def skill_host_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longer words inside which each term is found, which show the terms that need padding."""
     inputs = Inputs(spark, data_dir)

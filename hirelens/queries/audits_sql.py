@@ -1,6 +1,6 @@
 """What the queries in ``audits`` return, in DuckDB's SQL."""
 
-from hirelens.queries.shared_sql import DAY_FIRST, MONTH_FIRST, with_family
+from hirelens.queries.shared_sql import DAY_FIRST, MONTH_FIRST, outermost_terms, with_family
 
 # Every stored description once for each family of terms that applies to it.
 _TEXTS_BY_FAMILY = f"""(
@@ -25,6 +25,18 @@ FROM found
 GROUP BY ALL
 """
 
+NESTED_TERMS = f"""
+WITH found AS (
+    SELECT family, term, count(*) FILTER (contains(text, lower(term))) AS found_rows
+    FROM skill_terms LEFT JOIN {_TEXTS_BY_FAMILY} USING (family)
+    WHERE version = 'daily'
+    GROUP BY ALL
+)
+SELECT family, term, found_rows, count(id) AS standalone_rows, found_rows - count(id) AS nested_rows
+FROM found LEFT JOIN {outermost_terms(_TEXTS_BY_FAMILY)} USING (family, term)
+GROUP BY family, term, found_rows
+"""
+
 
 def _with_borders(text: str) -> str:
     """Put a marker at both ends and on both sides of all that is no letter or number."""

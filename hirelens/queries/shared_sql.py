@@ -99,6 +99,26 @@ def tagged(rows: str) -> str:
     return f"(SELECT r.*, {technical} AS technical, {soft} AS soft FROM {with_family(rows)} r)"
 
 
+def outermost_terms(texts: str) -> str:
+    """A table expression: the daily terms that each ``id``'s ``text`` has outside longer ones."""
+    return f"""(
+        WITH RECURSIVE spans AS (
+            SELECT id, family, ord, term, text, length(lower(term)) AS size,
+                instr(text, lower(term)) AS start
+            FROM {texts} JOIN skill_terms USING (family)
+            WHERE version = 'daily' AND contains(text, lower(term))
+            UNION ALL
+            SELECT * REPLACE (start + instr(text[start + 1:], lower(term)) AS start)
+            FROM spans WHERE size > 0 AND contains(text[start + 1:], lower(term))
+        )
+        SELECT DISTINCT id, family, ord, term
+        FROM spans s
+        ANTI JOIN spans host ON host.id = s.id AND host.family = s.family
+            AND s.size BETWEEN 1 AND host.size - 1
+            AND s.start BETWEEN host.start AND host.start + host.size - s.size
+    )"""
+
+
 def list_text(labels: str) -> str:
     """An expression: a list of labels as the text store holds it."""
     quoted = r"'''' || replace(replace(label, '\', '\\'), '''', '\''') || ''''"

@@ -19,11 +19,13 @@ class Inputs:
     """Reads ``<folder>/<table>.parquet`` with the table's declared schema.
 
     With ``archives``, the two fetch logs come from the web archives ``<archives>/<table>`` instead.
+    With ``longest``, the vocabulary does not count a term where it is part of a longer one.
     """
 
     spark: SparkSession
     folder: str
     archives: str | None = None
+    longest: bool = False
 
     def read(self, table: str) -> DataFrame:
         """One input table."""
@@ -57,7 +59,8 @@ class Inputs:
 
     def vocabulary(self, version: str = DAILY) -> Vocabulary:
         """One version of the skill vocabulary."""
-        return Vocabulary.load(self.read("positions"), self.read("skill_terms"), version)
+        lists = self.read("positions"), self.read("skill_terms")
+        return Vocabulary.load(*lists, version, self.longest)
 
     def searches(self, board: Board = DEFAULT_BOARD) -> Searches:
         """The searches that a crawl runs."""
