@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelens import queries
 from hirelens.operators.dashboard import dashboard_panels
+from hirelens.operators.known_adverts import arrival_history
 from hirelens.operators.lists import list_values
 from hirelens.operators.selections import ALL_COUNTRIES, SELECTION, Selections
 from hirelens.plans import (
@@ -82,6 +83,7 @@ _OPTIONS = {
     "published": {"required": True, "help": "the folder that the dashboard was published to"},
     "name": {"required": True, "choices": list(queries.by_name()), "metavar": "QUERY"},
     "policy": {"choices": list(_FEED_LOADS), "default": "quarantine"},
+    "longest": {"action": "store_true", "help": "tag no skill that is only part of a longer one"},
     "crawls": {"nargs": "+", "type": int, "help": "crawl ids (default: all not yet loaded)"},
     "position": {"default": POSITION},
     "country": {"default": COUNTRY, "help": f"a country or '{ALL_COUNTRIES}'"},
@@ -107,10 +109,15 @@ def migrate(spark: SparkSession, data: str, store: str) -> None:
 
 
 def backfill(
-    spark: SparkSession, data: str, archives: str | None, store: str, crawls: list[int] | None
+    spark: SparkSession,
+    data: str,
+    archives: str | None,
+    store: str,
+    crawls: list[int] | None,
+    longest: bool,
 ) -> None:
     """Load backfill crawls into the store."""
-    inputs, target = Inputs(spark, data, archives), PostingStore(spark, store)
+    inputs, target = Inputs(spark, data, archives, longest), PostingStore(spark, store)
     crawl_loads.load_backfill(inputs, target, _chosen_crawls(inputs, crawls, BACKFILL))
 
 
@@ -120,10 +127,11 @@ def daily_load(
     archives: str | None,
     store: str,
     crawls: list[int] | None,
+    longest: bool,
     rows: int,
 ) -> None:
     """Load daily crawls into the store and print the newest rows of the load report."""
-    inputs, target = Inputs(spark, data, archives), PostingStore(spark, store)
+    inputs, target = Inputs(spark, data, archives, longest), PostingStore(spark, store)
     crawl_loads.load_daily(inputs, target, _chosen_crawls(inputs, crawls, DAILY))
     target.read(crawl_loads.CRAWL_REPORT).orderBy(F.desc("crawl_id")).show(rows)
 
@@ -139,26 +147,36 @@ def check_archives(spark: SparkSession, target: str, rows: int) -> None:
         WebArchive(spark, f"{target}/{log}").damage().show(rows, truncate=False)
 
 
-def load_feed(spark: SparkSession, data: str, store: str, policy: str) -> None:
+def check_feed(spark: SparkSession, data: str, store: str, output: str | None, rows: int) -> None:
+    """Tell the feed's new adverts from those that the store has, without loading anything."""
+    feed = Inputs(spark, data).read("raw_postings")
+    _deliver(arrival_history(feed, dashboard_postings(_existing(spark, store))), output, rows)
+
+
+def load_feed(spark: SparkSession, data: str, store: str, policy: str, longest: bool) -> None:
     """Tag the feed of collected postings and load it into the store."""
-    inputs = Inputs(spark, data)
+    inputs = Inputs(spark, data, longest=longest)
     load = _FEED_LOADS[policy]
     load(inputs.read("raw_postings"), PostingStore(spark, store), inputs.vocabulary())
 
 
-def ingest(spark: SparkSession, data: str, store: str, landing: str, rows: int) -> None:
+def ingest(
+    spark: SparkSession, data: str, store: str, landing: str, longest: bool, rows: int
+) -> None:
     """Load the feed files that have arrived since the last run and print the newest audit rows."""
     feed, target = arriving(spark, "raw_postings", landing), PostingStore(spark, store)
-    streaming_ingest.ingest(feed, target, Inputs(spark, data).vocabulary())
+    streaming_ingest.ingest(feed, target, Inputs(spark, data, longest=longest).vocabulary())
     target.read(streaming_ingest.INGEST_REPORT).orderBy(F.desc("run_date")).show(rows)
 
 
-def follow_feed(spark: SparkSession, data: str, store: str, landing: str, target: str) -> None:
+def follow_feed(
+    spark: SparkSession, data: str, store: str, landing: str, target: str, longest: bool
+) -> None:
     """Bring the live counts, rankings, announcements and spells up to date with the feed files."""
     feed, live = arriving(spark, "raw_postings", landing), Warehouse(spark, target)
     announce_new_adverts(feed, live, _existing(spark, store))
     update_daily_counts(feed, live)
-    update_top_skills(feed, live, Inputs(spark, data).vocabulary())
+    update_top_skills(feed, live, Inputs(spark, data, longest=longest).vocabulary())
     update_latest_jobs(feed, live)
     update_listing_spells(feed, live)
 
@@ -176,9 +194,10 @@ def update_adverts(spark: SparkSession, data: str, store: str, target: str) -> N
     current_adverts.merge_feed(Inputs(spark, data).read("raw_postings"), adverts)
 
 
-def retag(spark: SparkSession, data: str, store: str) -> None:
+def retag(spark: SparkSession, data: str, store: str, longest: bool) -> None:
     """Tag the whole store again with the current vocabulary."""
-    maintenance.retag_store(_existing(spark, store), Inputs(spark, data).vocabulary())
+    vocabulary = Inputs(spark, data, longest=longest).vocabulary()
+    maintenance.retag_store(_existing(spark, store), vocabulary)
 
 
 def compact(spark: SparkSession, store: str) -> None:
@@ -302,10 +321,11 @@ def load_database(
     table: str,
     properties: str | None,
     journal: str,
+    longest: bool,
     rows: int,
 ) -> None:
     """Load the feed into a database table that gives out the ids, and print the load report."""
-    inputs, memory = Inputs(spark, data), Warehouse(spark, journal)
+    inputs, memory = Inputs(spark, data, longest=longest), Warehouse(spark, journal)
     target = _database_table(spark, url, table, properties)
     database_loads.load_feed(inputs.read("raw_postings"), inputs.vocabulary(), target, memory)
     memory.read(database_loads.LOAD_REPORT).orderBy(F.desc("rows_after")).show(rows)
@@ -352,6 +372,7 @@ COMMANDS: list[Callable[..., None]] = [
     daily_load,
     export_archives,
     check_archives,
+    check_feed,
     load_feed,
     ingest,
     follow_feed,

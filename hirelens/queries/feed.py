@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import employer_names, estimates, feed
+from hirelens.operators import employer_names, estimates, feed, known_adverts
+from hirelens.queries.defaults import working_store
 from hirelens.schemas import SKILL_FIELDS
+from hirelens.sources.catalog import AdvertTable
 from hirelens.sources.inputs import Inputs
 
 
@@ -15,12 +17,12 @@ def resolve_posted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technical and soft skills that each arrival's description mentions."""
-    inputs = Inputs(spark, data_dir)
-    vocabulary = inputs.vocabulary()
-    tagged = vocabulary.tag(inputs.read_spread("raw_postings"))
-    return feed.once_per_arrival(
-        tagged.select("arrival_id", vocabulary.family().alias("family"), *SKILL_FIELDS)
-    )
+    return _tagged_arrivals(Inputs(spark, data_dir))
+
+
+def tag_specific_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arrival's skills, without those that it mentions only as part of a longer one."""
+    return _tagged_arrivals(Inputs(spark, data_dir, longest=True))
 
 
 def tag_employers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,22 @@ def dedup_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return firsts.select("arrival_id", "run_date", "posted_label", "copies")
 
 
+def arrival_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and since when the store has each arrival's advert, asked of its bucketed copy."""
+    inputs = Inputs(spark, data_dir)
+    adverts = AdvertTable(working_store(inputs))
+    adverts.update()
+    return known_adverts.arrival_history(inputs.read("raw_postings"), adverts.register())
+
+
 def approx_description_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the description length per run day."""
     return estimates.description_lengths(Inputs(spark, data_dir).read("raw_postings"))
+
+
+def _tagged_arrivals(inputs: Inputs) -> DataFrame:
+    vocabulary = inputs.vocabulary()
+    tagged = vocabulary.tag(inputs.read_spread("raw_postings"))
+    return feed.once_per_arrival(
+        tagged.select("arrival_id", vocabulary.family().alias("family"), *SKILL_FIELDS)
+    )

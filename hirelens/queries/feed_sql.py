@@ -1,6 +1,15 @@
 """What the queries in ``feed`` return, in DuckDB's SQL."""
 
-from hirelens.queries.shared_sql import ARRIVALS, EMPLOYER_NAMES, TEXTS, tagged
+from hirelens.queries.shared_sql import (
+    ADVERT,
+    ARRIVALS,
+    EMPLOYER_NAMES,
+    POSTINGS,
+    TEXTS,
+    outermost_terms,
+    tagged,
+    with_family,
+)
 
 POSTED_DATES = f"""
 WITH digits AS (
@@ -20,6 +29,34 @@ SELECT arrival_id, family, technical AS technical_skills, soft AS soft_skills
 FROM {tagged(ARRIVALS)}
 """
 
+LONGEST_MATCHES = f"""
+WITH texts AS (
+    SELECT arrival_id AS id, unnest(list_distinct([family, 'soft'])) AS family,
+        lower(job_description) AS text
+    FROM {with_family(ARRIVALS)}
+)
+SELECT arrival_id, a.family,
+    coalesce(list(term ORDER BY ord, term) FILTER (t.family = a.family), []) AS technical_skills,
+    coalesce(list(term ORDER BY ord, term) FILTER (t.family = 'soft'), []) AS soft_skills
+FROM {with_family(ARRIVALS)} a LEFT JOIN {outermost_terms("texts")} t ON id = arrival_id
+GROUP BY arrival_id, a.family
+"""
+
+ARRIVAL_HISTORY = f"""
+WITH in_search AS (
+    SELECT {TEXTS}, min(id) AS first_id_in_search FROM stored_postings GROUP BY ALL
+), anywhere AS (
+    SELECT {ADVERT}, min(id) AS first_id, first(date_posted ORDER BY id) AS first_posted,
+        count(DISTINCT (position, country)) AS n
+    FROM {POSTINGS}
+    GROUP BY ALL
+)
+SELECT arrival_id, first_id, first_posted, coalesce(n, 0) AS searches, first_id_in_search,
+    CASE WHEN first_id IS NULL THEN 'new' WHEN first_id_in_search IS NULL THEN 'other_search'
+        ELSE 'repost' END AS status
+FROM {ARRIVALS} LEFT JOIN anywhere USING ({ADVERT}) LEFT JOIN in_search USING ({TEXTS})
+"""
+
 NAMED_EMPLOYERS = f"""
 SELECT arrival_id, coalesce(list(name ORDER BY name) FILTER (name IS NOT NULL), []) AS employers
 FROM (SELECT arrival_id, lower(job_description) AS text FROM {ARRIVALS})

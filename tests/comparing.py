@@ -2,12 +2,11 @@
 
 import math
 from collections.abc import Callable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.schemas import INPUT_SCHEMAS
-
 _SPARK_TYPES = {
     "varchar": "string",
     "varchar[]": "array<string>",
@@ -20,8 +19,8 @@ _SPARK_TYPES = {
 def run_typed_sql(statement: str, data_dir: str) -> tuple[dict[str, str], list[dict]]:
     """The column types, by Spark's names, and the rows of a statement over a folder of tables."""
     with duckdb.connect() as database:
-        for table in INPUT_SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(statement)
         types = [_SPARK_TYPES.get(name := str(kind).lower(), name) for kind in result.types]
         rows = [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
