@@ -1,8 +1,12 @@
 """Bringing what was found about some documents back to the corpus, shuffling few of its texts."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.llm.tasks import arrow_call, whole_text
 from hirelens.operators.bloom import BloomFilter
 from hirelens.scratch import checkpointed
 
@@ -43,6 +47,25 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     )
 
 
+def rewritten(
+    docs: DataFrame,
+    findings: DataFrame,
+    name: str,
+    rewrite: Callable[[pa.Array, pa.Array], pa.Array],
+) -> DataFrame:
+    """All rows and columns of the documents, with a new ``text`` where they have findings.
+
+    ``rewrite`` gets the texts and the arrays of :func:`with_findings`. A text without findings is
+    not sent to Python and stays exactly as it is, a null one too.
+    """
+    packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), whole_text())
+    row, is_changed = F.col("row"), F.size(name) > 0
+    changed = arrow_call(rewrite, "string", F.when(is_changed, F.col("text")).otherwise(""), name)
+    text = F.when(is_changed, changed).otherwise(row["text"])
+    columns = ((text if column == "text" else row[column]).alias(column) for column in docs.columns)
+    return with_findings(packed, findings, name).select(*columns)
+
+
 def _matched(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     keys = checkpointed(keys.select(DOCUMENT))
     if (n_keys := keys.count()) <= MAX_BROADCAST_KEYS:

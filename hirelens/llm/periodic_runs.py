@@ -10,6 +10,7 @@ The work is proportional to n log n for a text of n words. A tile whose boundary
 comparisons for every period cannot touch a run, and is left out before the shuffle.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.arrays import offsets_of, ranges, slices_up_to
-from hirelens.llm.filtering import DOCUMENT, text_hash, with_findings
+from hirelens.llm.filtering import DOCUMENT, rewritten, text_hash, with_findings
 from hirelens.llm.intervals import stitched
 from hirelens.llm.tasks import (
     Columns,
@@ -36,6 +37,8 @@ from hirelens.llm.text_arrays import Words, spaced_words
 _TILES = "doc_id long, text_hash long, octave long, boundary long, before long, words array<int>"
 _FRAGMENTS = "doc_id long, text_hash long, period long, start long, stop long"
 _TILE_WORDS_AT_ONCE = 1 << 20
+# A word with the white space before it, or the white space at the end of a text.
+_SPACED_WORD = re.compile(rb"\s*+\S+|\s+")
 
 
 @dataclass(frozen=True)
@@ -92,12 +95,21 @@ def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     A word is dropped if some run holds it after that run's first period. The other words are joined
     by single spaces, so a null text becomes an empty one. Repeated rows and null ids are all kept.
     """
-    run = F.struct("start", "period", "length")
-    runs = find_runs(docs, rule).groupBy(DOCUMENT).agg(F.sort_array(F.array_agg(run)).alias("runs"))
+    runs = _runs_by_document(docs, rule)
     collapsed = arrow_call(_collapsed, "string", "text", "runs").alias("text")
     return with_findings(ids_and_texts(docs), runs, "runs").select("doc_id", "runs", collapsed)
 
 
+def without_loops(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """The corpus with all its rows and columns, less the words that :func:`collapse_runs` drops.
+
+    A word goes with the white space before it, so the rest keeps its lines and paragraphs. Texts
+    without a run, null ones included, and all other columns stay as they are. Repeated rows are all
+    cut alike, and an empty table stays empty.
+    """
+    return rewritten(docs, _runs_by_document(docs, rule), "runs", _cut)
+
+
 def z_function(items: list, count: int) -> list[int]:
     """For each of the first ``count`` places, how many items from there repeat the first ones."""
     size = len(items)
@@ -112,6 +124,11 @@ def z_function(items: list, count: int) -> list[int]:
     return matches
 
 
+def _runs_by_document(docs: DataFrame, rule: RunRule) -> DataFrame:
+    run = F.struct("start", "period", "length")
+    return find_runs(docs, rule).groupBy(DOCUMENT).agg(F.sort_array(F.array_agg(run)).alias("runs"))
+
+
 def _tiles(chunk: pa.RecordBatch, rule: RunRule) -> Iterator[Columns]:
     words = spaced_words(chunk["text"])
     sizes = np.diff(words.offsets)
@@ -189,12 +206,20 @@ def _extents(words: list[int], boundary: int, octave: int) -> Iterator[tuple[int
 
 
 def _collapsed(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    collapsed = []
-    for text, found in zip(as_bytes(texts), runs.to_pylist()):
-        words, kept, reached = text.split(), [], 0
-        repeats = ((run["start"] + run["period"], run["start"] + run["length"]) for run in found)
-        for start, stop in sorted(repeats):
-            kept += words[reached:start]
-            reached = max(reached, stop)
-        collapsed.append(b" ".join(kept + words[reached:] if found else words))
-    return pa.array(collapsed, pa.string())
+    kept = map(_kept, map(bytes.split, as_bytes(texts)), runs.to_pylist())
+    return pa.array(map(b" ".join, kept), pa.string())
+
+
+def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    kept = map(_kept, map(_SPACED_WORD.findall, as_bytes(texts)), runs.to_pylist())
+    return pa.array(map(b"".join, kept), pa.string())
+
+
+def _kept(words: list[bytes], runs: list[dict]) -> list[bytes]:
+    """The words that no run holds after its first period."""
+    kept, reached = [], 0
+    repeats = ((run["start"] + run["period"], run["start"] + run["length"]) for run in runs)
+    for start, stop in sorted(repeats):
+        kept += words[reached:start]
+        reached = max(reached, stop)
+    return kept + words[reached:] if runs else words

@@ -89,6 +89,17 @@ class ImportanceWeights:
         return only(docs, self.ranking(docs, draw).where(F.isnotnull("rank")))
 
 
+def divergence(docs: DataFrame, target: DataFrame, ngrams: WordNgrams = WordNgrams()) -> float:
+    """How far the documents' n-grams are from the target's, as KL(target || documents) in nats.
+
+    What a draw gains is the fall of this figure from the corpus to the drawn rows. Both sides are
+    counted whole as in :meth:`ImportanceWeights.fit`, so equal sides give 0, empty ones too.
+    """
+    counts = (_bucket_counts(side, ngrams) + 1.0 for side in (docs, target))
+    found, wanted = (n / n.sum() for n in counts)
+    return float(wanted @ np.log(wanted / found))
+
+
 def _bucket_counts(texts: DataFrame, ngrams: WordNgrams) -> np.ndarray:
     def count(batches):
         n = np.zeros(ngrams.buckets, np.int64)

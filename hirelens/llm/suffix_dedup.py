@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.llm.arrays import ranges, scrambled, slices_up_to
-from hirelens.llm.filtering import DOCUMENT, text_hash, with_findings
+from hirelens.llm.filtering import DOCUMENT, rewritten, text_hash, with_findings
 from hirelens.llm.intervals import stitched
 from hirelens.llm.multikey_sort import multikey_order
 from hirelens.llm.suffix_parcels import TRAINING_BYTES, Packer
@@ -115,25 +115,34 @@ def remove_repeats(docs: DataFrame, length: int = 100, buckets: Buckets = Bucket
     ``kept`` holds the remaining bytes exactly. ``text`` is the same without the remains of the
     characters that a span cuts in two. Repeated rows all get the same result.
     """
-    in_order = F.sort_array(F.array_agg(F.struct("start", "stop"))).alias("spans")
-    spans = repeated_spans(docs, length, buckets).groupBy(DOCUMENT).agg(in_order)
+    spans = _spans_by_document(docs, length, buckets)
 
     def kept_bytes(*columns: pa.Array) -> pa.Array:
         return pa.array(map(b"".join, _pieces(*columns)), pa.binary())
 
-    def kept_text(*columns: pa.Array) -> pa.Array:
-        texts = ("".join(p.decode(errors="ignore") for p in some) for some in _pieces(*columns))
-        return pa.array(texts, pa.string())
-
     return with_findings(ids_and_texts(docs), spans, "spans").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         "spans",
         arrow_call(kept_bytes, "binary", "text", "spans").alias("kept"),
-        arrow_call(kept_text, "string", "text", "spans").alias("text"),
+        arrow_call(_kept_text, "string", "text", "spans").alias("text"),
     )
 
 
+def without_repeats(docs: DataFrame, length: int = 100, buckets: Buckets = Buckets()) -> DataFrame:
+    """The corpus with all its rows and columns, and the ``text`` of :func:`remove_repeats`.
+
+    A text that is all repeats becomes empty. Texts without any, null ones included, and all other
+    columns stay as they are. Repeated rows are all cut alike, and an empty table stays empty.
+    """
+    return rewritten(docs, _spans_by_document(docs, length, buckets), "spans", _kept_text)
+
+
+def _spans_by_document(docs: DataFrame, length: int, buckets: Buckets) -> DataFrame:
+    in_order = F.sort_array(F.array_agg(F.struct("start", "stop"))).alias("spans")
+    return repeated_spans(docs, length, buckets).groupBy(DOCUMENT).agg(in_order)
+
+
 def _splitters(texts: DataFrame, layout: SuffixLayout, buckets: Buckets) -> _Splitters:
     one_in = max(buckets.suffixes // _SAMPLES_PER_BUCKET, 1)
     spacing = buckets.suffixes // one_in
@@ -293,6 +302,11 @@ def _compare_across_boundaries(found: DataFrame) -> DataFrame:
     return found.where(F.isnull("string")).union(later.drop("turn")).drop("string")
 
 
+def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    kept = ("".join(p.decode(errors="ignore") for p in some) for some in _pieces(texts, spans))
+    return pa.array(kept, pa.string())
+
+
 def _pieces(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
     """For each text, the bytes before, between and after its spans."""
     for text, removed in zip(as_bytes(texts), spans.to_pylist()):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hirelens.llm import queries
 from hirelens.llm.corpus import read_table
 from hirelens.llm.regular_sort import with_ranks
-from hirelens.llm.resampling import Draw, ImportanceWeights
+from hirelens.llm.resampling import Draw, ImportanceWeights, divergence
 from tests.comparing import as_tuples
 from tests.llm.corpora import AWKWARD, as_documents, prose
 
@@ -80,6 +80,19 @@ def test_the_draw_favours_the_target_and_keeps_all_columns(spark):
     assert as_tuples(drawn) == as_tuples(docs.where("doc_id % 10 = 0"))
 
 
+def test_the_divergence_from_a_target(spark, awkward_docs, no_docs):
+    def shares(texts: list) -> list[float]:
+        counts = Counter(bucket for text in texts for bucket in buckets_of(text))
+        total = counts.total() + 10_000
+        return [(counts[bucket] + 1) / total for bucket in range(10_000)]
+
+    wanted, found = shares([prose(2, 900)]), shares([text for _, text in AWKWARD])
+    expected = sum(p * math.log(p / q) for p, q in zip(wanted, found))
+    target = as_documents(spark, [(1, prose(2, 900))])
+    assert divergence(awkward_docs, target) == pytest.approx(expected)
+    assert divergence(target, target) == divergence(no_docs, no_docs) == 0
+
+
 @pytest.mark.parametrize("key", ["id", "-id", "if(id % 3 = 0, 7, hash(id))", "nullif(id % 2, 0)"])
 def test_ranks_are_exact_and_parts_even_whatever_the_order_and_the_ties(spark, key):
     rows = spark.range(6000, numPartitions=5).withColumn("key", F.expr(key))
