@@ -26,6 +26,8 @@ CARD_FIELDS = ("job_title", "job_location", "company", "posted_label", "job_url"
 
 _CARD = strings("job_title", "job_location", "company", "posted_label", "link")
 _ORIGIN = r"\A[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+"
+# What was found goes back to Spark after this much markup, as Python objects take many times more.
+_CHARACTERS_AT_ONCE = 1 << 20
 
 
 def _read_pages(
@@ -38,9 +40,15 @@ def _read_pages(
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pages = batch.column("html").to_pylist()
-            found = [None if html is None else read(markup.Page(html)) for html in pages]
-            yield batch.drop_columns("html").append_column("content", pa.array(found, arrow_type))
+            found, characters = [], 0
+            for stop, page in enumerate(batch.column("html"), start=1):
+                html = page.as_py()
+                found.append(None if html is None else read(markup.Page(html)))
+                characters += len(html or "")
+                if characters >= _CHARACTERS_AT_ONCE or stop == len(batch):
+                    rows = batch[stop - len(found) : stop].drop_columns("html")
+                    yield rows.append_column("content", pa.array(found, arrow_type))
+                    found, characters = [], 0
 
     return fetches.mapInArrow(read_batches, StructType([*fetches.drop("html").schema, content]))
 
