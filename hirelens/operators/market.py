@@ -19,32 +19,63 @@ _CUBE_LEVELS = {"position": 4, "country": 2, "month": 1}
 def market_cube(postings: DataFrame) -> DataFrame:
     """Postings, distinct adverts and distinct companies for every subset of three dimensions.
 
-    A plain ``cube`` with two distinct counts would shuffle every advert sixteen times. Here the few
-    cells of an advert are brought together first and spread over the levels inside the task.
+    A plain ``cube`` with two distinct counts would shuffle every advert sixteen times. Here each
+    advert and company is counted, level by level, only in the first cell that it has in a group.
+    Such counts add up, so nothing but the cells' totals is spread over the levels.
     """
     month = F.coalesce(F.date_format("date_posted", "yyyy-MM"), F.lit("unknown"))
     rolled_up = {
         name: F.when(F.col("level").bitwiseAND(bit) > 0, "(all)").otherwise(F.col(name))
         for name, bit in _CUBE_LEVELS.items()
     }
-    cell = ["level", *_CUBE_LEVELS]
-    all_postings = F.sum("postings").alias("postings")
+    is_advert = F.col("is_advert")
+    member = F.when(is_advert, F.col("advert_key")).otherwise(F.col("company").cast("binary"))
+    firsts = _first_in_groups("member", "is_advert")
+
+    def by_level(is_counted: Column) -> Column:
+        return F.array(*[F.count_if(is_counted & F.col(first)) for first in firsts])
+
     return (
         postings.withColumn("month", month)
-        .groupBy("advert_key", "company", *_CUBE_LEVELS)
-        .agg(F.count("*").alias("postings"))
-        .repartition("advert_key")
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(_CUBE_LEVELS.values())))))
+        .withColumn("is_advert", F.explode(F.lit([True, False])))
+        .groupBy(member.alias("member"), "is_advert", *_CUBE_LEVELS)
+        .agg(F.count_if(is_advert).alias("postings"))
+        .withColumns(firsts)
+        .groupBy(*_CUBE_LEVELS)
+        .agg(
+            F.sum("postings").alias("postings"),
+            by_level(is_advert).alias("adverts"),
+            by_level(~is_advert).alias("companies"),
+        )
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(firsts) - 1))))
         .withColumns(rolled_up)
-        .groupBy(*cell, "company", "advert_key")
-        .agg(all_postings)
-        .groupBy(*cell, "company")
-        .agg(all_postings, F.count("*").alias("adverts"))
-        .groupBy(*cell)
-        .agg(all_postings, F.sum("adverts").alias("adverts"), F.count("*").alias("companies"))
+        .groupBy("level", *_CUBE_LEVELS)
+        .agg(
+            F.sum("postings").alias("postings"),
+            F.sum(F.get("adverts", "level")).alias("adverts"),
+            F.sum(F.get("companies", "level")).alias("companies"),
+        )
     )
 
 
+def _first_in_groups(*member: str) -> dict[str, Column]:
+    """For each level in order, whether a cell is the first that its member has in its group.
+
+    Every subset of three dimensions starts one of their rotations, so three sorts serve all levels.
+    """
+    names, is_first = list(_CUBE_LEVELS), {}
+    for turn in range(len(names)):
+        order = names[turn:] + names[:turn]
+        in_order = Window.partitionBy(*member).orderBy(*order)
+        level, is_new = sum(_CUBE_LEVELS.values()), F.row_number().over(in_order) == 1
+        for name in order:
+            is_first.setdefault(level, is_new)
+            level -= _CUBE_LEVELS[name]
+            is_new |= ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+    is_first[0] = F.lit(True)
+    return {f"is_first_{level}": is_first[level] for level in sorted(is_first)}
+
+
 def company_profiles(postings: DataFrame) -> DataFrame:
     """Per company: how much it posts, how widely, and its most frequent position and skill.
 
