@@ -1,13 +1,14 @@
 """Finding the stretches in which a text repeats itself word for word, and collapsing them.
 
 Periods are taken in *octaves*: 1, then 2 to 3, then 4 to 7 and so on. For each octave a document
-gets evenly spaced *boundaries*, so close that every run of such a period crosses one, and a *tile*
-around each boundary that overlaps its neighbours. Tiles are solved independently, in any task: two
-Z-functions from the boundary say how far each period holds to the right and to the left (Main and
-Lorentz, 1984). The resulting *fragments* are shuffled by document and period and stitched together.
-
-The work is proportional to n log n for a text of n words. A tile whose boundary fails a few word
-comparisons for every period cannot touch a run, and is left out before the shuffle.
+gets evenly spaced *boundaries*, so close that every run of such a period crosses one. Neighbouring
+boundaries share a *tile* of the words around them, which overlaps the next one. Tiles are solved
+independently, in any task: two Z-functions from a boundary say how far each period holds to the
+right and to the left (Main and Lorentz, 1984). The resulting *fragments* are shuffled by document
+and period and stitched together.
+
+The work is proportional to n log n for a text of n words. No run crosses a boundary at which every
+period fails a few word comparisons or only repeats a shorter one, so such a boundary gets no tile.
 """
 
 import re
@@ -33,10 +34,15 @@ from hirelens.llm.tasks import (
 )
 from hirelens.llm.text_arrays import Words, spaced_words
 
-# ``boundary`` is a word number in the document, and ``before`` of the tile's words precede it.
-_TILES = "doc_id long, text_hash long, octave long, boundary long, before long, words array<int>"
+# The ``first`` and ``last`` boundary and the ``start`` of the words are places in the document.
+_TILES = (
+    "doc_id long, text_hash long, octave long, first long, last long, start long, words array<int>"
+)
 _FRAGMENTS = "doc_id long, text_hash long, period long, start long, stop long"
+# A tile's boundaries lie within this many words, so a long loop is spread over many tasks.
+_TILE_SPAN = 1 << 12
 _TILE_WORDS_AT_ONCE = 1 << 20
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 # A word with the white space before it, or the white space at the end of a text.
 _SPACED_WORD = re.compile(rb"\s*+\S+|\s+")
 
@@ -77,9 +83,12 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
         for chunk in text_chunks(batches):
             yield from _tiles(chunk, rule)
 
+    def solve_tiles(batches):
+        return (_solve_tiles(batch, rule) for batch in batches)
+
     tiles = map_batches(ids_and_texts(docs).select("*", text_hash()), cut_tiles, _TILES)
-    spread = tiles.repartition(*DOCUMENT, "octave", "boundary")
-    fragments = map_batches(spread, lambda batches: map(_solve_tiles, batches), _FRAGMENTS)
+    spread = tiles.repartition(*DOCUMENT, "octave", "first")
+    fragments = map_batches(spread, solve_tiles, _FRAGMENTS)
     period = F.col("period")
     length = (F.col("stop") - F.col("start") + period).alias("length")
     return (
@@ -135,16 +144,21 @@ def _tiles(chunk: pa.RecordBatch, rule: RunRule) -> Iterator[Columns]:
     octave = 1
     while octave + (spacing := rule.spacing(octave)) <= sizes.max():
         owners, boundaries = _live_boundaries(words, octave, spacing)
-        before = np.minimum(boundaries, spacing)
-        lengths = before + np.minimum(sizes[owners] - boundaries, spacing + 2 * octave - 1)
-        firsts = words.offsets[owners] + boundaries - before
+        is_cut = np.ones(len(owners) + 1, bool)
+        is_cut[1:-1] = (np.diff(owners) > 0) | (np.diff(boundaries) > spacing)
+        is_cut[1:-1] |= np.diff(boundaries // _TILE_SPAN) > 0
+        owners, firsts, lasts = owners[is_cut[1:]], boundaries[is_cut[:-1]], boundaries[is_cut[1:]]
+        starts = np.maximum(firsts - spacing, 0)
+        lengths = np.minimum(lasts + spacing + 2 * octave - 1, sizes[owners]) - starts
+        places = words.offsets[owners] + starts
         for part in slices_up_to(lengths, _TILE_WORDS_AT_ONCE):
-            numbers = words.numbers[ranges(firsts[part], lengths[part])]
+            numbers = words.numbers[ranges(places[part], lengths[part])]
             yield {
                 **{name: chunk[name].take(owners[part]) for name in DOCUMENT},
-                "octave": np.full_like(before[part], octave),
-                "boundary": boundaries[part],
-                "before": before[part],
+                "octave": np.full_like(starts[part], octave),
+                "first": firsts[part],
+                "last": lasts[part],
+                "start": starts[part],
                 "words": pa.ListArray.from_arrays(offsets_of(lengths[part]), numbers),
             }
         octave *= 2
@@ -172,21 +186,58 @@ def _live_boundaries(words: Words, octave: int, spacing: int) -> tuple[np.ndarra
 
     shifts = {spacing // 6, spacing // 3, spacing // 2}
     ahead, behind = (np.all([holds_at(sign * n) for n in shifts], axis=0) for sign in (1, -1))
-    live = np.unique(tiles[ahead | behind])
+    live, firsts = np.unique(tiles[ahead | behind], return_index=True)
+    periods = octave + extra[ahead | behind]
+    roots, longest = np.gcd.reduceat(periods, firsts), np.maximum.reduceat(periods, firsts)
+    live = live[~_are_powers(numbers, places[live], longest, roots)]
     return owners[live], boundaries[live]
 
 
-def _solve_tiles(tiles: pa.RecordBatch) -> Columns:
+def _are_powers(
+    numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray, roots: np.ndarray
+) -> np.ndarray:
+    """Whether each stretch is nothing but its first ``roots`` words, at least twice."""
+    rests = lengths - roots
+    stretches, here = np.repeat(np.arange(len(starts)), rests), ranges(starts, rests)
+    is_power = rests > 0
+    is_power[stretches[numbers[here] != numbers[here + roots[stretches]]]] = False
+    return is_power
+
+
+def _solve_tiles(tiles: pa.RecordBatch, rule: RunRule) -> Columns:
     found = []
-    fields = (tiles[name].to_pylist() for name in ("octave", "boundary", "before"))
-    for row, (words, octave, boundary, before) in enumerate(zip(tiles["words"], *fields)):
-        for period, left, right in _extents(words.values.to_numpy().tolist(), before, octave):
-            found.append((row, period, boundary - left, boundary + right))
+    fields = (tiles[name].to_pylist() for name in ("octave", "first", "last", "start"))
+    for row, (words, octave, first, last, origin) in enumerate(zip(tiles["words"], *fields)):
+        boundaries = range(first - origin, last - origin + 1, rule.spacing(octave))
+        for period, start, stop in _fragments(words.values.to_numpy(), boundaries, octave):
+            found.append((row, period, origin + start, origin + stop))
     rows, periods, starts, stops = np.array(found, np.int64).reshape(-1, 4).T
     documents = {name: tiles[name].take(rows) for name in DOCUMENT}
     return {**documents, "period": periods, "start": starts, "stop": stops}
 
 
+def _fragments(words: np.ndarray, boundaries: range, octave: int) -> Iterator[tuple[int, int, int]]:
+    """The period, start and stop of each stretch of a tile that is long enough to be in a run.
+
+    A period that holds up to the next boundary is followed to its end, past the boundaries inside.
+    Another one that held there too would make both repeat a shorter one (Fine and Wilf, 1965).
+    """
+    spacing = boundaries.step
+    reach = spacing + 2 * octave - 1
+    while boundaries:
+        boundary, passed = boundaries[0], 0
+        before = min(boundary, spacing)
+        around = words[boundary - before : boundary + reach].tolist()
+        for period, left, right in _extents(around, before, octave):
+            if period <= spacing and period + right == reach:
+                differs = words[boundary:-period] != words[boundary + period :]
+                right = int(np.append(differs, True).argmax())
+                passed = (period + right - reach) // spacing
+            if left + right >= spacing:
+                yield period, boundary - left, boundary + right
+        boundaries = boundaries[1 + passed :]
+
+
 def _extents(words: list[int], boundary: int, octave: int) -> Iterator[tuple[int, int, int]]:
     """Each period that holds at the boundary, and for how many words to its left and its right.
 
@@ -206,10 +257,18 @@ def _extents(words: list[int], boundary: int, octave: int) -> Iterator[tuple[int
 
 
 def _collapsed(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    kept = map(_kept, map(bytes.split, as_bytes(texts)), runs.to_pylist())
+    kept = (
+        _kept(text.split(), found) if found else _phrases(text)
+        for text, found in zip(as_bytes(texts), runs.to_pylist())
+    )
     return pa.array(map(b" ".join, kept), pa.string())
 
 
+def _phrases(text: bytes) -> Iterator[bytes]:
+    """All words in a few pieces, with single spaces inside. That spares an object per word."""
+    return filter(None, map(bytes.strip, text.translate(_TO_SPACES).split(b"  ")))
+
+
 def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
     kept = map(_kept, map(_SPACED_WORD.findall, as_bytes(texts)), runs.to_pylist())
     return pa.array(map(b"".join, kept), pa.string())

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hirelens.llm import periodic_runs
@@ -89,6 +90,26 @@ def test_hardly_any_tile_of_ordinary_prose_is_shuffled(spark):
     assert sum(len(columns["words"].values) for columns in tiles) < 50_000
 
 
+@pytest.mark.parametrize("period", [1, 2, 3, 7, 50])
+def test_a_long_loop_is_shuffled_in_a_few_tiles_and_not_once_per_octave(period):
+    text = " ".join(f"w{n % period}" for n in range(50_000))
+    chunk = pa.RecordBatch.from_pylist([{"doc_id": 1, "text_hash": 1, "text": text}])
+    tiles = pa.concat_arrays([tile["words"] for tile in periodic_runs._tiles(chunk, RunRule())])
+    assert 10 < len(tiles) < 30
+    assert len(tiles.values) < 2.5 * 50_000
+
+
+@pytest.mark.parametrize("rule", [RunRule(), RunRule(2, 2), RunRule(40, 3)], ids=str)
+def test_long_loops_that_single_words_interrupt(spark, rule):
+    chance, rows = random.Random(2), []
+    for period in range(1, 25):
+        words = (chance.choices("abc", k=period) * 5000)[:5000]
+        for place in [4084 + period, *chance.sample(range(5000), 8)]:
+            words[place] = chance.choice("abc")
+        rows.append((period, " ".join(words)))
+    assert assert_collapsed_plainly(spark, rows, rule) > 100
+
+
 def test_an_empty_table(no_docs):
     assert collapse_runs(no_docs).collect() == []
 
