@@ -11,19 +11,25 @@ therefore compared with all of its profiles. A search whose probes fall short of
 suggestions gets further passes, each with newly shuffled lists and twice the reach.
 """
 
+from functools import partial
 from itertools import count
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions import neighbours
 from hirelens.functions.skill_lists import skill_set
 from hirelens.operators.dedup import distinct_adverts
 from hirelens.operators.joins import join_to_groups, lookup
-from hirelens.operators.ordering import with_row_numbers
+from hirelens.operators.ordering import SLICE, with_row_numbers
 from hirelens.operators.ranking import top_k
 from hirelens.schemas import SEARCH_FIELDS, SKILL_FIELDS
 from hirelens.scratch import checkpointed
 
+# This module travels with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(neighbours)
+
 SEARCH_LISTS = 4
 # The share of the best possible sum of similarities that each search has to reach.
 MIN_QUALITY = 0.95
@@ -35,7 +41,7 @@ PROBES = 200
 STANDARD_ERRORS = 3
 
 _PROFILE = [*SEARCH_FIELDS, "skills"]
-# The sorted lists are worked on in overlapping stretches of this many entries.
+# Where partitions meet, the sorted lists are worked on in overlapping stretches of this length.
 _STRETCH = 1000
 
 
@@ -54,11 +60,11 @@ def similar_adverts(postings: DataFrame, k: int = 5, reach: int = 5) -> DataFram
     # One more than k, because an advert is the nearest neighbour of its own profile.
     profiles = checkpointed(skill_profiles(adverts, k + 1))
     nearest = _nearest_profiles(adverts, profiles, k, max(reach, k))
-    neighbours = _nearest_adverts(profiles, nearest, profiles, k)
-    neighbours = neighbours.join(profiles.drop("ids"), "profile")
+    suggested = _nearest_adverts(profiles, nearest, profiles, k)
+    suggested = suggested.join(profiles.drop("ids"), "profile")
     others = F.slice(F.filter("nearest", lambda other: other["similar_id"] != F.col("id")), 1, k)
     return (
-        join_to_groups(adverts, neighbours, _PROFILE, "adverts")
+        join_to_groups(adverts, suggested, _PROFILE, "adverts")
         .select("id", F.posexplode(others).alias("place", "entry"))
         .select("id", "entry.similar_id", (F.col("place") + 1).alias("rank"), "entry.similarity")
     )
@@ -74,34 +80,47 @@ def skill_profiles(adverts: DataFrame, places: int) -> DataFrame:
     return first_ids.join(adverts.groupBy(*_PROFILE).agg(F.count("*").alias("adverts")), _PROFILE)
 
 
-def measured_neighbours(profiles: DataFrame, reach: int, seed: int = 0) -> DataFrame:
-    """Each ``profile`` with each ``other`` near it in a list, if their ``similarity`` is not 0."""
-    entries = _list_entries(profiles, seed)
-    entries = with_row_numbers(entries, ["list", "signature", "profile"], "place")
+def measured_neighbours(profiles: DataFrame, reach: int, seed: int = 0, k: int = 5) -> DataFrame:
+    """Each ``profile`` with the ``k`` best ``other`` ones near it in a list, by ``similarity``.
+
+    A similarity of 0 does not count, nor one below the profile's ``bar`` if it has one. Pairs are
+    measured and ranked where the sorted entries lie, so a longer reach shuffles no more of them.
+    """
+    entries = with_row_numbers(_sorted_entries(profiles, seed), [], "place")
+    measure = partial(neighbours.nearest_in_lists, reach=reach, k=k)
+    of_entries = entries.union(_seams(entries, reach)).mapInArrow(measure, neighbours.NEAREST)
+
+    def pair(other: Column, similarity: Column) -> Column:
+        return F.struct(-similarity, other.alias("other"), similarity.alias("similarity"))
+
+    def is_new(found: Column, place: Column) -> Column:
+        return ~found["other"].eqNullSafe(F.get("pairs", place - 1)["other"])
+
+    gathered = (F.flatten(F.collect_list(name)) for name in ("others", "similarities"))
+    # A profile's lists lie in different tasks, so there is little to merge before the shuffle.
+    return (
+        of_entries.repartition("profile")
+        .groupBy("profile")
+        .agg(F.sort_array(F.zip_with(*gathered, pair)).alias("pairs"))
+        .select("profile", F.inline(F.slice(F.filter("pairs", is_new), 1, k)))
+        .select("profile", "other", "similarity")
+    )
+
+
+def _seams(entries: DataFrame, reach: int) -> DataFrame:
+    """The entries whose neighbours may lie in another partition, brought together with those."""
     place, size = F.col("place"), max(_STRETCH, reach)
+    sliced = entries.withColumn(SLICE, F.spark_partition_id())
+    ends = sliced.groupBy(SLICE).agg(F.min(place).alias("first"), F.max(place).alias("last"))
     # The first entries of a stretch are also the last ones of the stretch before it.
     stretches = F.sequence(F.floor((place - reach) / size), F.floor(place / size))
-    ahead = Window.partitionBy("stretch", "list").orderBy(place).rowsBetween(1, reach)
-    other = F.struct(F.col("profile").alias("other"), F.col("hashes").alias("theirs"))
-    shared = F.size(F.array_intersect("hashes", "theirs"))
-    both_ways = F.array(
-        F.struct(F.col("low").alias("profile"), F.col("high").alias("other")),
-        F.struct(F.col("high").alias("profile"), F.col("low").alias("other")),
-    )
     return (
-        entries.withColumn("stretch", F.explode(stretches))
-        .withColumn("following", F.collect_list(other).over(ahead))
-        .select("profile", "hashes", F.inline("following"))
-        .select(
-            F.least("profile", "other").alias("low"),
-            F.greatest("profile", "other").alias("high"),
-            shared.alias("shared"),
-            (F.size("hashes") + F.size("theirs")).alias("sizes"),
-        )
-        .groupBy("low", "high")
-        .agg((F.max("shared") / (F.max("sizes") - F.max("shared"))).alias("similarity"))
-        .where(F.col("similarity") > 0)
-        .select(F.inline(both_ways), "similarity")
+        sliced.join(F.broadcast(ends), SLICE)
+        .where(F.least(place - F.col("first"), F.col("last") - place) < reach)
+        .withColumn("stretch", F.explode(stretches))
+        .repartition("stretch")
+        .sortWithinPartitions("stretch", place)
+        .select(entries.columns)
     )
 
 
@@ -110,7 +129,7 @@ def _nearest_profiles(adverts: DataFrame, profiles: DataFrame, k: int, reach: in
 
     The passes end, because a reach that spans a search finds its best possible suggestions.
     """
-    nearest = checkpointed(_best(measured_neighbours(profiles, reach), k))
+    nearest = checkpointed(measured_neighbours(profiles, reach, k=k))
     probes = checkpointed(_probes(adverts, profiles))
     best = _similarities(probes, _exact_nearest(probes, nearest, profiles, k), profiles, k)
     probes = checkpointed(probes.drop("hashes").join(best.toDF("profile", "best"), "profile"))
@@ -121,14 +140,21 @@ def _nearest_profiles(adverts: DataFrame, profiles: DataFrame, k: int, reach: in
             return nearest
         profiles = lookup(profiles, wanting, SEARCH_FIELDS, "semi")
         probes = probes.join(wanting, list(SEARCH_FIELDS), "semi")
-        further = _best(measured_neighbours(profiles, reach * 2**seed, seed), k)
-        nearest = checkpointed(_best(nearest.union(further).distinct(), k))
+        with_bars = profiles.join(_bars(nearest, k), "profile", "left")
+        further = measured_neighbours(with_bars, reach * 2**seed, seed, k)
+        nearest = checkpointed(_best(nearest.union(further).repartition("profile").distinct(), k))
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, ["profile"], [F.desc("similarity"), "other"], k).drop("rank")
 
 
+def _bars(nearest: DataFrame, k: int) -> DataFrame:
+    """For each ``profile`` with ``k`` others, the similarity of the last as its ``bar``."""
+    bar = F.when(F.count("*") == k, F.min("similarity"))
+    return nearest.groupBy("profile").agg(bar.alias("bar"))
+
+
 def _nearest_adverts(of: DataFrame, nearest: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     """For each ``profile`` in ``of``, its ``k + 1`` ``nearest`` adverts, its own ones included."""
     itself = of.select("profile", F.col("profile").alias("other"), F.lit(1.0))
@@ -158,9 +184,8 @@ def _exact_nearest(probes: DataFrame, nearest: DataFrame, profiles: DataFrame, k
     """Each probed ``profile`` with its ``k`` best others among all profiles of its search."""
     known = nearest.join(probes, "profile", "semi")
     # Only pairs that beat the last of k known ones have to be ranked.
-    bars = known.groupBy("profile").agg(F.when(F.count("*") == k, F.min("similarity")).alias("bar"))
     searches = (
-        probes.join(bars, "profile", "left")
+        probes.join(_bars(known, k), "profile", "left")
         .fillna(0.0, "bar")
         .groupBy(*SEARCH_FIELDS, "search_size")
         .agg(F.collect_list(F.struct("profile", "hashes", "bar")).alias("probed"))
@@ -212,17 +237,23 @@ def _hashes() -> Column:
     return F.transform("skills", lambda skill: F.xxhash64(skill))
 
 
-def _list_entries(profiles: DataFrame, seed: int) -> DataFrame:
-    """A row for each ``list`` that a profile is in, with its ``signature`` there."""
+def _sorted_entries(profiles: DataFrame, seed: int) -> DataFrame:
+    """A row for each ``list`` that a profile is in, sorted by list and by its signature there."""
 
     def shuffled(skill: Column) -> Column:
         return F.hash("list", skill)
 
     names = F.concat("hashes", F.lit(list(range(SEARCH_LISTS))).cast("array<bigint>"))
     list_id = F.xxhash64(*SEARCH_FIELDS, "name").bitwiseXOR(seed)
+    bar = F.zeroifnull("bar") if "bar" in profiles.columns else F.lit(0.0)
+    # Signatures do not compress, so they are computed again after the shuffle.
+    signature = F.sort_array(F.transform("hashes", shuffled))
     return (
         profiles.withColumn("hashes", _hashes())
         .withColumn("name", F.explode(names))
-        .select("profile", "hashes", list_id.alias("list"))
-        .withColumn("signature", F.sort_array(F.transform("hashes", shuffled)))
+        .select(list_id.alias("list"), F.col("profile").cast("long"), bar.alias("bar"), "hashes")
+        .repartitionByRange("list", signature, "profile")
+        .withColumn("signature", signature)
+        .sortWithinPartitions("list", "signature", "profile")
+        .drop("signature")
     )

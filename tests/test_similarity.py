@@ -8,7 +8,7 @@ import numpy as np
 from hirelens.operators.similarity import measured_neighbours, similar_adverts, skill_profiles
 from hirelens.queries.shared_sql import POSTINGS, TEXTS
 from hirelens.sources.inputs import Inputs
-from tests.comparing import as_tuples, run_sql
+from tests.comparing import as_tuples, bytes_shuffled, run_sql
 from tests.tables import stored
 
 
@@ -115,3 +115,32 @@ def test_twice_the_adverts_give_about_twice_the_candidates_in_one_pass(make_inpu
         return measured_neighbours(skill_profiles(adverts, 6), reach=5).count()
 
     assert 1.9 < candidates(6000) / candidates(3000) < 2.2
+
+
+def profiles_of(inputs: Inputs):
+    return skill_profiles(inputs.postings().withColumnRenamed("technical_skills", "skills"), 6)
+
+
+def test_eight_times_the_reach_shuffles_hardly_more(spark, make_inputs):
+    profiles = profiles_of(make_inputs(stored_postings=adverts_with([6] * 4000, 70)))
+
+    def shuffled(reach: int) -> int:
+        return bytes_shuffled(spark, lambda: measured_neighbours(profiles, reach).count())
+
+    assert shuffled(40) < 1.2 * shuffled(5)
+
+
+def test_no_neighbour_is_lost_where_partitions_or_batches_meet(make_inputs, settings):
+    profiles = profiles_of(make_inputs(stored_postings=adverts_with([1, 2, 3, 5] * 100, 30)))
+
+    def measured(partitions: int, batch_rows: int) -> list[tuple]:
+        settings(
+            {
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.shuffle.partitions": str(partitions),
+                "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+            }
+        )
+        return as_tuples(measured_neighbours(profiles, reach=4, k=40))
+
+    assert measured(partitions=13, batch_rows=7) == measured(partitions=1, batch_rows=10_000)
