@@ -152,10 +152,13 @@ def _added(
 
 def _words_of(words: DataFrame, touched: DataFrame) -> DataFrame:
     """The word counts of the touched selections alone."""
-    # One row per position, so the lists bound its size.
-    wanted = F.broadcast(touched.groupBy("position").agg(F.collect_set("country").alias("wanted")))
-    shared = F.array_intersect("countries", "wanted")
-    return words.join(wanted, "position").withColumn("countries", shared)
+    # One row per selection, so the lists bound its size.
+    return (
+        words.withColumn("country", F.explode("countries"))
+        .join(F.broadcast(touched), SELECTION, "semi")
+        .withColumn("countries", F.array("country"))
+        .drop("country")
+    )
 
 
 def _summed_mentions(counts: DataFrame) -> DataFrame:
